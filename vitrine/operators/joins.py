@@ -1,0 +1,24 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded(small: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """Checkpoint `small` and tell whether it holds at most `max_rows` rows.
+
+    The checkpoint computes the side once, cuts its lineage (so it survives
+    the loss of executors) and makes the row count exact and cheap.
+    """
+    small = small.checkpoint(eager=True)
+    return small, small.count() <= max_rows
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
+    """Join, broadcasting `small` only when it holds at most `max_rows` rows;
+    beyond the bound it is a shuffle join that adaptive execution can split
+    when a key is hot."""
+    small, is_small = bounded(small, max_rows)
+    return big.join(F.broadcast(small) if is_small else small, on, how)
