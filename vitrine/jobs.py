@@ -268,3 +268,48 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_purchase_intervals(_orders(spark, data_dir))
+
+
+# Maintenance and feed monitoring
+
+def _read_removals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    schema = exports.ORDER_REMOVALS_SCHEMA if name == "order_removals" else exports.PRODUCT_REMOVALS_SCHEMA
+    return exports.read_table(spark, data_dir, name, schema)
+
+
+def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply order deletions, write the reduced orders and lines, and report
+    the remaining lines of each remaining order from what was written."""
+    from vitrine.operators import maintenance
+    from vitrine.session import run_dir
+    from vitrine.sources import warehouse
+
+    t = _tables(spark, data_dir, item_ids=True)
+    orders, items = maintenance.delete_orders(t.orders, t.items, _read_removals(spark, data_dir, "order_removals"))
+    out = run_dir(spark, "delete_orders")
+    written = warehouse.write_parquet_tables({"orders": orders, "items": items}, out)
+    return maintenance.lines_per_remaining_order(written["orders"], written["items"])
+
+
+def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge product deletion requests, write the reduced catalog, return the verdicts."""
+    from vitrine.operators import maintenance
+    from vitrine.session import run_dir
+    from vitrine.sources import warehouse
+
+    t = _tables(spark, data_dir)
+    catalog, verdicts = maintenance.delete_products(
+        t.products, t.items, _read_removals(spark, data_dir, "product_removals"))
+    out = run_dir(spark, "delete_products")
+    warehouse.write_parquet_tables({"products": catalog}, out)
+    return verdicts
+
+
+def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.operators import feed
+    return feed.export_lateness(_sales(spark, data_dir))
+
+
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.operators import feed
+    return feed.order_corrections(_sales(spark, data_dir))

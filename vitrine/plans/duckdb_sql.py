@@ -606,3 +606,55 @@ SELECT i.order_id, o.ordered_at, o.year_month, o.weekday, o.customer_id, o.order
 FROM shop_items i JOIN shop_orders o USING (order_id) JOIN shop_products p USING (product_id)
 """)
 
+
+DELETE_ORDERS = _q("""
+, kept AS (SELECT order_id FROM shop_orders WHERE order_id NOT IN (SELECT order_id FROM order_removals))
+SELECT k.order_id, count(i.order_id) AS lines
+FROM kept k LEFT JOIN (SELECT order_id FROM shop_items
+                       WHERE order_id NOT IN (SELECT order_id FROM order_removals)) i USING (order_id)
+GROUP BY k.order_id
+""")
+
+DELETE_PRODUCTS = _q("""
+, sold AS (SELECT DISTINCT product_id FROM shop_items),
+requests AS (SELECT DISTINCT request_id, product_id FROM product_removals)
+SELECT r.request_id, count(*) AS products,
+       CASE WHEN count(s.product_id) > 0 THEN 'refused' ELSE 'removed' END AS status,
+       count(s.product_id) AS blockers
+FROM requests r LEFT JOIN sold s ON s.product_id = r.product_id
+GROUP BY r.request_id
+""")
+
+EXPORT_LATENESS = f"""
+WITH per_line AS (
+    SELECT batch_id, line_no, count(*) AS copies, any_value(id) AS id, any_value(exported_at) AS exported_at,
+           CAST({order_time('any_value(created_at)')} AS DATE) AS created_day
+    FROM sales_export GROUP BY batch_id, line_no
+)
+SELECT batch_id, any_value(exported_at) AS exported_at, count(*) AS rows, count(DISTINCT id) AS orders,
+       count(DISTINCT CASE WHEN date_diff('day', created_day, CAST(exported_at AS DATE)) >= 2 THEN id END)
+           AS late_orders,
+       CAST(max(date_diff('day', created_day, CAST(exported_at AS DATE))) AS INTEGER) AS max_delay_days,
+       max(copies) AS copies
+FROM per_line GROUP BY batch_id
+"""
+
+ORDER_CORRECTIONS = f"""
+WITH file_headers AS (
+    SELECT id AS order_id, batch_id, exported_at, {money('total')} AS total,
+           {money('shipping_price')} AS shipping
+    FROM (SELECT *, row_number() OVER (PARTITION BY id, batch_id ORDER BY line_no) AS rn FROM sales_export)
+    WHERE rn = 1
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at, batch_id) AS first_rank,
+              row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, batch_id DESC) AS last_rank,
+              count(*) OVER (PARTITION BY order_id) AS files,
+              count(DISTINCT (total, shipping)) OVER (PARTITION BY order_id) AS versions
+    FROM file_headers
+)
+SELECT f.order_id, f.files, f.batch_id AS first_batch_id, f.total AS first_total, f.shipping AS first_shipping,
+       l.batch_id AS last_batch_id, l.total AS last_total, l.shipping AS last_shipping,
+       CAST(l.total - f.total AS DECIMAL(11,2)) AS total_change
+FROM ranked f JOIN ranked l ON f.order_id = l.order_id AND l.last_rank = 1
+WHERE f.first_rank = 1 AND f.versions > 1
+"""
