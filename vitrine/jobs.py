@@ -313,3 +313,55 @@ def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     from vitrine.operators import feed
     return feed.order_corrections(_sales(spark, data_dir))
+
+
+# Pipeline jobs that write tables
+
+def _etl_into(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
+    from vitrine.operators.etl import run_etl
+    from vitrine.session import run_dir
+    out = run_dir(spark, job)
+    totals = run_etl(spark, data_dir, f"{out}/clean")
+    return out, totals
+
+
+def _warehouse_into(spark: SparkSession, data_dir: str, job: str):
+    from vitrine.operators.etl import clean_paths
+    from vitrine.plans import publish
+    from vitrine.sources import warehouse
+
+    out, _ = _etl_into(spark, data_dir, job)
+    paths = clean_paths(f"{out}/clean")
+    loaded = publish.prepare_tables(
+        warehouse.read_clean_csv(spark, paths["orders"], warehouse.ORDERS_SCHEMA),
+        warehouse.read_clean_csv(spark, paths["items"], warehouse.ITEMS_SCHEMA),
+        warehouse.read_clean_csv(spark, paths["products"], warehouse.PRODUCTS_SCHEMA),
+    )
+    stored, summary = publish.build_warehouse(loaded, f"{out}/warehouse")
+    return out, stored, summary
+
+
+def shop_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job into a new folder and return its totals."""
+    return _etl_into(spark, data_dir, "shop_etl")[1]
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, load, check, write and publish the warehouse; one row per table."""
+    from vitrine.plans import publish
+    out, _, summary = _warehouse_into(spark, data_dir, "warehouse_build")
+    publish.publish_views(spark, f"{out}/warehouse")
+    return summary
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.plans import publish
+    out, _, _ = _warehouse_into(spark, data_dir, "publish_views")
+    return publish.publish_views(spark, f"{out}/warehouse")
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and run the nineteen analyses over it, keeping each result set."""
+    from vitrine.plans import publish
+    out, stored, _ = _warehouse_into(spark, data_dir, "analysis_report")
+    return publish.run_analyses(stored, f"{out}/analyses")

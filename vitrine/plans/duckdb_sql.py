@@ -658,3 +658,71 @@ SELECT f.order_id, f.files, f.batch_id AS first_batch_id, f.total AS first_total
 FROM ranked f JOIN ranked l ON f.order_id = l.order_id AND l.last_rank = 1
 WHERE f.first_rank = 1 AND f.versions > 1
 """
+
+SHOP_ETL = _q(f"""
+SELECT CAST(sum(order_total) AS DECIMAL(38,2)) AS revenue, CAST(sum(shipping) AS DECIMAL(38,2)) AS shipping,
+       {mean('order_total')} AS average_ticket, count(*) AS orders,
+       (SELECT count(*) FROM shop_items) AS lines, (SELECT count(*) FROM shop_products) AS products,
+       (SELECT count(*) FROM (SELECT DISTINCT product_id FROM candidates c
+                              WHERE NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = c.product_id)))
+           AS orphan_ids
+FROM shop_orders
+""")
+
+PUBLISH_VIEWS = """
+SELECT * FROM (VALUES ('catalogo_produtos', 'table'), ('itens_vendidos', 'table'), ('pedidos', 'table'),
+    ('vw_analise_cesta', 'view'), ('vw_analise_frete', 'view'), ('vw_fato_completa_powerbi', 'view'),
+    ('vw_kpis_principais', 'view'), ('vw_performance_categorias', 'view'),
+    ('vw_performance_dia_semana', 'view'), ('vw_segmentacao_clientes', 'view'),
+    ('vw_top_produtos', 'view'), ('vw_vendas_mensais', 'view')) AS t(name, kind)
+ORDER BY name
+"""
+
+_ITEM_KEYS = "(SELECT batch_id, line_no, order_id, product_id, quantity, unit_price FROM parsed_lines " \
+             "WHERE product_id IN (SELECT product_id FROM shop_products))"
+
+CONSTRAINT_VIOLATIONS = _q(f"""
+, items_keyed AS {_ITEM_KEYS}
+SELECT * FROM (VALUES
+    ('products', 'product_id', 'primary_key',
+     (SELECT coalesce(sum(n), 0) FROM (SELECT product_id, count(*) AS n FROM shop_products GROUP BY product_id)
+      WHERE product_id IS NULL OR n > 1))
+) AS t(table_name, column_name, rule, violations)
+UNION ALL SELECT 'orders', 'order_id', 'primary_key',
+    (SELECT coalesce(sum(n), 0) FROM (SELECT order_id, count(*) AS n FROM shop_orders GROUP BY order_id)
+     WHERE order_id IS NULL OR n > 1)
+UNION ALL SELECT 'items', 'item_id', 'primary_key',
+    (SELECT coalesce(sum(n), 0) FROM (SELECT batch_id, line_no, count(*) AS n FROM items_keyed GROUP BY 1, 2)
+     WHERE n > 1)
+UNION ALL SELECT 'products', 'product_name', 'not_null', (SELECT count(*) FROM shop_products WHERE product_name IS NULL)
+UNION ALL SELECT 'orders', 'ordered_at', 'not_null', (SELECT count(*) FROM shop_orders WHERE ordered_at IS NULL)
+UNION ALL SELECT 'orders', 'order_total', 'not_null', (SELECT count(*) FROM shop_orders WHERE order_total IS NULL)
+UNION ALL SELECT 'items', 'order_id', 'not_null', (SELECT count(*) FROM shop_items WHERE order_id IS NULL)
+UNION ALL SELECT 'items', 'product_id', 'not_null', (SELECT count(*) FROM shop_items WHERE product_id IS NULL)
+UNION ALL SELECT 'items', 'quantity', 'not_null', (SELECT count(*) FROM shop_items WHERE quantity IS NULL)
+UNION ALL SELECT 'items', 'unit_price', 'not_null', (SELECT count(*) FROM shop_items WHERE unit_price IS NULL)
+UNION ALL SELECT 'products', 'product_name', 'max_length', (SELECT count(*) FROM shop_products WHERE length(product_name) > 255)
+UNION ALL SELECT 'products', 'category', 'max_length', (SELECT count(*) FROM shop_products WHERE length(category) > 100)
+UNION ALL SELECT 'products', 'category_2', 'max_length', (SELECT count(*) FROM shop_products WHERE length(category_2) > 100)
+UNION ALL SELECT 'products', 'category_3', 'max_length', (SELECT count(*) FROM shop_products WHERE length(category_3) > 100)
+UNION ALL SELECT 'products', 'brand', 'max_length', (SELECT count(*) FROM shop_products WHERE length(brand) > 100)
+UNION ALL SELECT 'orders', 'customer_id', 'max_length', (SELECT count(*) FROM shop_orders WHERE length(customer_id) > 50)
+UNION ALL SELECT 'orders', 'year_month', 'max_length', (SELECT count(*) FROM shop_orders WHERE length(year_month) > 7)
+UNION ALL SELECT 'orders', 'weekday', 'max_length', (SELECT count(*) FROM shop_orders WHERE length(weekday) > 20)
+UNION ALL SELECT 'items', 'order_id', 'foreign_key',
+    (SELECT count(*) FROM shop_items WHERE order_id NOT IN (SELECT order_id FROM shop_orders))
+UNION ALL SELECT 'items', 'product_id', 'foreign_key',
+    (SELECT count(*) FROM shop_items WHERE product_id NOT IN (SELECT product_id FROM shop_products))
+""")
+
+_VIOLATION_ROWS = CONSTRAINT_VIOLATIONS[len(CLEAN_TABLES):].replace(", items_keyed AS", "items_keyed AS", 1)
+
+WAREHOUSE_BUILD = CLEAN_TABLES + f"""
+, {_VIOLATION_ROWS.split("SELECT * FROM (VALUES", 1)[0].strip()}
+, rules AS (SELECT * FROM (VALUES{_VIOLATION_ROWS.split("SELECT * FROM (VALUES", 1)[1]})
+SELECT c.table_name, c.row_count, coalesce(r.violations, 0) AS violations
+FROM (SELECT 'products' AS table_name, (SELECT count(*) FROM shop_products) AS row_count
+      UNION ALL SELECT 'orders', (SELECT count(*) FROM shop_orders)
+      UNION ALL SELECT 'items', (SELECT count(*) FROM shop_items)) c
+LEFT JOIN (SELECT table_name, sum(violations) AS violations FROM rules GROUP BY table_name) r USING (table_name)
+"""
