@@ -365,3 +365,15 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from vitrine.plans import publish
     out, stored, _ = _warehouse_into(spark, data_dir, "analysis_report")
     return publish.run_analyses(stored, f"{out}/analyses")
+
+
+# Incremental load
+
+def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all export files into a new version store and return the merged orders."""
+    from vitrine.session import run_dir
+    from vitrine.streaming import ingest, order_versions
+
+    store = run_dir(spark, "incremental_sales_load")
+    ingest.load_increment(_sales(spark, data_dir), store)
+    return order_versions.current_orders(spark, store)

@@ -726,3 +726,36 @@ FROM (SELECT 'products' AS table_name, (SELECT count(*) FROM shop_products) AS r
       UNION ALL SELECT 'items', (SELECT count(*) FROM shop_items)) c
 LEFT JOIN (SELECT table_name, sum(violations) AS violations FROM rules GROUP BY table_name) r USING (table_name)
 """
+
+_FILE_VERSIONS = f"""
+WITH rows_once AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, line_no ORDER BY id) AS copy_no
+                   FROM sales_export) WHERE copy_no = 1
+), versions AS (
+    SELECT id AS order_id, batch_id, exported_at, {order_time('created_at')} AS ordered_at,
+           {pseudonym('customer_name')} AS customer_id, {money('total')} AS order_total,
+           {money('shipping_price')} AS shipping, lines
+    FROM (SELECT *, row_number() OVER (PARTITION BY id, batch_id ORDER BY line_no) AS rn,
+                 count(*) OVER (PARTITION BY id, batch_id) AS lines FROM rows_once)
+    WHERE rn = 1
+)
+"""
+
+INCREMENTAL_SALES_LOAD = _FILE_VERSIONS + """
+SELECT order_id, ordered_at, customer_id, order_total, shipping, batch_id, lines FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, batch_id DESC) AS rn
+    FROM versions WHERE ordered_at IS NOT NULL AND order_total IS NOT NULL)
+WHERE rn = 1
+"""
+
+STREAMING_DAILY_REVENUE = _q("""
+SELECT CAST(ordered_at AS DATE) AS order_date, count(*) AS orders,
+       CAST(sum(order_total) AS DECIMAL(38,2)) AS revenue, CAST(sum(shipping) AS DECIMAL(38,2)) AS shipping
+FROM shop_orders GROUP BY 1
+""")
+
+STREAMING_NEW_CUSTOMERS = _q("""
+SELECT first_date, count(*) AS new_customers FROM (
+    SELECT customer_id, CAST(min(ordered_at) AS DATE) AS first_date FROM known GROUP BY customer_id)
+GROUP BY first_date
+""")
