@@ -377,3 +377,51 @@ def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_dir(spark, "incremental_sales_load")
     ingest.load_increment(_sales(spark, data_dir), store)
     return order_versions.current_orders(spark, store)
+
+
+# Sketches and identity resolution
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.plans import sketches
+    return sketches.approx_monthly_customers(_orders(spark, data_dir))
+
+
+def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.plans import sketches
+    return sketches.approx_ticket_quantiles(_orders(spark, data_dir))
+
+
+def frequent_products_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.plans import sketches
+    return sketches.frequent_products(_tables(spark, data_dir).items)
+
+
+def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.operators import identity
+    return identity.connected_customers(cleaning.pseudonymize(_sales(spark, data_dir)))
+
+
+def resolved_retention_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.operators import identity
+    sales_rows = _sales(spark, data_dir)
+    persons = identity.connected_customers(cleaning.pseudonymize(sales_rows))
+    return identity.resolved_retention(cleaning.clean_orders(sales_rows), persons)
+
+
+# Forecasts and models
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.plans import forecasts
+    return forecasts.revenue_forecast(_orders(spark, data_dir))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.plans import forecasts
+    t = _tables(spark, data_dir)
+    return forecasts.product_demand_forecast(t.orders, t.items, t.products)
+
+
+def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vitrine.plans import forecasts
+    t = _tables(spark, data_dir)
+    return forecasts.repeat_purchase_scores(t.orders, t.items)

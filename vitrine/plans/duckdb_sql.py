@@ -759,3 +759,45 @@ SELECT first_date, count(*) AS new_customers FROM (
     SELECT customer_id, CAST(min(ordered_at) AS DATE) AS first_date FROM known GROUP BY customer_id)
 GROUP BY first_date
 """)
+
+_PSEUDONYMS = PSEUDONYMIZE_CUSTOMERS
+
+_COMPONENTS = f"""
+WITH RECURSIVE rows_hashed AS ({_PSEUDONYMS}),
+edges AS (
+    SELECT DISTINCT customer_id, contact FROM (
+        SELECT customer_id, 'e:' || email_hash AS contact FROM rows_hashed WHERE email_hash <> 'nao_informado'
+        UNION ALL SELECT customer_id, 'c:' || cgc_hash FROM rows_hashed WHERE cgc_hash <> 'nao_informado'
+        UNION ALL SELECT customer_id, 'p:' || phone_hash FROM rows_hashed WHERE phone_hash <> 'nao_informado')
+    WHERE customer_id <> 'nao_informado'
+), nodes AS (
+    SELECT DISTINCT customer_id FROM rows_hashed WHERE customer_id <> 'nao_informado'
+), reach(customer_id, label) AS (
+    SELECT customer_id, customer_id FROM nodes
+    UNION
+    SELECT b.customer_id, r.label
+    FROM reach r JOIN edges a ON a.customer_id = r.customer_id JOIN edges b ON b.contact = a.contact
+), persons AS (
+    SELECT customer_id, min(label) AS person_id FROM reach GROUP BY customer_id
+)
+"""
+
+CUSTOMER_IDENTITY_RESOLUTION = _COMPONENTS + """
+SELECT customer_id, person_id, count(*) OVER (PARTITION BY person_id) AS person_size FROM persons
+"""
+
+RESOLVED_RETENTION_CHURN = "WITH RECURSIVE " + CLEAN_TABLES.strip()[len("WITH "):] + ", " + \
+    _COMPONENTS.strip()[len("WITH RECURSIVE "):] + f"""
+, per_person AS (
+    SELECT p.person_id, count(*) AS orders FROM known o JOIN persons p USING (customer_id) GROUP BY p.person_id
+), totals AS (SELECT count(*) AS persons, count(*) FILTER (WHERE orders >= 2) AS repeat_persons FROM per_person)
+SELECT persons, repeat_persons, {pct('repeat_persons', 'persons')} AS retention_percent,
+       CAST(100 - {pct('repeat_persons', 'persons')} AS DECIMAL(38,2)) AS churn_percent
+FROM totals
+"""
+
+FREQUENT_PRODUCTS_SKETCH = _q("""
+, units_per_product AS (SELECT product_id, sum(quantity) AS units FROM shop_items GROUP BY product_id)
+SELECT product_id, CAST(units AS DOUBLE) AS units FROM units_per_product
+WHERE units >= (SELECT sum(units) FROM units_per_product) * 0.01
+""")
