@@ -198,7 +198,7 @@ def shipping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return baskets.lines_per_order(t.orders, t.items)
+    return baskets.lines_per_order(t.orders, t.order_lines)
 
 
 def ticket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,12 +245,12 @@ def weekday_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return customers.customer_profile(t.orders, t.items)
+    return customers.customer_profile(t.orders, t.order_lines)
 
 
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return products.category_monthly_sales(t.orders, t.items, t.products)
+    return products.category_monthly_sales(t.orders, t.order_lines, t.products)
 
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return products.restock_report(t.orders, t.items, t.products)
+    return products.restock_report(t.orders, t.order_lines, t.products)
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,7 +418,7 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from vitrine.plans import forecasts
     t = _tables(spark, data_dir)
-    return forecasts.product_demand_forecast(t.orders, t.items, t.products)
+    return forecasts.product_demand_forecast(t.orders, t.order_lines, t.products)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,11 +43,18 @@ REJECT_REASONS = (
 
 @dataclass(frozen=True)
 class ShopTables:
-    """The clean star schema."""
+    """The clean star schema.
+
+    `order_lines`, when present, holds the same rows as `items` with the
+    order's columns already attached (ordered_at, customer_id, order_total,
+    shipping and the calendar columns), so reports that need both need no
+    join of lines to orders.
+    """
 
     orders: DataFrame
     items: DataFrame
     products: DataFrame
+    order_lines: DataFrame | None = None
 
 
 def with_order_header(sales: DataFrame) -> DataFrame:
@@ -65,19 +72,23 @@ def with_order_header(sales: DataFrame) -> DataFrame:
     )
 
 
+def _order_columns() -> list[Column]:
+    h = F.col("_header")
+    return [
+        F.col("id").alias("order_id"),
+        F.col("_ordered_at").alias("ordered_at"),
+        pseudonym(h["customer_name"]).alias("customer_id"),
+        F.col("_order_total").alias("order_total"),
+        parse_money(h["shipping_price"]).alias("shipping"),
+    ]
+
+
 def orders_from_annotated(annotated: DataFrame) -> DataFrame:
     """One clean order per id whose header is valid, with calendar columns."""
-    h = F.col("_header")
     headers = (
         annotated.where(F.col("_is_header") & F.col("_valid"))
         .dropDuplicates(["id"])
-        .select(
-            F.col("id").alias("order_id"),
-            F.col("_ordered_at").alias("ordered_at"),
-            pseudonym(h["customer_name"]).alias("customer_id"),
-            F.col("_order_total").alias("order_total"),
-            parse_money(h["shipping_price"]).alias("shipping"),
-        )
+        .select(*_order_columns())
     )
     return with_calendar(headers).select(*ORDER_COLUMNS)
 
@@ -165,6 +176,26 @@ def items_from_annotated(annotated: DataFrame, products: DataFrame,
     return with_item_id(lines, offsets).select(*ITEM_COLUMNS)
 
 
+ORDER_LINE_COLUMNS = (
+    "order_id", "product_id", "quantity", "unit_price", "line_total",
+    "ordered_at", "customer_id", "order_total", "shipping", "year_month", "weekday", "month", "year", "quarter",
+)
+
+
+def order_lines_from_annotated(annotated: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean lines with their order's columns, read off the same annotated rows."""
+    candidates = candidate_lines(annotated).select(
+        "batch_id", "line_no", "product_id", "quantity", "item_price", *_order_columns())
+    lines = (
+        candidates.withColumn("unit_price", parse_money(F.col("item_price")))
+        .where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
+               & F.col("unit_price").isNotNull())
+        .join(products.select("product_id"), "product_id", "left_semi")
+        .withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price")))
+    )
+    return with_calendar(lines).select(*ORDER_LINE_COLUMNS)
+
+
 def clean_orders(sales: DataFrame) -> DataFrame:
     return orders_from_annotated(with_order_header(sales))
 
@@ -183,6 +214,7 @@ def clean_tables(sales: DataFrame, catalog: DataFrame, item_ids: bool = False) -
         orders=orders_from_annotated(annotated),
         items=items_from_annotated(annotated, products, offsets),
         products=products,
+        order_lines=order_lines_from_annotated(annotated, products),
     )
 
 

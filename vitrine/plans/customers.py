@@ -169,11 +169,12 @@ def repeat_purchase_intervals(orders: DataFrame) -> DataFrame:
 
 def customer_profile(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The BI customer dimension: one row per known customer."""
-    known = known_orders(orders).select("order_id", "customer_id")
-    variety = (
-        items.select("order_id", "product_id").join(known, "order_id")
-        .groupBy("customer_id").agg(F.countDistinct("product_id").alias("distinct_products"))
-    )
+    if "customer_id" in items.columns:
+        bought = known_orders(items).select("customer_id", "product_id")
+    else:
+        known = known_orders(orders).select("order_id", "customer_id")
+        bought = items.select("order_id", "product_id").join(known, "order_id")
+    variety = bought.groupBy("customer_id").agg(F.countDistinct("product_id").alias("distinct_products"))
     profile = customer_totals(orders).join(variety, "customer_id", "left")
     return profile.select(
         *_customer_columns(),

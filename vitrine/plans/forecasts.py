@@ -59,9 +59,12 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame, products: DataF
     so that stock covers it."""
     last = orders.agg(F.trunc(F.to_date(F.max("ordered_at")), "month")).scalar()
     start = F.add_months(last, -(months - 1))
-    recent_orders = orders.where(F.trunc(F.to_date("ordered_at"), "month") >= start).select("order_id")
-    units = items.join(recent_orders, "order_id", "left_semi").groupBy("product_id").agg(
-        F.sum("quantity").alias("units_recent"))
+    is_recent = F.trunc(F.to_date("ordered_at"), "month") >= start
+    if "ordered_at" in items.columns:
+        recent_lines = items.where(is_recent)
+    else:
+        recent_lines = items.join(orders.where(is_recent).select("order_id"), "order_id", "left_semi")
+    units = recent_lines.groupBy("product_id").agg(F.sum("quantity").alias("units_recent"))
     active = products.where(F.col("active") == 1).select("product_id", "product_name", "stock")
     plan = active.join(units, "product_id", "left")
     recent = F.coalesce(F.col("units_recent"), F.lit(0)).cast("long")

@@ -153,7 +153,8 @@ def material_mix(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_monthly_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Per (year_month, category): units, orders, revenue and share of the month."""
-    lines = items.join(orders.select("order_id", "year_month"), "order_id")
+    lines = items if "year_month" in items.columns else \
+        items.join(orders.select("order_id", "year_month"), "order_id")
     per_product_month = lines.groupBy("year_month", "product_id", "order_id").agg(
         F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
     categorized = per_product_month.join(
@@ -175,10 +176,12 @@ def restock_report(orders: DataFrame, items: DataFrame, products: DataFrame,
                    window_days: int = 90) -> DataFrame:
     """Days of stock cover per active product from the last `window_days` of sales."""
     last_day = orders.agg(F.to_date(F.max("ordered_at"))).scalar()
-    recent_orders = orders.where(
-        F.to_date("ordered_at") >= F.date_sub(last_day, window_days - 1)).select("order_id")
-    recent = items.join(recent_orders, "order_id", "left_semi").groupBy("product_id").agg(
-        F.sum("quantity").alias("units_90d"))
+    is_recent = F.to_date("ordered_at") >= F.date_sub(last_day, window_days - 1)
+    if "ordered_at" in items.columns:
+        recent_lines = items.where(is_recent)
+    else:
+        recent_lines = items.join(orders.where(is_recent).select("order_id"), "order_id", "left_semi")
+    recent = recent_lines.groupBy("product_id").agg(F.sum("quantity").alias("units_90d"))
     active = products.where(F.col("active") == 1)
     report = classify_material(active).join(active.select("product_id", "stock"), "product_id") \
         .join(recent, "product_id", "left")

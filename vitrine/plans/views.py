@@ -20,7 +20,10 @@ def sales_fact(tables: ShopTables) -> DataFrame:
     The order total and shipping repeat on every line of an order, so they
     must not be summed over this table.
     """
-    lines = tables.items.join(tables.orders, "order_id", "inner")
+    if tables.order_lines is not None:
+        lines = tables.order_lines
+    else:
+        lines = tables.items.join(tables.orders, "order_id", "inner")
     lines = lines.join(tables.products.select("product_id", "product_name", "category", "brand"),
                        "product_id", "inner")
     return lines.select(*SALES_FACT_COLUMNS)
