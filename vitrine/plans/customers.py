@@ -103,17 +103,16 @@ def churn_impact(orders: DataFrame, recovery_rate: Decimal | float | str = Decim
     )
 
 
-def _with_first_month(known: DataFrame) -> DataFrame:
-    """Each known order with its calendar month and the customer's first month."""
-    month = F.trunc(F.to_date("ordered_at"), "month")
-    return known.withColumn("_month", month).withColumn(
-        "_cohort", F.min("_month").over(Window.partitionBy("customer_id")))
-
-
 def customer_months(orders: DataFrame) -> DataFrame:
-    """Distinct (customer, month) of known customers, with cohort month and offset."""
-    months = _with_first_month(known_orders(orders)).select("customer_id", "_month", "_cohort")
-    months = months.dropDuplicates(["customer_id", "_month"])
+    """Distinct (customer, month) of known customers, with cohort month and offset.
+
+    Orders are reduced to distinct customer-months first (an aggregation, so
+    a customer with a huge number of orders is combined map-side), and the
+    window over each customer then sees at most one row per calendar month.
+    """
+    month = F.trunc(F.to_date("ordered_at"), "month")
+    months = known_orders(orders).select("customer_id", month.alias("_month")).distinct()
+    months = months.withColumn("_cohort", F.min("_month").over(Window.partitionBy("customer_id")))
     return months.withColumn(
         "_offset", F.months_between("_month", "_cohort").cast("int"))
 
@@ -156,14 +155,26 @@ def cohort_retention_matrix(orders: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_intervals(orders: DataFrame) -> DataFrame:
-    """Days between consecutive orders of each known customer."""
-    by_customer = Window.partitionBy("customer_id").orderBy("ordered_at", "order_id")
-    gaps = known_orders(orders).select(
-        "customer_id",
-        day_span(F.lag("ordered_at").over(by_customer), F.col("ordered_at")).alias("gap_days"),
+    """Days between consecutive orders of each known customer.
+
+    Gaps depend only on order dates: n orders on one date give n - 1 pairs
+    with gap 0, and each pair of consecutive distinct dates gives one pair.
+    Orders are therefore reduced to (customer, date) counts by aggregation,
+    and the window that finds the previous date sees one row per date a
+    customer bought on, however many orders that customer has.
+    """
+    per_day = known_orders(orders).groupBy("customer_id", F.to_date("ordered_at").alias("_day")).agg(
+        F.count("*").alias("_n"))
+    same_day = per_day.where(F.col("_n") > 1).select(
+        "customer_id", F.lit(0).alias("gap_days"), (F.col("_n") - 1).alias("_pairs"))
+    by_customer = Window.partitionBy("customer_id").orderBy("_day")
+    across_days = per_day.select(
+        "customer_id", F.datediff("_day", F.lag("_day").over(by_customer)).alias("gap_days"),
+        F.lit(1).cast("long").alias("_pairs"),
     ).where(F.col("gap_days").isNotNull())
+    gaps = same_day.unionByName(across_days)
     return gaps.groupBy("gap_days").agg(
-        F.count("*").alias("pairs"), F.countDistinct("customer_id").alias("customers"),
+        F.sum("_pairs").alias("pairs"), F.countDistinct("customer_id").alias("customers"),
     ).orderBy("gap_days")
 
 

@@ -8,7 +8,7 @@ trains on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import div_round
@@ -81,10 +81,17 @@ def first_order_features(orders: DataFrame, items: DataFrame, horizon_days: int
     """Per known customer: features of the first order and whether another
     order followed within `horizon_days` (NULL while that window is still open)."""
     known = orders.where(is_known_customer(F.col("customer_id")))
-    by_customer = Window.partitionBy("customer_id").orderBy("ordered_at", "order_id")
-    ranked = known.withColumn("_n", F.row_number().over(by_customer)) \
-        .withColumn("_next", F.lead("ordered_at").over(by_customer))
-    firsts = ranked.where(F.col("_n") == 1)
+    # First and next order per customer by aggregation and a join on the
+    # customer, which adaptive execution can split for a very busy customer.
+    first = known.groupBy("customer_id").agg(
+        F.min(F.struct("ordered_at", "order_id", "order_total", "shipping")).alias("f"))
+    firsts = first.select("customer_id", "f.ordered_at", "f.order_id", "f.order_total", "f.shipping")
+    later = known.select("customer_id", F.col("ordered_at").alias("_t"), F.col("order_id").alias("_o")).join(
+        firsts.select("customer_id", F.col("ordered_at").alias("_ft"), F.col("order_id").alias("_fo")),
+        "customer_id")
+    following = later.where(F.struct("_t", "_o") > F.struct("_ft", "_fo")).groupBy("customer_id").agg(
+        F.min("_t").alias("_next"))
+    firsts = firsts.join(following, "customer_id", "left")
     basket = items.groupBy("order_id").agg(
         F.count("*").alias("lines"), F.sum("quantity").alias("units"),
         F.countDistinct("product_id").alias("products"))
