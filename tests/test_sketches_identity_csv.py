@@ -115,3 +115,18 @@ def test_csv_dialects_round_trip(spark, scratch):
             r = back[(b, 2 + i)]
             assert r.customer_name == (text or None)
             assert (r.id, r.total, r.quantity, r.street) == (str(100 + i), "10.5", "1", None)
+
+
+def test_catalog_csv_and_column_helpers(spark, scratch):
+    from vitrine.operators.cleaning import CATALOG_RENAMES, rename_columns, select_present
+    from vitrine.sources.csv_exports import read_catalog_csv
+    path = os.path.join(scratch, "catalog.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("product_id,name,category_1,stock\n10,Argola Prata 925,Brincos,4\n"
+                '11,"Gota, Banhado a Ouro",Brincos,\n,Sem Id,Brincos,1\n')
+    rows = read_catalog_csv(spark, path).orderBy("line_no").collect()
+    assert [(r.line_no, r.product_id, r.name, r.stock, r.brand) for r in rows] == [
+        (2, 10, "Argola Prata 925", 4, None), (3, 11, "Gota, Banhado a Ouro", None, None), (4, None, "Sem Id", 1, None)]
+    df = spark.createDataFrame([(1, "x", "y")], "product_id long, name string, extra string")
+    renamed = select_present(rename_columns(df, CATALOG_RENAMES), ["product_id", "product_name", "brand"])
+    assert renamed.columns == ["product_id", "product_name"]

@@ -41,6 +41,29 @@ REJECT_REASONS = (
 )
 
 
+# Export headers of the sales and catalog exports and the model's names for them.
+SALES_RENAMES = {
+    "id": "order_id", "created_at": "ordered_at", "total": "order_total",
+    "Order Shippings__price": "shipping", "customers__via__customer_id__name": "customer_id",
+    "Products__id": "product_id", "Order Items__quantity": "quantity", "Order Items__price": "unit_price",
+}
+CATALOG_RENAMES = {
+    "product_id": "product_id", "name": "product_name", "category_1": "category",
+    "category_2": "category_2", "category_3": "category_3", "brand": "brand", "stock": "stock",
+    "active": "active",
+}
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename the mapped columns that are present; absent ones are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns and k != v})
+
+
+def select_present(df: DataFrame, wanted: tuple[str, ...] | list[str]) -> DataFrame:
+    """Project the wanted columns that exist, in the wanted order."""
+    return df.select(*[c for c in wanted if c in df.columns])
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """The clean star schema.

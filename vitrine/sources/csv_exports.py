@@ -41,6 +41,9 @@ EXPORT_HEADERS = (
 
 DIALECTS = {"comma": (",", "UTF-8"), "semicolon": (";", "ISO-8859-1")}
 
+# Catalog export headers, read in this order; the model renames them when cleaning.
+CATALOG_HEADERS = ("product_id", "name", "category_1", "category_2", "category_3", "brand", "stock", "active")
+
 TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -112,3 +115,28 @@ def write_export_csv(rows: DataFrame, root: str, dialect: str) -> None:
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("lineSep", "\n")
      .csv(root))
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog export as comma-separated UTF-8 CSV, typed like the Parquet
+    export, with line_no the row's position in its file (header is line 1).
+
+    Missing columns are read as NULL; cleaning then applies the defaults for
+    columns the export lacks entirely.
+    """
+    raw = (spark.read.options(**TEXT_OPTIONS).option("sep", ",").option("encoding", "UTF-8")
+           .option("inferSchema", "false").csv(path))
+    present = [F.col(f"`{h}`") if h in raw.columns else F.lit(None).cast("string") for h in CATALOG_HEADERS]
+    rows = (raw.select(F.col("_metadata.file_path").alias("_path"),
+                       *[c.alias(h) for c, h in zip(present, CATALOG_HEADERS)])
+            .withColumn("_pos", F.monotonically_increasing_id())
+            .checkpoint(eager=True))
+    starts = rows.groupBy("_path").agg(F.min("_pos").alias("_start"))
+    numbered = join_bounded(rows, starts, "_path", "inner", max_rows=1_000_000)
+    return numbered.select(
+        (F.col("_pos") - F.col("_start") + 2).alias("line_no"),
+        F.col("product_id").try_cast("long").alias("product_id"),
+        "name", "category_1", "category_2", "category_3", "brand",
+        F.col("stock").try_cast("int").alias("stock"),
+        F.col("active").try_cast("int").alias("active"),
+    )
