@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +82,20 @@ def refresh_daily_tables(spark: SparkSession, store: str, new_versions: DataFram
     _append_figures(counts.unionByName(emptied), os.path.join(store, "daily_new_customers"), load_id)
 
 
+def _read_log(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return empty.withColumn("written_at", F.current_timestamp()).limit(0)
+
+
 def read_daily_revenue(spark: SparkSession, store: str) -> DataFrame:
-    df = _latest(spark.read.parquet(os.path.join(store, "daily_revenue")), "order_date")
+    empty = daily_revenue(earliest_orders(committed_versions(spark, store)).limit(0))
+    df = _latest(_read_log(spark, os.path.join(store, "daily_revenue"), empty), "order_date")
     return df.where(F.col("orders") > 0).select("order_date", "orders", "revenue", "shipping")
 
 
 def read_daily_new_customers(spark: SparkSession, store: str) -> DataFrame:
-    df = _latest(spark.read.parquet(os.path.join(store, "daily_new_customers")), "first_date")
+    empty = new_customers_per_day(earliest_orders(committed_versions(spark, store)).limit(0))
+    df = _latest(_read_log(spark, os.path.join(store, "daily_new_customers"), empty), "first_date")
     return df.where(F.col("new_customers") > 0).select("first_date", "new_customers")

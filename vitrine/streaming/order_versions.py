@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import parse_order_time
 from vitrine.functions.money import parse_money
 from vitrine.functions.text import pseudonym
+from vitrine.sources.exports import SALES_EXPORT_SCHEMA
 
 VERSION_COLUMNS = (
     "order_id", "batch_id", "exported_at", "ordered_at", "customer_id", "order_total",
@@ -101,9 +102,13 @@ def apply_files(rows: DataFrame, store: str, load_id: str | None = None) -> Data
 
 
 def committed_versions(spark: SparkSession, store: str) -> DataFrame:
-    """All versions of committed loads."""
-    versions = spark.read.parquet(os.path.join(store, "versions"))
-    loads = spark.read.parquet(os.path.join(store, "commits")).select("load_id").distinct()
+    """All versions of committed loads (none while nothing was committed)."""
+    versions = _read(spark, os.path.join(store, "versions"))
+    commits = _read(spark, os.path.join(store, "commits"))
+    if versions is None or commits is None:
+        empty = file_versions(spark.createDataFrame([], SALES_EXPORT_SCHEMA))
+        return empty.limit(0)
+    loads = commits.select("load_id").distinct()
     return versions.join(loads, "load_id", "left_semi").drop("load_id")
 
 
