@@ -50,7 +50,13 @@ def pseudonymize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.sales_export_rejects(_sales(spark, data_dir))
+    """Run the cleaning job, which writes the rejected rows beside the clean
+    tables, and return the rejects as written."""
+    from vitrine.operators.etl import clean_paths
+    from vitrine.sources import warehouse
+
+    out, _ = _etl_into(spark, data_dir, "sales_export_rejects")
+    return warehouse.read_clean_csv(spark, clean_paths(f"{out}/clean")["rejects"], warehouse.REJECTS_SCHEMA)
 
 
 def orphan_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +134,15 @@ def basket_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flat sales table for the BI tool and return it as written."""
     from vitrine.plans import views
-    t = _tables(spark, data_dir)
-    return views.sales_fact(t)
+    from vitrine.session import run_dir
+    from vitrine.sources import warehouse
+
+    fact = views.sales_fact(_tables(spark, data_dir))
+    written = warehouse.write_parquet_tables({"sales_fact": fact}, run_dir(spark, "sales_fact"),
+                                             partition_by={"sales_fact": ["year_month"]})
+    return written["sales_fact"]
 
 
 # Analyses

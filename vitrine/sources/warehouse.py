@@ -49,6 +49,13 @@ ITEMS_SCHEMA = StructType([StructField("item_id", LongType())] + CLEAN_ITEMS_SCH
     StructField("line_total", DecimalType(10, 2)),
 ])
 
+REJECTS_SCHEMA = StructType([
+    StructField("batch_id", LongType()),
+    StructField("line_no", IntegerType()),
+    StructField("order_id", LongType()),
+    StructField("reason", StringType()),
+])
+
 # Values for columns that an input lacks entirely; NULLs in present columns stay.
 DEFAULTS = {"stock": 0, "active": 1, "shipping": 0, "quantity": 1}
 

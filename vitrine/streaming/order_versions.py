@@ -95,6 +95,8 @@ def apply_files(rows: DataFrame, store: str, load_id: str | None = None) -> Data
     if versions.isEmpty():
         return versions
     versions.write.mode("overwrite").parquet(os.path.join(store, "versions", f"load_id={load_id}"))
+    quarantined = versions.where(~F.col("valid")).drop("line_items")
+    quarantined.write.mode("overwrite").parquet(os.path.join(store, "rejected_headers", f"load_id={load_id}"))
     marks = versions.groupBy("batch_id").agg(F.first("exported_at").alias("exported_at"),
                                              F.count("*").alias("orders"))
     marks.coalesce(1).write.mode("overwrite").parquet(os.path.join(store, "commits", f"load_id={load_id}"))
@@ -113,8 +115,13 @@ def committed_versions(spark: SparkSession, store: str) -> DataFrame:
 
 
 def rejected_headers(spark: SparkSession, store: str) -> DataFrame:
-    """Quarantine: versions whose header has no valid time or total."""
-    return committed_versions(spark, store).where(~F.col("valid")).drop("line_items")
+    """Quarantine: versions of committed loads whose header has no valid time or total."""
+    quarantined = _read(spark, os.path.join(store, "rejected_headers"))
+    commits = _read(spark, os.path.join(store, "commits"))
+    if quarantined is None or commits is None:
+        return committed_versions(spark, store).where(~F.col("valid")).drop("line_items")
+    loads = commits.select("load_id").distinct()
+    return quarantined.join(loads, "load_id", "left_semi").drop("load_id")
 
 
 def latest_orders(versions: DataFrame) -> DataFrame:
