@@ -117,3 +117,17 @@ def test_incremental_matches_sql(spark, data_root, table_set):
     got = rows_of(jobs.incremental_sales_load(spark, folder).collect())
     want = rows_of(duck(folder).sql(duckdb_sql.INCREMENTAL_SALES_LOAD).fetchall())
     assert same_multiset(got, want)
+
+
+def test_retried_load_writes_the_same_figures(spark, scratch):
+    store = os.path.join(scratch, "retry")
+    ingest.load_increment(file_rows(spark, 201), store, daily_tables=True, load_id="epoch-0")
+    ingest.load_increment(file_rows(spark, 202, 203), store, daily_tables=True, load_id="epoch-1")
+    once = rows_of(daily.read_daily_revenue(spark, store).collect())
+    ingest.load_increment(file_rows(spark, 202, 203), store, daily_tables=True, load_id="epoch-1")
+    again = rows_of(daily.read_daily_revenue(spark, store).collect())
+    want = rows_of(daily.daily_revenue(cleaning.clean_orders(all_rows(spark))).collect())
+    assert same_multiset(once, want) and same_multiset(again, want)
+    customers = rows_of(daily.read_daily_new_customers(spark, store).collect())
+    assert same_multiset(customers, rows_of(daily.new_customers_per_day(
+        cleaning.clean_orders(all_rows(spark))).collect()))

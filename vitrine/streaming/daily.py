@@ -1,11 +1,16 @@
 """Daily tables kept current as export files arrive.
 
-After each load the dates whose figures may have changed are recomputed
-from the version store and appended, stamped with the load, to a log of
-daily figures; a date's current figures are those of its latest load.
-A retried load overwrites its own folder, so re-running it rewrites the
-same values, and each load writes one small file rather than a folder per
-date.
+Each load (a batch job or a streaming micro-batch) touches some orders.
+Only for those orders, and for the customers they belong to, the first
+header before and after the load is computed from the version store; the
+differences become per-date deltas that are added to the latest figures
+of the touched dates, and the new figures are written as the load's rows
+of a small log of daily figures. A date's current figures are those of
+the latest load that wrote it.
+
+The work per load is proportional to what it touched: no aggregation over
+the whole store. A retried load reads the figures written before it and
+overwrites its own rows, so it writes the same values again.
 """
 
 from __future__ import annotations
@@ -15,22 +20,23 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
 from vitrine.functions.money import money_sum
 from vitrine.functions.text import is_known_customer
 from vitrine.streaming.order_versions import committed_versions, earliest_orders
 
-
-def _append_figures(df: DataFrame, path: str, load_id: str) -> None:
-    stamped = df.withColumn("written_at", F.current_timestamp())
-    stamped.coalesce(1).write.mode("overwrite").parquet(f"{path}/load_id={load_id}")
-
-
-def _latest(df: DataFrame, key: str) -> DataFrame:
-    """The most recently written row per key."""
-    value_columns = [c for c in df.columns if c not in (key, "written_at", "load_id")]
-    latest = df.groupBy(key).agg(F.max(F.struct("written_at", *value_columns)).alias("r"))
-    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in value_columns])
+REVENUE_LOG_SCHEMA = StructType([
+    StructField("order_date", DateType()),
+    StructField("orders", LongType()),
+    StructField("revenue", DecimalType(38, 2)),
+    StructField("shipping_sum", DecimalType(38, 2)),
+    StructField("shipping_n", LongType()),
+])
+CUSTOMER_LOG_SCHEMA = StructType([
+    StructField("first_date", DateType()),
+    StructField("new_customers", LongType()),
+])
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
@@ -52,50 +58,80 @@ def new_customers_per_day(orders: DataFrame) -> DataFrame:
     return first_purchase_dates(orders).groupBy("first_date").agg(F.count("*").alias("new_customers"))
 
 
+def _log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema).withColumns(
+            {"written_at": F.current_timestamp(), "load_id": F.lit("")}).limit(0)
+
+
+def _latest(log: DataFrame, key: str, exclude_load: str | None = None) -> DataFrame:
+    """The most recently written figures per key, optionally ignoring one load."""
+    if exclude_load is not None:
+        log = log.where(F.col("load_id") != exclude_load)
+    values = [c for c in log.columns if c not in (key, "written_at", "load_id")]
+    latest = log.groupBy(key).agg(F.max(F.struct("written_at", *values)).alias("r"))
+    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in values])
+
+
+def _apply_deltas(spark: SparkSession, path: str, schema: StructType, key: str,
+                  deltas: DataFrame, load_id: str) -> None:
+    """Add per-key deltas to the figures written before this load; write the results as its rows."""
+    values = [f.name for f in schema.fields if f.name != key]
+    base = _latest(_log(spark, path, schema), key, exclude_load=load_id).join(
+        deltas.select(key), key, "left_semi")
+    merged = deltas.join(base.select(key, *[F.col(v).alias(f"_b_{v}") for v in values]), key, "left")
+    updated = merged.select(key, *[
+        (F.coalesce(F.col(f"_b_{v}"), F.lit(0)) + F.col(v)).cast(schema[v].dataType).alias(v) for v in values])
+    updated.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(path, f"load_id={load_id}"))
+
+
+def _revenue_contribution(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.select(
+        F.to_date("ordered_at").alias("order_date"),
+        F.lit(sign).cast("long").alias("orders"),
+        (F.col("order_total") * sign).alias("revenue"),
+        (F.coalesce(F.col("shipping"), F.lit(0)) * sign).alias("shipping_sum"),
+        (F.col("shipping").isNotNull().cast("long") * sign).alias("shipping_n"),
+    )
+
+
 def refresh_daily_tables(spark: SparkSession, store: str, new_versions: DataFrame, load_id: str) -> None:
-    """Recompute the daily revenue and new-customer dates touched by new versions."""
+    """Fold the orders touched by one load into the daily revenue and new-customer logs."""
     versions = committed_versions(spark, store)
-    touched = new_versions.select("order_id").distinct()
     new_batches = new_versions.select("batch_id").distinct()
-    before = earliest_orders(versions.join(new_batches, "batch_id", "left_anti"))
-    after = earliest_orders(versions)
-    touched_before = before.join(touched, "order_id", "left_semi")
-    touched_after = after.join(touched, "order_id", "left_semi")
-
-    revenue_dates = (touched_before.select(F.to_date("ordered_at").alias("order_date"))
-                     .union(touched_after.select(F.to_date("ordered_at").alias("order_date"))).distinct())
-    revenue = daily_revenue(after).join(revenue_dates, "order_date", "left_semi")
-    # A date left without orders is written as a row of 0 orders, which readers drop.
-    emptied_days = revenue_dates.join(revenue, "order_date", "left_anti").select(
-        "order_date", F.lit(0).cast("long").alias("orders"),
-        F.lit(None).cast("decimal(38,2)").alias("revenue"), F.lit(None).cast("decimal(38,2)").alias("shipping"))
-    _append_figures(revenue.unionByName(emptied_days), os.path.join(store, "daily_revenue"), load_id)
-
-    customers = (touched_before.select("customer_id").union(touched_after.select("customer_id"))
-                 .where(is_known_customer(F.col("customer_id"))).distinct())
-    old_firsts = first_purchase_dates(before).join(customers, "customer_id", "left_semi")
-    new_firsts = first_purchase_dates(after).join(customers, "customer_id", "left_semi")
-    first_dates = old_firsts.select("first_date").union(new_firsts.select("first_date")).distinct()
-    counts = new_customers_per_day(after).join(first_dates, "first_date", "left_semi")
-    # A date left without new customers is written as a row of 0, which readers drop.
-    emptied = first_dates.join(counts, "first_date", "left_anti").withColumn("new_customers", F.lit(0).cast("long"))
-    _append_figures(counts.unionByName(emptied), os.path.join(store, "daily_new_customers"), load_id)
+    touched = new_versions.select("order_id").distinct()
+    touched_versions = versions.join(touched, "order_id", "left_semi")
+    before = earliest_orders(touched_versions.join(new_batches, "batch_id", "left_anti"))
+    after = earliest_orders(touched_versions)
 
+    revenue = _revenue_contribution(after, 1).unionByName(_revenue_contribution(before, -1)) \
+        .groupBy("order_date").agg(*[F.sum(c).alias(c) for c in ("orders", "revenue", "shipping_sum", "shipping_n")])
+    _apply_deltas(spark, os.path.join(store, "daily_revenue"), REVENUE_LOG_SCHEMA, "order_date", revenue, load_id)
 
-def _read_log(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return empty.withColumn("written_at", F.current_timestamp()).limit(0)
+    customers = (before.select("customer_id").union(after.select("customer_id"))
+                 .where(is_known_customer(F.col("customer_id"))).distinct())
+    their_orders = versions.join(customers, "customer_id", "left_semi").select("order_id").distinct()
+    their_versions = versions.join(their_orders, "order_id", "left_semi")
+    first_before = first_purchase_dates(
+        earliest_orders(their_versions.join(new_batches, "batch_id", "left_anti"))).join(customers, "customer_id", "left_semi")
+    first_after = first_purchase_dates(earliest_orders(their_versions)).join(customers, "customer_id", "left_semi")
+    shifts = (first_after.select("first_date", F.lit(1).cast("long").alias("new_customers"))
+              .unionByName(first_before.select("first_date", F.lit(-1).cast("long").alias("new_customers")))
+              .groupBy("first_date").agg(F.sum("new_customers").alias("new_customers")))
+    _apply_deltas(spark, os.path.join(store, "daily_new_customers"), CUSTOMER_LOG_SCHEMA, "first_date",
+                  shifts, load_id)
 
 
 def read_daily_revenue(spark: SparkSession, store: str) -> DataFrame:
-    empty = daily_revenue(earliest_orders(committed_versions(spark, store)).limit(0))
-    df = _latest(_read_log(spark, os.path.join(store, "daily_revenue"), empty), "order_date")
-    return df.where(F.col("orders") > 0).select("order_date", "orders", "revenue", "shipping")
+    df = _latest(_log(spark, os.path.join(store, "daily_revenue"), REVENUE_LOG_SCHEMA), "order_date")
+    return df.where(F.col("orders") > 0).select(
+        "order_date", "orders", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.when(F.col("shipping_n") > 0, F.col("shipping_sum")).cast("decimal(38,2)").alias("shipping"))
 
 
 def read_daily_new_customers(spark: SparkSession, store: str) -> DataFrame:
-    empty = new_customers_per_day(earliest_orders(committed_versions(spark, store)).limit(0))
-    df = _latest(_read_log(spark, os.path.join(store, "daily_new_customers"), empty), "first_date")
+    df = _latest(_log(spark, os.path.join(store, "daily_new_customers"), CUSTOMER_LOG_SCHEMA), "first_date")
     return df.where(F.col("new_customers") > 0).select("first_date", "new_customers")

@@ -79,7 +79,7 @@ def applied_files(spark: SparkSession, store: str) -> DataFrame | None:
 def apply_files(rows: DataFrame, store: str, load_id: str | None = None) -> DataFrame:
     """Merge the export files present in `rows` into the store as one load.
 
-    Files already applied by a committed load are skipped. The load's
+    Files already applied by another committed load are skipped. The load's
     versions go to a folder of their own and a commit mark listing its files
     is written last; readers see only committed loads, so a load stopped at
     any point is invisible and running it again completes it. A stream
@@ -88,8 +88,10 @@ def apply_files(rows: DataFrame, store: str, load_id: str | None = None) -> Data
     """
     spark = rows.sparkSession
     load_id = load_id or uuid.uuid4().hex
-    done = applied_files(spark, store)
-    if done is not None:
+    commits = _read(spark, os.path.join(store, "commits"))
+    if commits is not None:
+        # Files committed by other loads are skipped; a retried load redoes its own.
+        done = commits.where(F.col("load_id") != load_id).select("batch_id").distinct()
         rows = rows.join(done, "batch_id", "left_anti")
     versions = file_versions(rows).checkpoint(eager=True)
     if versions.isEmpty():
