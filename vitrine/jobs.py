@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import cleaning
-from vitrine.plans import baskets, customers, products, quality, sales
-from vitrine.sources import exports
+from vitrine.operators import cleaning, feed, identity, maintenance
+from vitrine.operators.etl import clean_paths, run_etl
+from vitrine.plans import (
+    baskets, customers, forecasts, products, publish, quality, sales, sketches, views,
+)
+from vitrine.session import run_dir
+from vitrine.sources import exports, warehouse
+from vitrine.streaming import ingest, order_versions
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +57,6 @@ def pseudonymize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job, which writes the rejected rows beside the clean
     tables, and return the rejects as written."""
-    from vitrine.operators.etl import clean_paths
-    from vitrine.sources import warehouse
 
     out, _ = _etl_into(spark, data_dir, "sales_export_rejects")
     return warehouse.read_clean_csv(spark, clean_paths(f"{out}/clean")["rejects"], warehouse.REJECTS_SCHEMA)
@@ -135,9 +138,6 @@ def basket_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat sales table for the BI tool and return it as written."""
-    from vitrine.plans import views
-    from vitrine.session import run_dir
-    from vitrine.sources import warehouse
 
     fact = views.sales_fact(_tables(spark, data_dir))
     written = warehouse.write_parquet_tables({"sales_fact": fact}, run_dir(spark, "sales_fact"),
@@ -152,7 +152,6 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.plans import views
     return views.item_summary(_tables(spark, data_dir).items)
 
 
@@ -292,9 +291,6 @@ def _read_removals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply order deletions, write the reduced orders and lines, and report
     the remaining lines of each remaining order from what was written."""
-    from vitrine.operators import maintenance
-    from vitrine.session import run_dir
-    from vitrine.sources import warehouse
 
     t = _tables(spark, data_dir, item_ids=True)
     orders, items = maintenance.delete_orders(t.orders, t.items, _read_removals(spark, data_dir, "order_removals"))
@@ -305,9 +301,6 @@ def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge product deletion requests, write the reduced catalog, return the verdicts."""
-    from vitrine.operators import maintenance
-    from vitrine.session import run_dir
-    from vitrine.sources import warehouse
 
     t = _tables(spark, data_dir)
     catalog, verdicts = maintenance.delete_products(
@@ -318,29 +311,22 @@ def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.operators import feed
     return feed.export_lateness(_sales(spark, data_dir))
 
 
 def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.operators import feed
     return feed.order_corrections(_sales(spark, data_dir))
 
 
 # Pipeline jobs that write tables
 
 def _etl_into(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
-    from vitrine.operators.etl import run_etl
-    from vitrine.session import run_dir
     out = run_dir(spark, job)
     totals = run_etl(spark, data_dir, f"{out}/clean")
     return out, totals
 
 
 def _warehouse_into(spark: SparkSession, data_dir: str, job: str):
-    from vitrine.operators.etl import clean_paths
-    from vitrine.plans import publish
-    from vitrine.sources import warehouse
 
     out, _ = _etl_into(spark, data_dir, job)
     paths = clean_paths(f"{out}/clean")
@@ -360,21 +346,18 @@ def shop_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, load, check, write and publish the warehouse; one row per table."""
-    from vitrine.plans import publish
     out, _, summary = _warehouse_into(spark, data_dir, "warehouse_build")
     publish.publish_views(spark, f"{out}/warehouse")
     return summary
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.plans import publish
     out, _, _ = _warehouse_into(spark, data_dir, "publish_views")
     return publish.publish_views(spark, f"{out}/warehouse")
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and run the nineteen analyses over it, keeping each result set."""
-    from vitrine.plans import publish
     out, stored, _ = _warehouse_into(spark, data_dir, "analysis_report")
     return publish.run_analyses(stored, f"{out}/analyses")
 
@@ -383,8 +366,6 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all export files into a new version store and return the merged orders."""
-    from vitrine.session import run_dir
-    from vitrine.streaming import ingest, order_versions
 
     store = run_dir(spark, "incremental_sales_load")
     ingest.load_increment(_sales(spark, data_dir), store)
@@ -394,27 +375,22 @@ def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sketches and identity resolution
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.plans import sketches
     return sketches.approx_monthly_customers(_orders(spark, data_dir))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.plans import sketches
     return sketches.approx_ticket_quantiles(_orders(spark, data_dir))
 
 
 def frequent_products_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.plans import sketches
     return sketches.frequent_products(_tables(spark, data_dir).items)
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.operators import identity
     return identity.connected_customers(cleaning.pseudonymize(_sales(spark, data_dir)))
 
 
 def resolved_retention_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.operators import identity
     sales_rows = _sales(spark, data_dir)
     persons = identity.connected_customers(cleaning.pseudonymize(sales_rows))
     return identity.resolved_retention(cleaning.clean_orders(sales_rows), persons)
@@ -423,17 +399,14 @@ def resolved_retention_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 # Forecasts and models
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.plans import forecasts
     return forecasts.revenue_forecast(_orders(spark, data_dir))
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.plans import forecasts
     t = _tables(spark, data_dir)
     return forecasts.product_demand_forecast(t.orders, t.order_lines, t.products)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vitrine.plans import forecasts
     t = _tables(spark, data_dir)
     return forecasts.repeat_purchase_scores(t.orders, t.items)

@@ -11,6 +11,7 @@ so that no value passes through floating point.
 
 from __future__ import annotations
 
+from vitrine.functions.bands import ANALYSIS_SHIPPING_LABELS, DASHBOARD_SHIPPING_LABELS
 from vitrine.functions.calendar import WEEKDAY_LABELS
 from vitrine.functions.text import MISSING_TOKENS
 
@@ -293,13 +294,8 @@ def _shipping_band_case(low: int, high: int, labels: tuple[str, ...]) -> str:
             f"WHEN shipping > {low} AND shipping <= {high} THEN '{labels[2]}' ELSE '{labels[3]}' END")
 
 
-def _bands():
-    from vitrine.functions.bands import ANALYSIS_SHIPPING_LABELS, DASHBOARD_SHIPPING_LABELS
-    return DASHBOARD_SHIPPING_LABELS, ANALYSIS_SHIPPING_LABELS
-
-
 SHIPPING_BANDS = _q(f"""
-SELECT {_shipping_band_case(15, 30, _bands()[0])} AS shipping_band, count(*) AS orders,
+SELECT {_shipping_band_case(15, 30, DASHBOARD_SHIPPING_LABELS)} AS shipping_band, count(*) AS orders,
        CAST(sum(order_total) AS DECIMAL(38,2)) AS revenue, {mean('order_total')} AS average_ticket,
        {mean('shipping')} AS average_shipping
 FROM shop_orders GROUP BY 1 ORDER BY average_shipping ASC NULLS LAST, shipping_band
@@ -307,7 +303,7 @@ FROM shop_orders GROUP BY 1 ORDER BY average_shipping ASC NULLS LAST, shipping_b
 
 SHIPPING_IMPACT = _q(f"""
 , per_band AS (
-    SELECT {_shipping_band_case(10, 15, _bands()[1])} AS shipping_band, count(*) AS orders,
+    SELECT {_shipping_band_case(10, 15, ANALYSIS_SHIPPING_LABELS)} AS shipping_band, count(*) AS orders,
            {mean('order_total')} AS average_ticket, {mean('shipping')} AS average_shipping
     FROM shop_orders GROUP BY 1
 )
