@@ -49,9 +49,8 @@ def connected_customers(pseudonymized: DataFrame) -> DataFrame:
             "customer_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
             (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"),
         ).checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
-        if changed == 0:
+        if updated.where("_changed").isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("person_size"))
     return labels.join(sizes, "label").select(

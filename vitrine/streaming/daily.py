@@ -63,7 +63,7 @@ def _log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema).withColumns(
-            {"written_at": F.current_timestamp(), "load_id": F.lit("")}).limit(0)
+            {"written_at": F.current_timestamp(), "load_id": F.lit("")})
 
 
 def _latest(log: DataFrame, key: str, exclude_load: str | None = None) -> DataFrame:

@@ -110,8 +110,7 @@ def committed_versions(spark: SparkSession, store: str) -> DataFrame:
     versions = _read(spark, os.path.join(store, "versions"))
     commits = _read(spark, os.path.join(store, "commits"))
     if versions is None or commits is None:
-        empty = file_versions(spark.createDataFrame([], SALES_EXPORT_SCHEMA))
-        return empty.limit(0)
+        return file_versions(spark.createDataFrame([], SALES_EXPORT_SCHEMA))
     loads = commits.select("load_id").distinct()
     return versions.join(loads, "load_id", "left_semi").drop("load_id")
 
