@@ -134,3 +134,19 @@ def test_checks_report_planted_defects(spark, shop):
     no_calendar = t.orders.withColumn("weekday", F.lit(None).cast("string"))
     from vitrine.plans import sales
     assert sales.calendar_completeness(no_calendar).first().weekday_filled == 0
+
+
+def test_cleaning_job_is_repeatable(spark, shop):
+    from vitrine.operators.etl import clean_paths
+    from vitrine.sources import warehouse
+    first = jobs._etl_into(spark, shop, "repeat")
+    second = jobs._etl_into(spark, shop, "repeat")
+    assert first[1].collect() == second[1].collect()
+    totals = first[1].first()
+    assert (totals.orders, totals.lines, totals.products, totals.orphan_ids) == (7, 8, 6, 1)
+    assert totals.revenue == D("799.99") and totals.shipping == D("85.01")
+    items = [warehouse.read_clean_csv(spark, clean_paths(f"{out}/clean")["items"], warehouse.ITEMS_SCHEMA)
+             .orderBy("item_id").collect() for out, _ in (first, second)]
+    assert items[0] == items[1]
+    rejects = warehouse.read_clean_csv(spark, clean_paths(f"{first[0]}/clean")["rejects"], warehouse.REJECTS_SCHEMA)
+    assert rejects.count() == 0
