@@ -133,8 +133,9 @@ def classify_material(products: DataFrame) -> DataFrame:
 def material_mix(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per material: products, units, revenue, their shares and stock on hand."""
     sold = product_sales(items).select("product_id", "units", "revenue")
-    per_product = classify_material(products).join(
-        products.select("product_id", "stock"), "product_id").join(sold, "product_id", "left")
+    per_product = products.select(
+        "product_id", "stock", material_of(F.col("product_name")).alias("material"),
+    ).join(sold, "product_id", "left")
     per_material = per_product.groupBy("material").agg(
         F.count("*").alias("products"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
@@ -182,9 +183,9 @@ def restock_report(orders: DataFrame, items: DataFrame, products: DataFrame,
     else:
         recent_lines = items.join(orders.where(is_recent).select("order_id"), "order_id", "left_semi")
     recent = recent_lines.groupBy("product_id").agg(F.sum("quantity").alias("units_90d"))
-    active = products.where(F.col("active") == 1)
-    report = classify_material(active).join(active.select("product_id", "stock"), "product_id") \
-        .join(recent, "product_id", "left")
+    active = products.where(F.col("active") == 1).select(
+        "product_id", "product_name", material_of(F.col("product_name")).alias("material"), "stock")
+    report = active.join(recent, "product_id", "left")
     units = F.coalesce(F.col("units_90d"), F.lit(0)).cast("long")
     return report.select(
         "product_id", "product_name", "material", "stock", units.alias("units_90d"),

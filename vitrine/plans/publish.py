@@ -97,7 +97,17 @@ def prepare_tables(orders: DataFrame, items: DataFrame, products: DataFrame) ->
 
 def build_warehouse(tables: ShopTables, out_dir: str) -> tuple[ShopTables, DataFrame]:
     """Check constraints, write the warehouse tables and return them (read
-    back from the files) with one summary row per table."""
+    back from the files) with one summary row per table.
+
+    The prepared tables are checkpointed first, so the several constraint
+    scans and the writes read one materialized copy instead of re-parsing
+    and re-deriving the input each time.
+    """
+    tables = ShopTables(
+        orders=tables.orders.checkpoint(eager=True),
+        items=tables.items.checkpoint(eager=True),
+        products=tables.products.checkpoint(eager=True),
+    )
     violations = quality.constraint_violations(tables).groupBy("table_name").agg(
         F.sum("violations").cast("long").alias("violations")).checkpoint(eager=True)
     written = warehouse.write_parquet_tables(
