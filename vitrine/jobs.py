@@ -55,11 +55,11 @@ def pseudonymize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job, which writes the rejected rows beside the clean
-    tables, and return the rejects as written."""
-
-    out, _ = _etl_into(spark, data_dir, "sales_export_rejects")
-    return warehouse.read_clean_csv(spark, clean_paths(f"{out}/clean")["rejects"], warehouse.REJECTS_SCHEMA)
+    """Write the rejected rows with their reason where the cleaning job puts
+    them, beside the clean tables, and return them as written."""
+    out = f"{run_dir(spark, 'sales_export_rejects')}/clean"
+    warehouse.write_clean_csv({"rejects": cleaning.sales_export_rejects(_sales(spark, data_dir))}, out)
+    return warehouse.read_clean_csv(spark, clean_paths(out)["rejects"], warehouse.REJECTS_SCHEMA)
 
 
 def orphan_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,6 @@ def basket_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat sales table for the BI tool and return it as written."""
-
     fact = views.sales_fact(_tables(spark, data_dir))
     written = warehouse.write_parquet_tables({"sales_fact": fact}, run_dir(spark, "sales_fact"),
                                              partition_by={"sales_fact": ["year_month"]})
@@ -291,7 +290,6 @@ def _read_removals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply order deletions, write the reduced orders and lines, and report
     the remaining lines of each remaining order from what was written."""
-
     t = _tables(spark, data_dir, item_ids=True)
     orders, items = maintenance.delete_orders(t.orders, t.items, _read_removals(spark, data_dir, "order_removals"))
     out = run_dir(spark, "delete_orders")
@@ -301,7 +299,6 @@ def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge product deletion requests, write the reduced catalog, return the verdicts."""
-
     t = _tables(spark, data_dir)
     catalog, verdicts = maintenance.delete_products(
         t.products, t.items, _read_removals(spark, data_dir, "product_removals"))
@@ -366,7 +363,6 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all export files into a new version store and return the merged orders."""
-
     store = run_dir(spark, "incremental_sales_load")
     ingest.load_increment(_sales(spark, data_dir), store)
     return order_versions.current_orders(spark, store)
