@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.money import exact_mean
 from vitrine.operators import cleaning
 from vitrine.sources import exports, warehouse
+from vitrine.session import checkpointed
 
 NEEDED_COLUMNS = (
     "batch_id", "line_no", "exported_at", "id", "created_at", "total", "shipping_price",
@@ -39,7 +40,7 @@ def clean_exports(sales: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     _check_columns(sales, REQUIRED_SALES, "sales export")
     _check_columns(catalog, REQUIRED_CATALOG, "catalog export")
     sales = warehouse.apply_defaults(sales, {"shipping_price": None, "customer_name": None})
-    annotated = cleaning.with_order_header(sales.select(*NEEDED_COLUMNS)).checkpoint(eager=True)
+    annotated = checkpointed(cleaning.with_order_header(sales.select(*NEEDED_COLUMNS)))
     products = cleaning.clean_products(warehouse.apply_defaults(
         catalog, {c: None for c in ("category_1", "category_2", "category_3", "brand")}
         | {"stock": 0, "active": 1}))

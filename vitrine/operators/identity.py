@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import percent
 from vitrine.functions.text import MISSING_MARKER
+from vitrine.session import checkpointed
 
 CONTACT_COLUMNS = (("email_hash", "e"), ("cgc_hash", "c"), ("phone_hash", "p"))
 
@@ -38,17 +39,17 @@ def contact_edges(pseudonymized: DataFrame) -> DataFrame:
 def connected_customers(pseudonymized: DataFrame) -> DataFrame:
     """customer_id, person_id (smallest id of its component) and person_size."""
     nodes = pseudonymized.where(F.col("customer_id") != MISSING_MARKER).select("customer_id").distinct()
-    edges = contact_edges(pseudonymized).checkpoint(eager=True)
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
+    edges = checkpointed(contact_edges(pseudonymized))
+    labels = checkpointed(nodes.select("customer_id", F.col("customer_id").alias("label")))
     while True:
         contact_labels = edges.join(labels, "customer_id").groupBy("contact").agg(
             F.min("label").alias("contact_label"))
         proposed = edges.join(contact_labels, "contact").groupBy("customer_id").agg(
             F.min("contact_label").alias("proposed"))
-        updated = labels.join(proposed, "customer_id", "left").select(
+        updated = checkpointed(labels.join(proposed, "customer_id", "left").select(
             "customer_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
             (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
+        ))
         labels = updated.drop("_changed")
         if updated.where("_changed").isEmpty():
             break

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from vitrine.session import checkpointed
 
 
 def bounded(small: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
@@ -12,7 +13,7 @@ def bounded(small: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     The checkpoint computes the side once, cuts its lineage (so it survives
     the loss of executors) and makes the row count exact and cheap.
     """
-    small = small.checkpoint(eager=True)
+    small = checkpointed(small)
     return small, small.count() <= max_rows
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import div_round
 from vitrine.functions.text import is_known_customer
+from vitrine.session import checkpointed
 
 
 def revenue_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
@@ -141,7 +142,7 @@ def fit_repeat_model(features: DataFrame):
 def repeat_purchase_scores(orders: DataFrame, items: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Chance that each known customer orders again within `horizon_days` of the
     first order, from a model trained on customers whose window has closed."""
-    features = first_order_features(orders, items, horizon_days).checkpoint(eager=True)
+    features = checkpointed(first_order_features(orders, items, horizon_days))
     model = fit_repeat_model(features)
     scored = model.transform(features.withColumn("weight", F.lit(1.0)))
     return scored.select(

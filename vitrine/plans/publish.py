@@ -20,6 +20,7 @@ from vitrine.operators.cleaning import ORDER_COLUMNS, PRODUCT_COLUMNS, ShopTable
 from vitrine.operators.joins import bounded
 from vitrine.plans import baskets, customers, products as product_plans, quality, sales, views
 from vitrine.sources import warehouse
+from vitrine.session import checkpointed
 
 # Names of the published tables and views in the BI model.
 TABLE_NAMES = {"products": "catalogo_produtos", "orders": "pedidos", "items": "itens_vendidos"}
@@ -66,14 +67,14 @@ def with_surrogate_key(df: DataFrame, column: str) -> DataFrame:
     checkpointed so the tags are stable; a per-partition count (one row per
     partition, a bounded table) gives each partition its offset.
     """
-    tagged = df.withColumns({
+    tagged = checkpointed(df.withColumns({
         "_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id(),
-    }).checkpoint(eager=True)
+    }))
     per_part = tagged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_pos").alias("_start"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets, _ = bounded(per_part.select(
+    offsets, small = bounded(per_part.select(
         "_part", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")), 1 << 20)
-    keyed = tagged.join(F.broadcast(offsets), "_part")
+    keyed = tagged.join(F.broadcast(offsets) if small else offsets, "_part")
     return keyed.withColumn(column, F.col("_offset") + F.col("_pos") - F.col("_start") + 1) \
         .drop("_part", "_pos", "_start", "_offset")
 
@@ -104,12 +105,12 @@ def build_warehouse(tables: ShopTables, out_dir: str) -> tuple[ShopTables, DataF
     and re-deriving the input each time.
     """
     tables = ShopTables(
-        orders=tables.orders.checkpoint(eager=True),
-        items=tables.items.checkpoint(eager=True),
-        products=tables.products.checkpoint(eager=True),
+        orders=checkpointed(tables.orders),
+        items=checkpointed(tables.items),
+        products=checkpointed(tables.products),
     )
-    violations = quality.constraint_violations(tables).groupBy("table_name").agg(
-        F.sum("violations").cast("long").alias("violations")).checkpoint(eager=True)
+    violations = checkpointed(quality.constraint_violations(tables).groupBy("table_name").agg(
+        F.sum("violations").cast("long").alias("violations")))
     written = warehouse.write_parquet_tables(
         {"products": tables.products, "orders": tables.orders, "items": tables.items},
         out_dir, partition_by={"orders": ["year"]})

@@ -11,19 +11,22 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
+    """The session's shared checkpoint folder, also made the folder that
+    DataFrame checkpoints write to.
 
     When none is configured, a local session (one machine, so local disk is
     shared) gets a fresh temporary folder; a cluster session must name one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     if spark.sparkContext.master.startswith("local"):
@@ -33,6 +36,36 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
 
 
+# Settings for large data: adaptive execution re-plans joins and partition
+# counts from measured sizes and splits skewed join partitions (a best-selling
+# product or a common buyer name); shuffle partitions should be sized so one
+# holds roughly 128-256 MB.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def shop_session(app_name: str = "vitrine", master: str | None = None,
+                 conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings; `conf` adds or overrides."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize df in the shared checkpoint folder and cut its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/vitrine-runs/{job}-{uuid.uuid4().hex}"

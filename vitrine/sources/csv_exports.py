@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrine.operators.joins import join_bounded
+from vitrine.session import checkpointed
 
 # Export headers in file order, and the model's names for them.
 EXPORT_HEADERS = (
@@ -91,7 +92,7 @@ def read_export_csv(spark: SparkSession, root: str, batch_pattern: str = r"batch
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    rows = rows.withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows = checkpointed(rows.withColumn("_pos", F.monotonically_increasing_id()))
     starts = rows.groupBy("_path").agg(F.min("_pos").alias("_start"))
     numbered = join_bounded(rows, starts, "_path", "inner", max_rows=1_000_000)
     return numbered.select(
@@ -127,10 +128,9 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.options(**TEXT_OPTIONS).option("sep", ",").option("encoding", "UTF-8")
            .option("inferSchema", "false").csv(path))
     present = [F.col(f"`{h}`") if h in raw.columns else F.lit(None).cast("string") for h in CATALOG_HEADERS]
-    rows = (raw.select(F.col("_metadata.file_path").alias("_path"),
-                       *[c.alias(h) for c, h in zip(present, CATALOG_HEADERS)])
-            .withColumn("_pos", F.monotonically_increasing_id())
-            .checkpoint(eager=True))
+    rows = checkpointed(raw.select(F.col("_metadata.file_path").alias("_path"),
+                                   *[c.alias(h) for c, h in zip(present, CATALOG_HEADERS)])
+                        .withColumn("_pos", F.monotonically_increasing_id()))
     starts = rows.groupBy("_path").agg(F.min("_pos").alias("_start"))
     numbered = join_bounded(rows, starts, "_path", "inner", max_rows=1_000_000)
     return numbered.select(

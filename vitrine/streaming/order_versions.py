@@ -30,6 +30,7 @@ from vitrine.functions.calendar import parse_order_time
 from vitrine.functions.money import parse_money
 from vitrine.functions.text import pseudonym
 from vitrine.sources.exports import SALES_EXPORT_SCHEMA
+from vitrine.session import checkpointed
 
 VERSION_COLUMNS = (
     "order_id", "batch_id", "exported_at", "ordered_at", "customer_id", "order_total",
@@ -93,7 +94,7 @@ def apply_files(rows: DataFrame, store: str, load_id: str | None = None) -> Data
         # Files committed by other loads are skipped; a retried load redoes its own.
         done = commits.where(F.col("load_id") != load_id).select("batch_id").distinct()
         rows = rows.join(done, "batch_id", "left_anti")
-    versions = file_versions(rows).checkpoint(eager=True)
+    versions = checkpointed(file_versions(rows))
     if versions.isEmpty():
         return versions
     versions.write.mode("overwrite").parquet(os.path.join(store, "versions", f"load_id={load_id}"))
