@@ -112,8 +112,8 @@ def test_deletions(spark, tmp_path):
                         product_removals=[(7, 15, at), (7, 99, at), (8, 15, at), (8, 10, at)])
     remaining = dict(rows(jobs.delete_orders(spark, shop)))
     assert 5 not in remaining and len(remaining) == 6 and sum(remaining.values()) == 6
-    verdicts = {r.request_id: (r.products, r.status, r.blockers) for r in jobs.delete_products(spark, shop).collect()}
-    assert verdicts == {7: (2, "removed", 0), 8: (2, "refused", 1)}
+    decisions = {r.request_id: (r.products, r.status, r.blockers) for r in jobs.delete_products(spark, shop).collect()}
+    assert decisions == {7: (2, "removed", 0), 8: (2, "refused", 1)}
 
 
 def test_checks_report_planted_defects(spark, shop):

@@ -298,13 +298,13 @@ def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge product deletion requests, write the reduced catalog, return the verdicts."""
+    """Decide product deletion requests, write the reduced catalog, return the decisions."""
     t = _tables(spark, data_dir)
-    catalog, verdicts = maintenance.delete_products(
+    catalog, decisions = maintenance.delete_products(
         t.products, t.items, _read_removals(spark, data_dir, "product_removals"))
     out = run_dir(spark, "delete_products")
     warehouse.write_parquet_tables({"products": catalog}, out)
-    return verdicts
+    return decisions
 
 
 def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,19 +26,19 @@ def lines_per_remaining_order(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_id", F.coalesce(F.col("lines"), F.lit(0)).alias("lines"))
 
 
-def judge_product_removals(items: DataFrame, removals: DataFrame) -> DataFrame:
+def decide_product_removals(items: DataFrame, removals: DataFrame) -> DataFrame:
     """Per request: ids listed, ids with sales, and 'removed' or 'refused'.
 
     A request is refused as a whole when any product it names has a line;
-    requests are judged independently of each other.
+    requests are decided independently of each other.
     """
     listed = removals.select("request_id", "product_id").distinct()
     sold = items.select("product_id").distinct().withColumn("_sold", F.lit(True))
-    judged = listed.join(sold, "product_id", "left").groupBy("request_id").agg(
+    decided = listed.join(sold, "product_id", "left").groupBy("request_id").agg(
         F.count("*").alias("products"),
         F.count_if(F.col("_sold").isNotNull()).alias("blockers"),
     )
-    return judged.select(
+    return decided.select(
         "request_id", "products",
         F.when(F.col("blockers") > 0, F.lit("refused")).otherwise(F.lit("removed")).alias("status"),
         "blockers",
@@ -46,8 +46,8 @@ def judge_product_removals(items: DataFrame, removals: DataFrame) -> DataFrame:
 
 
 def delete_products(products: DataFrame, items: DataFrame, removals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The catalog without the products of accepted requests, and the verdicts."""
-    verdicts = judge_product_removals(items, removals)
-    accepted = verdicts.where(F.col("status") == "removed").select("request_id")
+    """The catalog without the products of accepted requests, and the decisions."""
+    decisions = decide_product_removals(items, removals)
+    accepted = decisions.where(F.col("status") == "removed").select("request_id")
     removed_ids = removals.join(accepted, "request_id", "left_semi").select("product_id").distinct()
-    return products.join(removed_ids, "product_id", "left_anti"), verdicts
+    return products.join(removed_ids, "product_id", "left_anti"), decisions
