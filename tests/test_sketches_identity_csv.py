@@ -130,3 +130,15 @@ def test_catalog_csv_and_column_helpers(spark, scratch):
     df = spark.createDataFrame([(1, "x", "y")], "product_id long, name string, extra string")
     renamed = select_present(rename_columns(df, CATALOG_RENAMES), ["product_id", "product_name", "brand"])
     assert renamed.columns == ["product_id", "product_name"]
+
+
+def test_identity_resolution_on_a_long_chain(spark):
+    # Made-up buyers: each shares one e-mail with the next, a chain of 40.
+    rows = [sale(1, 2 + 2 * i + k, i, "2025-01-01 10:00:00", "1", "0", f"Cliente {i:03d}", 1, 1, "1",
+                 email=f"c{i + k}@x.test") for i in range(40) for k in (0, 1)]
+    pseudo = cleaning.pseudonymize(frame(spark, rows))
+    persons = identity.connected_customers(pseudo).collect()
+    assert len(persons) == 40
+    assert {r.person_size for r in persons} == {40}
+    assert len({r.person_id for r in persons}) == 1
+    assert persons[0].person_id == min(r.customer_id for r in persons)

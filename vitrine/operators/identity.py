@@ -8,9 +8,12 @@ contact shared by very many customers costs one edge per customer.
 
 Components are found by min-label propagation: every customer starts with
 its own id as label; each round a contact takes the smallest label of its
-customers and each customer the smallest label of its contacts. Rounds
-repeat until no label changes; each round's labels are checkpointed to the
-shared folder, which keeps the plan short and survives lost executors.
+customers and each customer the smallest label of its contacts, then jumps
+to its label's own label (labels are customer ids, so a chain of labels
+halves each round and long chains need about log2 rounds, not one per
+link). Rounds repeat until no label changes; each round's labels are
+checkpointed to the shared folder, which keeps the plan short and survives
+lost executors.
 """
 
 from __future__ import annotations
@@ -46,9 +49,14 @@ def connected_customers(pseudonymized: DataFrame) -> DataFrame:
             F.min("label").alias("contact_label"))
         proposed = edges.join(contact_labels, "contact").groupBy("customer_id").agg(
             F.min("contact_label").alias("proposed"))
-        updated = checkpointed(labels.join(proposed, "customer_id", "left").select(
+        stepped = labels.join(proposed, "customer_id", "left").select(
             "customer_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"),
+            F.col("label").alias("_old"))
+        hop = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("_hop"))
+        updated = checkpointed(stepped.join(hop, "label", "left").select(
+            "customer_id",
+            F.least("label", F.coalesce("_hop", "label")).alias("label"),
+            (F.least("label", F.coalesce("_hop", "label")) < F.col("_old")).alias("_changed"),
         ))
         labels = updated.drop("_changed")
         if updated.where("_changed").isEmpty():
