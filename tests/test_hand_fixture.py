@@ -150,3 +150,40 @@ def test_cleaning_job_is_repeatable(spark, shop):
     assert items[0] == items[1]
     rejects = warehouse.read_clean_csv(spark, clean_paths(f"{first[0]}/clean")["rejects"], warehouse.REJECTS_SCHEMA)
     assert rejects.count() == 0
+
+
+def test_every_constraint_rule_reports_its_planted_defect(spark, shop):
+    from pyspark.sql import functions as F
+    from vitrine.operators.cleaning import ShopTables
+    from vitrine.plans import quality
+    t = jobs._tables(spark, shop, item_ids=True)
+    long_text = F.lit("x" * 300)
+    products = t.products.withColumns({
+        "product_name": F.when(F.col("product_id") == 15, F.lit(None)).when(F.col("product_id") == 14, long_text)
+        .otherwise(F.col("product_name")),
+        "category": F.when(F.col("product_id") == 13, long_text).otherwise(F.col("category")),
+        "category_2": F.when(F.col("product_id") == 13, long_text).otherwise(F.col("category_2")),
+        "category_3": F.when(F.col("product_id") == 13, long_text).otherwise(F.col("category_3")),
+        "brand": F.when(F.col("product_id") == 13, long_text).otherwise(F.col("brand")),
+    }).unionByName(t.products.where(F.col("product_id") == 10))
+    orders = t.orders.withColumns({
+        "ordered_at": F.when(F.col("order_id") == 7, F.lit(None)).otherwise(F.col("ordered_at")),
+        "order_total": F.when(F.col("order_id") == 7, F.lit(None)).otherwise(F.col("order_total")),
+        "customer_id": F.when(F.col("order_id") == 2, long_text).otherwise(F.col("customer_id")),
+        "year_month": F.when(F.col("order_id") == 2, F.lit("2025-01-01")).otherwise(F.col("year_month")),
+        "weekday": F.when(F.col("order_id") == 2, long_text).otherwise(F.col("weekday")),
+    })
+    orders = orders.unionByName(orders.where(F.col("order_id") == 5))
+    planted = t.items.where(F.col("order_id") == 3).withColumns({
+        "item_id": F.lit(None).cast("long"), "order_id": F.lit(404).cast("long"),
+        "product_id": F.lit(505).cast("long"), "quantity": F.lit(None).cast("int"),
+        "unit_price": F.lit(None).cast("decimal(10,2)")})
+    nulls = t.items.where(F.col("order_id") == 1).limit(1).withColumns({
+        "order_id": F.lit(None).cast("long"), "product_id": F.lit(None).cast("long")})
+    items = t.items.unionByName(planted).unionByName(nulls)
+    counts = {(r.table_name, r.column_name, r.rule): r.violations
+              for r in quality.constraint_violations(ShopTables(orders, items, products)).collect()}
+    assert len(counts) == 20
+    assert all(v >= 1 for v in counts.values()), {k: v for k, v in counts.items() if v < 1}
+    orphans = dict(rows(quality.orphan_counts(ShopTables(t.orders.where(F.col("order_id") != 1), t.items, t.products))))
+    assert orphans == {"Itens órfãos (sem pedido)": 2, "Itens órfãos (sem produto)": 0}
