@@ -5,7 +5,6 @@ import datetime
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import rows_of, same_multiset
 from tests.shop_rows import frame, sale

@@ -67,8 +67,8 @@ PERSONAL_COLUMNS = (
 
 
 def table_path(data_dir: str, name: str) -> str:
-    single = os.path.join(data_dir, f"{name}.parquet")
-    return single
+    """Where a raw table lives under the data folder."""
+    return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
