@@ -116,7 +116,7 @@ def test_deletions(spark, tmp_path):
     assert decisions == {7: (2, "removed", 0), 8: (2, "refused", 1)}
 
 
-def test_checks_report_planted_defects(spark, shop):
+def test_quality_checks_report_planted_defects(spark, shop):
     from pyspark.sql import functions as F
     from vitrine.operators.cleaning import ShopTables
     from vitrine.plans import quality
