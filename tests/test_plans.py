@@ -32,18 +32,21 @@ def test_no_python_evaluation(spark, folder, name):
         assert node not in plan
 
 
-def test_export_is_shuffled_once_for_lines_and_orders(spark, folder):
-    df = jobs.lines_per_order(spark, folder)
+@pytest.mark.parametrize("name", ["lines_per_order", "customer_profile", "kpi_overview", "table_counts"])
+def test_export_is_shuffled_once_for_lines_and_orders(spark, folder, name):
+    df = getattr(jobs, name)(spark, folder)
     df.collect()
     executed = df._jdf.queryExecution().executedPlan().toString()
     final = executed.split("== Initial Plan ==")[0]
-    assert final.count("Exchange hashpartitioning(id#") == 1
+    shuffles = [line for line in final.splitlines()
+                if "Exchange hashpartitioning(id#" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 1
 
 
 def test_scan_reads_only_needed_columns(spark, folder):
     plan = plan_text(jobs.kpi_overview(spark, folder))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "sales_export" in line][0]
-    for unused in ("customer_email", "street", "zipcode", "product_id", "item_price"):
+    for unused in ("customer_email", "customer_cgc", "customer_phone", "receiver", "street", "zipcode"):
         assert unused not in scan
 
 

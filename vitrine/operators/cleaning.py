@@ -4,9 +4,9 @@ File order of export rows is (exported_at, batch_id, line_no). An order's
 header is its first row in file order; its lines are its rows in the file of
 that first row, copies of one (batch_id, line_no) counted once.
 
-All of it is one shuffle of the export by order id: a window over each
-order's rows attaches the order's first row to every row, and both the
-order headers and the candidate lines are read off that annotated table.
+All of it is one shuffle of the export by order id: one aggregation gathers
+each order's distinct rows, and the order header, the candidate lines and
+the rejects are all read off that per-order table.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ from vitrine.sources.exports import PERSONAL_COLUMNS
 
 FILE_ORDER = ("exported_at", "batch_id", "line_no")
 HEADER_FIELDS = ("created_at", "total", "shipping_price", "customer_name")
+LINE_FIELDS = ("product_id", "quantity", "item_price")
+# Fields of an export row kept per order, file order first so that the
+# smallest row of an order is its first row.
+ROW_FIELDS = FILE_ORDER + HEADER_FIELDS + LINE_FIELDS
 
 ORDER_COLUMNS = (
     "order_id", "ordered_at", "customer_id", "order_total", "shipping",
@@ -81,18 +85,35 @@ class ShopTables:
     order_lines: DataFrame | None = None
 
 
-def with_order_header(sales: DataFrame) -> DataFrame:
-    """Attach to every export row its order's first row (`_header`) and whether
-    that header parses into a valid order (`_valid`)."""
-    first = F.min(F.struct(*FILE_ORDER, *HEADER_FIELDS)).over(Window.partitionBy("id"))
+def order_groups(sales: DataFrame) -> DataFrame:
+    """One row per order id: its distinct export rows (`_rows`), its first row
+    in file order (`_header`) and whether that header makes a valid order.
+
+    The rows are gathered with collect_set, whose map-side combine drops
+    copies of a row before the shuffle, so a row loaded many times costs one
+    row per task however often it was copied; an order's distinct rows are
+    its lines times the files it appears in, a small bounded set.
+    """
+    groups = sales.groupBy("id").agg(F.collect_set(F.struct(*ROW_FIELDS)).alias("_rows"))
     h = F.col("_header")
     return (
-        sales.withColumn("_header", first)
+        groups.withColumn("_header", F.array_min("_rows"))
         .withColumn("_ordered_at", parse_order_time(h["created_at"]))
         .withColumn("_order_total", parse_money(h["total"]))
         .withColumn("_valid", F.col("_ordered_at").isNotNull() & F.col("_order_total").isNotNull())
-        .withColumn("_in_first_file", F.col("batch_id") == h["batch_id"])
-        .withColumn("_is_header", F.col("_in_first_file") & (F.col("line_no") == h["line_no"]))
+    )
+
+
+def first_file_rows(groups: DataFrame) -> DataFrame:
+    """Each order's distinct rows in the file of its first row, with the
+    order's header fields and whether the row is the header itself."""
+    first_file = F.filter("_rows", lambda r: r["batch_id"] == F.col("_header")["batch_id"])
+    rows = groups.select("id", "_header", "_ordered_at", "_order_total", "_valid",
+                         F.explode(first_file).alias("_r"))
+    return rows.select(
+        "id", "_header", "_ordered_at", "_order_total", "_valid",
+        *[F.col("_r")[f].alias(f) for f in ROW_FIELDS],
+        (F.col("_r")["line_no"] == F.col("_header")["line_no"]).alias("_is_header"),
     )
 
 
@@ -107,22 +128,15 @@ def _order_columns() -> list[Column]:
     ]
 
 
-def orders_from_annotated(annotated: DataFrame) -> DataFrame:
+def orders_from_groups(groups: DataFrame) -> DataFrame:
     """One clean order per id whose header is valid, with calendar columns."""
-    headers = (
-        annotated.where(F.col("_is_header") & F.col("_valid"))
-        .dropDuplicates(["id"])
-        .select(*_order_columns())
-    )
+    headers = groups.where(F.col("_valid")).select(*_order_columns())
     return with_calendar(headers).select(*ORDER_COLUMNS)
 
 
-def candidate_lines(annotated: DataFrame) -> DataFrame:
-    """Rows of kept orders in the file of their first row, one per (batch_id, line_no)."""
-    return (
-        annotated.where(F.col("_in_first_file") & F.col("_valid"))
-        .dropDuplicates(["id", "batch_id", "line_no"])
-    )
+def candidate_lines(rows: DataFrame) -> DataFrame:
+    """First-file rows of kept orders, one per (batch_id, line_no)."""
+    return rows.where(F.col("_valid"))
 
 
 def parsed_lines(candidates: DataFrame) -> DataFrame:
@@ -184,13 +198,13 @@ def clean_products(catalog: DataFrame) -> DataFrame:
     )
 
 
-def items_from_annotated(annotated: DataFrame, products: DataFrame,
-                         offsets: DataFrame | None = None) -> DataFrame:
+def items_from_rows(rows: DataFrame, products: DataFrame,
+                    offsets: DataFrame | None = None) -> DataFrame:
     """Clean lines of kept orders, limited to catalogued products.
 
     Without `offsets` the lines carry no item_id; reports do not need it.
     """
-    lines = parsed_lines(candidate_lines(annotated))
+    lines = parsed_lines(candidate_lines(rows))
     lines = lines.join(products.select("product_id"), "product_id", "left_semi")
     lines = lines.withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price")))
     if offsets is None:
@@ -204,9 +218,9 @@ ORDER_LINE_COLUMNS = (
 )
 
 
-def order_lines_from_annotated(annotated: DataFrame, products: DataFrame) -> DataFrame:
-    """Clean lines with their order's columns, read off the same annotated rows."""
-    candidates = candidate_lines(annotated).select(
+def order_lines_from_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean lines with their order's columns, read off the same first-file rows."""
+    candidates = candidate_lines(rows).select(
         "batch_id", "line_no", "product_id", "quantity", "item_price", *_order_columns())
     lines = (
         candidates.withColumn("unit_price", parse_money(F.col("item_price")))
@@ -219,24 +233,29 @@ def order_lines_from_annotated(annotated: DataFrame, products: DataFrame) -> Dat
 
 
 def clean_orders(sales: DataFrame) -> DataFrame:
-    return orders_from_annotated(with_order_header(sales))
+    return orders_from_groups(order_groups(sales))
 
 
 def clean_items(sales: DataFrame, catalog: DataFrame, item_ids: bool = True) -> DataFrame:
     offsets = item_offsets(sales) if item_ids else None
-    return items_from_annotated(with_order_header(sales), clean_products(catalog), offsets)
+    return items_from_rows(first_file_rows(order_groups(sales)), clean_products(catalog), offsets)
 
 
 def clean_tables(sales: DataFrame, catalog: DataFrame, item_ids: bool = False) -> ShopTables:
-    """The three clean tables from the two exports."""
-    annotated = with_order_header(sales)
+    """The three clean tables from the two exports.
+
+    Orders and lines come from the same per-order aggregation, so a report
+    that reads both shuffles the export once.
+    """
+    groups = order_groups(sales)
+    rows = first_file_rows(groups)
     products = clean_products(catalog)
     offsets = item_offsets(sales) if item_ids else None
     return ShopTables(
-        orders=orders_from_annotated(annotated),
-        items=items_from_annotated(annotated, products, offsets),
+        orders=orders_from_groups(groups),
+        items=items_from_rows(rows, products, offsets),
         products=products,
-        order_lines=order_lines_from_annotated(annotated, products),
+        order_lines=order_lines_from_rows(rows, products),
     )
 
 
@@ -252,10 +271,9 @@ def pseudonymize(sales: DataFrame, columns: tuple[str, ...] = PERSONAL_COLUMNS,
                        *[pseudonym(F.col(c)).alias(n) for c, n in zip(columns, names)])
 
 
-def rejects_from_annotated(annotated: DataFrame) -> DataFrame:
+def rejects_from_rows(rows: DataFrame) -> DataFrame:
     """Rows of an order's first file that cannot become a valid order or line."""
     h = F.col("_header")
-    rows = annotated.where(F.col("_in_first_file")).dropDuplicates(["id", "batch_id", "line_no"])
     is_header = F.col("_is_header")
     reason = (
         F.when(is_header & parse_order_time(h["created_at"]).isNull(), F.lit("bad_created_at"))
@@ -272,13 +290,13 @@ def rejects_from_annotated(annotated: DataFrame) -> DataFrame:
 
 
 def sales_export_rejects(sales: DataFrame) -> DataFrame:
-    return rejects_from_annotated(with_order_header(sales))
+    return rejects_from_rows(first_file_rows(order_groups(sales)))
 
 
 def orphan_product_ids(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct product ids on kept orders' candidate lines missing from the clean
     catalog (NULL included), with their line and order counts."""
-    candidates = candidate_lines(with_order_header(sales))
+    candidates = candidate_lines(first_file_rows(order_groups(sales)))
     products = clean_products(catalog).select("product_id")
     missing = candidates.join(products, "product_id", "left_anti")
     return missing.groupBy("product_id").agg(

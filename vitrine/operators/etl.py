@@ -1,10 +1,10 @@
 """The cleaning job: raw exports in, clean CSV tables and run totals out.
 
 Only the columns the clean tables need are read; the export is shuffled
-once by order id, and that annotated table is checkpointed to the shared
-folder so that orders, lines, rejects and the orphan count are all read
-from it without repeating the shuffle, and a lost executor costs a
-re-read rather than a re-run of the whole job.
+once by order id into one row per order, and that per-order table is
+checkpointed to the shared folder so that orders, lines, rejects and the
+orphan count are all read from it without repeating the shuffle, and a
+lost executor costs a re-read rather than a re-run of the whole job.
 """
 
 from __future__ import annotations
@@ -19,11 +19,6 @@ from vitrine.operators import cleaning
 from vitrine.sources import exports, warehouse
 from vitrine.session import checkpointed
 
-NEEDED_COLUMNS = (
-    "batch_id", "line_no", "exported_at", "id", "created_at", "total", "shipping_price",
-    "customer_name", "product_id", "quantity", "item_price",
-)
-
 REQUIRED_SALES = ("batch_id", "line_no", "exported_at", "id", "created_at", "total",
                   "product_id", "quantity", "item_price")
 REQUIRED_CATALOG = ("line_no", "product_id", "name")
@@ -40,20 +35,21 @@ def clean_exports(sales: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     _check_columns(sales, REQUIRED_SALES, "sales export")
     _check_columns(catalog, REQUIRED_CATALOG, "catalog export")
     sales = warehouse.apply_defaults(sales, {"shipping_price": None, "customer_name": None})
-    annotated = checkpointed(cleaning.with_order_header(sales.select(*NEEDED_COLUMNS)))
+    groups = checkpointed(cleaning.order_groups(sales))
+    rows = cleaning.first_file_rows(groups)
     products = cleaning.clean_products(warehouse.apply_defaults(
         catalog, {c: None for c in ("category_1", "category_2", "category_3", "brand")}
         | {"stock": 0, "active": 1}))
-    orders = cleaning.orders_from_annotated(annotated)
-    items = cleaning.items_from_annotated(annotated, products, cleaning.item_offsets(sales))
-    candidates = cleaning.candidate_lines(annotated)
+    orders = cleaning.orders_from_groups(groups)
+    items = cleaning.items_from_rows(rows, products, cleaning.item_offsets(sales))
+    candidates = cleaning.candidate_lines(rows)
     orphans = (candidates.join(products.select("product_id"), "product_id", "left_anti")
                .select("product_id").distinct())
     return {
         "orders": orders,
         "items": items,
         "products": products,
-        "rejects": cleaning.rejects_from_annotated(annotated),
+        "rejects": cleaning.rejects_from_rows(rows),
         "orphan_ids": orphans,
     }
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.cleaning import (
-    ShopTables, candidate_lines, clean_products, orders_from_annotated, parsed_lines,
-    with_order_header,
+    ShopTables, candidate_lines, clean_products, first_file_rows, order_groups, orders_from_groups,
+    parsed_lines,
 )
 
 # Labels of the three tables and of the two orphan checks, as the shop reads them.
@@ -127,10 +127,10 @@ def constraint_violations(tables: ShopTables) -> DataFrame:
 
 def etl_audit(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Row counts at each stage of the cleaning job."""
-    annotated = with_order_header(sales)
-    orders = orders_from_annotated(annotated)
+    groups = order_groups(sales)
+    orders = orders_from_groups(groups)
     products = clean_products(catalog)
-    lines = parsed_lines(candidate_lines(annotated))
+    lines = parsed_lines(candidate_lines(first_file_rows(groups)))
     kept = lines.join(products.select("product_id"), "product_id", "left_semi")
     orphan_ids = lines.select("product_id").distinct().join(products.select("product_id"), "product_id", "left_anti")
 
