@@ -46,7 +46,8 @@ def test_export_is_shuffled_once_for_lines_and_orders(spark, folder, name):
 def test_scan_reads_only_needed_columns(spark, folder):
     plan = plan_text(jobs.kpi_overview(spark, folder))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "sales_export" in line][0]
-    for unused in ("customer_email", "customer_cgc", "customer_phone", "receiver", "street", "zipcode"):
+    for unused in ("customer_email", "customer_cgc", "customer_phone", "receiver", "street", "zipcode",
+                   "product_id", "quantity", "item_price"):
         assert unused not in scan
 
 

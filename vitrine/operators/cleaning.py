@@ -95,10 +95,24 @@ def order_groups(sales: DataFrame) -> DataFrame:
     its lines times the files it appears in, a small bounded set.
     """
     groups = sales.groupBy("id").agg(F.collect_set(F.struct(*ROW_FIELDS)).alias("_rows"))
+    return _with_validity(groups.withColumn("_header", F.array_min("_rows")))
+
+
+def order_headers(sales: DataFrame) -> DataFrame:
+    """One row per order id with its first row in file order (`_header`) and
+    whether that header makes a valid order, for reports that need no lines.
+
+    A min aggregation combines map-side, so neither copies nor a large
+    order ever gather in one task, and only the header columns are read.
+    """
+    first = sales.groupBy("id").agg(F.min(F.struct(*FILE_ORDER, *HEADER_FIELDS)).alias("_header"))
+    return _with_validity(first)
+
+
+def _with_validity(groups: DataFrame) -> DataFrame:
     h = F.col("_header")
     return (
-        groups.withColumn("_header", F.array_min("_rows"))
-        .withColumn("_ordered_at", parse_order_time(h["created_at"]))
+        groups.withColumn("_ordered_at", parse_order_time(h["created_at"]))
         .withColumn("_order_total", parse_money(h["total"]))
         .withColumn("_valid", F.col("_ordered_at").isNotNull() & F.col("_order_total").isNotNull())
     )
@@ -129,7 +143,8 @@ def _order_columns() -> list[Column]:
 
 
 def orders_from_groups(groups: DataFrame) -> DataFrame:
-    """One clean order per id whose header is valid, with calendar columns."""
+    """One clean order per id whose header is valid, with calendar columns;
+    `groups` comes from order_groups or order_headers."""
     headers = groups.where(F.col("_valid")).select(*_order_columns())
     return with_calendar(headers).select(*ORDER_COLUMNS)
 
@@ -233,7 +248,7 @@ def order_lines_from_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def clean_orders(sales: DataFrame) -> DataFrame:
-    return orders_from_groups(order_groups(sales))
+    return orders_from_groups(order_headers(sales))
 
 
 def clean_items(sales: DataFrame, catalog: DataFrame, item_ids: bool = True) -> DataFrame:
