@@ -15,7 +15,7 @@ from vitrine.operators.etl import clean_paths, run_etl
 from vitrine.plans import (
     baskets, customers, forecasts, products, publish, quality, sales, sketches, views,
 )
-from vitrine.session import run_dir
+from vitrine.session import checkpointed, run_dir
 from vitrine.sources import exports, warehouse
 from vitrine.streaming import ingest, order_versions
 
@@ -93,7 +93,13 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.constraint_violations(_tables(spark, data_dir, item_ids=True))
+    """Check the clean tables' keys, required columns, lengths and references.
+
+    The tables are materialized once, since every rule scans them again.
+    """
+    t = _tables(spark, data_dir, item_ids=True)
+    return quality.constraint_violations(cleaning.ShopTables(
+        orders=checkpointed(t.orders), items=checkpointed(t.items), products=checkpointed(t.products)))
 
 
 def etl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
