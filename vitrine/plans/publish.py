@@ -22,6 +22,10 @@ from vitrine.plans import baskets, customers, products as product_plans, quality
 from vitrine.sources import warehouse
 from vitrine.session import checkpointed
 
+# Tables written with partition folders (orders by year); their partitions
+# must be registered after the table is created over the files.
+PARTITIONED_TABLES = {"orders": ["year"]}
+
 # Names of the published tables and views in the BI model.
 TABLE_NAMES = {"products": "catalogo_produtos", "orders": "pedidos", "items": "itens_vendidos"}
 VIEW_BUILDERS = {
@@ -113,7 +117,7 @@ def build_warehouse(tables: ShopTables, out_dir: str) -> tuple[ShopTables, DataF
         F.sum("violations").cast("long").alias("violations")))
     written = warehouse.write_parquet_tables(
         {"products": tables.products, "orders": tables.orders, "items": tables.items},
-        out_dir, partition_by={"orders": ["year"]})
+        out_dir, partition_by=PARTITIONED_TABLES)
     stored = ShopTables(orders=written["orders"], items=written["items"], products=written["products"])
     counts = reduce(DataFrame.unionByName, [
         df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -133,22 +137,34 @@ def read_warehouse(spark: SparkSession, out_dir: str) -> ShopTables:
     )
 
 
-def publish_views(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Register the three tables and nine views; list them sorted by name."""
+def publish_views(spark: SparkSession, warehouse_dir: str, database: str = "loja_bi") -> DataFrame:
+    """Register the three tables (in `database`) and the nine views; list them sorted by name.
+
+    Tables are external tables over the written files. An existing table of
+    the same name is replaced only when it is external too, so re-publishing
+    never deletes data; a managed table in the way is an error.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for key, name in TABLE_NAMES.items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=os.path.join(warehouse_dir, key), source="parquet")
+        qualified = f"{database}.{name}"
+        if spark.catalog.tableExists(qualified):
+            if (spark.catalog.getTable(qualified).tableType or "").upper() != "EXTERNAL":
+                raise RuntimeError(f"{qualified} exists and is not an external table")
+            spark.sql(f"DROP TABLE {qualified}")
+        spark.catalog.createTable(qualified, path=os.path.join(warehouse_dir, key), source="parquet")
+        if key in PARTITIONED_TABLES:
+            spark.catalog.recoverPartitions(qualified)
     tables = ShopTables(
-        orders=spark.table(TABLE_NAMES["orders"]).select(*ORDER_COLUMNS),
-        items=spark.table(TABLE_NAMES["items"]),
-        products=spark.table(TABLE_NAMES["products"]).select(*PRODUCT_COLUMNS),
+        orders=spark.table(f"{database}.{TABLE_NAMES['orders']}").select(*ORDER_COLUMNS),
+        items=spark.table(f"{database}.{TABLE_NAMES['items']}"),
+        products=spark.table(f"{database}.{TABLE_NAMES['products']}").select(*PRODUCT_COLUMNS),
     )
     for name, build in VIEW_BUILDERS.items():
         build(tables).createOrReplaceTempView(name)
     published = set(TABLE_NAMES.values()) | set(VIEW_BUILDERS)
     listing = [
         (t.name, "view" if t.isTemporary or (t.tableType or "").upper() == "VIEW" else "table")
-        for t in spark.catalog.listTables() if t.name in published
+        for t in spark.catalog.listTables(database) if t.name in published
     ]
     return spark.createDataFrame(sorted(listing), "name string, kind string")
 
