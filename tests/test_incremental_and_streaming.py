@@ -63,6 +63,9 @@ def test_load_order_and_replays_do_not_matter(spark, scratch):
     assert merged[13].lines == 1
     rejected = order_versions.rejected_headers(spark, pieces).select("order_id").collect()
     assert sorted(r.order_id for r in rejected) == [11, 14]
+    assert sorted(r.batch_id for r in order_versions.applied_files(spark, pieces).collect()) == [201, 202, 203]
+    lines = {(r.order_id, r.batch_id, r.line_no) for r in order_versions.current_lines(spark, pieces).collect()}
+    assert lines == {(10, 202, 2), (11, 203, 2), (12, 203, 3), (13, 202, 3)}
 
 
 def test_stopped_load_is_invisible_and_rerun_completes(spark, scratch):

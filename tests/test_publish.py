@@ -24,3 +24,27 @@ def test_published_views_match_reports(spark, data_root):
     assert same_multiset(fact, rows_of(jobs.sales_fact(spark, folder).collect()))
     jobs.publish_views(spark, folder)
     assert spark.table("loja_bi.pedidos").count() == jobs.clean_orders(spark, folder).count()
+
+
+def test_reports_over_the_warehouse_match_reports_over_exports(spark, data_root):
+    from vitrine.plans import publish, sales
+    folder = os.path.join(data_root, "sf0.001")
+    out, stored, _ = jobs._warehouse_into(spark, folder, "warehouse-read")
+    tables = publish.read_warehouse(spark, f"{out}/warehouse")
+    assert same_multiset(rows_of(sales.monthly_growth(tables.orders).collect()),
+                         rows_of(jobs.monthly_growth(spark, folder).collect()))
+    from vitrine.plans import products
+    assert same_multiset(rows_of(products.category_performance(tables.items, tables.products).collect()),
+                         rows_of(jobs.category_performance(spark, folder).collect()))
+
+
+def test_clean_items_match_sql_and_have_unique_ids(spark, data_root):
+    from tests.compare import duck
+    from vitrine.plans import duckdb_sql
+    folder = os.path.join(data_root, "sf0.01")
+    items = jobs.clean_items(spark, folder)
+    ids = items.select("item_id").collect()
+    assert len(ids) == len({r.item_id for r in ids}) and min(r.item_id for r in ids) > 0
+    got = rows_of(items.drop("item_id").collect())
+    want = rows_of(duck(folder).sql(duckdb_sql.CLEAN_ITEMS_WITHOUT_ID).fetchall())
+    assert same_multiset(got, want)

@@ -118,7 +118,7 @@ def test_csv_dialects_round_trip(spark, scratch):
 
 
 def test_catalog_csv_and_column_helpers(spark, scratch):
-    from vitrine.operators.cleaning import CATALOG_RENAMES, rename_columns, select_present
+    from vitrine.operators.cleaning import CATALOG_RENAMES, SALES_RENAMES, rename_columns, select_present
     from vitrine.sources.csv_exports import read_catalog_csv
     path = os.path.join(scratch, "catalog.csv")
     with open(path, "w", encoding="utf-8") as f:
@@ -130,6 +130,9 @@ def test_catalog_csv_and_column_helpers(spark, scratch):
     df = spark.createDataFrame([(1, "x", "y")], "product_id long, name string, extra string")
     renamed = select_present(rename_columns(df, CATALOG_RENAMES), ["product_id", "product_name", "brand"])
     assert renamed.columns == ["product_id", "product_name"]
+    raw = spark.createDataFrame([(1, "2025-01-01 10:00:00", "Ana")],
+                                "id long, created_at string, `customers__via__customer_id__name` string")
+    assert rename_columns(raw, SALES_RENAMES).columns == ["order_id", "ordered_at", "customer_id"]
 
 
 def test_identity_resolution_on_a_long_chain(spark):

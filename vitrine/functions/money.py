@@ -53,6 +53,3 @@ def money_sum(col: Column) -> Column:
     """Aggregate: sum as decimal(38,2)."""
     return F.sum(col).cast("decimal(38,2)")
 
-
-def round_money(col: Column, places: int = 2) -> Column:
-    return F.round(col, places).cast(f"decimal(38,{places})")

@@ -288,16 +288,11 @@ def repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Maintenance and feed monitoring
 
-def _read_removals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = exports.ORDER_REMOVALS_SCHEMA if name == "order_removals" else exports.PRODUCT_REMOVALS_SCHEMA
-    return exports.read_table(spark, data_dir, name, schema)
-
-
 def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply order deletions, write the reduced orders and lines, and report
     the remaining lines of each remaining order from what was written."""
     t = _tables(spark, data_dir, item_ids=True)
-    orders, items = maintenance.delete_orders(t.orders, t.items, _read_removals(spark, data_dir, "order_removals"))
+    orders, items = maintenance.delete_orders(t.orders, t.items, exports.read_order_removals(spark, data_dir))
     out = run_dir(spark, "delete_orders")
     written = warehouse.write_parquet_tables({"orders": orders, "items": items}, out)
     return maintenance.lines_per_remaining_order(written["orders"], written["items"])
@@ -307,7 +302,7 @@ def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide product deletion requests, write the reduced catalog, return the decisions."""
     t = _tables(spark, data_dir)
     catalog, decisions = maintenance.delete_products(
-        t.products, t.items, _read_removals(spark, data_dir, "product_removals"))
+        t.products, t.items, exports.read_product_removals(spark, data_dir))
     out = run_dir(spark, "delete_products")
     warehouse.write_parquet_tables({"products": catalog}, out)
     return decisions

@@ -290,14 +290,17 @@ def rejects_from_rows(rows: DataFrame) -> DataFrame:
     """Rows of an order's first file that cannot become a valid order or line."""
     h = F.col("_header")
     is_header = F.col("_is_header")
-    reason = (
-        F.when(is_header & parse_order_time(h["created_at"]).isNull(), F.lit("bad_created_at"))
-        .when(is_header & parse_money(h["total"]).isNull(), F.lit("bad_total"))
-        .when(F.col("product_id").isNull(), F.lit("missing_product"))
-        .when(F.col("quantity").isNull(), F.lit("bad_quantity"))
-        .when(parse_money(F.col("item_price")).isNull(), F.lit("bad_price"))
-        .when(~F.col("_valid"), F.lit("order_rejected"))
+    tests = (
+        is_header & parse_order_time(h["created_at"]).isNull(),
+        is_header & parse_money(h["total"]).isNull(),
+        F.col("product_id").isNull(),
+        F.col("quantity").isNull(),
+        parse_money(F.col("item_price")).isNull(),
+        ~F.col("_valid"),
     )
+    reason = F.when(tests[0], F.lit(REJECT_REASONS[0]))
+    for test, label in zip(tests[1:], REJECT_REASONS[1:]):
+        reason = reason.when(test, F.lit(label))
     return (
         rows.select("batch_id", "line_no", F.col("id").alias("order_id"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())

@@ -32,12 +32,6 @@ from vitrine.functions.text import pseudonym
 from vitrine.sources.exports import SALES_EXPORT_SCHEMA
 from vitrine.session import checkpointed
 
-VERSION_COLUMNS = (
-    "order_id", "batch_id", "exported_at", "ordered_at", "customer_id", "order_total",
-    "shipping", "lines", "valid",
-)
-
-
 def file_versions(rows: DataFrame) -> DataFrame:
     """Per (order, file) versions from export rows, each with its lines nested."""
     distinct = rows.dropDuplicates(["batch_id", "line_no"])
