@@ -17,7 +17,7 @@ SORTED = {
     "customer_segments", "purchase_frequency", "top_customers", "new_vs_returning",
     "cohort_retention", "cohort_retention_matrix", "shipping_bands", "shipping_impact",
     "ticket_distribution", "basket_size_bands", "lines_per_order", "preview_rows",
-    "category_monthly_sales", "repeat_purchase_intervals",
+    "category_monthly_sales", "repeat_purchase_intervals", "order_line_gap",
 }
 
 PAIRS = sorted(

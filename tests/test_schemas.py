@@ -44,6 +44,7 @@ SCHEMAS = {
     "monthly_sales": "year_month string, year int, month int, orders bigint, revenue decimal(38,2), average_ticket decimal(38,2)",
     "new_vs_returning": "year_month string, new_customers bigint, returning_customers bigint, total_customers bigint",
     "order_corrections": "order_id bigint, files bigint, first_batch_id bigint, first_total decimal(10,2), first_shipping decimal(10,2), last_batch_id bigint, last_total decimal(10,2), last_shipping decimal(10,2), total_change decimal(11,2)",
+    "order_line_gap": "year_month string, orders bigint, orders_with_gap bigint, order_revenue decimal(38,2), line_revenue decimal(38,2), gap decimal(38,2)",
     "orphan_counts": "check_label string, orphan_lines bigint",
     "orphan_product_ids": "product_id bigint, lines bigint, orders bigint",
     "preview_rows": "order_id bigint, ordered_at timestamp_ntz, customer_id string, order_total decimal(10,2), shipping decimal(10,2), year_month string, weekday string, month int, year int, quarter int",

@@ -407,3 +407,8 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return forecasts.repeat_purchase_scores(t.orders, t.items)
+
+
+def order_line_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return baskets.order_line_gap(t.orders, t.order_lines)

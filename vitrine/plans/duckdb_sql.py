@@ -797,3 +797,14 @@ FREQUENT_PRODUCTS_SKETCH = _q("""
 SELECT product_id, CAST(units AS DOUBLE) AS units FROM units_per_product
 WHERE units >= (SELECT sum(units) FROM units_per_product) * 0.01
 """)
+
+ORDER_LINE_GAP = _q("""
+, per_order AS (
+    SELECT o.order_id, o.year_month, o.order_total, sum(i.line_total) AS lines_total
+    FROM shop_items i JOIN shop_orders o USING (order_id) GROUP BY o.order_id, o.year_month, o.order_total
+)
+SELECT year_month, count(*) AS orders, count(*) FILTER (WHERE order_total <> lines_total) AS orders_with_gap,
+       CAST(sum(order_total) AS DECIMAL(38,2)) AS order_revenue, CAST(sum(lines_total) AS DECIMAL(38,2)) AS line_revenue,
+       CAST(sum(order_total - lines_total) AS DECIMAL(38,2)) AS gap
+FROM per_order GROUP BY year_month ORDER BY year_month
+""")
