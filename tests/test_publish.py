@@ -48,3 +48,12 @@ def test_clean_items_match_sql_and_have_unique_ids(spark, data_root):
     got = rows_of(items.drop("item_id").collect())
     want = rows_of(duck(folder).sql(duckdb_sql.CLEAN_ITEMS_WITHOUT_ID).fetchall())
     assert same_multiset(got, want)
+
+
+def test_command_line_report_writes_the_job_result(spark, data_root, scratch):
+    from vitrine.__main__ import main
+    folder = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "growth")
+    main(["report", "monthly_growth", folder, out])
+    assert same_multiset(rows_of(spark.read.parquet(out).collect()),
+                         rows_of(jobs.monthly_growth(spark, folder).collect()))
