@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,12 @@ MARK = "\x01"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
+def _lower_and_apart(texts: pa.Array) -> pa.Array:
+    """ASCII lower case, with the marks that end a word set apart from it, so
+    that fewer distinct words have to be encoded."""
+    return pc.replace_substring_regex(pc.ascii_lower(texts), r"([0-9a-z])([!#$%&*,.:;?|]+)(\s|$)", r"\1 \2\3")
+
+
 @functools.cache
 def _word_ids(path: str) -> PieceIds:
     from tokenizers import Tokenizer
@@ -59,8 +66,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, longest: int = 4096, en
     length, ids (little-endian unsigned 32-bit), doc_tokens (with the closing
     `end_id`), sequence_id and offset (always 0: a sequence is one piece).
 
-    The tokenizer must split at white space and drop it, so that a text's ids
-    are those of its words in order. Null and empty texts give the closing id
+    The tokenizer must ignore case, drop white space, and split there and
+    between letters and marks, so that a text's ids are those of its words in
+    order. Null and empty texts give the closing id
     alone. Rows that repeat, and rows without doc_id, are packed like any
     other. Other columns of `docs` are ignored.
     """
@@ -70,7 +78,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, longest: int = 4096, en
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _word_ids(tokenizer_file), np.uint32(end_id).astype("<u4").tobytes()
         for batch in by_bytes(batches):
-            words, counts = words_of(batch.column("text"))
+            words, counts = words_of(_lower_and_apart(batch.column("text")))
             data, at = encoder.ids(words)
             ends = at[offsets_of(counts)]
             rows = []
