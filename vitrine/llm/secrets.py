@@ -82,10 +82,10 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, most_owners: int
     spans = judged.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.sort_array(F.collect_set(secret)).alias("_all"))
     base = F.filter("_all", lambda x: x["order"] < len(BASE))
     apart = F.filter("_all", lambda x: (x["order"] < len(BASE)) | ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    kept = docs.drop("secrets")
-    text_hash = F.xxhash64(F.coalesce(kept["text"], F.lit("")))
-    return (kept.join(spans, kept["doc_id"].eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left")
-            .select(*[kept[c] for c in kept.columns], F.coalesce(apart, F.array()).alias("secrets")))
+    kept = [c for c in docs.columns if c != "secrets"]
+    keyed = docs.select(F.struct(*kept).alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    return (keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+            .select("row.*", F.coalesce(apart, F.array()).alias("secrets")))
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
