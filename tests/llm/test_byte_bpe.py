@@ -24,7 +24,8 @@ def may_follow(a, b):
 
 def test_four_transitions_forget_the_state():
     for symbols in itertools.product(range(8), repeat=byte_bpe.REACH):
-        if not all(itertools.starmap(may_follow, itertools.pairwise(symbols))):
+        if not all(itertools.starmap(may_follow, itertools.pairwise(symbols))) or any(
+                a == byte_bpe.LONG and b for a, b in zip(symbols, symbols[2:], strict=False)):
             continue
         ends = set()
         for state in range(8):

@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus_rows import documents, with_clashes
 from vitrine.llm import ngram_join
 from vitrine.llm.components import connected_components
-from vitrine.llm.ngram_join import linked_groups, near_duplicates, ngram_sets, size_levels, slice_keys
+from vitrine.llm.ngram_join import combine, linked_groups, near_duplicates, ngram_sets, slice_keys
 
 
 def near_copies(seed):
@@ -41,8 +41,8 @@ def components(sets, share):
 @pytest.mark.parametrize("share", [(9, 10), (8, 10), (1, 2), (1, 1)])
 def test_linked_sets_share_a_slice_and_a_trie_finds_them(share):
     found = [x for x in {x.tobytes(): x for x in ngram_sets(pa.array(near_copies(1), pa.large_string()), 3)}.values() if len(x)]
-    sets, levels = [set(x.tolist()) for x in found], size_levels(max(map(len, found)), share)
-    keys = [set(slice_keys(x, share, levels).tolist()) for x in found]
+    sets = [set(x.tolist()) for x in found]
+    keys = [set(slice_keys(x, share).tolist()) for x in found]
     for a in range(len(sets)):
         for b in range(a):
             if share[1] * len(sets[a] & sets[b]) >= share[0] * len(sets[a] | sets[b]):
@@ -50,6 +50,11 @@ def test_linked_sets_share_a_slice_and_a_trie_finds_them(share):
     assert linked_groups(found, share).tolist() == components(sets, share)
 
 
+def test_a_batch_passes_each_key_on_once():
+    keys, hubs = combine([np.array([3, 1]), np.array([1, 2]), np.zeros(0, int), np.array([2, 1, 4])], np.array([10, 11, 12, 10]))
+    assert [x.tolist() for x in keys] == [[3, 1], [2], [], [4]] and [x.tolist() for x in hubs] == [[], [10], [], [11]]
+
+
 @pytest.mark.parametrize("held", [ngram_join.TASK_NGRAMS, 500])
 def test_documents_against_every_pair(spark, monkeypatch, held):
     monkeypatch.setattr(ngram_join, "TASK_NGRAMS", held)  # 500: clusters are cut up

@@ -10,13 +10,14 @@ subtree once its longest remainder cannot reach the threshold.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -59,38 +60,51 @@ def fingerprint(ngrams: np.ndarray) -> int:
     return int(_mix(_mix(ngrams).sum(keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
 
 
-def size_levels(most: int, share: tuple[int, int]) -> np.ndarray:
-    """Least set size of each level; sets that link are at most one level apart."""
-    bounds = [1]
-    while bounds[-1] <= most:
-        bounds.append(bounds[-1] * share[1] // share[0] + 1)
-    return np.array([*bounds, bounds[-1] * share[1] // share[0] + 1], np.int64)
+def slice_keys(ngrams: np.ndarray, share: tuple[int, int]) -> np.ndarray:
+    """Keys of slices of one set, such that sets at or above the share have a
+    key in common.
 
-
-def slice_keys(ngrams: np.ndarray, share: tuple[int, int], levels: np.ndarray) -> np.ndarray:
-    """Keys of the slices of one set, such that sets at or above the share
-    have a key in common.
-
-    A pair whose smaller set is in a level differs in at most `most` n-grams,
-    each in one slice. Slices of two n-grams or more suffice where there are
-    more of them than that; else smaller and then empty slices count too.
+    Sets are sliced alike within a level, from one power of two to the next; a
+    set that may link with smaller ones of the level below is sliced their way
+    too. Linked sets differ in at most `most` n-grams, each in one slice, so of
+    any `most` + 1 slices one is whole in both. The first of them in the order
+    of their keys suffice, counting only slices of two n-grams or more where
+    there are enough; else smaller and then empty slices count too.
     """
-    keys, own = [], int(np.searchsorted(levels, len(ngrams), "right")) - 1
-    high, mixed = ngrams >> np.uint64(32), _mix(ngrams)
-    for level in range(max(own - 1, 0), own + 1):
-        most = int(levels[level + 1] - 1) * (share[1] - share[0]) // share[0]
-        slices = most + most // 3 + 1
+    keys, size = [], len(ngrams)
+    high, mixed, most = ngrams >> np.uint64(32), _mix(ngrams), size * (share[1] - share[0]) // share[0]
+    own = size.bit_length() - 1
+    lower = [own - 1] if own and share[0] * size <= share[1] * ((1 << own) - 1) else []
+    for level in [own, *lower]:
+        longest = ((2 << level) - 1) * (share[1] - share[0]) // share[0]
+        slices = longest + longest // 3 + 1
         place = (high * np.uint64(slices)) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-        sums, sizes = np.add.reduceat(mixed, starts), np.diff(np.append(starts, len(ngrams)))
-        place = place[starts]
-        if (sizes > 1).sum() > most:
+        sums, sizes, place = np.add.reduceat(mixed, starts), np.diff(np.append(starts, size)), place[starts]
+        enough = (sizes > 1).sum() > most
+        if enough:
             sums, place = sums[sizes > 1], place[sizes > 1]
         elif len(place) <= most:
             empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), place)
             sums, place = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(place, empty)
-        keys.append(_mix(sums + _mix(place + np.uint64(level << 32) + np.uint64(1))))
-    return np.concatenate(keys).view(np.int64)
+        found = _mix(sums + _mix(place + np.uint64(level << 32) + np.uint64(1))).view(np.int64)
+        keys.append(np.partition(found, most)[:most + 1] if enough else found)
+    return np.concatenate(keys)
+
+
+def combine(keys: list[np.ndarray], nodes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For a batch of sets, the keys that each is the first to have, and the
+    nodes that had its other keys first. However many sets share a key, one
+    of the batch goes on with it."""
+    sizes = [len(x) for x in keys]
+    found, owner = np.concatenate(keys), np.repeat(np.arange(len(keys)), sizes)
+    order = np.argsort(found, kind="stable")
+    new = np.append(True, found[order][1:] != found[order][:-1])[:len(found)]
+    first = np.empty(len(found), np.int64)
+    first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    ends, hub, leads = offsets_of(sizes), nodes[owner[first]], first == np.arange(len(found))
+    kept = [found[a:b][leads[a:b]] for a, b in itertools.pairwise(ends.tolist())]
+    return kept, [np.setdiff1d(hub[a:b], nodes[k:k + 1]) for k, (a, b) in enumerate(itertools.pairwise(ends.tolist()))]
 
 
 class NgramTrie:
@@ -199,8 +213,8 @@ def linked_groups(sets: list[np.ndarray], share: tuple[int, int]) -> np.ndarray:
 def _candidate_clusters(sets: DataFrame) -> DataFrame:
     """node and root for sets that share slices, directly or through others."""
     keys = sets.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).where("hub < _last").drop("_last")
-    return connected_components(keys.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    across = keys.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("key")).alias("b"))
+    return connected_components(across.where("a != b").unionByName(sets.select(F.col("node").alias("a"), F.explode("hubs").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, share: tuple[int, int] = (8, 10), id_column: str = "doc_id") -> DataFrame:
@@ -218,17 +232,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: tuple[int, int] = (8
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
-            sets = ngram_sets(batch.column("text"), words)
-            levels = size_levels(max(map(len, sets)), share)
-            given = batch.column("doc_id").is_valid().to_pylist()
-            used = [len(x) and y for x, y in zip(sets, given, strict=True)]
+            sets, given = ngram_sets(batch.column("text"), words), batch.column("doc_id").is_valid().to_pylist()
+            used = [bool(len(x) and y) for x, y in zip(sets, given, strict=True)]
+            nodes = np.array([fingerprint(x) for x in sets], np.int64)
+            keys, hubs = combine([slice_keys(x, share) if y else np.zeros(0, np.int64) for x, y in zip(sets, used, strict=True)], nodes)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
-                pa.array([fingerprint(x) if y else None for x, y in zip(sets, used, strict=True)], pa.int64()),
-                pa.array([slice_keys(x, share, levels) if y else None for x, y in zip(sets, used, strict=True)], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "keys"])
+                batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(nodes, mask=~np.array(used)),
+                pa.array(keys, pa.list_(pa.int64())), pa.array(hubs, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "keys", "hubs"])
 
-    sets = checkpointed(texts.mapInArrow(prepare, "doc_id long, n_shingles long, node long, keys array<long>"))
+    sets = checkpointed(texts.mapInArrow(prepare, "doc_id long, n_shingles long, node long, keys array<long>, hubs array<long>"))
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"))
     candidates = checkpointed(_candidate_clusters(sets))
     members = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct()).join(nodes, "node")
@@ -254,7 +266,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: tuple[int, int] = (8
     groups = connected_components(links)
     labelled = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (sets.drop("keys").join(labelled.join(smallest, "root").select("node", "component_id"), "node", "left")
+    return (sets.drop("keys", "hubs").join(labelled.join(smallest, "root").select("node", "component_id"), "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
