@@ -2,6 +2,7 @@
 grouping of files into loads must not change any result."""
 
 import datetime
+import decimal
 import os
 
 import pytest
@@ -133,3 +134,33 @@ def test_retried_load_writes_the_same_figures(spark, scratch):
     customers = rows_of(daily.read_daily_new_customers(spark, store).collect())
     assert same_multiset(customers, rows_of(daily.new_customers_per_day(
         cleaning.clean_orders(all_rows(spark))).collect()))
+
+
+def orders_in(spark, store):
+    return {r.order_id: (r.batch_id, r.order_total, r.lines) for r in order_versions.current_orders(spark, store).collect()}
+
+
+def test_a_file_in_two_parts_is_whole(spark, scratch):
+    store = os.path.join(scratch, "store")
+    ingest.load_increment(frame(spark, [FILES[201][2], FILES[202][0]]), store, daily_tables=True)
+    ingest.load_increment(frame(spark, FILES[201][:2] + FILES[202][1:]), store, daily_tables=True)
+    ingest.load_increment(all_rows(spark), store, daily_tables=True)
+    assert orders_in(spark, store) == {10: (202, 90, 1), 11: (203, 40, 1), 12: (203, decimal.Decimal("55.50"), 1), 13: (202, 40, 1)}
+    revenue = {r.order_date: (r.orders, r.revenue) for r in daily.read_daily_revenue(spark, store).collect()}
+    assert revenue == {datetime.date(2025, 3, 1): (1, 100), datetime.date(2025, 3, 2): (1, 40), datetime.date(2025, 2, 28): (1, decimal.Decimal("55.50"))}
+
+
+def test_a_new_checkpoint_keeps_earlier_loads(spark, scratch):
+    store = os.path.join(scratch, "store")
+    for batch in (202, 203):
+        _land(spark, os.path.join(scratch, f"landing{batch}"), batch)
+        ingest.stream_exports(spark, os.path.join(scratch, f"landing{batch}"), store, os.path.join(scratch, f"checkpoint{batch}"), recursive=True)
+    assert orders_in(spark, store).keys() == {10, 11, 12, 13}
+
+
+def test_a_missed_refresh_is_made_up_for(spark, scratch):
+    store = os.path.join(scratch, "store")
+    ingest.load_increment(file_rows(spark, 202), store)  # stopped before the daily tables
+    ingest.load_increment(file_rows(spark, 202), store, daily_tables=True)
+    revenue = {r.order_date: (r.orders, r.revenue) for r in daily.read_daily_revenue(spark, store).collect()}
+    assert revenue == {datetime.date(2025, 3, 1): (1, 90), datetime.date(2025, 3, 2): (1, 40)}

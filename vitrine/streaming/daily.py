@@ -8,23 +8,23 @@ of the touched dates, and the new figures are written as the load's rows
 of a small log of daily figures. A date's current figures are those of
 the latest load that wrote it.
 
-The work per load is proportional to what it touched: no aggregation over
-the whole store. A retried load reads the figures written before it and
-overwrites its own rows, so it writes the same values again.
+Marks name the loads that the tables include. Figures count once their
+refresh has written its mark, so a stopped refresh changes nothing and the
+next one folds in every load that is still missing.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
 from vitrine.functions.money import money_sum
 from vitrine.functions.text import is_known_customer
-from vitrine.streaming.order_versions import committed_versions, earliest_orders
+from vitrine.session import checkpointed
+from vitrine.streaming.order_versions import committed_versions, earliest_orders, read_if_written
 
 REVENUE_LOG_SCHEMA = StructType([
     StructField("order_date", DateType()),
@@ -58,34 +58,33 @@ def new_customers_per_day(orders: DataFrame) -> DataFrame:
     return first_purchase_dates(orders).groupBy("first_date").agg(F.count("*").alias("new_customers"))
 
 
-def _log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).withColumns(
-            {"written_at": F.current_timestamp(), "load_id": F.lit("")})
+def _included(spark: SparkSession, store: str) -> DataFrame:
+    """refresh_id and load_id: the loads that finished refreshes have folded in."""
+    marks = read_if_written(spark, os.path.join(store, "daily_marks"))
+    return spark.createDataFrame([], "load_id string, refresh_id string") if marks is None else marks
 
 
-def _latest(log: DataFrame, key: str, exclude_load: str | None = None) -> DataFrame:
-    """The most recently written figures per key, optionally ignoring one load."""
-    if exclude_load is not None:
-        log = log.where(F.col("load_id") != exclude_load)
-    values = [c for c in log.columns if c not in (key, "written_at", "load_id")]
+def _latest(spark: SparkSession, store: str, name: str, schema: StructType, key: str) -> DataFrame:
+    """The figures per key that the latest finished refresh wrote."""
+    log = read_if_written(spark, os.path.join(store, name))
+    if log is None:
+        return spark.createDataFrame([], schema)
+    log = log.join(_included(spark, store).select("refresh_id").distinct(), "refresh_id", "left_semi")
+    values = [f.name for f in schema.fields if f.name != key]
     latest = log.groupBy(key).agg(F.max(F.struct("written_at", *values)).alias("r"))
     return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in values])
 
 
-def _apply_deltas(spark: SparkSession, path: str, schema: StructType, key: str,
-                  deltas: DataFrame, load_id: str) -> None:
-    """Add per-key deltas to the figures written before this load; write the results as its rows."""
+def _apply_deltas(spark: SparkSession, store: str, name: str, schema: StructType, key: str,
+                  deltas: DataFrame, refresh_id: str) -> None:
+    """Add per-key deltas to the figures of earlier refreshes; write the results as this one's rows."""
     values = [f.name for f in schema.fields if f.name != key]
-    base = _latest(_log(spark, path, schema), key, exclude_load=load_id).join(
-        deltas.select(key), key, "left_semi")
+    base = _latest(spark, store, name, schema, key)
     merged = deltas.join(base.select(key, *[F.col(v).alias(f"_b_{v}") for v in values]), key, "left")
     updated = merged.select(key, *[
         (F.coalesce(F.col(f"_b_{v}"), F.lit(0)) + F.col(v)).cast(schema[v].dataType).alias(v) for v in values])
     updated.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(path, f"load_id={load_id}"))
+        os.path.join(store, name, f"refresh_id={refresh_id}"))
 
 
 def _revenue_contribution(orders: DataFrame, sign: int) -> DataFrame:
@@ -98,40 +97,47 @@ def _revenue_contribution(orders: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def refresh_daily_tables(spark: SparkSession, store: str, new_versions: DataFrame, load_id: str) -> None:
-    """Fold the orders touched by one load into the daily revenue and new-customer logs."""
-    versions = committed_versions(spark, store)
-    new_batches = new_versions.select("batch_id").distinct()
-    touched = new_versions.select("order_id").distinct()
-    touched_versions = versions.join(touched, "order_id", "left_semi")
-    before = earliest_orders(touched_versions.join(new_batches, "batch_id", "left_anti"))
-    after = earliest_orders(touched_versions)
+def refresh_daily_tables(spark: SparkSession, store: str, refresh_id: str) -> None:
+    """Fold the committed loads that are not included yet into the daily
+    revenue and new-customer logs. A mark that names them is written last; a
+    stopped refresh leaves none, and the next one does its work again."""
+    commits = read_if_written(spark, os.path.join(store, "commits"))
+    if commits is None:
+        return
+    included = checkpointed(_included(spark, store).select("load_id").distinct())
+    pending = checkpointed(commits.select("load_id").distinct().join(included, "load_id", "left_anti"))
+    if pending.isEmpty():
+        return
+    loads = included.unionByName(pending)
+    old, versions = committed_versions(spark, store, included), committed_versions(spark, store, loads)
+    touched = checkpointed(committed_versions(spark, store, pending).select("order_id").distinct())
+    before = earliest_orders(old.join(touched, "order_id", "left_semi"))
+    after = earliest_orders(versions.join(touched, "order_id", "left_semi"))
 
     revenue = _revenue_contribution(after, 1).unionByName(_revenue_contribution(before, -1)) \
         .groupBy("order_date").agg(*[F.sum(c).alias(c) for c in ("orders", "revenue", "shipping_sum", "shipping_n")])
-    _apply_deltas(spark, os.path.join(store, "daily_revenue"), REVENUE_LOG_SCHEMA, "order_date", revenue, load_id)
+    _apply_deltas(spark, store, "daily_revenue", REVENUE_LOG_SCHEMA, "order_date", revenue, refresh_id)
 
     customers = (before.select("customer_id").union(after.select("customer_id"))
                  .where(is_known_customer(F.col("customer_id"))).distinct())
     their_orders = versions.join(customers, "customer_id", "left_semi").select("order_id").distinct()
-    their_versions = versions.join(their_orders, "order_id", "left_semi")
-    first_before = first_purchase_dates(
-        earliest_orders(their_versions.join(new_batches, "batch_id", "left_anti"))).join(customers, "customer_id", "left_semi")
-    first_after = first_purchase_dates(earliest_orders(their_versions)).join(customers, "customer_id", "left_semi")
+    first_before, first_after = (
+        first_purchase_dates(earliest_orders(x.join(their_orders, "order_id", "left_semi"))).join(customers, "customer_id", "left_semi")
+        for x in (old, versions))
     shifts = (first_after.select("first_date", F.lit(1).cast("long").alias("new_customers"))
               .unionByName(first_before.select("first_date", F.lit(-1).cast("long").alias("new_customers")))
               .groupBy("first_date").agg(F.sum("new_customers").alias("new_customers")))
-    _apply_deltas(spark, os.path.join(store, "daily_new_customers"), CUSTOMER_LOG_SCHEMA, "first_date",
-                  shifts, load_id)
+    _apply_deltas(spark, store, "daily_new_customers", CUSTOMER_LOG_SCHEMA, "first_date", shifts, refresh_id)
+    pending.coalesce(1).write.mode("overwrite").parquet(os.path.join(store, "daily_marks", f"refresh_id={refresh_id}"))
 
 
 def read_daily_revenue(spark: SparkSession, store: str) -> DataFrame:
-    df = _latest(_log(spark, os.path.join(store, "daily_revenue"), REVENUE_LOG_SCHEMA), "order_date")
+    df = _latest(spark, store, "daily_revenue", REVENUE_LOG_SCHEMA, "order_date")
     return df.where(F.col("orders") > 0).select(
         "order_date", "orders", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
         F.when(F.col("shipping_n") > 0, F.col("shipping_sum")).cast("decimal(38,2)").alias("shipping"))
 
 
 def read_daily_new_customers(spark: SparkSession, store: str) -> DataFrame:
-    df = _latest(_log(spark, os.path.join(store, "daily_new_customers"), CUSTOMER_LOG_SCHEMA), "first_date")
+    df = _latest(spark, store, "daily_new_customers", CUSTOMER_LOG_SCHEMA, "first_date")
     return df.where(F.col("new_customers") > 0).select("first_date", "new_customers")

@@ -4,12 +4,13 @@
 files) into the version store in one Spark job. `stream_exports` runs the
 same merge as a Structured Streaming query over a folder where export
 files land: the file source's checkpoint records which files each
-micro-batch read, and the merge is idempotent per file, so every file is
-applied exactly once across stops and restarts.
+micro-batch read, and the merge is idempotent per file and line, so every row
+is applied exactly once across stops, restarts and new checkpoints.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,12 @@ from vitrine.streaming import daily, order_versions
 
 def load_increment(rows: DataFrame, store: str, daily_tables: bool = False,
                    load_id: str | None = None) -> DataFrame:
-    """Apply new export files to the store; optionally refresh the daily tables."""
+    """Apply new export files to the store; optionally refresh the daily
+    tables, also for earlier loads that they do not include yet."""
     load_id = load_id or uuid.uuid4().hex
     new_versions = order_versions.apply_files(rows, store, load_id)
-    if daily_tables and not new_versions.isEmpty():
-        daily.refresh_daily_tables(rows.sparkSession, store, new_versions, load_id)
+    if daily_tables:
+        daily.refresh_daily_tables(rows.sparkSession, store, load_id)
     return new_versions
 
 
@@ -45,7 +47,9 @@ def stream_exports(spark: SparkSession, landing_dir: str, store: str, checkpoint
               .parquet(landing_dir))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        load_increment(batch, store, daily_tables=daily_tables, load_id=f"epoch-{epoch_id}")
+        # The id that the checkpoint keeps for its stream sets its loads apart from other streams'.
+        metadata = spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()
+        load_increment(batch, store, daily_tables=daily_tables, load_id=f"{json.loads(metadata.value)['id']}-{epoch_id}")
 
     query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint_dir)

@@ -4,9 +4,10 @@ Every export file (one batch_id) contributes, for each order it contains,
 one version: the header taken from the order's row with the smallest
 line_no in that file, and the order's lines in that file, nested. Each
 load appends its versions in a folder of its own and then writes a commit
-mark naming its files; only committed loads are read, and files named by
-a commit are skipped by later loads, so replays change nothing and a load
-stopped anywhere is completed by running it again.
+mark naming its files; only committed loads are read. Rows that a committed
+load already has, by file and line, are skipped, so replays change nothing
+and a load stopped anywhere is completed by running it again. A file may
+arrive in parts: the parts of a version are put together when it is read.
 
 Current state is resolved when read, never by rewriting old data:
   - the latest valid version per order gives the merged orders table
@@ -47,6 +48,7 @@ def file_versions(rows: DataFrame) -> DataFrame:
     total = parse_money(F.col("h.total"))
     return per_file.select(
         F.col("id").alias("order_id"), "batch_id",
+        F.col("h.line_no").alias("header_line"),
         F.col("h.exported_at").alias("exported_at"),
         ordered_at.alias("ordered_at"),
         pseudonym(F.col("h.customer_name")).alias("customer_id"),
@@ -58,23 +60,26 @@ def file_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at the path; None where nothing has been written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def applied_files(spark: SparkSession, store: str) -> DataFrame | None:
     """One row per file of a committed load: the store's log of applied files."""
-    commits = _read(spark, os.path.join(store, "commits"))
+    commits = read_if_written(spark, os.path.join(store, "commits"))
     return None if commits is None else commits.select("batch_id").distinct()
 
 
 def apply_files(rows: DataFrame, store: str, load_id: str | None = None) -> DataFrame:
     """Merge the export files present in `rows` into the store as one load.
 
-    Files already applied by another committed load are skipped. The load's
+    Rows already applied by another committed load are skipped. The load's
     versions go to a folder of their own and a commit mark listing its files
     is written last; readers see only committed loads, so a load stopped at
     any point is invisible and running it again completes it. A stream
@@ -83,41 +88,51 @@ def apply_files(rows: DataFrame, store: str, load_id: str | None = None) -> Data
     """
     spark = rows.sparkSession
     load_id = load_id or uuid.uuid4().hex
-    commits = _read(spark, os.path.join(store, "commits"))
+    commits = read_if_written(spark, os.path.join(store, "commits"))
     if commits is not None:
-        # Files committed by other loads are skipped; a retried load redoes its own.
-        done = commits.where(F.col("load_id") != load_id).select("batch_id").distinct()
-        rows = rows.join(done, "batch_id", "left_anti")
+        # A retried load redoes its own rows. Only loads that hold one of these files are looked at.
+        seen = (commits.where(F.col("load_id") != load_id).select("load_id", "batch_id")
+                .join(rows.select("batch_id").distinct(), "batch_id", "left_semi"))
+        if not seen.isEmpty():
+            done = (spark.read.parquet(os.path.join(store, "versions")).join(seen, ["load_id", "batch_id"], "left_semi")
+                    .select("batch_id", F.explode("line_items.line_no").alias("line_no")))
+            rows = rows.join(done, ["batch_id", "line_no"], "left_anti")
     versions = checkpointed(file_versions(rows))
     if versions.isEmpty():
         return versions
     versions.write.mode("overwrite").parquet(os.path.join(store, "versions", f"load_id={load_id}"))
-    quarantined = versions.where(~F.col("valid")).drop("line_items")
-    quarantined.write.mode("overwrite").parquet(os.path.join(store, "rejected_headers", f"load_id={load_id}"))
     marks = versions.groupBy("batch_id").agg(F.first("exported_at").alias("exported_at"),
                                              F.count("*").alias("orders"))
     marks.coalesce(1).write.mode("overwrite").parquet(os.path.join(store, "commits", f"load_id={load_id}"))
     return versions
 
 
-def committed_versions(spark: SparkSession, store: str) -> DataFrame:
-    """All versions of committed loads (none while nothing was committed)."""
-    versions = _read(spark, os.path.join(store, "versions"))
-    commits = _read(spark, os.path.join(store, "commits"))
+def _whole_versions(parts: DataFrame) -> DataFrame:
+    """One version per order and file: the header of the part with the first
+    line, and the lines of all parts."""
+    header = [c for c in parts.columns if c not in ("order_id", "batch_id", "header_line", "lines", "line_items")]
+    whole = parts.groupBy("order_id", "batch_id").agg(
+        F.min(F.struct("header_line", *header)).alias("h"), F.sum("lines").alias("lines"),
+        F.flatten(F.collect_list("line_items")).alias("line_items"))
+    return whole.select("order_id", "batch_id", "h.*", "lines", "line_items")
+
+
+def committed_versions(spark: SparkSession, store: str, chosen: DataFrame | None = None) -> DataFrame:
+    """All versions of committed loads (none while nothing was committed), or
+    of the chosen ones among them (load_id)."""
+    versions = read_if_written(spark, os.path.join(store, "versions"))
+    commits = read_if_written(spark, os.path.join(store, "commits"))
     if versions is None or commits is None:
         return file_versions(spark.createDataFrame([], SALES_EXPORT_SCHEMA))
     loads = commits.select("load_id").distinct()
-    return versions.join(loads, "load_id", "left_semi").drop("load_id")
+    if chosen is not None:
+        loads = loads.join(chosen, "load_id", "left_semi")
+    return _whole_versions(versions.join(loads, "load_id", "left_semi").drop("load_id"))
 
 
 def rejected_headers(spark: SparkSession, store: str) -> DataFrame:
-    """Quarantine: versions of committed loads whose header has no valid time or total."""
-    quarantined = _read(spark, os.path.join(store, "rejected_headers"))
-    commits = _read(spark, os.path.join(store, "commits"))
-    if quarantined is None or commits is None:
-        return committed_versions(spark, store).where(~F.col("valid")).drop("line_items")
-    loads = commits.select("load_id").distinct()
-    return quarantined.join(loads, "load_id", "left_semi").drop("load_id")
+    """Versions of committed loads whose header has no valid time or total."""
+    return committed_versions(spark, store).where(~F.col("valid")).drop("line_items")
 
 
 def latest_orders(versions: DataFrame) -> DataFrame:
