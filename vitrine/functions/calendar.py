@@ -11,7 +11,7 @@ WEEKDAY_LABELS = (
     "Quinta-feira", "Sexta-feira", "Sábado",
 )
 
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_order_time(col: Column) -> Column:

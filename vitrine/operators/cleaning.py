@@ -168,7 +168,24 @@ def parsed_lines(candidates: DataFrame) -> DataFrame:
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:
-    return (quantity * unit_price).cast("decimal(10,2)")
+    """Quantity times price; NULL when it does not fit the column."""
+    return (quantity * unit_price).try_cast("decimal(10,2)")
+
+
+#: Into so many parts are the lines of each product dealt when they meet the catalog.
+PRODUCT_PARTS = 16
+
+
+def match_products(lines: DataFrame, products: DataFrame, order_id: str, how: str) -> DataFrame:
+    """Join lines to products on product_id, a best-seller's lines in parts.
+
+    The part follows from the order id and every product is repeated for each
+    part, so no task gets all lines of one product.
+    """
+    every = F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1)))
+    part = F.pmod(F.xxhash64(order_id), F.lit(PRODUCT_PARTS)).cast("int")
+    return (lines.withColumn("_part", part)
+            .join(products.withColumn("_part", every), ["product_id", "_part"], how).drop("_part"))
 
 
 def item_offsets(sales: DataFrame) -> DataFrame:
@@ -220,7 +237,7 @@ def items_from_rows(rows: DataFrame, products: DataFrame,
     Without `offsets` the lines carry no item_id; reports do not need it.
     """
     lines = parsed_lines(candidate_lines(rows))
-    lines = lines.join(products.select("product_id"), "product_id", "left_semi")
+    lines = match_products(lines, products.select("product_id"), "order_id", "left_semi")
     lines = lines.withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price")))
     if offsets is None:
         return lines.select(*[c for c in ITEM_COLUMNS if c != "item_id"])
@@ -237,11 +254,13 @@ def order_lines_from_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Clean lines with their order's columns, read off the same first-file rows."""
     candidates = candidate_lines(rows).select(
         "batch_id", "line_no", "product_id", "quantity", "item_price", *_order_columns())
-    lines = (
+    complete = (
         candidates.withColumn("unit_price", parse_money(F.col("item_price")))
         .where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
                & F.col("unit_price").isNotNull())
-        .join(products.select("product_id"), "product_id", "left_semi")
+    )
+    lines = (
+        match_products(complete, products.select("product_id"), "order_id", "left_semi")
         .withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price")))
     )
     return with_calendar(lines).select(*ORDER_LINE_COLUMNS)
@@ -316,7 +335,7 @@ def orphan_product_ids(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     catalog (NULL included), with their line and order counts."""
     candidates = candidate_lines(first_file_rows(order_groups(sales)))
     products = clean_products(catalog).select("product_id")
-    missing = candidates.join(products, "product_id", "left_anti")
+    missing = match_products(candidates, products, "id", "left_anti")
     return missing.groupBy("product_id").agg(
         F.count("*").alias("lines"), F.countDistinct("id").alias("orders"),
     )

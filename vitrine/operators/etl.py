@@ -43,7 +43,7 @@ def clean_exports(sales: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     orders = cleaning.orders_from_groups(groups)
     items = cleaning.items_from_rows(rows, products, cleaning.item_offsets(sales))
     candidates = cleaning.candidate_lines(rows)
-    orphans = (candidates.join(products.select("product_id"), "product_id", "left_anti")
+    orphans = (cleaning.match_products(candidates, products.select("product_id"), "id", "left_anti")
                .select("product_id").distinct())
     return {
         "orders": orders,
