@@ -5,8 +5,10 @@ import inspect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine import jobs
+from vitrine.operators import cleaning
 
 PLAIN_REPORTS = [
     "kpi_overview", "monthly_growth", "revenue_moving_average", "top_products", "category_performance",
@@ -64,6 +66,20 @@ def test_windows_over_customers_are_partitioned(spark, folder):
                 assert "windowspecdefinition(customer_id" in line or "windowspecdefinition(id" in line, line
 
 
+def test_a_bestseller_meets_the_catalog_in_parts(spark):
+    # Made-up lines: half of them sell one product.
+    lines = spark.range(8000).selectExpr("id AS order_id", "if(id % 2 = 0, 1, id % 500) AS product_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        products = spark.range(400).withColumnRenamed("id", "product_id")
+        met = cleaning.match_products(lines, products, "order_id", "left_semi")
+        sizes = [r["count"] for r in met.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        assert sum(sizes) == lines.where("product_id < 400").count() and max(sizes) < 3 * sum(sizes) / len(sizes)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_every_job_takes_spark_and_folder():
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ == "vitrine.jobs" and not name.startswith("_"):

@@ -54,6 +54,7 @@ SCHEMAS = {
     "publish_views": "name string, kind string",
     "purchase_frequency": "order_count bigint, customers bigint, average_spend decimal(38,2), customers_percent decimal(38,2)",
     "quarterly_sales": "year int, quarter int, orders bigint, revenue decimal(38,2), average_ticket decimal(38,2)",
+    "reactivation_targets": "customer_id string, orders bigint, last_purchase date, days_since int, usual_interval decimal(38,2), lifetime_value decimal(38,2)",
     "repeat_purchase_intervals": "gap_days int, pairs bigint, customers bigint",
     "repeat_purchase_model": "customer_id string, first_purchase timestamp_ntz, repeat_probability double, observed_repeat int, window_open boolean",
     "resolved_retention_churn": "persons bigint, repeat_persons bigint, retention_percent decimal(38,2), churn_percent decimal(38,2)",

@@ -286,6 +286,10 @@ def repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_purchase_intervals(_orders(spark, data_dir))
 
 
+def reactivation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.reactivation_targets(_orders(spark, data_dir))
+
+
 # Maintenance and feed monitoring
 
 def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,7 +183,8 @@ def match_products(lines: DataFrame, products: DataFrame, order_id: str, how: st
     part, so no task gets all lines of one product.
     """
     every = F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1)))
-    part = F.pmod(F.xxhash64(order_id), F.lit(PRODUCT_PARTS)).cast("int")
+    # Never NULL, so no filter on it reaches the export's scan, which other branches of a report share.
+    part = F.coalesce(F.pmod(F.xxhash64(order_id), F.lit(PRODUCT_PARTS)).cast("int"), F.lit(0))
     return (lines.withColumn("_part", part)
             .join(products.withColumn("_part", every), ["product_id", "_part"], how).drop("_part"))
 

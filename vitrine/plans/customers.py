@@ -178,6 +178,27 @@ def repeat_purchase_intervals(orders: DataFrame) -> DataFrame:
     ).orderBy("gap_days")
 
 
+def reactivation_targets(orders: DataFrame) -> DataFrame:
+    """Known customers who have stayed away longer than their usual interval.
+
+    The interval is the mean gap between a customer's orders; customers with
+    one order take the mean gap of all. Days are compared as whole numbers,
+    before the interval is rounded.
+    """
+    totals = customer_totals(orders).withColumn("_days", day_span(F.col("first_purchase"), F.col("last_purchase")))
+    everyone = totals.agg(F.sum("_days").alias("days"), F.sum(F.col("orders") - 1).alias("gaps"))
+    repeats = F.col("orders") > 1
+    rows = totals.withColumns({
+        "days_since": day_span(F.col("last_purchase"), orders.agg(F.max("ordered_at")).scalar()),
+        "_days": F.when(repeats, F.col("_days")).otherwise(everyone.select("days").scalar()),
+        "_gaps": F.when(repeats, F.col("orders") - 1).otherwise(everyone.select("gaps").scalar()),
+    })
+    return rows.where("_gaps > 0 and days_since * _gaps > _days").select(
+        "customer_id", "orders", F.to_date("last_purchase").alias("last_purchase"), "days_since",
+        div_round(F.col("_days"), F.col("_gaps")).alias("usual_interval"),
+        F.col("lifetime_value").cast("decimal(38,2)").alias("lifetime_value"))
+
+
 def customer_profile(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The BI customer dimension: one row per known customer."""
     if "customer_id" in items.columns:

@@ -521,6 +521,21 @@ SELECT CAST(gap_days AS INTEGER) AS gap_days, count(*) AS pairs, count(DISTINCT
 FROM gaps WHERE gap_days IS NOT NULL GROUP BY gap_days ORDER BY gap_days
 """)
 
+REACTIVATION_TARGETS = _q(f"""
+, spans AS (
+    SELECT *, CAST(date_diff('day', CAST(first_purchase AS DATE), CAST(last_purchase AS DATE)) AS BIGINT) AS span,
+           date_diff('day', CAST(last_purchase AS DATE), (SELECT CAST(max(ordered_at) AS DATE) FROM shop_orders)) AS away
+    FROM per_customer
+), usual AS (
+    SELECT *, CASE WHEN orders > 1 THEN span ELSE (SELECT sum(span) FROM spans) END AS num,
+           CASE WHEN orders > 1 THEN orders - 1 ELSE (SELECT sum(orders - 1) FROM spans) END AS den
+    FROM spans
+)
+SELECT customer_id, orders, CAST(last_purchase AS DATE) AS last_purchase, CAST(away AS INTEGER) AS days_since,
+       {exact('num', 'den', 0)} AS usual_interval, CAST(lifetime_value AS DECIMAL(38,2)) AS lifetime_value
+FROM usual WHERE den > 0 AND away * den > num
+""")
+
 CUSTOMER_PROFILE = _q(f"""
 , variety AS (
     SELECT k.customer_id, count(DISTINCT i.product_id) AS distinct_products
