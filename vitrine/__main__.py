@@ -2,9 +2,11 @@
 
   python -m vitrine etl INPUT_DIR OUTPUT_DIR
       Clean the raw exports in INPUT_DIR and write orders, items, products
-      and rejects as CSV under OUTPUT_DIR; print the run's totals.
+      and rejects as Parquet and CSV under OUTPUT_DIR; print the run's totals.
+  python -m vitrine etl-csv SALES_DIR CATALOG_FILE OUTPUT_DIR
+      The same for exports delivered as CSV files.
   python -m vitrine warehouse CLEAN_DIR WAREHOUSE_DIR
-      Load clean CSV tables, check constraints, write the Parquet warehouse
+      Load the tables that `etl` wrote, check constraints, write the Parquet warehouse
       and publish its tables and views; print one row per table.
   python -m vitrine report NAME INPUT_DIR [OUTPUT_DIR]
       Run one report job over the raw exports; print it, or write it as
@@ -17,10 +19,9 @@ import argparse
 import inspect
 
 from vitrine import jobs
-from vitrine.operators.etl import clean_paths, run_etl
+from vitrine.operators.etl import read_clean_tables, run_csv_etl, run_etl
 from vitrine.plans import publish
 from vitrine.session import shop_session
-from vitrine.sources import warehouse
 
 REPORTS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                  if fn.__module__ == jobs.__name__ and not name.startswith("_"))
@@ -33,6 +34,10 @@ def main(argv: list[str] | None = None) -> None:
     etl = sub.add_parser("etl")
     etl.add_argument("input_dir")
     etl.add_argument("output_dir")
+    etl_csv = sub.add_parser("etl-csv")
+    etl_csv.add_argument("sales_dir")
+    etl_csv.add_argument("catalog_file")
+    etl_csv.add_argument("output_dir")
     wh = sub.add_parser("warehouse")
     wh.add_argument("clean_dir")
     wh.add_argument("warehouse_dir")
@@ -45,13 +50,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = shop_session()
     if args.command == "etl":
         run_etl(spark, args.input_dir, args.output_dir).show(truncate=False)
+    elif args.command == "etl-csv":
+        run_csv_etl(spark, args.sales_dir, args.catalog_file, args.output_dir).show(truncate=False)
     elif args.command == "warehouse":
-        paths = clean_paths(args.clean_dir)
-        tables = publish.prepare_tables(
-            warehouse.read_clean_csv(spark, paths["orders"], warehouse.ORDERS_SCHEMA),
-            warehouse.read_clean_csv(spark, paths["items"], warehouse.ITEMS_SCHEMA),
-            warehouse.read_clean_csv(spark, paths["products"], warehouse.PRODUCTS_SCHEMA),
-        )
+        clean = read_clean_tables(spark, args.clean_dir)
+        tables = publish.prepare_tables(clean.orders, clean.items, clean.products)
         _, summary = publish.build_warehouse(tables, args.warehouse_dir)
         summary.show(truncate=False)
         publish.publish_views(spark, args.warehouse_dir).show(truncate=False)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import cleaning, feed, identity, maintenance
-from vitrine.operators.etl import clean_paths, run_etl
+from vitrine.operators.etl import clean_paths, read_clean_tables, run_etl
 from vitrine.plans import (
     baskets, customers, forecasts, products, publish, quality, sales, sketches, views,
 )
@@ -329,14 +329,9 @@ def _etl_into(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFr
 
 
 def _warehouse_into(spark: SparkSession, data_dir: str, job: str):
-
     out, _ = _etl_into(spark, data_dir, job)
-    paths = clean_paths(f"{out}/clean")
-    loaded = publish.prepare_tables(
-        warehouse.read_clean_csv(spark, paths["orders"], warehouse.ORDERS_SCHEMA),
-        warehouse.read_clean_csv(spark, paths["items"], warehouse.ITEMS_SCHEMA),
-        warehouse.read_clean_csv(spark, paths["products"], warehouse.PRODUCTS_SCHEMA),
-    )
+    clean = read_clean_tables(spark, f"{out}/clean")
+    loaded = publish.prepare_tables(clean.orders, clean.items, clean.products)
     stored, summary = publish.build_warehouse(loaded, f"{out}/warehouse")
     return out, stored, summary
 
@@ -388,12 +383,12 @@ def frequent_products_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity.connected_customers(cleaning.pseudonymize(_sales(spark, data_dir)))
+    return identity.connected_customers(cleaning.pseudonymize(_sales(spark, data_dir), keep_copies=True))
 
 
 def resolved_retention_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     sales_rows = _sales(spark, data_dir)
-    persons = identity.connected_customers(cleaning.pseudonymize(sales_rows))
+    persons = identity.connected_customers(cleaning.pseudonymize(sales_rows, keep_copies=True))
     return identity.resolved_retention(cleaning.clean_orders(sales_rows), persons)
 
 

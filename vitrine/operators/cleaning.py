@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import parse_order_time, with_calendar
 from vitrine.functions.money import parse_money
 from vitrine.functions.text import is_missing_token, pseudonym
-from vitrine.operators.joins import join_bounded
 from vitrine.sources.exports import PERSONAL_COLUMNS
 
 FILE_ORDER = ("exported_at", "batch_id", "line_no")
@@ -205,7 +204,7 @@ def with_item_id(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     Lines within a file have distinct line numbers and files get disjoint
     ranges, so no global sort or single-task numbering is needed.
     """
-    joined = join_bounded(lines, offsets, "batch_id", "left", max_rows=5_000_000)
+    joined = lines.join(offsets, "batch_id", "left")
     return joined.withColumn("item_id", F.col("_offset") + F.col("line_no")).drop("_offset")
 
 
@@ -295,13 +294,16 @@ def clean_tables(sales: DataFrame, catalog: DataFrame, item_ids: bool = False) -
 
 
 def pseudonymize(sales: DataFrame, columns: tuple[str, ...] = PERSONAL_COLUMNS,
-                 names: tuple[str, ...] | None = None) -> DataFrame:
-    """One row per distinct (batch_id, line_no) with the personal columns hashed."""
+                 names: tuple[str, ...] | None = None, keep_copies: bool = False) -> DataFrame:
+    """One row per distinct (batch_id, line_no) with the personal columns hashed.
+
+    With `keep_copies`, rows loaded twice stay, which saves a shuffle of the export.
+    """
     names = names or (
         "customer_id", "email_hash", "cgc_hash", "phone_hash",
         "receiver_hash", "street_hash", "number_hash", "zipcode_hash",
     )
-    rows = sales.dropDuplicates(["batch_id", "line_no"])
+    rows = sales if keep_copies else sales.dropDuplicates(["batch_id", "line_no"])
     return rows.select("batch_id", "line_no",
                        *[pseudonym(F.col(c)).alias(n) for c, n in zip(columns, names)])
 

@@ -1,4 +1,7 @@
-"""The cleaning job: raw exports in, clean CSV tables and run totals out.
+"""The cleaning job: raw exports in, clean tables and run totals out.
+
+The clean tables are written as typed Parquet, which the warehouse is built
+from, and exported from there as CSV for the shop's database import.
 
 Only the columns the clean tables need are read; the export is shuffled
 once by order id into one row per order, and that per-order table is
@@ -16,30 +19,18 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import exact_mean
 from vitrine.operators import cleaning
-from vitrine.sources import exports, warehouse
+from vitrine.sources import csv_exports, exports, warehouse
 from vitrine.session import checkpointed
 
-REQUIRED_SALES = ("batch_id", "line_no", "exported_at", "id", "created_at", "total",
-                  "product_id", "quantity", "item_price")
-REQUIRED_CATALOG = ("line_no", "product_id", "name")
-
-
-def _check_columns(df: DataFrame, required: tuple[str, ...], what: str) -> None:
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
+#: Folder of the Parquet tables under a run's output.
+TYPED = "typed"
 
 
 def clean_exports(sales: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """Clean orders, items (with item ids), products, rejects and orphan ids."""
-    _check_columns(sales, REQUIRED_SALES, "sales export")
-    _check_columns(catalog, REQUIRED_CATALOG, "catalog export")
-    sales = warehouse.apply_defaults(sales, {"shipping_price": None, "customer_name": None})
     groups = checkpointed(cleaning.order_groups(sales))
     rows = cleaning.first_file_rows(groups)
-    products = cleaning.clean_products(warehouse.apply_defaults(
-        catalog, {c: None for c in ("category_1", "category_2", "category_3", "brand")}
-        | {"stock": 0, "active": 1}))
+    products = cleaning.clean_products(catalog)
     orders = cleaning.orders_from_groups(groups)
     items = cleaning.items_from_rows(rows, products, cleaning.item_offsets(sales))
     candidates = cleaning.candidate_lines(rows)
@@ -70,19 +61,35 @@ def run_totals(orders: DataFrame, items: DataFrame, products: DataFrame, orphan_
     )
 
 
-def run_etl(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Clean the exports in input_dir, write orders, items, products and the
-    quarantined rejects as CSV under output_dir, and return the run's totals."""
-    sales = exports.read_sales_export(spark, input_dir)
-    catalog = exports.read_catalog_export(spark, input_dir)
+def write_clean_tables(sales: DataFrame, catalog: DataFrame, output_dir: str) -> DataFrame:
+    """Clean the exports and write orders, items, products and the quarantined
+    rejects under output_dir, as Parquet in `typed` and as CSV beside it;
+    return the run's totals."""
     tables = clean_exports(sales, catalog)
     orphan_ids = tables.pop("orphan_ids").count()
-    paths = warehouse.write_clean_csv(tables, output_dir)
-    orders = warehouse.read_clean_csv(spark, paths["orders"], warehouse.ORDERS_SCHEMA)
-    items = warehouse.read_clean_csv(spark, paths["items"], warehouse.ITEMS_SCHEMA)
-    products = warehouse.read_clean_csv(spark, paths["products"], warehouse.PRODUCTS_SCHEMA)
-    return run_totals(orders, items, products, orphan_ids)
+    typed = warehouse.write_parquet_tables(tables, os.path.join(output_dir, TYPED))
+    warehouse.write_clean_csv(typed, output_dir)
+    return run_totals(typed["orders"], typed["items"], typed["products"], orphan_ids)
+
+
+def run_etl(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """The cleaning job over the Parquet exports in input_dir."""
+    return write_clean_tables(exports.read_sales_export(spark, input_dir),
+                              exports.read_catalog_export(spark, input_dir), output_dir)
+
+
+def run_csv_etl(spark: SparkSession, sales_dir: str, catalog_file: str, output_dir: str) -> DataFrame:
+    """The cleaning job over exports delivered as CSV."""
+    return write_clean_tables(csv_exports.read_sales_csv(spark, sales_dir),
+                              csv_exports.read_catalog_csv(spark, catalog_file), output_dir)
 
 
 def clean_paths(output_dir: str) -> dict[str, str]:
+    """Where the clean CSV tables lie."""
     return {name: os.path.join(output_dir, name) for name in ("orders", "items", "products", "rejects")}
+
+
+def read_clean_tables(spark: SparkSession, output_dir: str) -> cleaning.ShopTables:
+    """The typed tables that a run of the cleaning job wrote."""
+    return cleaning.ShopTables(**{name: spark.read.parquet(os.path.join(output_dir, TYPED, name))
+                                  for name in ("orders", "items", "products")})

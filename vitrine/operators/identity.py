@@ -6,14 +6,8 @@ The graph is bipartite: customer ids on one side, hashed contact values
 contact therefore never lists all pairs of customers sharing it, so a
 contact shared by very many customers costs one edge per customer.
 
-Components are found by min-label propagation: every customer starts with
-its own id as label; each round a contact takes the smallest label of its
-customers and each customer the smallest label of its contacts, then jumps
-to its label's own label (labels are customer ids, so a chain of labels
-halves each round and long chains need about log2 rounds, not one per
-link). Rounds repeat until no label changes; each round's labels are
-checkpointed to the shared folder, which keeps the plan short and survives
-lost executors.
+Contacts sort after customer ids, so a component's least node is its smallest
+customer id.
 """
 
 from __future__ import annotations
@@ -23,9 +17,10 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import percent
 from vitrine.functions.text import MISSING_MARKER
-from vitrine.session import checkpointed
+from vitrine.operators.components import connected_components
 
-CONTACT_COLUMNS = (("email_hash", "e"), ("cgc_hash", "c"), ("phone_hash", "p"))
+# Contact columns and the tags of their values; "~" sorts after every hex digit.
+CONTACT_COLUMNS = (("email_hash", "~e"), ("cgc_hash", "~c"), ("phone_hash", "~p"))
 
 
 def contact_edges(pseudonymized: DataFrame) -> DataFrame:
@@ -42,28 +37,11 @@ def contact_edges(pseudonymized: DataFrame) -> DataFrame:
 def connected_customers(pseudonymized: DataFrame) -> DataFrame:
     """customer_id, person_id (smallest id of its component) and person_size."""
     nodes = pseudonymized.where(F.col("customer_id") != MISSING_MARKER).select("customer_id").distinct()
-    edges = checkpointed(contact_edges(pseudonymized))
-    labels = checkpointed(nodes.select("customer_id", F.col("customer_id").alias("label")))
-    while True:
-        contact_labels = edges.join(labels, "customer_id").groupBy("contact").agg(
-            F.min("label").alias("contact_label"))
-        proposed = edges.join(contact_labels, "contact").groupBy("customer_id").agg(
-            F.min("contact_label").alias("proposed"))
-        stepped = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            F.col("label").alias("_old"))
-        hop = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("_hop"))
-        updated = checkpointed(stepped.join(hop, "label", "left").select(
-            "customer_id",
-            F.least("label", F.coalesce("_hop", "label")).alias("label"),
-            (F.least("label", F.coalesce("_hop", "label")) < F.col("_old")).alias("_changed"),
-        ))
-        labels = updated.drop("_changed")
-        if updated.where("_changed").isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("person_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("person_id"), "person_size")
+    roots = connected_components(contact_edges(pseudonymized).select(F.col("customer_id").alias("a"), F.col("contact").alias("b")))
+    labels = nodes.join(roots.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id", F.coalesce("root", "customer_id").alias("person_id"))
+    sizes = labels.groupBy("person_id").agg(F.count("*").alias("person_size"))
+    return labels.join(sizes, "person_id").select("customer_id", "person_id", "person_size")
 
 
 def resolved_retention(orders: DataFrame, persons: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import with_calendar
 from vitrine.operators.cleaning import ORDER_COLUMNS, PRODUCT_COLUMNS, ShopTables, line_total
-from vitrine.operators.joins import bounded
 from vitrine.plans import baskets, customers, products as product_plans, quality, sales, views
 from vitrine.sources import warehouse
 from vitrine.session import checkpointed
@@ -76,9 +75,9 @@ def with_surrogate_key(df: DataFrame, column: str) -> DataFrame:
     }))
     per_part = tagged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_pos").alias("_start"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets, small = bounded(per_part.select(
-        "_part", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")), 1 << 20)
-    keyed = tagged.join(F.broadcast(offsets) if small else offsets, "_part")
+    offsets = per_part.select(
+        "_part", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    keyed = tagged.join(offsets, "_part")
     return keyed.withColumn(column, F.col("_offset") + F.col("_pos") - F.col("_start") + 1) \
         .drop("_part", "_pos", "_start", "_offset")
 

@@ -1,25 +1,30 @@
-"""Sales exports delivered as headed CSV files in either of two dialects.
-
-The shop's exports come as comma-separated UTF-8 or as semicolon-separated
-Latin-1. The dialect is found per file: the delimiter from the header line
-and the encoding from whether every line is valid UTF-8. Files are then
-read in one pass per dialect with every column as text, under the export's
-own headers mapped to the model's names.
-
-A row's line number is its position in the file (the header is line 1).
-Each file is read by one task in order, so a row's position is its
-monotonically increasing id minus the smallest id of its file; the
-per-file minimum is a table with one row per file.
+"""Sales and catalog exports delivered as headed CSV files.
+
+The shop's sales exports come as comma-separated UTF-8 or as
+semicolon-separated Latin-1. The header line of each file tells its delimiter
+and its columns; the delimiter tells the encoding, since Latin-1 text can look
+like valid UTF-8. Files are then read in one pass per kind of header with every
+column as text, under the export's own headers mapped to the model's names.
+
+The folder or name of a file carries `batch_id=N` and `exported_at=` followed by
+14 digits (year to second); without the latter the file's own time counts. A
+row's line number is its position in its export (the header is line 1), counted
+on through the files of an export that came in several, in the order of their
+paths. Each file is read by one task in order, so a row's position is its
+monotonically increasing id minus the smallest id of its file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vitrine.operators.joins import join_bounded
+from vitrine.operators.cleaning import rename_columns
 from vitrine.session import checkpointed
+from vitrine.sources.exports import (
+    CATALOG_EXPORT_SCHEMA, OPTIONAL_CATALOG, OPTIONAL_SALES, SALES_EXPORT_SCHEMA, complete, require_columns,
+)
 
 # Export headers in file order, and the model's names for them.
 EXPORT_HEADERS = (
@@ -42,9 +47,6 @@ EXPORT_HEADERS = (
 
 DIALECTS = {"comma": (",", "UTF-8"), "semicolon": (";", "ISO-8859-1")}
 
-# Catalog export headers, read in this order; the model renames them when cleaning.
-CATALOG_HEADERS = ("product_id", "name", "category_1", "category_2", "category_3", "brand", "stock", "active")
-
 TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -58,59 +60,85 @@ TEXT_OPTIONS = {
 
 
 def detect_dialects(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under root: path, delimiter and encoding."""
+    """One row per file under root: path, delimiter, encoding and header line.
+
+    Comma files that are not valid UTF-8 are read as Latin-1 too.
+    """
     lines = (spark.read.option("recursiveFileLookup", "true").text(root)
              .select(F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_pos"), "value"))
     per_file = lines.groupBy("path").agg(
         F.bool_and(F.is_valid_utf8("value")).alias("_utf8"),
-        F.min_by("value", F.struct("_block", "_pos")).alias("_header"),
+        F.min_by("value", F.struct("_block", "_pos")).alias("header"),
     )
+    semicolon = F.col("header").contains(";")
     return per_file.select(
-        "path",
-        F.when(F.col("_header").contains(";"), F.lit(";")).otherwise(F.lit(",")).alias("sep"),
-        F.when(F.col("_utf8"), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),
+        "path", "header",
+        F.when(semicolon, F.lit(";")).otherwise(F.lit(",")).alias("sep"),
+        F.when(semicolon | ~F.col("_utf8"), F.lit("ISO-8859-1")).otherwise(F.lit("UTF-8")).alias("encoding"),
     )
 
 
-def read_export_csv(spark: SparkSession, root: str, batch_pattern: str = r"batch_id=(\d+)") -> DataFrame:
-    """Every CSV export file under root as raw text columns, with batch_id taken
-    from the file's path and line_no from the row's position in its file."""
-    schema = StructType([StructField(header, StringType()) for header, _ in EXPORT_HEADERS])
-    files = detect_dialects(spark, root).collect()
-    groups: dict[tuple[str, str], list[str]] = {}
-    for f in files:
-        groups.setdefault((f.sep, f.encoding), []).append(f.path)
-    parts = []
-    for (sep, encoding), paths in sorted(groups.items()):
-        df = (spark.read.schema(schema).options(**TEXT_OPTIONS)
-              .option("sep", sep).option("encoding", encoding).csv(paths))
-        parts.append(df.select(
-            F.col("_metadata.file_path").alias("_path"),
-            *[F.col(f"`{header}`").alias(name) for header, name in EXPORT_HEADERS]))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Adds line_no to rows that hold their file's `_path` and their `batch_id`."""
     rows = checkpointed(rows.withColumn("_pos", F.monotonically_increasing_id()))
-    starts = rows.groupBy("_path").agg(F.min("_pos").alias("_start"))
-    numbered = join_bounded(rows, starts, "_path", "inner", max_rows=1_000_000)
-    return numbered.select(
-        F.regexp_extract("_path", batch_pattern, 1).cast("long").alias("batch_id"),
-        (F.col("_pos") - F.col("_start") + 2).cast("int").alias("line_no"),
-        *[name for _, name in EXPORT_HEADERS],
-    )
+    files = rows.groupBy("batch_id", "_path").agg(F.min("_pos").alias("_start"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("batch_id").orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_path", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start") + 2).alias("_shift"))
+    return rows.join(files, "_path").withColumn("line_no", F.col("_pos") + F.col("_shift"))
 
 
-def write_export_csv(rows: DataFrame, root: str, dialect: str) -> None:
-    """Write export rows as one headed CSV file per batch_id under root/batch_id=N,
-    rows in line_no order, NULL and empty text as empty fields."""
+def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV export file under root as raw text columns, with batch_id,
+    line_no and exported_at.
+
+    A file without a required column is refused; optional columns that a file
+    lacks hold their default (shipping 0, personal data NULL).
+    """
+    kinds: dict[tuple[str, str, str], list[str]] = {}
+    for f in detect_dialects(spark, root).collect():
+        kinds.setdefault((f.sep, f.encoding, f.header), []).append(f.path)
+    rows = None
+    for (sep, encoding, header), paths in sorted(kinds.items()):
+        headers = [name.strip().strip('"') for name in header.removeprefix("\ufeff").split(sep)]
+        require_columns(headers, [h for h, name in EXPORT_HEADERS if name not in OPTIONAL_SALES], paths[0])
+        df = (spark.read.schema(StructType([StructField(h, StringType()) for h in headers])).options(**TEXT_OPTIONS)
+              .option("sep", sep).option("encoding", encoding).csv(paths))
+        df = rename_columns(df.select(F.col("_metadata.file_path").alias("_path"),
+                                      F.col("_metadata.file_modification_time").alias("_written"), "*"), dict(EXPORT_HEADERS))
+        part = df.select("_path", "_written", *[
+            F.col(name) if name in df.columns else F.lit(OPTIONAL_SALES[name]).cast("string").alias(name)
+            for _, name in EXPORT_HEADERS])
+        rows = part if rows is None else rows.unionByName(part)
+    if rows is None:
+        raise ValueError(f"no export files under {root}")
+    stamp = F.regexp_replace("_path", r"^.*exported_at=(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d).*$", "$1-$2-$3 $4:$5:$6")
+    rows = rows.withColumns({
+        "batch_id": F.regexp_extract("_path", r"batch_id=(\d+)", 1).cast("long"),
+        "exported_at": F.coalesce(stamp.try_cast("timestamp_ntz"), F.col("_written").cast("timestamp_ntz")),
+    })
+    return _numbered(rows).select("batch_id", F.col("line_no").cast("int").alias("line_no"), "exported_at",
+                                  *[name for _, name in EXPORT_HEADERS])
+
+
+def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV sales exports under root, typed like the Parquet export; numbers
+    that do not parse are NULL, and the cleaning job quarantines their rows."""
+    raw = read_export_csv(spark, root)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SALES_EXPORT_SCHEMA])
+
+
+def write_export_csv(rows: DataFrame, root: str, dialect: str, without: tuple[str, ...] = ()) -> None:
+    """Write export rows as one headed CSV file per batch_id, in a folder named
+    for it and for exported_at, rows in line_no order, NULL and empty text as
+    empty fields. `without` names columns to leave out."""
     sep, encoding = DIALECTS[dialect]
     text = rows.select(
-        "batch_id", "line_no",
-        *[F.col(name).cast("string").alias(header) for header, name in EXPORT_HEADERS])
-    ordered = text.repartition("batch_id").sortWithinPartitions("batch_id", "line_no").drop("line_no")
-    (ordered.write.mode("append").partitionBy("batch_id")
+        "batch_id", F.date_format("exported_at", "yyyyMMddHHmmss").alias("exported_at"), "line_no",
+        *[F.col(name).cast("string").alias(header) for header, name in EXPORT_HEADERS if name not in without])
+    ordered = text.repartition("batch_id").sortWithinPartitions("batch_id", "exported_at", "line_no").drop("line_no")
+    (ordered.write.mode("append").partitionBy("batch_id", "exported_at")
      .option("header", "true").option("sep", sep).option("encoding", encoding)
      .option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
@@ -120,23 +148,11 @@ def write_export_csv(rows: DataFrame, root: str, dialect: str) -> None:
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog export as comma-separated UTF-8 CSV, typed like the Parquet
-    export, with line_no the row's position in its file (header is line 1).
-
-    Missing columns are read as NULL; cleaning then applies the defaults for
-    columns the export lacks entirely.
-    """
+    export, with line_no the row's position in the export (header is line 1).
+    Optional columns that the file lacks hold their default."""
     raw = (spark.read.options(**TEXT_OPTIONS).option("sep", ",").option("encoding", "UTF-8")
            .option("inferSchema", "false").csv(path))
-    present = [F.col(f"`{h}`") if h in raw.columns else F.lit(None).cast("string") for h in CATALOG_HEADERS]
-    rows = checkpointed(raw.select(F.col("_metadata.file_path").alias("_path"),
-                                   *[c.alias(h) for c, h in zip(present, CATALOG_HEADERS)])
-                        .withColumn("_pos", F.monotonically_increasing_id()))
-    starts = rows.groupBy("_path").agg(F.min("_pos").alias("_start"))
-    numbered = join_bounded(rows, starts, "_path", "inner", max_rows=1_000_000)
-    return numbered.select(
-        (F.col("_pos") - F.col("_start") + 2).alias("line_no"),
-        F.col("product_id").try_cast("long").alias("product_id"),
-        "name", "category_1", "category_2", "category_3", "brand",
-        F.col("stock").try_cast("int").alias("stock"),
-        F.col("active").try_cast("int").alias("active"),
-    )
+    rows = _numbered(raw.select(F.lit(0).alias("batch_id"), F.col("_metadata.file_path").alias("_path"), "*"))
+    typed = rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
+                          for f in CATALOG_EXPORT_SCHEMA if f.name in rows.columns])
+    return complete(typed, CATALOG_EXPORT_SCHEMA, OPTIONAL_CATALOG, path)
