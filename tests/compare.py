@@ -8,7 +8,7 @@ import decimal
 
 import duckdb
 
-RAW_TABLES = ("sales_export", "catalog_export", "order_removals", "product_removals")
+RAW_TABLES = ("sales_export", "catalog_export", "order_removals", "product_removals", "order_status", "product_costs")
 
 
 def norm(v):

@@ -39,17 +39,22 @@ SCHEMAS = {
     "line_total_check": "lines bigint, with_total bigint, wrong_total bigint",
     "lines_per_order": "line_count bigint, orders bigint, average_ticket decimal(38,2), orders_percent decimal(38,2)",
     "material_mix": "material string, products bigint, units bigint, revenue decimal(38,2), units_percent decimal(38,2), revenue_percent decimal(38,2), stock bigint",
+    "month_close_changes": "year_month string, closed_orders bigint, closed_revenue decimal(38,2), current_orders bigint, current_revenue decimal(38,2), revenue_change decimal(38,2)",
     "monthly_growth": "year_month string, orders bigint, revenue decimal(38,2), previous_revenue decimal(38,2), growth_percent decimal(38,2)",
     "monthly_orders": "year_month string, orders bigint, revenue decimal(38,2), average_ticket decimal(38,2), shipping decimal(38,2)",
     "monthly_sales": "year_month string, year int, month int, orders bigint, revenue decimal(38,2), average_ticket decimal(38,2)",
+    "net_monthly_revenue": "year_month string, orders bigint, revenue decimal(38,2), cancelled_orders bigint, cancelled_revenue decimal(38,2), returned_orders bigint, returned_revenue decimal(38,2), net_revenue decimal(38,2)",
     "new_vs_returning": "year_month string, new_customers bigint, returning_customers bigint, total_customers bigint",
     "order_corrections": "order_id bigint, files bigint, first_batch_id bigint, first_total decimal(10,2), first_shipping decimal(10,2), last_batch_id bigint, last_total decimal(10,2), last_shipping decimal(10,2), total_change decimal(11,2)",
     "order_line_gap": "year_month string, orders bigint, orders_with_gap bigint, order_revenue decimal(38,2), line_revenue decimal(38,2), gap decimal(38,2)",
     "orphan_counts": "check_label string, orphan_lines bigint",
     "orphan_product_ids": "product_id bigint, lines bigint, orders bigint",
     "preview_rows": "order_id bigint, ordered_at timestamp_ntz, customer_id string, order_total decimal(10,2), shipping decimal(10,2), year_month string, weekday string, month int, year int, quarter int",
+    "product_abc_classes": "product_id bigint, rank bigint, revenue decimal(38,2), cumulative_percent decimal(38,2), abc_class string, stock int",
     "product_demand_forecast": "product_id bigint, product_name string, stock int, units_last_months bigint, forecast_units decimal(38,2), reorder_units bigint, forecast_month string",
+    "product_margins": "product_id bigint, product_name string, units bigint, revenue decimal(38,2), uncosted_lines bigint, costed_revenue decimal(38,2), cost decimal(38,2), margin decimal(38,2), margin_percent decimal(38,2)",
     "product_pairs": "product_a bigint, product_b bigint, orders bigint, support_percent decimal(38,4), confidence_a_percent decimal(38,4), confidence_b_percent decimal(38,4)",
+    "product_recommendations": "customer_id string, rank int, product_id bigint, score bigint",
     "pseudonymize_customers": "batch_id bigint, line_no int, customer_id string, email_hash string, cgc_hash string, phone_hash string, receiver_hash string, street_hash string, number_hash string, zipcode_hash string",
     "publish_views": "name string, kind string",
     "purchase_frequency": "order_count bigint, customers bigint, average_spend decimal(38,2), customers_percent decimal(38,2)",

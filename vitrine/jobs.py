@@ -290,6 +290,25 @@ def reactivation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.reactivation_targets(_orders(spark, data_dir))
 
 
+def net_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.net_monthly_revenue(_orders(spark, data_dir), exports.read_order_status(spark, data_dir))
+
+
+def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return products.product_margins(t.order_lines, t.products, exports.read_product_costs(spark, data_dir))
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return products.product_abc_classes(t.items, t.products)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return baskets.product_recommendations(t.order_lines, t.products)
+
+
 # Maintenance and feed monitoring
 
 def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,6 +339,10 @@ def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.order_corrections(_sales(spark, data_dir))
 
 
+def month_close_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.month_close_changes(_sales(spark, data_dir))
+
+
 # Pipeline jobs that write tables
 
 def _etl_into(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:

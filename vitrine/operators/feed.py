@@ -8,11 +8,11 @@ all rows is reduced before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import parse_order_time
-from vitrine.functions.money import parse_money
+from vitrine.functions.money import money_sum, parse_money
 
 
 def export_lateness(sales: DataFrame, late_days: int = 2) -> DataFrame:
@@ -54,7 +54,12 @@ def file_headers(sales: DataFrame) -> DataFrame:
 
 def order_corrections(sales: DataFrame) -> DataFrame:
     """Orders whose headers differ between files, with first and last values."""
-    headers = file_headers(sales)
+    return corrections(file_headers(sales))
+
+
+def corrections(headers: DataFrame) -> DataFrame:
+    """The same from one header per order and file: order_id, batch_id,
+    exported_at, total and shipping."""
     value = F.struct("total", "shipping")
     per_order = headers.groupBy("order_id").agg(
         F.count("*").alias("files"),
@@ -74,3 +79,32 @@ def order_corrections(sales: DataFrame) -> DataFrame:
         F.col("_last.shipping").alias("last_shipping"),
         (F.col("_last.total") - F.col("_first.total")).cast("decimal(11,2)").alias("total_change"),
     )
+
+
+def month_close_changes(sales: DataFrame) -> DataFrame:
+    """Per month, orders and revenue as known when its books closed, with the
+    files of the next month's first day, and as known now.
+
+    In either state an order is as in its newest valid file so far. A version
+    counts for its month's close if it came in time and the next one did not.
+    """
+    first = sales.groupBy("id", "batch_id").agg(
+        F.min(F.struct("line_no", "exported_at", "created_at", "total")).alias("h"))
+    versions = first.select(
+        "id", "batch_id", F.col("h.exported_at").alias("exported_at"),
+        parse_order_time(F.col("h.created_at")).alias("ordered_at"), parse_money(F.col("h.total")).alias("total"),
+    ).where(F.col("ordered_at").isNotNull() & F.col("total").isNotNull())
+    following = F.lead("exported_at").over(Window.partitionBy("id").orderBy("exported_at", "batch_id"))
+    close = F.add_months(F.trunc(F.to_date("ordered_at"), "month"), 1)
+    states = versions.withColumn("_next", following).select(
+        F.date_format("ordered_at", "yyyy-MM").alias("year_month"), "total", F.col("_next").isNull().alias("current"),
+        ((F.to_date("exported_at") <= close) & (F.col("_next").isNull() | (F.to_date("_next") > close))).alias("closed"))
+
+    def revenue(state: str):
+        return F.coalesce(money_sum(F.when(F.col(state), F.col("total"))), F.lit(0)).cast("decimal(38,2)")
+
+    monthly = states.where("current or closed").groupBy("year_month").agg(
+        F.count_if("closed").alias("closed_orders"), revenue("closed").alias("closed_revenue"),
+        F.count_if("current").alias("current_orders"), revenue("current").alias("current_revenue"))
+    change = F.col("current_revenue") - F.col("closed_revenue")
+    return monthly.withColumn("revenue_change", change.cast("decimal(38,2)")).orderBy("year_month")

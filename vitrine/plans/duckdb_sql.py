@@ -823,3 +823,74 @@ SELECT year_month, count(*) AS orders, count(*) FILTER (WHERE order_total <> lin
        CAST(sum(order_total - lines_total) AS DECIMAL(38,2)) AS gap
 FROM per_order GROUP BY year_month ORDER BY year_month
 """)
+
+NET_MONTHLY_REVENUE = _q(r"""
+, latest AS (SELECT order_id, lower(regexp_replace(arg_max(status, changed_at), '^\s+|\s+$', '', 'g')) AS status
+             FROM order_status WHERE status IS NOT NULL GROUP BY order_id),
+marked AS (SELECT o.*, coalesce(l.status, '') AS status FROM shop_orders o LEFT JOIN latest l USING (order_id))
+SELECT year_month, count(*) AS orders, sum(order_total) AS revenue,
+       count(*) FILTER (status = 'cancelado') AS cancelled_orders,
+       coalesce(sum(order_total) FILTER (status = 'cancelado'), 0) AS cancelled_revenue,
+       count(*) FILTER (status = 'devolvido') AS returned_orders,
+       coalesce(sum(order_total) FILTER (status = 'devolvido'), 0) AS returned_revenue,
+       coalesce(sum(order_total) FILTER (status NOT IN ('cancelado', 'devolvido')), 0) AS net_revenue
+FROM marked GROUP BY year_month ORDER BY year_month
+""")
+
+PRODUCT_MARGINS = _q(f"""
+, costs AS (SELECT DISTINCT product_id, valid_from, {money('unit_cost')} AS unit_cost FROM product_costs
+            WHERE {money('unit_cost')} IS NOT NULL),
+costed AS (SELECT i.*, c.unit_cost
+           FROM (SELECT i.*, o.ordered_at FROM shop_items i JOIN shop_orders o USING (order_id)) i
+           ASOF LEFT JOIN costs c ON i.product_id = c.product_id AND i.ordered_at >= c.valid_from),
+sums AS (SELECT product_id, sum(quantity) AS units, sum(line_total) AS revenue,
+                count(*) FILTER (unit_cost IS NULL) AS uncosted_lines,
+                coalesce(sum(line_total) FILTER (unit_cost IS NOT NULL), 0) AS costed_revenue,
+                coalesce(sum(quantity * unit_cost), 0) AS cost
+         FROM costed GROUP BY product_id)
+SELECT product_id, product_name, units, revenue, uncosted_lines, costed_revenue, cost, costed_revenue - cost AS margin,
+       {pct('costed_revenue - cost', 'costed_revenue', 2, 2)} AS margin_percent
+FROM sums JOIN shop_products USING (product_id)
+""")
+
+PRODUCT_ABC_CLASSES = _q(f"""
+, sold AS (SELECT p.product_id, p.stock, coalesce(sum(i.line_total), 0) AS revenue
+           FROM shop_products p LEFT JOIN shop_items i ON p.product_id = i.product_id GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER w AS rank, sum(revenue) OVER w AS reached, sum(revenue) OVER () AS total
+           FROM sold WINDOW w AS (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING))
+SELECT product_id, rank, revenue, {pct('reached', 'total', 2, 2)} AS cumulative_percent,
+       CASE WHEN 5 * (reached - revenue) < 4 * total THEN 'A' WHEN 20 * (reached - revenue) < 19 * total THEN 'B'
+            ELSE 'C' END AS abc_class, stock
+FROM ranked
+""")
+
+PRODUCT_RECOMMENDATIONS = _q("""
+, baskets AS (SELECT DISTINCT order_id, product_id FROM shop_items),
+pairs AS (SELECT a.product_id AS bought, b.product_id AS candidate, count(*) AS orders
+          FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+          GROUP BY 1, 2 HAVING count(*) >= 3),
+own AS (SELECT DISTINCT customer_id, product_id FROM shop_items JOIN known USING (order_id)),
+scores AS (SELECT customer_id, candidate AS product_id, sum(orders) AS score
+           FROM own JOIN pairs ON own.product_id = pairs.bought
+           WHERE candidate IN (SELECT product_id FROM shop_products WHERE active = 1)
+             AND (customer_id, candidate) NOT IN (SELECT (customer_id, product_id) FROM own)
+           GROUP BY 1, 2)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS rank, product_id, score
+FROM scores QUALIFY rank <= 5
+""")
+
+MONTH_CLOSE_CHANGES = _FILE_VERSIONS + """
+, valid AS (SELECT *, date_trunc('month', ordered_at) AS month FROM versions
+            WHERE ordered_at IS NOT NULL AND order_total IS NOT NULL),
+months AS (SELECT DISTINCT month AS closing FROM valid),
+in_time AS (SELECT * FROM months JOIN valid ON CAST(exported_at AS DATE) <= closing + INTERVAL 1 MONTH
+            QUALIFY row_number() OVER (PARTITION BY closing, order_id ORDER BY exported_at DESC, batch_id DESC) = 1),
+newest AS (SELECT * FROM valid
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, batch_id DESC) = 1),
+states AS (SELECT month, 1 AS closed, 0 AS now, order_total FROM in_time WHERE month = closing
+           UNION ALL SELECT month, 0, 1, order_total FROM newest)
+SELECT strftime(month, '%Y-%m') AS year_month, sum(closed) AS closed_orders, sum(closed * order_total) AS closed_revenue,
+       sum(now) AS current_orders, sum(now * order_total) AS current_revenue,
+       sum(now * order_total) - sum(closed * order_total) AS revenue_change
+FROM states GROUP BY month ORDER BY month
+"""

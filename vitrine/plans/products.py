@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.money import div_round, percent
+from vitrine.functions.money import div_round, money_sum, parse_money, percent
+from vitrine.operators.cleaning import match_products
+from vitrine.operators.ranking import ranked_with_sum_ahead
 
 # Material labels, tested in this order against the lower-cased name.
 MATERIAL_RULES = (("prata", "Prata 925"), ("ouro", "Banhado a Ouro"))
@@ -192,3 +194,48 @@ def restock_report(orders: DataFrame, items: DataFrame, products: DataFrame,
         F.when((units > 0) & F.col("stock").isNotNull(),
                div_round(F.col("stock") * window_days, units)).alias("days_of_cover"),
     )
+
+
+def product_margins(order_lines: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
+    """Gross margin per sold product, each line at the purchase cost that held
+    when it was ordered.
+
+    A product's costs cut time into spans, the first of them without a cost,
+    so that every line meets exactly one span. `order_lines` carry ordered_at;
+    `costs` has product_id, valid_from and unit_cost as text.
+    """
+    known = costs.select("product_id", "valid_from", parse_money(F.col("unit_cost")).alias("unit_cost")).where(
+        F.col("unit_cost").isNotNull())
+    unknown = products.select("product_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+                              F.lit(None).cast("decimal(10,2)").alias("unit_cost"))
+    by_time = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("valid_from"))
+    spans = known.unionByName(unknown).withColumn("valid_to", F.lead("valid_from").over(by_time))
+    lines = match_products(order_lines, spans, "order_id", "inner").where(
+        (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("ordered_at")))
+        & (F.col("valid_to").isNull() | (F.col("ordered_at") < F.col("valid_to"))))
+    costed = F.col("unit_cost").isNotNull()
+    sold = lines.groupBy("product_id").agg(
+        F.sum("quantity").cast("long").alias("units"), money_sum(F.col("line_total")).alias("revenue"),
+        F.count_if(~costed).alias("uncosted_lines"),
+        F.coalesce(money_sum(F.when(costed, F.col("line_total"))), F.lit(0)).cast("decimal(38,2)").alias("costed_revenue"),
+        F.coalesce(money_sum(F.col("quantity") * F.col("unit_cost")), F.lit(0)).cast("decimal(38,2)").alias("cost"))
+    margin = (F.col("costed_revenue") - F.col("cost")).cast("decimal(38,2)")
+    return sold.join(products.select("product_id", "product_name"), "product_id").select(
+        "product_id", "product_name", "units", "revenue", "uncosted_lines", "costed_revenue", "cost",
+        margin.alias("margin"), percent(margin, F.col("costed_revenue")).alias("margin_percent"))
+
+
+def product_abc_classes(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The whole catalog ranked by revenue: A until 80 percent of it are
+    reached, B until 95 percent, C for the rest."""
+    sold = items.groupBy("product_id").agg(F.sum("line_total").alias("_sold"))
+    revenue = products.select("product_id", "stock").join(sold, "product_id", "left").select(
+        "product_id", "stock", F.coalesce("_sold", F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+    ranked = ranked_with_sum_ahead(revenue, [F.desc("revenue"), F.asc("product_id")], "revenue")
+    total = ranked.agg(F.sum("revenue").cast("decimal(30,2)")).scalar()
+    ahead = F.col("ahead").cast("decimal(30,2)")
+    return ranked.select(
+        "product_id", "rank", "revenue",
+        percent(ahead + F.col("revenue").cast("decimal(30,2)"), total).alias("cumulative_percent"),
+        F.when(ahead * 100 < total * 80, "A").when(ahead * 100 < total * 95, "B").otherwise("C").alias("abc_class"),
+        "stock")

@@ -7,11 +7,12 @@ the small per-month result, never over the orders themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import WEEKDAY_LABELS, day_span, weekday_order
 from vitrine.functions.money import div_round, exact_mean, money_sum, percent
+from vitrine.functions.text import WHITESPACE_CLASS
 
 DEFAULT_LIFT_DAYS = ("Quinta-feira", "Sexta-feira")
 
@@ -196,3 +197,25 @@ def calendar_completeness(orders: DataFrame) -> DataFrame:
 def preview_rows(orders: DataFrame, n: int = 5) -> DataFrame:
     """The n orders with the smallest order id, sorted."""
     return orders.orderBy("order_id").limit(n)
+
+
+def net_monthly_revenue(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Revenue per month of the order, less orders whose latest status is
+    cancelled or returned."""
+    padding = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+    latest = statuses.where(F.col("status").isNotNull()).groupBy("order_id").agg(
+        F.max_by("status", "changed_at").alias("status"))
+    undone = latest.select("order_id", F.lower(F.regexp_replace("status", padding, "")).alias("status")).where(
+        F.col("status").isin("cancelado", "devolvido"))
+    total = F.col("order_total")
+
+    def revenue(rows: Column) -> Column:
+        return F.coalesce(money_sum(F.when(rows, total)), F.lit(0)).cast("decimal(38,2)")
+
+    cancelled, returned = F.col("status") == "cancelado", F.col("status") == "devolvido"
+    monthly = orders.join(undone, "order_id", "left").groupBy("year_month").agg(
+        F.count("*").alias("orders"), money_sum(total).alias("revenue"),
+        F.count_if(cancelled).alias("cancelled_orders"), revenue(cancelled).alias("cancelled_revenue"),
+        F.count_if(returned).alias("returned_orders"), revenue(returned).alias("returned_revenue"))
+    net = F.col("revenue") - F.col("cancelled_revenue") - F.col("returned_revenue")
+    return monthly.withColumn("net_revenue", net.cast("decimal(38,2)")).orderBy("year_month")

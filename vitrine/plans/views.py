@@ -36,3 +36,12 @@ def item_summary(items: DataFrame) -> DataFrame:
         exact_mean(F.col("quantity")).alias("average_units"),
         exact_mean(F.col("unit_price")).alias("average_unit_price"),
     )
+
+
+def orders_with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Every order with the number and the sum of its lines, 0 without any."""
+    lines = items.groupBy("order_id").agg(F.count("*").alias("_lines"), F.sum("line_total").alias("_revenue"))
+    return orders.join(lines, "order_id", "left").select(
+        "order_id", "ordered_at", "customer_id", "order_total", "shipping",
+        F.coalesce("_lines", F.lit(0)).cast("long").alias("lines"),
+        F.coalesce("_revenue", F.lit(0)).cast("decimal(38,2)").alias("line_revenue"))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import parse_order_time
 from vitrine.functions.money import parse_money
 from vitrine.functions.text import pseudonym
+from vitrine.operators.feed import corrections
 from vitrine.sources.exports import SALES_EXPORT_SCHEMA
 from vitrine.session import checkpointed
 
@@ -168,3 +169,8 @@ def current_lines(spark: SparkSession, store: str) -> DataFrame:
     versions = committed_versions(spark, store).join(winners, ["order_id", "batch_id"], "left_semi")
     return versions.select("order_id", "batch_id", F.explode("line_items").alias("l")).select(
         "order_id", "batch_id", "l.line_no", "l.product_id", "l.quantity", "l.unit_price")
+
+
+def corrected_orders(spark: SparkSession, store: str) -> DataFrame:
+    """Orders that the files applied so far give with different totals or shipping."""
+    return corrections(committed_versions(spark, store).withColumnRenamed("order_total", "total"))
