@@ -2,11 +2,13 @@
 held-out accuracy on made-up customers whose behaviour depends on the data."""
 
 import datetime
+import os
 import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from vitrine import jobs
 from vitrine.plans import forecasts
 
 
@@ -23,6 +25,15 @@ def test_linear_revenue_is_extended_exactly(spark):
     assert all(r.lower == r.revenue_forecast == r.upper for r in out)
 
 
+def test_revenue_forecast_beats_last_years_months_on_held_out_ones(spark, data_root):
+    orders = jobs.clean_orders(spark, os.path.join(data_root, "sf0.01")).select("ordered_at", "year_month", "order_total").cache()
+    revenue = dict(orders.groupBy("year_month").agg(F.sum("order_total")).collect())
+    forecast = forecasts.revenue_forecast(orders.where("year_month < '2025-10'")).collect()
+    assert [r.year_month for r in forecast] == ["2025-10", "2025-11", "2025-12"]
+    off = sum(abs(r.revenue_forecast - revenue[r.year_month]) for r in forecast)
+    assert off < sum(abs(revenue[m.replace("2025", "2024")] - revenue[m]) for m in ("2025-10", "2025-11", "2025-12"))
+
+
 def test_demand_forecast_counts_empty_months_as_zero(spark):
     orders = orders_frame(spark, [(1, datetime.datetime(2025, 1, 5), "c", Decimal(1), Decimal(0)),
                                   (2, datetime.datetime(2025, 3, 5), "c", Decimal(1), Decimal(0))])

@@ -21,12 +21,13 @@ from vitrine.session import checkpointed
 
 
 def revenue_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
-    """Next `horizon` months of revenue from a least-squares linear trend.
+    """Next `horizon` months of revenue, with a band of 1.96 standard deviations.
 
-    The trend is fitted over month index t (months since the first month
-    with orders) with regr_slope / regr_intercept; the band is the fit
-    +/- 1.96 residual standard deviations. Months without orders count as
-    revenue 0 within the observed span.
+    With two years of data a month is expected at its revenue a year before,
+    times the growth of the last twelve months over the twelve before them; the
+    band comes from how far the last twelve months were off by that rule.
+    Shorter series are extended by their least-squares linear trend. Months
+    without orders count as revenue 0 within the observed span.
     """
     month = F.trunc(F.to_date("ordered_at"), "month")
     monthly = orders.groupBy(month.alias("month")).agg(F.sum("order_total").alias("revenue"))
@@ -35,25 +36,36 @@ def revenue_forecast(orders: DataFrame, horizon: int = 3) -> DataFrame:
     span = monthly.agg(F.months_between(F.max("month"), F.min("month")).cast("int")).scalar()
     calendar = (monthly.agg(F.explode(F.sequence(F.lit(0), span)).alias("t"))
                 .select("t", F.add_months(first, F.col("t")).alias("month")))
-    series = calendar.join(monthly, "month", "left").select(
-        "t", F.coalesce("revenue", F.lit(0)).cast("double").alias("y"))
+    # One row per month; `back` counts months from the last one. `fit` and `spread` are single rows.
+    series = checkpointed(calendar.join(monthly, "month", "left").select(
+        "t", (span - F.col("t")).alias("back"), F.coalesce("revenue", F.lit(0)).cast("double").alias("y")))
     fit = series.agg(
         F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept"),
-        F.count("*").alias("months_used"), F.max("t").alias("t_last"))
-    resid = series.select(
-        (F.col("y") - (fit.select("intercept").scalar() + fit.select("slope").scalar() * F.col("t")))
-        .alias("e")).agg(F.sqrt(F.sum(F.col("e") * F.col("e")) / F.greatest(F.count("*") - 2, F.lit(1))))
-    sigma = resid.scalar()
-    ahead = fit.select("slope", "intercept", "months_used", "t_last",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
-    point = F.col("intercept") + F.col("slope") * (F.col("t_last") + F.col("k"))
+        F.count("*").alias("months_used"), F.max("t").alias("t_last"),
+        F.try_divide(F.sum(F.when(F.col("back") < 12, F.col("y"))),
+                     F.sum(F.when(F.col("back").between(12, 23), F.col("y")))).alias("growth"))
+    year_before = series.select((F.col("back") - 12).alias("back"), F.col("y").alias("before"))
+    known = series.join(year_before, "back", "left").crossJoin(F.broadcast(fit))
+    off_trend = F.col("y") - F.col("intercept") - F.col("slope") * F.col("t")
+    off_season = F.when(F.col("back") < 12, F.col("y") - F.col("before") * F.col("growth"))
+    spread = known.agg(
+        F.sqrt(F.sum(off_trend * off_trend) / F.greatest(F.count("*") - 2, F.lit(1))).alias("trend_spread"),
+        F.sqrt(F.avg(off_season * off_season)).alias("season_spread"))
+    ahead = fit.crossJoin(spread).select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
+    # The same month of the last year in the data, and the years to grow it by.
+    ahead = ahead.withColumn("back", (-1 - (F.col("k") - 1) % 12).cast("int")).join(year_before, "back", "left")
+    seasonal = (F.col("months_used") >= 24) & F.col("growth").isNotNull()
+    years = F.floor((F.col("k") - 1) / 12) + 1
+    point = F.when(seasonal, F.col("before") * F.pow("growth", years)).otherwise(
+        F.col("intercept") + F.col("slope") * (F.col("t_last") + F.col("k")))
+    band = 1.96 * F.when(seasonal, F.col("season_spread")).otherwise(F.col("trend_spread"))
     return ahead.select(
         F.date_format(F.add_months(last, F.col("k")), "yyyy-MM").alias("year_month"),
         F.round(point, 2).cast("decimal(38,2)").alias("revenue_forecast"),
-        F.round(point - 1.96 * sigma, 2).cast("decimal(38,2)").alias("lower"),
-        F.round(point + 1.96 * sigma, 2).cast("decimal(38,2)").alias("upper"),
+        F.round(point - band, 2).cast("decimal(38,2)").alias("lower"),
+        F.round(point + band, 2).cast("decimal(38,2)").alias("upper"),
         F.col("months_used").cast("int").alias("months_used"),
-        F.lit("linear_trend").alias("method"),
+        F.when(seasonal, "last_year_with_growth").otherwise("linear_trend").alias("method"),
     ).orderBy("year_month")
 
 
@@ -113,7 +125,7 @@ def first_order_features(orders: DataFrame, items: DataFrame, horizon_days: int
         F.coalesce("products", F.lit(0)).cast("double").alias("products"),
         F.dayofweek("ordered_at").cast("double").alias("weekday"),
         F.month("ordered_at").cast("double").alias("month"),
-        F.when(repeated, 1.0).when(window_closed, 0.0).alias("label"),
+        F.when(window_closed, repeated.cast("double")).alias("label"),
     )
     return feats.fillna(0.0, subset=["free_shipping"])
 

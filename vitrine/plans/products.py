@@ -3,7 +3,8 @@
 Lines are first reduced to one row per product id (map-side partial
 aggregation absorbs a best-selling product that sits on a large share of
 all lines), and only that per-product result meets the product dimension.
-No report joins raw lines to products on a hot key.
+Where single lines must meet the
+products, a best-seller's lines are dealt to several tasks.
 """
 
 from __future__ import annotations

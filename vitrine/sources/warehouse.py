@@ -1,8 +1,10 @@
 """Writing and loading the clean and warehouse tables.
 
-Clean tables are exchanged as headed, semicolon-separated UTF-8 CSV, the
-format the shop's database import expects; warehouse tables are Parquet,
-with orders partitioned by year so date filters prune whole folders.
+Tables are Parquet, warehouse orders partitioned by year so that date filters
+prune whole folders. Clean tables are also exported as headed,
+semicolon-separated UTF-8 CSV, the format the shop's database import expects;
+no job reads its tables back from there, since CSV cannot tell empty text from
+NULL.
 """
 
 from __future__ import annotations
