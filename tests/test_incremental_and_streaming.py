@@ -3,6 +3,7 @@ grouping of files into loads must not change any result."""
 
 import datetime
 import decimal
+import hashlib
 import os
 
 import pytest
@@ -44,8 +45,14 @@ def file_rows(spark, *batches):
 
 
 def expected_orders(spark):
-    versions = order_versions.file_versions(all_rows(spark))
-    return rows_of(order_versions.latest_orders(versions).collect())
+    def order(order_id, ordered_at, name, total, shipping, batch_id):
+        return (order_id, datetime.datetime.fromisoformat(ordered_at), hashlib.sha256(name.encode()).hexdigest()[:12],
+                decimal.Decimal(total), shipping and decimal.Decimal(shipping), batch_id, 1)
+
+    return rows_of([order(10, "2025-03-01 09:00:00", "Ana", "90.00", "0.00", 202),
+                    order(11, "2025-03-01 10:00:00", "Bia", "40.00", "5.00", 203),
+                    order(12, "2025-02-28 20:00:00", "Caio", "55.50", "7.50", 203),
+                    order(13, "2025-03-02 11:00:00", "Caio", "40.00", None, 202)])
 
 
 def test_load_order_and_replays_do_not_matter(spark, scratch):
@@ -65,8 +72,11 @@ def test_load_order_and_replays_do_not_matter(spark, scratch):
     rejected = order_versions.rejected_headers(spark, pieces).select("order_id").collect()
     assert sorted(r.order_id for r in rejected) == [11, 14]
     assert sorted(r.batch_id for r in order_versions.applied_files(spark, pieces).collect()) == [201, 202, 203]
-    lines = {(r.order_id, r.batch_id, r.line_no) for r in order_versions.current_lines(spark, pieces).collect()}
-    assert lines == {(10, 202, 2), (11, 203, 2), (12, 203, 3), (13, 202, 3)}
+    written = order_versions.write_merged_tables(spark, pieces, os.path.join(scratch, "merged"))
+    assert same_multiset(rows_of(written["orders"].collect()), a)
+    lines = {(r.order_id, r.batch_id, r.line_no, r.unit_price) for r in written["items"].collect()}
+    assert lines == {(10, 202, 2, 90), (11, 203, 2, 30), (12, 203, 3, decimal.Decimal("55.50")), (13, 202, 3, 40)}
+    assert sorted(r.order_id for r in written["rejects"].collect()) == [11, 14]
 
 
 def test_stopped_load_is_invisible_and_rerun_completes(spark, scratch):

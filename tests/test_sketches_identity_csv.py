@@ -117,6 +117,21 @@ def test_csv_dialects_round_trip(spark, scratch):
             assert (r.id, r.total, r.quantity, r.street) == (str(100 + i), "10.5", "1", None)
 
 
+def test_a_large_csv_export_is_read_in_blocks(spark, scratch):
+    from vitrine.sources.csv_exports import read_export_csv, write_export_csv
+    rows = [sale(b, 2 + i, i, "2025-01-01 10:00:00", "10.5", "0", 'Rua "Nova"; 12, fim', 1, 1, "3") for b in (2, 3) for i in range(3000)]
+    write_export_csv(frame(spark, rows).where("batch_id = 2"), scratch, "comma")
+    write_export_csv(frame(spark, rows).where("batch_id = 3"), scratch, "semicolon")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = read_export_csv(spark, scratch)
+        assert back.count() == 6000 and back.where("line_no = int(id) + 2").count() == 6000
+        assert back.select("customer_name").distinct().collect() == [('Rua "Nova"; 12, fim',)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
 def test_catalog_csv_and_column_helpers(spark, scratch):
     from vitrine.operators.cleaning import CATALOG_RENAMES, SALES_RENAMES, rename_columns, select_present
     from vitrine.sources.csv_exports import read_catalog_csv

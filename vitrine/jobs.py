@@ -385,10 +385,11 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Incremental load
 
 def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all export files into a new version store and return the merged orders."""
+    """Merge all export files into a new store, write the merged orders, items
+    and rejects tables, and return the orders."""
     store = run_dir(spark, "incremental_sales_load")
     ingest.load_increment(_sales(spark, data_dir), store)
-    return order_versions.current_orders(spark, store)
+    return order_versions.write_merged_tables(spark, store, f"{store}/merged")["orders"]
 
 
 # Sketches and identity resolution

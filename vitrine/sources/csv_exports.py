@@ -10,8 +10,10 @@ The folder or name of a file carries `batch_id=N` and `exported_at=` followed by
 14 digits (year to second); without the latter the file's own time counts. A
 row's line number is its position in its export (the header is line 1), counted
 on through the files of an export that came in several, in the order of their
-paths. Each file is read by one task in order, so a row's position is its
-monotonically increasing id minus the smallest id of its file.
+paths. Large files are read in blocks by several tasks, unless a field of
+theirs holds a line break; a block is read in order, so a row's position is its
+monotonically increasing id minus the smallest id of its block, after the rows
+of the blocks before.
 """
 
 from __future__ import annotations
@@ -51,7 +53,6 @@ TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -60,10 +61,13 @@ TEXT_OPTIONS = {
 
 
 def detect_dialects(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under root: path, delimiter, encoding and header line.
+    """One row per file under root: path, delimiter, encoding, header line and
+    whether fields hold line breaks (a line that opens or closes a quoted field
+    has an odd number of quotes).
 
     Comma files that are not valid UTF-8 are read as Latin-1 too.
     """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     lines = (spark.read.option("recursiveFileLookup", "true").text(root)
              .select(F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_block_start").alias("_block"),
@@ -71,22 +75,24 @@ def detect_dialects(spark: SparkSession, root: str) -> DataFrame:
     per_file = lines.groupBy("path").agg(
         F.bool_and(F.is_valid_utf8("value")).alias("_utf8"),
         F.min_by("value", F.struct("_block", "_pos")).alias("header"),
+        F.bool_or(quotes % 2 != 0).alias("breaks"),
     )
     semicolon = F.col("header").contains(";")
     return per_file.select(
-        "path", "header",
+        "path", "header", "breaks",
         F.when(semicolon, F.lit(";")).otherwise(F.lit(",")).alias("sep"),
         F.when(semicolon | ~F.col("_utf8"), F.lit("ISO-8859-1")).otherwise(F.lit("UTF-8")).alias("encoding"),
     )
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Adds line_no to rows that hold their file's `_path` and their `batch_id`."""
+    """Adds line_no to rows that hold their `batch_id`, their file's `_path` and
+    where in it their `_block` starts."""
     rows = checkpointed(rows.withColumn("_pos", F.monotonically_increasing_id()))
-    files = rows.groupBy("batch_id", "_path").agg(F.min("_pos").alias("_start"), F.count("*").alias("_rows"))
-    earlier = Window.partitionBy("batch_id").orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("_path", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start") + 2).alias("_shift"))
-    return rows.join(files, "_path").withColumn("line_no", F.col("_pos") + F.col("_shift"))
+    blocks = rows.groupBy("batch_id", "_path", "_block").agg(F.min("_pos").alias("_start"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy("batch_id").orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_path", "_block", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start") + 2).alias("_shift"))
+    return rows.join(blocks, ["_path", "_block"]).withColumn("line_no", F.col("_pos") + F.col("_shift"))
 
 
 def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -96,18 +102,18 @@ def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
     A file without a required column is refused; optional columns that a file
     lacks hold their default (shipping 0, personal data NULL).
     """
-    kinds: dict[tuple[str, str, str], list[str]] = {}
+    kinds: dict[tuple[str, str, str, bool], list[str]] = {}
     for f in detect_dialects(spark, root).collect():
-        kinds.setdefault((f.sep, f.encoding, f.header), []).append(f.path)
+        kinds.setdefault((f.sep, f.encoding, f.header, f.breaks), []).append(f.path)
     rows = None
-    for (sep, encoding, header), paths in sorted(kinds.items()):
+    for (sep, encoding, header, breaks), paths in sorted(kinds.items()):
         headers = [name.strip().strip('"') for name in header.removeprefix("\ufeff").split(sep)]
         require_columns(headers, [h for h, name in EXPORT_HEADERS if name not in OPTIONAL_SALES], paths[0])
         df = (spark.read.schema(StructType([StructField(h, StringType()) for h in headers])).options(**TEXT_OPTIONS)
-              .option("sep", sep).option("encoding", encoding).csv(paths))
-        df = rename_columns(df.select(F.col("_metadata.file_path").alias("_path"),
+              .option("sep", sep).option("encoding", encoding).option("multiLine", breaks).csv(paths))
+        df = rename_columns(df.select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
                                       F.col("_metadata.file_modification_time").alias("_written"), "*"), dict(EXPORT_HEADERS))
-        part = df.select("_path", "_written", *[
+        part = df.select("_path", "_block", "_written", *[
             F.col(name) if name in df.columns else F.lit(OPTIONAL_SALES[name]).cast("string").alias(name)
             for _, name in EXPORT_HEADERS])
         rows = part if rows is None else rows.unionByName(part)
@@ -151,8 +157,8 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     export, with line_no the row's position in the export (header is line 1).
     Optional columns that the file lacks hold their default."""
     raw = (spark.read.options(**TEXT_OPTIONS).option("sep", ",").option("encoding", "UTF-8")
-           .option("inferSchema", "false").csv(path))
-    rows = _numbered(raw.select(F.lit(0).alias("batch_id"), F.col("_metadata.file_path").alias("_path"), "*"))
+           .option("multiLine", "true").option("inferSchema", "false").csv(path))
+    rows = _numbered(raw.select(F.lit(0).alias("batch_id"), F.lit(0).alias("_block"), F.col("_metadata.file_path").alias("_path"), "*"))
     typed = rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
                           for f in CATALOG_EXPORT_SCHEMA if f.name in rows.columns])
     return complete(typed, CATALOG_EXPORT_SCHEMA, OPTIONAL_CATALOG, path)

@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StructField, Stru
 from vitrine.functions.money import money_sum
 from vitrine.functions.text import is_known_customer
 from vitrine.session import checkpointed
-from vitrine.streaming.order_versions import committed_versions, earliest_orders, read_if_written
+from vitrine.streaming.order_versions import committed_parts, committed_versions, earliest_orders, read_if_written
 
 REVENUE_LOG_SCHEMA = StructType([
     StructField("order_date", DateType()),
@@ -109,10 +109,8 @@ def refresh_daily_tables(spark: SparkSession, store: str, refresh_id: str) -> No
     if pending.isEmpty():
         return
     loads = included.unionByName(pending)
-    old, versions = committed_versions(spark, store, included), committed_versions(spark, store, loads)
-    touched = checkpointed(committed_versions(spark, store, pending).select("order_id").distinct())
-    before = earliest_orders(old.join(touched, "order_id", "left_semi"))
-    after = earliest_orders(versions.join(touched, "order_id", "left_semi"))
+    touched = checkpointed(committed_parts(spark, store, pending).select("order_id").distinct())
+    before, after = (checkpointed(earliest_orders(committed_versions(spark, store, x, touched))) for x in (included, loads))
 
     revenue = _revenue_contribution(after, 1).unionByName(_revenue_contribution(before, -1)) \
         .groupBy("order_date").agg(*[F.sum(c).alias(c) for c in ("orders", "revenue", "shipping_sum", "shipping_n")])
@@ -120,10 +118,11 @@ def refresh_daily_tables(spark: SparkSession, store: str, refresh_id: str) -> No
 
     customers = (before.select("customer_id").union(after.select("customer_id"))
                  .where(is_known_customer(F.col("customer_id"))).distinct())
-    their_orders = versions.join(customers, "customer_id", "left_semi").select("order_id").distinct()
+    # Two columns of the store tell which orders may be theirs; only those are read in full.
+    their_orders = checkpointed(committed_parts(spark, store, loads).join(customers, "customer_id", "left_semi").select("order_id").distinct())
     first_before, first_after = (
-        first_purchase_dates(earliest_orders(x.join(their_orders, "order_id", "left_semi"))).join(customers, "customer_id", "left_semi")
-        for x in (old, versions))
+        first_purchase_dates(earliest_orders(committed_versions(spark, store, x, their_orders))).join(customers, "customer_id", "left_semi")
+        for x in (included, loads))
     shifts = (first_after.select("first_date", F.lit(1).cast("long").alias("new_customers"))
               .unionByName(first_before.select("first_date", F.lit(-1).cast("long").alias("new_customers")))
               .groupBy("first_date").agg(F.sum("new_customers").alias("new_customers")))

@@ -31,8 +31,10 @@ from vitrine.functions.calendar import parse_order_time
 from vitrine.functions.money import parse_money
 from vitrine.functions.text import pseudonym
 from vitrine.operators.feed import corrections
-from vitrine.sources.exports import SALES_EXPORT_SCHEMA
 from vitrine.session import checkpointed
+from vitrine.sources.exports import SALES_EXPORT_SCHEMA
+from vitrine.sources.warehouse import write_parquet_tables
+
 
 def file_versions(rows: DataFrame) -> DataFrame:
     """Per (order, file) versions from export rows, each with its lines nested."""
@@ -118,9 +120,9 @@ def _whole_versions(parts: DataFrame) -> DataFrame:
     return whole.select("order_id", "batch_id", "h.*", "lines", "line_items")
 
 
-def committed_versions(spark: SparkSession, store: str, chosen: DataFrame | None = None) -> DataFrame:
-    """All versions of committed loads (none while nothing was committed), or
-    of the chosen ones among them (load_id)."""
+def committed_parts(spark: SparkSession, store: str, chosen: DataFrame | None = None) -> DataFrame:
+    """What committed loads wrote (nothing while there are none), or the chosen
+    ones among them (load_id)."""
     versions = read_if_written(spark, os.path.join(store, "versions"))
     commits = read_if_written(spark, os.path.join(store, "commits"))
     if versions is None or commits is None:
@@ -128,7 +130,22 @@ def committed_versions(spark: SparkSession, store: str, chosen: DataFrame | None
     loads = commits.select("load_id").distinct()
     if chosen is not None:
         loads = loads.join(chosen, "load_id", "left_semi")
-    return _whole_versions(versions.join(loads, "load_id", "left_semi").drop("load_id"))
+    return versions.join(loads, "load_id", "left_semi").drop("load_id")
+
+
+def committed_versions(spark: SparkSession, store: str, chosen: DataFrame | None = None,
+                       orders: DataFrame | None = None) -> DataFrame:
+    """All versions of committed loads, or of the chosen ones (load_id), of all
+    orders or the given ones (order_id).
+
+    Order ids grow with time and so does the store, so the range of the given
+    ids lets the scan skip most files; only the given orders are shuffled.
+    """
+    parts = committed_parts(spark, store, chosen)
+    if orders is not None:
+        low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
+        parts = parts.where(F.col("order_id").between(low, high)).join(orders, "order_id", "left_semi")
+    return _whole_versions(parts)
 
 
 def rejected_headers(spark: SparkSession, store: str) -> DataFrame:
@@ -136,16 +153,13 @@ def rejected_headers(spark: SparkSession, store: str) -> DataFrame:
     return committed_versions(spark, store).where(~F.col("valid")).drop("line_items")
 
 
-def latest_orders(versions: DataFrame) -> DataFrame:
-    """The newest valid version per order (file order: exported_at, batch_id)."""
-    valid = versions.where(F.col("valid"))
-    latest = valid.groupBy("order_id").agg(F.max(F.struct(
-        "exported_at", "batch_id", "ordered_at", "customer_id", "order_total", "shipping", "lines")).alias("v"))
-    return latest.select(
-        "order_id", F.col("v.ordered_at").alias("ordered_at"), F.col("v.customer_id").alias("customer_id"),
-        F.col("v.order_total").alias("order_total"), F.col("v.shipping").alias("shipping"),
-        F.col("v.batch_id").alias("batch_id"), F.col("v.lines").alias("lines"),
-    )
+def latest_orders(versions: DataFrame, *also: str) -> DataFrame:
+    """The newest valid version per order (file order: exported_at, batch_id),
+    with the columns of an order and those named in `also`."""
+    columns = ("ordered_at", "customer_id", "order_total", "shipping", "batch_id", "lines", *also)
+    latest = versions.where(F.col("valid")).groupBy("order_id").agg(
+        F.max_by(F.struct(*columns), F.struct("exported_at", "batch_id")).alias("v"))
+    return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in columns])
 
 
 def earliest_orders(versions: DataFrame) -> DataFrame:
@@ -163,12 +177,16 @@ def current_orders(spark: SparkSession, store: str) -> DataFrame:
     return latest_orders(committed_versions(spark, store))
 
 
-def current_lines(spark: SparkSession, store: str) -> DataFrame:
-    """The lines of each order's winning file, one row per line."""
-    winners = current_orders(spark, store).select("order_id", "batch_id")
-    versions = committed_versions(spark, store).join(winners, ["order_id", "batch_id"], "left_semi")
-    return versions.select("order_id", "batch_id", F.explode("line_items").alias("l")).select(
-        "order_id", "batch_id", "l.line_no", "l.product_id", "l.quantity", "l.unit_price")
+def write_merged_tables(spark: SparkSession, store: str, folder: str) -> dict[str, DataFrame]:
+    """Write what the files applied so far merge to, as tables that reports
+    read without the files' history: orders, items (the lines of each order's
+    winning file) and rejects (headers without a valid time or total)."""
+    merged = checkpointed(latest_orders(committed_versions(spark, store), "line_items"))
+    return write_parquet_tables({
+        "orders": merged.drop("line_items"),
+        "items": merged.select("order_id", "batch_id", F.inline("line_items")),
+        "rejects": rejected_headers(spark, store),
+    }, folder)
 
 
 def corrected_orders(spark: SparkSession, store: str) -> DataFrame:
