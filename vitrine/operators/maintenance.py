@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpointed
+
 
 def delete_orders(orders: DataFrame, items: DataFrame, removals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove every listed order and, by cascade, all of its lines."""
@@ -46,8 +48,9 @@ def decide_product_removals(items: DataFrame, removals: DataFrame) -> DataFrame:
 
 
 def delete_products(products: DataFrame, items: DataFrame, removals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The catalog without the products of accepted requests, and the decisions."""
-    decisions = decide_product_removals(items, removals)
+    """The catalog without the products of accepted requests, and the decisions,
+    which are made once for both."""
+    decisions = checkpointed(decide_product_removals(items, removals))
     accepted = decisions.where(F.col("status") == "removed").select("request_id")
     removed_ids = removals.join(accepted, "request_id", "left_semi").select("product_id").distinct()
     return products.join(removed_ids, "product_id", "left_anti"), decisions
