@@ -50,6 +50,11 @@ def test_linked_sets_share_a_slice_and_a_trie_finds_them(share):
     assert linked_groups(found, share).tolist() == components(sets, share)
 
 
+@pytest.mark.parametrize("n", range(5))
+def test_a_text_of_few_words_alone_in_its_batch(n):
+    assert [len(x) for x in ngram_sets(pa.array([" ".join("abcd"[:n])], pa.large_string()), 5)] == [min(n, 1)]
+
+
 def test_a_batch_passes_each_key_on_once():
     keys, hubs = combine([np.array([3, 1]), np.array([1, 2]), np.zeros(0, int), np.array([2, 1, 4])], np.array([10, 11, 12, 10]))
     assert [x.tolist() for x in keys] == [[3, 1], [2], [], [4]] and [x.tolist() for x in hubs] == [[], [10], [], [11]]

@@ -40,7 +40,7 @@ def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     distinct = pd.util.hash_array(np.array(found.dictionary.to_pylist(), object), categorize=False) if len(found) else np.zeros(0, np.uint64)
     one = distinct[found.indices.to_numpy()]
     grams = _mix(one + np.uint64(words))
-    for k in range(1, words):
+    for k in range(1, min(words, len(grams))):
         grams[:len(grams) - k] = _mix(grams[:len(grams) - k] + one[k:])
     sets = []
     for start, n in zip(offsets_of(counts)[:-1].tolist(), counts.tolist(), strict=True):
