@@ -19,3 +19,16 @@ def test_notices_in_texts(spark):
     found = find_licences(with_clashes(documents(spark, [(k, x, "en", "a", 1) for k, x in enumerate(texts)]), "licences")).collect()
     assert [[(y.licence, y.first_line) for y in x.licences] for x in found] == [[("MIT", 0)], [("Apache-2.0", 2)], [("ISC", 2)], [], [], []]
     assert find_licences(documents(spark)).count() == 9 and find_licences(documents(spark, [])).count() == 0
+
+
+def named(text):
+    """Licence, first and last line of each notice."""
+    return [(x["licence"], x["first_line"], x["last_line"]) for x in LicenceTemplates(templates(), 0.8).matches(text.encode())]
+
+
+def test_notices_that_share_their_lines():
+    assert named("Licensed under the MIT License. See License.txt in the project root for license information.") == [("MIT", 0, 0)]
+    assert named("Copyright 2021 Jane Doe. Licensed under the MIT License.") == [("MIT", 0, 0)]  # a made-up name
+    wrapped = PARAGRAPHS["ISC"].replace(",", ",\n")
+    assert named(f"Released under the MIT License.\nParts are older. {wrapped} And more.") == [("MIT", 0, 0), ("ISC", 1, 1 + wrapped.count("\n"))]
+    assert named("This work is licensed under terms that nobody knows.") == []

@@ -1,10 +1,10 @@
 """Find licence notices in texts by their word pairs.
 
-Every line and every paragraph of a text is normalized and compared to licence
-templates by the Dice coefficient of their sets of neighbouring word pairs.
-Sizes come first: a passage and a template can only agree when neither has
-many more pairs than the other, and a passage can only reach a template with
-as many known pairs as the smallest fitting one needs.
+A notice may stand anywhere: within a line, or across several. Every passage of
+a text that begins and ends with pairs of a licence template is compared to it
+by the Dice coefficient of their sets of neighbouring word pairs. Sizes come
+first: a passage can only agree with a template when it holds most of the
+template's pairs within a bounded length, so most texts are left at once.
 """
 
 from __future__ import annotations
@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.licence_texts import templates
-from vitrine.llm.text_batches import by_bytes
+from vitrine.llm.text_batches import by_bytes, offsets_of
 
 _NORMAL = bytes(x + 32 if 65 <= x <= 90 else x if x >= 128 or x == 10 or chr(x).isalnum() else 32 for x in range(256))
+#: Words that name a licence or its version: without them the rest of a notice fits any licence.
+_TELLING = re.compile(rb"v?[1-9]|mit|apache|bsd|isc|mpl|mozilla|gnu|[la]?gpl|lesser|affero|cc0?|creative|sa|nc|nd|sharealike|noncommercial|noderivatives")
 MATCH = "array<struct<licence:string,dice:double,first_line:int,last_line:int>>"
+#: Passages of one text that are compared to a template at a time.
+STARTS = 1000
 
 
 def word_pairs(passage: bytes) -> set[tuple[bytes, bytes]]:
@@ -32,52 +36,96 @@ def word_pairs(passage: bytes) -> set[tuple[bytes, bytes]]:
 
 class LicenceTemplates:
     def __init__(self, texts: list[tuple[str, str]], least: float):
-        self.least = least
-        self.by_size: dict[int, list[tuple[str, set]]] = {}
-        for licence, text in texts:
-            pairs = word_pairs(text.encode().translate(_NORMAL))
-            self.by_size.setdefault(len(pairs), []).append((licence, pairs))
-        self.pairs = set().union(*(pairs for same in self.by_size.values() for _, pairs in same))
-        # A passage that matches has at least one of a template's pairs, so one of its first words.
-        self.starts = {a for a, _ in self.pairs}
-        self.longest = max(self.by_size) * (2 / least - 1)
+        """texts: licence id and text of each template, of two words or more."""
+        self.least, self.licences = least, [licence for licence, _ in texts]
+        plain = [text.encode().translate(_NORMAL) for _, text in texts]
+        self.pairs = [word_pairs(x) for x in plain]
+        self.telling = [{x for x in text.split() if _TELLING.fullmatch(x)} for text in plain]
+        self.sizes = np.array([len(x) for x in self.pairs])
+        # 2 * shared >= least * (size + own) and size >= shared
+        self.needed = np.ceil(least * self.sizes / (2 - least) - 1e-9).astype(int)
+        self.spans = [int(len(x.split()) * (2 / least - 1)) + 1 for x in plain]
+        known = sorted(set().union(*self.pairs))
+        self.codes = {x: k for k, x in enumerate(sorted({x for pair in known for x in pair}), 1)}
+        self.pair_at = np.full((len(self.codes) + 1, len(self.codes) + 1), len(known), np.int32)
+        self.holds = np.zeros((len(known) + 1, len(texts)), bool)  # the last row is for all other pairs
+        for k, (a, b) in enumerate(known):
+            self.pair_at[self.codes[a], self.codes[b]] = k
+            self.holds[k] = [(a, b) in own for own in self.pairs]
 
     def best(self, passage: bytes) -> tuple[str, float] | None:
         """The licence of the most similar template (ties to the first by
-        name), if it reaches the least similarity."""
-        words = passage.split()
-        if not words or not self.starts.intersection(words):
-            return None
-        pairs = word_pairs(passage)
-        known = len(pairs & self.pairs)
-        if not known or len(pairs) > self.longest:
-            return None
-        found = []
-        for size, same in self.by_size.items():
-            if 2 * min(size, known) >= self.least * (size + len(pairs)):
-                found += [(2 * len(pairs & own) / (size + len(pairs)), licence) for licence, own in same]
+        name) whose telling words the passage has, if it reaches the least
+        similarity."""
+        words, pairs = {*passage.split()}, word_pairs(passage)
+        found = [(2 * len(pairs & own) / (len(own) + len(pairs)), licence)
+                 for licence, own, telling in zip(self.licences, self.pairs, self.telling, strict=True) if telling <= words]
         dice, licence = min(found, key=lambda x: (-x[0], x[1]), default=(0, ""))
         return (licence, dice) if dice >= self.least else None
 
+    def _passages(self, k: int, words: np.ndarray, pairs: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """For each place where a passage like template k can begin, the one
+        that shares most with it: its lead, first and last word. The lead
+        counts shared pairs less those that only one side has.
+
+        words and pairs: codes; last: where each pair stood before.
+        """
+        own, span, needed = self.holds[pairs, k], self.spans[k], self.needed[k]
+        hits = np.flatnonzero(own)
+        starts = hits[:len(hits) - needed + 1]
+        starts = starts[hits[needed - 1:] - starts < span]
+        reach = np.zeros(len(starts), np.int64)  # the first word by which all telling words have come
+        for word in self.telling[k]:
+            places = np.append(np.flatnonzero(words == self.codes[word]), len(words) + span)
+            reach = np.maximum(reach, places[np.searchsorted(places, starts)])
+        for at in range(0, len(starts), STARTS):
+            first = starts[at:at + STARTS, None]
+            place = first + np.arange(span)
+            inside = np.minimum(place, len(pairs) - 1)
+            new = last[inside] < first
+            size, shared = np.cumsum(new, 1), np.cumsum(new & own[inside], 1)
+            fits = (2 * shared >= self.least * (size + self.sizes[k])) & (place < len(pairs)) & (place + 1 >= reach[at:at + STARTS, None])
+            lead = np.where(fits, 3 * shared - size - self.sizes[k], -1)
+            end = lead.argmax(1)
+            for a, b, x in zip(first[:, 0].tolist(), end.tolist(), lead[np.arange(len(end)), end].tolist(), strict=True):
+                if x >= 0:
+                    yield x, a, a + b + 1
+
     def matches(self, text: bytes) -> list[dict]:
-        """Lines that match, and paragraphs of several lines of which no line
-        matches by itself."""
-        lines, found, start = text.translate(_NORMAL).split(b"\n"), [], 0
-        for end in range(len(lines) + 1):
-            if end == len(lines) or not lines[end].strip():
-                own = [(self.best(line), k, k) for k, line in enumerate(lines[start:end], start)]
-                if end - start > 1 and not any(x for x, _, _ in own):
-                    own = [(self.best(b" ".join(lines[start:end])), start, end - 1)]
-                found += [{"licence": x[0], "dice": x[1], "first_line": a, "last_line": b} for x, a, b in own if x]
-                start = end + 1
-        return found
+        """Notices that do not overlap, in their order; of passages that do,
+        the one with the largest lead stays."""
+        plain = text.translate(_NORMAL)
+        words = plain.split()
+        coded = np.fromiter((self.codes.get(x, 0) for x in words), np.int64, len(words))
+        pairs = self.pair_at[coded[:-1], coded[1:]]
+        present = np.unique(pairs[pairs < len(self.holds) - 1])
+        likely = np.flatnonzero(self.holds[present].sum(0) >= self.needed) if len(present) else present
+        if not len(likely):
+            return []
+        seen: dict[tuple[bytes, bytes], int] = {}
+        last = np.empty(len(pairs), np.int64)
+        for k, pair in enumerate(zip(words, words[1:], strict=False)):
+            last[k], seen[pair] = seen.get(pair, -1), k
+        found, taken, kept = {x for k in likely.tolist() for x in self._passages(k, coded, pairs, last)}, np.zeros(len(words), bool), []
+        for _, a, b in sorted(found, key=lambda x: (-x[0], x[1], x[2])):
+            if not taken[a:b + 1].any():
+                taken[a:b + 1] = True
+                kept.append((a, b))
+        ends = offsets_of([len(line.split()) for line in plain.split(b"\n")])[1:]
+        out = []
+        for a, b in sorted(kept):
+            licence, dice = self.best(b" ".join(words[a:b + 1]))
+            first, final = np.searchsorted(ends, [a, b], "right").tolist()
+            out.append({"licence": licence, "dice": dice, "first_line": first, "last_line": final})
+        return out
 
 
 def find_licences(docs: DataFrame, texts: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """doc_id and licences: the matching passages of the text, as licence,
     dice, first_line and last_line (from 0), in their order.
 
-    Case, punctuation and white space do not count. Null and empty texts have
+    Case, punctuation, white space and line ends do not count; a passage has at
+    most 2 / least - 1 times as many words as its template. Null and empty texts have
     no matches; rows that repeat are searched one by one; other columns are
     ignored. texts: licence id and text of each template.
     """
