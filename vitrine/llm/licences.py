@@ -24,6 +24,9 @@ _NORMAL = bytes(x + 32 if 65 <= x <= 90 else x if x >= 128 or x == 10 or chr(x).
 #: Words that name a licence or its version: without them the rest of a notice fits any licence.
 _TELLING = re.compile(rb"v?[1-9]|mit|apache|bsd|isc|mpl|mozilla|gnu|[la]?gpl|lesser|affero|cc0?|creative|sa|nc|nd|sharealike|noncommercial|noderivatives")
 MATCH = "array<struct<licence:string,dice:double,first_line:int,last_line:int>>"
+#: A template of at most so many words with "under" among them cites a licence
+#: by its name. Other texts mention that name too, without putting anything under it.
+CITATION = 20
 #: Passages of one text that are compared to a template at a time.
 STARTS = 1000
 
@@ -41,6 +44,7 @@ class LicenceTemplates:
         plain = [text.encode().translate(_NORMAL) for _, text in texts]
         self.pairs = [word_pairs(x) for x in plain]
         self.telling = [{x for x in text.split() if _TELLING.fullmatch(x)} for text in plain]
+        self.cites = [b"under" in x.split() and len(x.split()) <= CITATION for x in plain]
         self.sizes = np.array([len(x) for x in self.pairs])
         # 2 * shared >= least * (size + own) and size >= shared
         self.needed = np.ceil(least * self.sizes / (2 - least) - 1e-9).astype(int)
@@ -93,7 +97,8 @@ class LicenceTemplates:
 
     def matches(self, text: bytes) -> list[dict]:
         """Notices that do not overlap, in their order; of passages that do,
-        the one with the largest lead stays."""
+        the one with the largest lead stays. A licence's bare name counts when
+        its lines by themselves are like a notice."""
         plain = text.translate(_NORMAL)
         words = plain.split()
         coded = np.fromiter((self.codes.get(x, 0) for x in words), np.int64, len(words))
@@ -106,18 +111,20 @@ class LicenceTemplates:
         last = np.empty(len(pairs), np.int64)
         for k, pair in enumerate(zip(words, words[1:], strict=False)):
             last[k], seen[pair] = seen.get(pair, -1), k
-        found, taken, kept = {x for k in likely.tolist() for x in self._passages(k, coded, pairs, last)}, np.zeros(len(words), bool), []
-        for _, a, b in sorted(found, key=lambda x: (-x[0], x[1], x[2])):
-            if not taken[a:b + 1].any():
-                taken[a:b + 1] = True
-                kept.append((a, b))
-        ends = offsets_of([len(line.split()) for line in plain.split(b"\n")])[1:]
-        out = []
-        for a, b in sorted(kept):
-            licence, dice = self.best(b" ".join(words[a:b + 1]))
+        lines = plain.split(b"\n")
+        ends = offsets_of([len(line.split()) for line in lines])[1:]
+        found = {(*x, self.cites[k]) for k in likely.tolist() for x in self._passages(k, coded, pairs, last)}
+        taken, out = np.zeros(len(words), bool), []
+        for _, a, b, cites in sorted(found, key=lambda x: (-x[0], *x[1:])):
+            if taken[a:b + 1].any():
+                continue
             first, final = np.searchsorted(ends, [a, b], "right").tolist()
-            out.append({"licence": licence, "dice": dice, "first_line": first, "last_line": final})
-        return out
+            if cites and b"under" not in words[a:b + 1] and not self.best(b" ".join(lines[first:final + 1])):
+                continue
+            taken[a:b + 1] = True
+            licence, dice = self.best(b" ".join(words[a:b + 1]))
+            out.append((a, {"licence": licence, "dice": dice, "first_line": first, "last_line": final}))
+        return [x for _, x in sorted(out, key=lambda x: x[0])]
 
 
 def find_licences(docs: DataFrame, texts: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
