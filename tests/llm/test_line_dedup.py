@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from tests.llm.corpus_rows import documents, with_clashes
 from vitrine.llm.line_dedup import LAST_ID, LineRuns, dedup_lines
 
@@ -36,6 +38,13 @@ def test_odd_rows_and_no_rows(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("largest", [None, LAST_ID])
+def test_many_rows_without_id_or_with_the_largest(spark, largest):
+    rows = [(k if k < 10 else largest, f"line number {k}\nline number {k % 15}\nline number {k % 4}", "en", "a", 1) for k in range(40)]
+    found = dedup_lines(documents(spark, rows)).collect()
+    assert sorted((repr(x.doc_id), x.text, x.n_lines, x.n_dropped) for x in found) == expected(rows)
+
+
 def test_full_levels_are_compacted(spark):
     runs = LineRuns(partitions=2, fan_out=2)
     for k in range(4):

@@ -22,7 +22,7 @@ from vitrine.llm.text_batches import by_bytes
 from vitrine.session import checkpointed
 
 BLANKS = b" \t\n\x0b\x0c\r"
-#: Stands for a missing doc_id: such rows give way to every numbered document.
+#: The largest doc_id.
 LAST_ID = 2**63 - 1
 
 
@@ -70,20 +70,27 @@ class LineRuns:
         return functools.reduce(DataFrame.unionByName, self.runs())
 
 
+#: Names a row's document: its doc_id, or for a row without one a hash of its
+#: text. Rows of equal hash may share their repeated lines: these are all lines
+#: of numbered documents, which every row without doc_id gives way to.
+DOCUMENT = {"_id": "coalesce(cast(doc_id as long), xxhash64(text))", "_numbered": "cast(doc_id as long) is not null"}
+
+
 def line_keys(docs: DataFrame, least: int) -> DataFrame:
-    """doc_id and key of each distinct line of a document that is long enough
-    to count."""
+    """_id, _numbered and key of each distinct line of a document that is long
+    enough to count."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
-            ids, found = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist(), strict=True):
+            ids, numbered, found = [], [], []
+            for doc_id, given, text in zip(batch.column("_id").to_pylist(), batch.column("_numbered").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist(), strict=True):
                 own = {line_key(line, least) for line in text.split(b"\n")} - {None}
                 ids += [doc_id] * len(own)
+                numbered += [given] * len(own)
                 found += own
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.binary())], names=["doc_id", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbered, pa.bool_()), pa.array(found, pa.binary())], names=["_id", "_numbered", "key"])
 
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text").mapInArrow(keys, "doc_id long, key binary")
+    return docs.select(*[F.expr(x).alias(name) for name, x in DOCUMENT.items()], "text").mapInArrow(keys, "_id long, _numbered boolean, key binary")
 
 
 def dedup_lines(docs: DataFrame, least: int = 10, batches: int = 4) -> DataFrame:
@@ -94,22 +101,23 @@ def dedup_lines(docs: DataFrame, least: int = 10, batches: int = 4) -> DataFrame
     least `least` code points stays only in the smallest doc_id that holds it,
     there as often as it occurs. Null text counts as one empty line and
     becomes empty. Rows that share a doc_id are one document; rows without one
-    are together the last document.
+    give way to every numbered document, but not to each other.
     """
     spark = docs.sparkSession
     lines = checkpointed(line_keys(docs, least))
-    cuts = sorted(set(lines.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)))
+    numbered = lines.where("_numbered").select(F.col("_id").alias("doc_id"), "key")
+    cuts = numbered.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)
     runs = LineRuns(int(spark.conf.get("spark.sql.shuffle.partitions")))
     low = None
-    for high in [*map(int, cuts), None]:
-        batch = lines if low is None else lines.where(F.col("doc_id") > low)
+    for high in [*sorted({min(int(x), LAST_ID) for x in cuts}), None]:  # as doubles, the largest ids round up past a long
+        batch = numbered if low is None else numbered.where(F.col("doc_id") > low)
         runs.add(batch if high is None else batch.where(F.col("doc_id") <= high))
         low = high
-    repeated = (lines.join(runs.first_holders(), "key").where("first_id < doc_id")
-                .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_repeated")))
-    kept = [f for f in docs.schema.fields if f.name not in ("n_lines", "n_dropped", "_id", "_repeated")]
-    joined = (docs.select(*[f.name for f in kept], F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_id"))
-              .join(repeated, "_id", "left").drop("_id"))
+    repeated = (lines.join(runs.first_holders(), "key").where("first_id < _id or not _numbered")
+                .groupBy(*DOCUMENT).agg(F.collect_set("key").alias("_repeated")))
+    kept = [f for f in docs.schema.fields if f.name not in ("n_lines", "n_dropped", "_repeated", *DOCUMENT)]
+    joined = (docs.select(*[f.name for f in kept], *[F.expr(x).alias(name) for name, x in DOCUMENT.items()])
+              .join(repeated, [*DOCUMENT], "left").drop(*DOCUMENT))
     schema = T.StructType([*kept, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
