@@ -37,10 +37,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose five-word n-grams agree to 80
-    percent. Documents without an id belong to no group and stay."""
-    firsts = near_duplicates(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    """The first row, by doc_id, of each group whose five-word n-grams agree to
+    80 percent. Rows without an id come last; rows that share one count one by
+    one. Row keys are written with the rows, so that every read has the same."""
+    folder = run_dir(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = near_duplicates(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,13 @@ import corpus_pipeline
 from tests.llm.corpus_rows import ODD, documents
 
 
+def test_one_row_of_near_copies_stays(spark, scratch):
+    one, other = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
+    rows = [(7, one), (7, one), (7, other), (3, f"{one} more"), (None, one), (None, f"{other} more"), (None, "no copy of it"), (8, ""), (8, "")]
+    found = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, [(*x, "en", "a", 1) for x in rows]), scratch).collect()
+    assert sorted((repr(x.doc_id), x.text) for x in found) == sorted([("3", f"{one} more"), ("7", other), ("None", "no copy of it"), ("8", ""), ("8", "")])
+
+
 def test_stages_on_small_tables(spark, scratch):
     prose = [" ".join(np.random.default_rng(k).choice(["river", "stone", "light", "maps", "cold", "seven", "of"], 40)) for k in range(60)]
     rows = [(100 + k, f"{text}.\nA line that every text has.", "en", "a", 300) for k, text in enumerate(prose)]
