@@ -50,6 +50,14 @@ def test_linked_sets_share_a_slice_and_a_trie_finds_them(share):
     assert linked_groups(found, share).tolist() == components(sets, share)
 
 
+def test_sets_of_far_sizes_share_a_slice():
+    draw = np.random.default_rng(3)
+    for _ in range(50):
+        large = np.sort(draw.integers(0, 2**64, 100, np.uint64))
+        small = np.sort(draw.choice(large, 30, replace=False))
+        assert {*slice_keys(large, (3, 10)).tolist()} & {*slice_keys(small, (3, 10)).tolist()}
+
+
 @pytest.mark.parametrize("n", range(5))
 def test_a_text_of_few_words_alone_in_its_batch(n):
     assert [len(x) for x in ngram_sets(pa.array([" ".join("abcd"[:n])], pa.large_string()), 5)] == [min(n, 1)]

@@ -65,7 +65,7 @@ def slice_keys(ngrams: np.ndarray, share: tuple[int, int]) -> np.ndarray:
     key in common.
 
     Sets are sliced alike within a level, from one power of two to the next; a
-    set that may link with smaller ones of the level below is sliced their way
+    set that may link with smaller ones of levels below is sliced their way
     too. Linked sets differ in at most `most` n-grams, each in one slice, so of
     any `most` + 1 slices one is whole in both. The first of them in the order
     of their keys suffice, counting only slices of two n-grams or more where
@@ -74,7 +74,7 @@ def slice_keys(ngrams: np.ndarray, share: tuple[int, int]) -> np.ndarray:
     keys, size = [], len(ngrams)
     high, mixed, most = ngrams >> np.uint64(32), _mix(ngrams), size * (share[1] - share[0]) // share[0]
     own = size.bit_length() - 1
-    lower = [own - 1] if own and share[0] * size <= share[1] * ((1 << own) - 1) else []
+    lower = [x for x in range(own) if share[0] * size <= share[1] * ((2 << x) - 1)]
     for level in [own, *lower]:
         longest = ((2 << level) - 1) * (share[1] - share[0]) // share[0]
         slices = longest + longest // 3 + 1
