@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.sources.exports import (
-    CATALOG_EXPORT_SCHEMA, ORDER_REMOVALS_SCHEMA, PRODUCT_REMOVALS_SCHEMA, SALES_EXPORT_SCHEMA,
+    CATALOG_EXPORT_SCHEMA, ORDER_REMOVALS_SCHEMA, ORDER_STATUS_SCHEMA, PRODUCT_COSTS_SCHEMA, PRODUCT_REMOVALS_SCHEMA,
+    SALES_EXPORT_SCHEMA,
 )
 
 EXPORTED = datetime.datetime(2025, 5, 1, 3, 15)
@@ -51,13 +52,15 @@ FIXTURE_CATALOG = [
 
 
 def write_tables(spark: SparkSession, folder: str, sales=None, catalog=None,
-                 order_removals=(), product_removals=()) -> str:
-    """Write the given rows as the four raw tables under folder."""
+                 order_removals=(), product_removals=(), order_status=(), product_costs=()) -> str:
+    """Write the given rows as the six raw tables under folder."""
     tables = {
         "sales_export": (sales if sales is not None else FIXTURE_SALES, SALES_EXPORT_SCHEMA),
         "catalog_export": (catalog if catalog is not None else FIXTURE_CATALOG, CATALOG_EXPORT_SCHEMA),
         "order_removals": (list(order_removals), ORDER_REMOVALS_SCHEMA),
         "product_removals": (list(product_removals), PRODUCT_REMOVALS_SCHEMA),
+        "order_status": (list(order_status), ORDER_STATUS_SCHEMA),
+        "product_costs": (list(product_costs), PRODUCT_COSTS_SCHEMA),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))

@@ -38,10 +38,11 @@ def test_ticket_quantiles_rank_error(spark, data_root):
 
 
 def test_frequent_products_are_exactly_the_heavy_ones(spark, data_root):
-    items = jobs._tables(spark, os.path.join(data_root, "sf0.01")).items
+    tables = jobs._tables(spark, os.path.join(data_root, "sf0.01"))
+    items = tables.items
     per_product = dict(items.groupBy("product_id").agg(F.sum("quantity")).collect())
     total = sum(per_product.values())
-    got = dict(sketches.frequent_products(items).collect())
+    got = dict(sketches.frequent_products(items, tables.products).collect())
     assert set(got) == {p for p, u in per_product.items() if u >= 0.01 * total}
 
 

@@ -36,6 +36,11 @@ def _tables(spark: SparkSession, data_dir: str, item_ids: bool = False) -> clean
     return cleaning.clean_tables(_sales(spark, data_dir), _catalog(spark, data_dir), item_ids=item_ids)
 
 
+def _sold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders, their lines before these meet the catalog, and the catalog."""
+    return cleaning.sold_tables(_sales(spark, data_dir), _catalog(spark, data_dir))
+
+
 # Cleaning
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +122,11 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.category_performance(t.items, t.products)
+    return products.category_performance(*_sold(spark, data_dir)[1:])
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.top_products(t.items, t.products)
+    return products.top_products(*_sold(spark, data_dir)[1:])
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +147,7 @@ def basket_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat sales table for the BI tool and return it as written."""
-    fact = views.sales_fact(_tables(spark, data_dir))
+    fact = views.sales_fact(*_sold(spark, data_dir)[1:], sold=_sales(spark, data_dir))
     written = warehouse.write_parquet_tables({"sales_fact": fact}, run_dir(spark, "sales_fact"),
                                              partition_by={"sales_fact": ["year_month"]})
     return written["sales_fact"]
@@ -177,23 +180,19 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.top_products_by_units(t.items, t.products)
+    return products.top_products_by_units(*_sold(spark, data_dir)[1:])
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.top_products_by_revenue(t.items, t.products)
+    return products.top_products_by_revenue(*_sold(spark, data_dir)[1:])
 
 
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.category_ranking(t.items, t.products)
+    return products.category_ranking(*_sold(spark, data_dir)[1:])
 
 
 def top_products_by_unit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.top_products_by_unit_revenue(t.items, t.products)
+    return products.top_products_by_unit_revenue(*_sold(spark, data_dir)[1:])
 
 
 def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +221,7 @@ def ticket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.top_products_per_category(t.items, t.products)
+    return products.top_products_per_category(*_sold(spark, data_dir)[1:])
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +239,7 @@ def classify_material(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def material_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.material_mix(t.items, t.products)
+    return products.material_mix(*_sold(spark, data_dir)[1:])
 
 
 def retention_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,8 +262,7 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.category_monthly_sales(t.orders, t.order_lines, t.products)
+    return products.category_monthly_sales(*_sold(spark, data_dir), sold=_sales(spark, data_dir))
 
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,8 +270,7 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restock_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.restock_report(t.orders, t.order_lines, t.products)
+    return products.restock_report(*_sold(spark, data_dir))
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,13 +290,11 @@ def net_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.product_margins(t.order_lines, t.products, exports.read_product_costs(spark, data_dir))
+    return products.product_margins(*_sold(spark, data_dir)[1:], exports.read_product_costs(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return products.product_abc_classes(t.items, t.products)
+    return products.product_abc_classes(*_sold(spark, data_dir)[1:])
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,9 +316,9 @@ def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide product deletion requests, write the reduced catalog, return the decisions."""
-    t = _tables(spark, data_dir)
+    _, lines, products_kept = _sold(spark, data_dir)
     catalog, decisions = maintenance.delete_products(
-        t.products, t.items, exports.read_product_removals(spark, data_dir))
+        products_kept, lines, exports.read_product_removals(spark, data_dir))
     out = run_dir(spark, "delete_products")
     warehouse.write_parquet_tables({"products": catalog}, out)
     return decisions
@@ -403,7 +396,7 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_products_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.frequent_products(_tables(spark, data_dir).items)
+    return sketches.frequent_products(*_sold(spark, data_dir)[1:])
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,8 +416,7 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return forecasts.product_demand_forecast(t.orders, t.order_lines, t.products)
+    return forecasts.product_demand_forecast(*_sold(spark, data_dir))
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:

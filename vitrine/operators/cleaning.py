@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import parse_order_time, with_calendar
 from vitrine.functions.money import parse_money
 from vitrine.functions.text import is_missing_token, pseudonym
+from vitrine.session import checkpointed
 from vitrine.sources.exports import PERSONAL_COLUMNS
 
 FILE_ORDER = ("exported_at", "batch_id", "line_no")
@@ -171,21 +172,52 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
     return (quantity * unit_price).try_cast("decimal(10,2)")
 
 
-#: Into so many parts are the lines of each product dealt when they meet the catalog.
-PRODUCT_PARTS = 16
+def heavy_products(sold: DataFrame) -> DataFrame:
+    """product_id and parts of the products whose lines would fill more than a
+    quarter of an even task: into so many parts they are cut.
+
+    sold: any table with a row per line. With P shuffle partitions at most 4 P
+    products can be heavy, so the result is small however large the catalog.
+    """
+    share = 4 * int(sold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = sold.groupBy("product_id").agg(F.count("*").alias("_lines")).where(F.col("product_id").isNotNull())
+    parts = F.ceil(F.col("_lines") * share / lines.agg(F.sum("_lines")).scalar())
+    return lines.select("product_id", parts.cast("int").alias("_parts")).where(F.col("_parts") > 1)
 
 
-def match_products(lines: DataFrame, products: DataFrame, order_id: str, how: str) -> DataFrame:
-    """Join lines to products on product_id, a best-seller's lines in parts.
+def match_products(lines: DataFrame, products: DataFrame, order_id: str, how: str, sold: DataFrame | None = None) -> DataFrame:
+    """Join lines to products on product_id, so that no task gets many more
+    lines than others, whatever share one product has.
 
-    The part follows from the order id and every product is repeated for each
-    part, so no task gets all lines of one product.
+    The lines of heavy products are dealt to parts by order id, and only those
+    products are repeated for each part. They are found by counting `sold`, a
+    table with about the same lines that is cheaper to read, or the lines.
     """
-    every = F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1)))
+    heavy = F.broadcast(heavy_products(lines if sold is None else sold))
     # Never NULL, so no filter on it reaches the export's scan, which other branches of a report share.
-    part = F.coalesce(F.pmod(F.xxhash64(order_id), F.lit(PRODUCT_PARTS)).cast("int"), F.lit(0))
-    return (lines.withColumn("_part", part)
-            .join(products.withColumn("_part", every), ["product_id", "_part"], how).drop("_part"))
+    part = F.coalesce(F.pmod(F.xxhash64(order_id), F.col("_parts")).cast("int"), F.lit(0))
+    every = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1))
+    dealt = lines.join(heavy, "product_id", "left").withColumn("_part", part).drop("_parts")
+    copies = products.join(heavy, "product_id", "left").withColumn("_part", every).drop("_parts")
+    return dealt.join(copies, ["product_id", "_part"], how).drop("_part")
+
+
+#: So many product ids are broadcast at most, about a megabyte.
+MOST_BROADCAST_IDS = 100_000
+
+
+def missing_products(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct product ids of `sold` that the catalog lacks, NULL included,
+    materialized. Ids are made distinct before they meet the catalog."""
+    return checkpointed(sold.select("product_id").distinct().join(products.select("product_id"), "product_id", "left_anti"))
+
+
+def catalogued_lines(lines: DataFrame, missing: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines of catalogued products. The ids that the catalog lacks are few as a
+    rule, so lines are held against those; else they meet the catalog."""
+    if missing.count() <= MOST_BROADCAST_IDS:
+        return lines.join(F.broadcast(missing), "product_id", "left_anti")
+    return match_products(lines, products.select("product_id"), "order_id", "left_semi")
 
 
 def item_offsets(sales: DataFrame) -> DataFrame:
@@ -230,14 +262,13 @@ def clean_products(catalog: DataFrame) -> DataFrame:
     )
 
 
-def items_from_rows(rows: DataFrame, products: DataFrame,
+def items_from_rows(rows: DataFrame, products: DataFrame, missing: DataFrame,
                     offsets: DataFrame | None = None) -> DataFrame:
     """Clean lines of kept orders, limited to catalogued products.
 
     Without `offsets` the lines carry no item_id; reports do not need it.
     """
-    lines = parsed_lines(candidate_lines(rows))
-    lines = match_products(lines, products.select("product_id"), "order_id", "left_semi")
+    lines = catalogued_lines(parsed_lines(candidate_lines(rows)), missing, products)
     lines = lines.withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price")))
     if offsets is None:
         return lines.select(*[c for c in ITEM_COLUMNS if c != "item_id"])
@@ -250,20 +281,25 @@ ORDER_LINE_COLUMNS = (
 )
 
 
-def order_lines_from_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Clean lines with their order's columns, read off the same first-file rows."""
-    candidates = candidate_lines(rows).select(
-        "batch_id", "line_no", "product_id", "quantity", "item_price", *_order_columns())
+def sold_lines_from_rows(rows: DataFrame) -> DataFrame:
+    """Complete lines with their order's columns, read off the same first-file
+    rows, whether or not the catalog has their product."""
+    candidates = candidate_lines(rows).select("product_id", "quantity", "item_price", *_order_columns())
     complete = (
         candidates.withColumn("unit_price", parse_money(F.col("item_price")))
         .where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
                & F.col("unit_price").isNotNull())
-    )
-    lines = (
-        match_products(complete, products.select("product_id"), "order_id", "left_semi")
         .withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price")))
     )
-    return with_calendar(lines).select(*ORDER_LINE_COLUMNS)
+    return with_calendar(complete).select(*ORDER_LINE_COLUMNS)
+
+
+def sold_tables(sales: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean orders, their sold lines and the clean catalog, for reports that add
+    lines up per product, or take over the product's columns, and so meet the
+    catalog only once."""
+    groups = order_groups(sales)
+    return orders_from_groups(groups), sold_lines_from_rows(first_file_rows(groups)), clean_products(catalog)
 
 
 def clean_orders(sales: DataFrame) -> DataFrame:
@@ -271,8 +307,8 @@ def clean_orders(sales: DataFrame) -> DataFrame:
 
 
 def clean_items(sales: DataFrame, catalog: DataFrame, item_ids: bool = True) -> DataFrame:
-    offsets = item_offsets(sales) if item_ids else None
-    return items_from_rows(first_file_rows(order_groups(sales)), clean_products(catalog), offsets)
+    offsets, products = item_offsets(sales) if item_ids else None, clean_products(catalog)
+    return items_from_rows(first_file_rows(order_groups(sales)), products, missing_products(sales, products), offsets)
 
 
 def clean_tables(sales: DataFrame, catalog: DataFrame, item_ids: bool = False) -> ShopTables:
@@ -284,12 +320,13 @@ def clean_tables(sales: DataFrame, catalog: DataFrame, item_ids: bool = False) -
     groups = order_groups(sales)
     rows = first_file_rows(groups)
     products = clean_products(catalog)
+    missing = missing_products(sales, products)
     offsets = item_offsets(sales) if item_ids else None
     return ShopTables(
         orders=orders_from_groups(groups),
-        items=items_from_rows(rows, products, offsets),
+        items=items_from_rows(rows, products, missing, offsets),
         products=products,
-        order_lines=order_lines_from_rows(rows, products),
+        order_lines=catalogued_lines(sold_lines_from_rows(rows), missing, products),
     )
 
 
@@ -337,8 +374,6 @@ def orphan_product_ids(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct product ids on kept orders' candidate lines missing from the clean
     catalog (NULL included), with their line and order counts."""
     candidates = candidate_lines(first_file_rows(order_groups(sales)))
-    products = clean_products(catalog).select("product_id")
-    missing = match_products(candidates, products, "id", "left_anti")
-    return missing.groupBy("product_id").agg(
-        F.count("*").alias("lines"), F.countDistinct("id").alias("orders"),
-    )
+    per_product = (candidates.groupBy("product_id", "id").agg(F.count("*").alias("_lines"))
+                   .groupBy("product_id").agg(F.sum("_lines").alias("lines"), F.count("*").alias("orders")))
+    return per_product.join(clean_products(catalog).select("product_id"), "product_id", "left_anti")

@@ -32,10 +32,8 @@ def clean_exports(sales: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     rows = cleaning.first_file_rows(groups)
     products = cleaning.clean_products(catalog)
     orders = cleaning.orders_from_groups(groups)
-    items = cleaning.items_from_rows(rows, products, cleaning.item_offsets(sales))
-    candidates = cleaning.candidate_lines(rows)
-    orphans = (cleaning.match_products(candidates, products.select("product_id"), "id", "left_anti")
-               .select("product_id").distinct())
+    orphans = cleaning.missing_products(cleaning.candidate_lines(rows), products)
+    items = cleaning.items_from_rows(rows, products, orphans, cleaning.item_offsets(sales))
     return {
         "orders": orders,
         "items": items,

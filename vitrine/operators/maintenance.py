@@ -49,8 +49,10 @@ def decide_product_removals(items: DataFrame, removals: DataFrame) -> DataFrame:
 
 def delete_products(products: DataFrame, items: DataFrame, removals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The catalog without the products of accepted requests, and the decisions,
-    which are made once for both."""
-    decisions = checkpointed(decide_product_removals(items, removals))
+    which are made once for both. Lines of uncatalogued products count for
+    nothing."""
+    sold = items.select("product_id").distinct().join(products.select("product_id"), "product_id", "left_semi")
+    decisions = checkpointed(decide_product_removals(sold, removals))
     accepted = decisions.where(F.col("status") == "removed").select("request_id")
     removed_ids = removals.join(accepted, "request_id", "left_semi").select("product_id").distinct()
     return products.join(removed_ids, "product_id", "left_anti"), decisions

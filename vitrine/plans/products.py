@@ -3,8 +3,8 @@
 Lines are first reduced to one row per product id (map-side partial
 aggregation absorbs a best-selling product that sits on a large share of
 all lines), and only that per-product result meets the product dimension.
-Where single lines must meet the
-products, a best-seller's lines are dealt to several tasks.
+The lines may therefore include products that the catalog lacks. Where single
+lines must meet the products, a best-seller's lines are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -155,14 +155,15 @@ def material_mix(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def category_monthly_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per (year_month, category): units, orders, revenue and share of the month."""
+def category_monthly_sales(orders: DataFrame, items: DataFrame, products: DataFrame, sold: DataFrame | None = None) -> DataFrame:
+    """Per (year_month, category): units, orders, revenue and share of the month.
+    `sold` as in match_products."""
     lines = items if "year_month" in items.columns else \
         items.join(orders.select("order_id", "year_month"), "order_id")
     per_product_month = lines.groupBy("year_month", "product_id", "order_id").agg(
         F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
-    categorized = per_product_month.join(
-        products.select("product_id", "category").where(F.col("category").isNotNull()), "product_id")
+    categories = products.select("product_id", "category").where(F.col("category").isNotNull())
+    categorized = match_products(per_product_month, categories, "order_id", "inner", items if sold is None else sold)
     per_cell = categorized.groupBy("year_month", "category").agg(
         F.sum("units").cast("long").alias("units"),
         F.countDistinct("order_id").alias("orders"),
@@ -201,25 +202,23 @@ def product_margins(order_lines: DataFrame, products: DataFrame, costs: DataFram
     """Gross margin per sold product, each line at the purchase cost that held
     when it was ordered.
 
-    A product's costs cut time into spans, the first of them without a cost,
-    so that every line meets exactly one span. `order_lines` carry ordered_at;
+    Costs change at midnight, so lines are added up per product and day before
+    a day takes the latest cost up to it. `order_lines` carry ordered_at;
     `costs` has product_id, valid_from and unit_cost as text.
     """
-    known = costs.select("product_id", "valid_from", parse_money(F.col("unit_cost")).alias("unit_cost")).where(
+    daily = order_lines.groupBy("product_id", F.to_date("ordered_at").alias("day")).agg(
+        F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"), F.count("*").alias("lines"))
+    changes = costs.select("product_id", F.to_date("valid_from").alias("day"), parse_money(F.col("unit_cost")).alias("unit_cost")).where(
         F.col("unit_cost").isNotNull())
-    unknown = products.select("product_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-                              F.lit(None).cast("decimal(10,2)").alias("unit_cost"))
-    by_time = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("valid_from"))
-    spans = known.unionByName(unknown).withColumn("valid_to", F.lead("valid_from").over(by_time))
-    lines = match_products(order_lines, spans, "order_id", "inner").where(
-        (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("ordered_at")))
-        & (F.col("valid_to").isNull() | (F.col("ordered_at") < F.col("valid_to"))))
+    so_far = Window.partitionBy("product_id").orderBy("day", F.col("lines").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    days = daily.unionByName(changes, allowMissingColumns=True).withColumn(
+        "unit_cost", F.last("unit_cost", ignorenulls=True).over(so_far)).where(F.col("lines").isNotNull())
     costed = F.col("unit_cost").isNotNull()
-    sold = lines.groupBy("product_id").agg(
-        F.sum("quantity").cast("long").alias("units"), money_sum(F.col("line_total")).alias("revenue"),
-        F.count_if(~costed).alias("uncosted_lines"),
-        F.coalesce(money_sum(F.when(costed, F.col("line_total"))), F.lit(0)).cast("decimal(38,2)").alias("costed_revenue"),
-        F.coalesce(money_sum(F.col("quantity") * F.col("unit_cost")), F.lit(0)).cast("decimal(38,2)").alias("cost"))
+    sold = days.groupBy("product_id").agg(
+        F.sum("units").cast("long").alias("units"), money_sum(F.col("revenue")).alias("revenue"),
+        F.coalesce(F.sum(F.when(~costed, F.col("lines"))), F.lit(0)).cast("long").alias("uncosted_lines"),
+        F.coalesce(money_sum(F.when(costed, F.col("revenue"))), F.lit(0)).cast("decimal(38,2)").alias("costed_revenue"),
+        F.coalesce(money_sum(F.col("units") * F.col("unit_cost")), F.lit(0)).cast("decimal(38,2)").alias("cost"))
     margin = (F.col("costed_revenue") - F.col("cost")).cast("decimal(38,2)")
     return sold.join(products.select("product_id", "product_name"), "product_id").select(
         "product_id", "product_name", "units", "revenue", "uncosted_lines", "costed_revenue", "cost",

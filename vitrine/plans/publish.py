@@ -36,7 +36,7 @@ VIEW_BUILDERS = {
     "vw_performance_dia_semana": lambda t: sales.weekday_performance(t.orders),
     "vw_analise_frete": lambda t: baskets.shipping_bands(t.orders),
     "vw_analise_cesta": lambda t: baskets.basket_size_bands(t.items),
-    "vw_fato_completa_powerbi": lambda t: views.sales_fact(t),
+    "vw_fato_completa_powerbi": lambda t: views.sales_fact(t.items.join(t.orders, "order_id"), t.products, sold=t.items),
 }
 
 # The nineteen exploratory analyses, in their numbered order.

@@ -58,16 +58,20 @@ def table_counts(tables: ShopTables) -> DataFrame:
     return _labelled(counts, "table_label", "row_count")
 
 
+def orphan_lines(items: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """One row, `orphan_lines`: how many lines hold a key that the parent table
+    lacks, NULL included. Lines are counted per key before they meet it."""
+    per_key = items.groupBy(column).agg(F.count("*").alias("_n"))
+    missing = per_key.join(parent.select(column), column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_lines"))
+
+
 def orphan_counts(tables: ShopTables) -> DataFrame:
     """Lines pointing to no order and to no product; both must be 0."""
-    items = tables.items.select("order_id", "product_id")
-    no_order = items.join(tables.orders.select("order_id"), "order_id", "left_anti")
-    no_product = items.join(tables.products.select("product_id"), "product_id", "left_anti")
-    counts = [
-        (ORPHAN_LABELS[0], no_order.agg(F.count("*").alias("orphan_lines"))),
-        (ORPHAN_LABELS[1], no_product.agg(F.count("*").alias("orphan_lines"))),
-    ]
-    return _labelled(counts, "check_label", "orphan_lines")
+    return _labelled([
+        (ORPHAN_LABELS[0], orphan_lines(tables.items, "order_id", tables.orders)),
+        (ORPHAN_LABELS[1], orphan_lines(tables.items, "product_id", tables.products)),
+    ], "check_label", "orphan_lines")
 
 
 def line_total_check(items: DataFrame) -> DataFrame:
@@ -106,13 +110,10 @@ def _primary_key_rows(table: str, column: str, df: DataFrame) -> DataFrame:
                       F.lit("primary_key").alias("rule"), "violations")
 
 
-def _foreign_key_rows(table: str, column: str, child: DataFrame, parent: DataFrame,
-                      parent_key: str) -> DataFrame:
-    keys = child.select(column).where(F.col(column).isNotNull())
-    missing = keys.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
-    return missing.agg(F.count("*").alias("violations")).select(
+def _foreign_key_rows(table: str, column: str, child: DataFrame, parent: DataFrame) -> DataFrame:
+    return orphan_lines(child.where(F.col(column).isNotNull()), column, parent).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.lit("foreign_key").alias("rule"), "violations")
+        F.lit("foreign_key").alias("rule"), F.col("orphan_lines").alias("violations"))
 
 
 def constraint_violations(tables: ShopTables) -> DataFrame:
@@ -120,7 +121,7 @@ def constraint_violations(tables: ShopTables) -> DataFrame:
     frames = {"products": tables.products, "orders": tables.orders, "items": tables.items}
     parts = [_primary_key_rows(t, c, frames[t]) for t, c in PRIMARY_KEYS]
     parts += [r for r in (_rule_rows(t, frames[t]) for t in ("products", "orders", "items")) if r is not None]
-    parts += [_foreign_key_rows(t, c, frames[t], frames[p], c) for t, c, p in FOREIGN_KEYS]
+    parts += [_foreign_key_rows(t, c, frames[t], frames[p]) for t, c, p in FOREIGN_KEYS]
     out = reduce(DataFrame.unionByName, parts)
     return out.select("table_name", "column_name", "rule", F.col("violations").cast("long"))
 
@@ -131,8 +132,12 @@ def etl_audit(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     orders = orders_from_groups(groups)
     products = clean_products(catalog)
     lines = parsed_lines(candidate_lines(first_file_rows(groups)))
-    kept = lines.join(products.select("product_id"), "product_id", "left_semi")
-    orphan_ids = lines.select("product_id").distinct().join(products.select("product_id"), "product_id", "left_anti")
+    # One count per product tells the lines before and after the catalog filter and the ids it lacks.
+    known = F.col("_known").isNotNull()
+    sold = lines.groupBy("product_id").agg(F.count("*").alias("_n")).join(
+        products.select("product_id", F.lit(True).alias("_known")), "product_id", "left").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("lines"), F.count_if(~known).alias("orphan_ids"),
+        F.coalesce(F.sum(F.when(~known, F.col("_n"))), F.lit(0)).alias("orphan_lines"))
 
     def count(df: DataFrame) -> DataFrame:
         return df.agg(F.count("*").alias("row_count"))
@@ -140,16 +145,14 @@ def etl_audit(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     raw = count(sales.select("batch_id", "line_no").distinct())
     catalog_rows = count(catalog)
     products_kept = count(products)
-    lines_before = count(lines)
-    kept_lines = count(kept)
     stages = [
         ("raw_rows", raw),
         ("orders", count(orders)),
-        ("lines_before_orphans", lines_before),
+        ("lines_before_orphans", sold.select(F.col("lines").alias("row_count"))),
         ("catalog_rows", catalog_rows),
         ("products_kept", products_kept),
         ("products_removed", catalog_rows.select((F.col("row_count") - products_kept.scalar()).alias("row_count"))),
-        ("orphan_ids", count(orphan_ids)),
-        ("orphan_lines_removed", lines_before.select((F.col("row_count") - kept_lines.scalar()).alias("row_count"))),
+        ("orphan_ids", sold.select(F.col("orphan_ids").alias("row_count"))),
+        ("orphan_lines_removed", sold.select(F.col("orphan_lines").alias("row_count"))),
     ]
     return _labelled(stages, "stage", "row_count")

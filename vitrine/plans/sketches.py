@@ -34,15 +34,17 @@ def approx_ticket_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFr
     ).orderBy("year_month")
 
 
-def frequent_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Products with at least `min_share` of all units sold, with their units.
+def frequent_products(items: DataFrame, products: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Catalogued products with at least `min_share` of all their units sold,
+    with their units.
 
     Units per product are summed with map-side partial aggregation, so each
     task sends one row per distinct product it saw: as compact as a
     frequency sketch for a catalog-sized key space, and exact. The total is
     a scalar subquery over the same per-product table.
     """
-    per_product = items.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    per_product = items.groupBy("product_id").agg(F.sum("quantity").alias("units")).join(
+        products.select("product_id"), "product_id", "left_semi")
     total = per_product.agg(F.sum("units")).scalar()
     return per_product.where(F.col("units") >= total * F.lit(min_share)).select(
         "product_id", F.col("units").cast("double").alias("units"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import exact_mean
-from vitrine.operators.cleaning import ShopTables
+from vitrine.operators.cleaning import match_products
 
 SALES_FACT_COLUMNS = (
     "order_id", "ordered_at", "year_month", "weekday", "customer_id", "order_total", "shipping",
@@ -14,19 +14,16 @@ SALES_FACT_COLUMNS = (
 )
 
 
-def sales_fact(tables: ShopTables) -> DataFrame:
-    """One row per line with its order and product attributes.
+def sales_fact(lines: DataFrame, products: DataFrame, sold: DataFrame | None = None) -> DataFrame:
+    """One row per line of a catalogued product with its order's and its
+    product's attributes. lines carry their order's columns; `sold` as in
+    match_products.
 
     The order total and shipping repeat on every line of an order, so they
     must not be summed over this table.
     """
-    if tables.order_lines is not None:
-        lines = tables.order_lines
-    else:
-        lines = tables.items.join(tables.orders, "order_id", "inner")
-    lines = lines.join(tables.products.select("product_id", "product_name", "category", "brand"),
-                       "product_id", "inner")
-    return lines.select(*SALES_FACT_COLUMNS)
+    wanted = products.select("product_id", "product_name", "category", "brand")
+    return match_products(lines, wanted, "order_id", "inner", sold).select(*SALES_FACT_COLUMNS)
 
 
 def item_summary(items: DataFrame) -> DataFrame:
