@@ -3,7 +3,8 @@ import pytest
 
 from tests.llm.corpus_rows import documents, with_clashes
 from tests.llm.test_ngram_join import components, near_copies
-from vitrine.llm.minhash_join import CHUNKS, VALUES, chunk_keys, minhash_duplicates, signatures
+from vitrine.llm import minhash_join
+from vitrine.llm.minhash_join import CHUNKS, VALUES, chunk_keys, minhash_duplicates, overlaps, signatures
 
 
 def test_signatures_that_differ_in_few_values_share_a_key():
@@ -30,8 +31,18 @@ def sets_of(texts, n):
     return [{tuple(w[k:k + n]) for k in range(max(len(w) - n + 1, min(len(w), 1)))} for w in words]
 
 
-@pytest.mark.parametrize("seed", [2, 3])
-def test_documents_against_every_pair(spark, seed):
+def test_overlaps_count_common_hashes():
+    draw = np.random.default_rng(8)
+    sets = [np.unique(draw.integers(0, 60, n, np.uint64)) for n in (1, 5, 30, 60)]
+    others = [np.unique(draw.integers(0, 60, n, np.uint64)) for n in (1, 20, 60)]
+    assert [x.tolist() for x in overlaps(sets, others)] == [[len(np.intersect1d(a, b)) for b in others] for a in sets]
+    assert [*overlaps(sets[:1], [])][0].tolist() == []
+
+
+@pytest.mark.parametrize("held", [minhash_join.TASK_NGRAMS, 100])
+def test_documents_against_every_pair(spark, monkeypatch, held):
+    monkeypatch.setattr(minhash_join, "TASK_NGRAMS", held)  # 100: components are compared in many blocks
+    seed = held % 7
     texts = [None, "", " ", "Same Words", "same  words\n", *near_copies(seed)]
     found = minhash_duplicates(with_clashes(documents(spark, [(k, x, "en", "a", 1) for k, x in enumerate(texts)]), "node", "kept"), words=4).collect()
     sets = sets_of(texts, 4)
@@ -46,6 +57,18 @@ def test_a_chain_whose_ends_do_not_link(spark):
     assert {x.component_id for x in found} == {2} and sum(x.kept for x in found) == 1
 
 
+def test_components_that_meet_are_linked_by_a_stray(spark):
+    draw = np.random.default_rng(9)  # edited copies of one text: many pairs lie just above or below the limit
+    base, texts = [f"w{k}" for k in range(300)], []
+    for _ in range(120):
+        words = list(base)
+        for k in draw.choice(300, draw.integers(2, 14), replace=False):
+            words[k] = f"v{draw.integers(0, 9999)}"
+        texts.append(" ".join(words))
+    found = minhash_duplicates(documents(spark, [(k, x, "en", "a", 1) for k, x in enumerate(texts)]), words=4).collect()
+    assert [x.component_id for x in sorted(found)] == components(sets_of(texts, 4), (8, 10))
+
+
 def test_odd_rows(spark):
     found = minhash_duplicates(documents(spark)).collect()
     assert len(found) == 9 and [tuple(x)[2:] for x in found if x.doc_id is None] == [(None, True)]

@@ -7,8 +7,8 @@ which at most one value differs, so a set is listed under every chunk with
 every one of its values left out, and near copies meet under a common key.
 
 Sets that meet are not paired with each other but with the most typical set of
-their key. Links are confirmed on the full sets. Only where a key still holds
-sets of several components are the rest compared.
+their key, and the link is confirmed on the full sets. Where a key still holds
+several components, the sets outside the largest are held against all others.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ VALUES = CHUNKS * CHUNK_VALUES
 MOST_UNLIKE = 41
 #: A set's text is copied for every so many partners.
 PARTNERS = 200
+#: N-grams of each side that a task holds when components are compared.
+TASK_NGRAMS = 1_000_000
 
 
 def _multipliers(n: int, seed: int = 7) -> np.ndarray:
@@ -121,18 +123,64 @@ def _typical(meetings: DataFrame) -> DataFrame:
     return meetings.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
 
 
-def _across(meetings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs a, b that meet under a key but lie in different components. Each
-    has a node outside the key's largest component, so a large cluster is
-    compared with strays only."""
-    group = F.coalesce("root", "node").alias("root")
-    members = meetings.join(groups, "node", "left").select("key", "node", group)
-    largest = members.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1")
-    members = members.join(largest.drop("roots"), "key")
-    strays = members.where("root != largest").select("key", F.col("node").alias("stray"), F.col("root").alias("stray_root"))
-    pairs = members.join(strays, "key").where("root != stray_root and (root = largest or node < stray)")
-    return pairs.select(F.least("node", "stray").alias("a"), F.greatest("node", "stray").alias("b")).distinct()
+def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each set of hashes, how many it shares with each of the others."""
+    sizes = [len(x) for x in others]
+    every = np.concatenate([np.zeros(0, np.uint64), *others])
+    order = np.argsort(every, kind="stable")
+    owner, hashes = np.repeat(np.arange(len(others)), sizes)[order], every[order]
+    for own in sets:
+        starts, ends = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
+        counts = ends - starts
+        places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        yield np.bincount(owner[places], minlength=len(others))
+
+
+def _unsettled(meetings: DataFrame, groups: DataFrame) -> DataFrame:
+    """node, its component `root`, the `cluster` of components that meet under
+    common keys, and whether the node is a stray, outside the cluster's largest
+    component. Components that meet no other are left out."""
+    members = meetings.join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    mixed = members.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    members = members.join(mixed.select("key", "least"), "key").select("node", "root", "least").distinct()
+    clusters = connected_components(members.select(F.col("root").alias("a"), F.col("least").alias("b")))
+    nodes = members.select("node", "root").distinct().join(
+        clusters.select(F.col("node").alias("root"), F.col("root").alias("cluster")), "root", "left").withColumn("cluster", F.coalesce("cluster", "root"))
+    largest = nodes.groupBy("cluster", "root").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max(F.struct("n", "root"))["root"].alias("largest"))
+    return nodes.join(largest, "cluster").select("node", "root", "cluster", (F.col("root") != F.col("largest")).alias("stray"))
+
+
+def _links_across(unsettled: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, share: tuple[int, int]) -> DataFrame:
+    """Links a, b between the components of each cluster, on full sets: for each
+    stray one link to every component that it links with.
+
+    Strays are dealt to rows and all nodes to columns of a grid, so a task holds
+    a bounded part of each, and a large component is sent once where strays are few.
+    """
+    sized = unsettled.join(nodes.select("node", "size"), "node")
+    blocks = lambda size: F.ceil(F.coalesce(F.sum(size), F.lit(0)) / TASK_NGRAMS)
+    grid = sized.groupBy("cluster").agg(blocks(F.when(F.col("stray"), F.col("size"))).alias("rows"), blocks(F.col("size")).alias("columns"))
+    placed = checkpointed(sized.join(grid, "cluster"))
+    one = lambda n: F.pmod(F.xxhash64("node"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    dealt = placed.where("stray").select("cluster", "node", "root", "stray", one("rows").alias("row"), every("columns").alias("column")).unionByName(
+        placed.select("cluster", "node", "root", F.lit(False).alias("stray"), every("rows").alias("row"), one("columns").alias("column")))
+
+    def compare(block: pa.Table) -> pa.Table:
+        sides: dict[bool, list[tuple]] = {True: [], False: []}
+        for batch in by_bytes(block.combine_chunks().to_batches()):
+            for node, root, stray, own in zip(*(batch.column(x).to_pylist() for x in ("node", "root", "stray")), ngram_sets(batch.column("text"), words), strict=True):
+                if len(own) and fingerprint(own) == node:  # else another row with this doc_id
+                    sides[stray].append((node, root, own))
+        others, links = sides[False], {}
+        sizes, roots = np.array([len(x) for _, _, x in others], np.int64), np.array([x for _, x, _ in others], np.int64)
+        for (node, root, own), same in zip(sides[True], overlaps([x for _, _, x in sides[True]], [x for _, _, x in others]), strict=True):
+            for k in np.flatnonzero((share[1] * same >= share[0] * (len(own) + sizes - same)) & (roots != root)).tolist():
+                links[node, others[k][1]] = others[k][0]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array(links.values(), pa.int64())})
+
+    rows = dealt.join(texts, "node").select("cluster", "row", "column", "node", "root", "stray", "text")
+    return rows.groupBy("cluster", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def minhash_duplicates(docs: DataFrame, words: int = 5, share: tuple[int, int] = (8, 10), id_column: str = "doc_id") -> DataFrame:
@@ -160,17 +208,17 @@ def minhash_duplicates(docs: DataFrame, words: int = 5, share: tuple[int, int] =
                 pa.array([next(codes).tobytes() if y else None for y in used], pa.binary())], names=["doc_id", "n_shingles", "node", "signature"])
 
     signed = checkpointed(texts.mapInArrow(sign, "doc_id long, n_shingles long, node long, signature binary"))
-    nodes = checkpointed(signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")))
+    nodes = checkpointed(signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("signature").alias("signature")))
     keys = _keys(nodes)
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most").select("key")
     meetings = checkpointed(keys.join(shared, "key"))
     met = checkpointed(meetings.select("node").distinct().join(nodes, "node").select("node", "doc_id").join(texts, "doc_id").select("node", "text"))
 
     hubs = meetings.join(_typical(meetings), "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    nearest = _close(hubs, nodes).groupBy("a").agg(F.min(F.struct("unlike", "b"))["b"].alias("b"))
-    links = checkpointed(_confirmed(checkpointed(nearest), met, words, share))
-    rest = checkpointed(_close(_across(meetings, connected_components(links)), nodes).select("a", "b"))
-    groups = connected_components(links.unionByName(_confirmed(rest, met, words, share)))
+    nearest = checkpointed(_close(hubs, nodes).groupBy("a").agg(F.min(F.struct("unlike", "b"))["b"].alias("b")))
+    links = checkpointed(_confirmed(nearest, met, words, share))
+    unsettled = checkpointed(_unsettled(meetings, connected_components(links)))
+    groups = connected_components(links.unionByName(_links_across(unsettled, nodes, met, words, share)))
 
     labelled = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("doc_id").alias("component_id"))
