@@ -5,6 +5,7 @@ import datetime
 import decimal
 import hashlib
 import os
+import time
 
 import pytest
 
@@ -40,8 +41,13 @@ def all_rows(spark):
     return frame(spark, [r for rows in FILES.values() for r in rows])
 
 
-def file_rows(spark, *batches):
-    return frame(spark, [r for b in batches for r in FILES[b]])
+def land(spark, landing, batch, name=None, rows=None, age_days=0):
+    """Write an export file, or some rows of it, as it would land; its time may lie behind."""
+    path = os.path.join(landing, f"file={name or batch}")
+    frame(spark, FILES[batch] if rows is None else rows).coalesce(1).write.parquet(path)
+    for file in os.listdir(path):
+        then = time.time() - age_days * 86_400
+        os.utime(os.path.join(path, file), (then, then))
 
 
 def expected_orders(spark):
@@ -55,70 +61,61 @@ def expected_orders(spark):
                     order(13, "2025-03-02 11:00:00", "Caio", "40.00", None, 202)])
 
 
+def orders_of(spark, store):
+    return rows_of(order_versions.current_orders(spark, store).collect())
+
+
 def test_load_order_and_replays_do_not_matter(spark, scratch):
-    one_shot = os.path.join(scratch, "one")
-    ingest.load_increment(all_rows(spark), one_shot)
-    pieces = os.path.join(scratch, "pieces")
-    ingest.load_increment(file_rows(spark, 202), pieces)
-    ingest.load_increment(file_rows(spark, 203, 201), pieces)
-    ingest.load_increment(file_rows(spark, 201), pieces)
-    a = rows_of(order_versions.current_orders(spark, one_shot).collect())
-    b = rows_of(order_versions.current_orders(spark, pieces).collect())
-    assert same_multiset(a, b) and same_multiset(a, expected_orders(spark))
-    merged = {r[0]: r for r in order_versions.current_orders(spark, pieces).collect()}
-    assert merged[10].order_total == 90 and merged[10].batch_id == 202
-    assert merged[11].batch_id == 203 and 14 not in merged
-    assert merged[13].lines == 1
-    rejected = order_versions.rejected_headers(spark, pieces).select("order_id").collect()
-    assert sorted(r.order_id for r in rejected) == [11, 14]
-    assert sorted(r.batch_id for r in order_versions.applied_files(spark, pieces).collect()) == [201, 202, 203]
-    written = order_versions.write_merged_tables(spark, pieces, os.path.join(scratch, "merged"))
-    assert same_multiset(rows_of(written["orders"].collect()), a)
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    for step in ([(202, None)], [(203, None), (201, None)], [(201, "201-again")]):
+        for batch, name in step:
+            land(spark, landing, batch, name)
+        ingest.stream_exports(spark, landing, store, files_per_batch=1, recursive=True)
+    assert same_multiset(orders_of(spark, store), expected_orders(spark))
+    written = order_versions.write_merged_tables(spark, store, os.path.join(scratch, "merged"))
+    assert same_multiset(rows_of(written["orders"].collect()), expected_orders(spark))
     lines = {(r.order_id, r.batch_id, r.line_no, r.unit_price) for r in written["items"].collect()}
     assert lines == {(10, 202, 2, 90), (11, 203, 2, 30), (12, 203, 3, decimal.Decimal("55.50")), (13, 202, 3, 40)}
+    assert written["items"].count() == 4
     assert sorted(r.order_id for r in written["rejects"].collect()) == [11, 14]
 
 
-def test_stopped_load_is_invisible_and_rerun_completes(spark, scratch):
-    store = os.path.join(scratch, "store")
-    ingest.load_increment(file_rows(spark, 201), store)
-    versions = order_versions.file_versions(file_rows(spark, 202, 203))
-    versions.write.parquet(os.path.join(store, "versions", "load_id=stopped"))
-    partial = order_versions.current_orders(spark, store).collect()
-    assert {r.order_id for r in partial} == {10}
-    ingest.load_increment(all_rows(spark), store)
-    final = rows_of(order_versions.current_orders(spark, store).collect())
-    assert same_multiset(final, expected_orders(spark))
-
-
-def _land(spark, landing, batch):
-    file_rows(spark, batch).coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"file={batch}"))
-
+@pytest.mark.parametrize("age_days", [0, 1, 40])
+def test_late_files_correct_earlier_days_whatever_the_clock_says(spark, scratch, age_days):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    assert daily.streamed_daily_revenue(spark, store).count() == 0
+    land(spark, landing, 202)
+    ingest.stream_exports(spark, landing, store, recursive=True)
+    assert dict(daily.streamed_new_customers(spark, store).collect()) == {datetime.date(2025, 3, 1): 1, datetime.date(2025, 3, 2): 1}
+    land(spark, landing, 201, age_days=age_days)  # as if the clock had been set back
+    land(spark, landing, 203, age_days=age_days)
+    ingest.stream_exports(spark, landing, store, recursive=True)
+    orders = cleaning.clean_orders(all_rows(spark))
+    got = daily.streamed_daily_revenue(spark, store).collect()
+    assert same_multiset(rows_of(got), rows_of(daily.daily_revenue(orders).collect()))
+    assert {r.order_date: r.revenue for r in got}[datetime.date(2025, 3, 1)] == 100
+    assert dict(daily.streamed_new_customers(spark, store).collect()) == {datetime.date(2025, 3, 1): 1, datetime.date(2025, 2, 28): 1}
 
-def test_stream_restarts_and_late_files(spark, scratch):
-    landing, store, ckpt = (os.path.join(scratch, p) for p in ("landing", "store", "ckpt"))
-    _land(spark, landing, 202)
-    ingest.stream_exports(spark, landing, store, ckpt, files_per_batch=1, recursive=True)
-    first = {r.first_date: r.new_customers for r in daily.read_daily_new_customers(spark, store).collect()}
-    assert first == {datetime.date(2025, 3, 1): 1, datetime.date(2025, 3, 2): 1}
-    _land(spark, landing, 201)
-    _land(spark, landing, 203)
-    ingest.stream_exports(spark, landing, store, ckpt, files_per_batch=1, recursive=True)
-    replay = os.path.join(landing, "replay")
-    file_rows(spark, 201).coalesce(1).write.parquet(replay)
-    ingest.stream_exports(spark, landing, store, ckpt, files_per_batch=5, recursive=True)
 
-    orders = cleaning.clean_orders(all_rows(spark))
-    want_revenue = rows_of(daily.daily_revenue(orders).collect())
-    got_revenue = rows_of(daily.read_daily_revenue(spark, store).collect())
-    assert same_multiset(got_revenue, want_revenue)
-    want_new = rows_of(daily.new_customers_per_day(orders).collect())
-    got_new = rows_of(daily.read_daily_new_customers(spark, store).collect())
-    assert same_multiset(got_new, want_new)
-    assert dict(daily.read_daily_new_customers(spark, store).collect()) == {
-        datetime.date(2025, 3, 1): 1, datetime.date(2025, 2, 28): 1}
-    got_orders = rows_of(order_versions.current_orders(spark, store).collect())
-    assert same_multiset(got_orders, expected_orders(spark))
+def test_a_file_in_two_parts_is_whole(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    land(spark, landing, 201, "one", [FILES[201][2], FILES[202][0]])
+    ingest.stream_exports(spark, landing, store, recursive=True)
+    land(spark, landing, 201, "two", FILES[201][:2] + FILES[202][1:] + FILES[203])
+    ingest.stream_exports(spark, landing, store, recursive=True)
+    assert same_multiset(orders_of(spark, store), expected_orders(spark))
+    corrected = {r.order_id: (r.files, r.total_change) for r in order_versions.corrected_orders(spark, store).collect()}
+    assert corrected == {10: (2, -10), 11: (2, None)}
+
+
+def test_output_of_a_stopped_batch_does_not_count(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    land(spark, landing, 202)
+    ingest.stream_exports(spark, landing, store, recursive=True)
+    before = orders_of(spark, store)
+    left = ingest.parsed_rows(all_rows(spark))  # files that the stream's log does not name
+    left.write.mode("append").parquet(os.path.join(store, "rows"))
+    assert orders_of(spark, store) == before
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001"])
@@ -130,47 +127,3 @@ def test_incremental_matches_sql(spark, data_root, table_set):
     got = rows_of(jobs.incremental_sales_load(spark, folder).collect())
     want = rows_of(duck(folder).sql(duckdb_sql.INCREMENTAL_SALES_LOAD).fetchall())
     assert same_multiset(got, want)
-
-
-def test_retried_load_writes_the_same_figures(spark, scratch):
-    store = os.path.join(scratch, "retry")
-    ingest.load_increment(file_rows(spark, 201), store, daily_tables=True, load_id="epoch-0")
-    ingest.load_increment(file_rows(spark, 202, 203), store, daily_tables=True, load_id="epoch-1")
-    once = rows_of(daily.read_daily_revenue(spark, store).collect())
-    ingest.load_increment(file_rows(spark, 202, 203), store, daily_tables=True, load_id="epoch-1")
-    again = rows_of(daily.read_daily_revenue(spark, store).collect())
-    want = rows_of(daily.daily_revenue(cleaning.clean_orders(all_rows(spark))).collect())
-    assert same_multiset(once, want) and same_multiset(again, want)
-    customers = rows_of(daily.read_daily_new_customers(spark, store).collect())
-    assert same_multiset(customers, rows_of(daily.new_customers_per_day(
-        cleaning.clean_orders(all_rows(spark))).collect()))
-
-
-def orders_in(spark, store):
-    return {r.order_id: (r.batch_id, r.order_total, r.lines) for r in order_versions.current_orders(spark, store).collect()}
-
-
-def test_a_file_in_two_parts_is_whole(spark, scratch):
-    store = os.path.join(scratch, "store")
-    ingest.load_increment(frame(spark, [FILES[201][2], FILES[202][0]]), store, daily_tables=True)
-    ingest.load_increment(frame(spark, FILES[201][:2] + FILES[202][1:]), store, daily_tables=True)
-    ingest.load_increment(all_rows(spark), store, daily_tables=True)
-    assert orders_in(spark, store) == {10: (202, 90, 1), 11: (203, 40, 1), 12: (203, decimal.Decimal("55.50"), 1), 13: (202, 40, 1)}
-    revenue = {r.order_date: (r.orders, r.revenue) for r in daily.read_daily_revenue(spark, store).collect()}
-    assert revenue == {datetime.date(2025, 3, 1): (1, 100), datetime.date(2025, 3, 2): (1, 40), datetime.date(2025, 2, 28): (1, decimal.Decimal("55.50"))}
-
-
-def test_a_new_checkpoint_keeps_earlier_loads(spark, scratch):
-    store = os.path.join(scratch, "store")
-    for batch in (202, 203):
-        _land(spark, os.path.join(scratch, f"landing{batch}"), batch)
-        ingest.stream_exports(spark, os.path.join(scratch, f"landing{batch}"), store, os.path.join(scratch, f"checkpoint{batch}"), recursive=True)
-    assert orders_in(spark, store).keys() == {10, 11, 12, 13}
-
-
-def test_a_missed_refresh_is_made_up_for(spark, scratch):
-    store = os.path.join(scratch, "store")
-    ingest.load_increment(file_rows(spark, 202), store)  # stopped before the daily tables
-    ingest.load_increment(file_rows(spark, 202), store, daily_tables=True)
-    revenue = {r.order_date: (r.orders, r.revenue) for r in daily.read_daily_revenue(spark, store).collect()}
-    assert revenue == {datetime.date(2025, 3, 1): (1, 90), datetime.date(2025, 3, 2): (1, 40)}

@@ -378,10 +378,11 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Incremental load
 
 def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all export files into a new store, write the merged orders, items
+    """Apply all export files to a new store, write the merged orders, items
     and rejects tables, and return the orders."""
     store = run_dir(spark, "incremental_sales_load")
-    ingest.load_increment(_sales(spark, data_dir), store)
+    # A stream takes a single file only where the path is a pattern.
+    ingest.stream_exports(spark, exports.table_path(data_dir, "sales_expor[t]"), store)
     return order_versions.write_merged_tables(spark, store, f"{store}/merged")["orders"]
 
 

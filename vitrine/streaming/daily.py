@@ -1,42 +1,18 @@
-"""Daily tables kept current as export files arrive.
+"""Daily figures of the orders that export files brought so far.
 
-Each load (a batch job or a streaming micro-batch) touches some orders.
-Only for those orders, and for the customers they belong to, the first
-header before and after the load is computed from the version store; the
-differences become per-date deltas that are added to the latest figures
-of the touched dates, and the new figures are written as the load's rows
-of a small log of daily figures. A date's current figures are those of
-the latest load that wrote it.
-
-Marks name the loads that the tables include. Figures count once their
-refresh has written its mark, so a stopped refresh changes nothing and the
-next one folds in every load that is still missing.
+An order counts with its header in the first file that had it, so a file that
+comes late moves an order or a customer to the earlier date.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
 from vitrine.functions.money import money_sum
 from vitrine.functions.text import is_known_customer
-from vitrine.session import checkpointed
-from vitrine.streaming.order_versions import committed_parts, committed_versions, earliest_orders, read_if_written
-
-REVENUE_LOG_SCHEMA = StructType([
-    StructField("order_date", DateType()),
-    StructField("orders", LongType()),
-    StructField("revenue", DecimalType(38, 2)),
-    StructField("shipping_sum", DecimalType(38, 2)),
-    StructField("shipping_n", LongType()),
-])
-CUSTOMER_LOG_SCHEMA = StructType([
-    StructField("first_date", DateType()),
-    StructField("new_customers", LongType()),
-])
+from vitrine.streaming.ingest import stored_rows
+from vitrine.streaming.order_versions import earliest_orders, file_versions
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
@@ -48,95 +24,20 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def first_purchase_dates(orders: DataFrame) -> DataFrame:
-    """Each known customer's earliest order date."""
-    known = orders.where(is_known_customer(F.col("customer_id")))
-    return known.groupBy("customer_id").agg(F.to_date(F.min("ordered_at")).alias("first_date"))
-
-
 def new_customers_per_day(orders: DataFrame) -> DataFrame:
-    return first_purchase_dates(orders).groupBy("first_date").agg(F.count("*").alias("new_customers"))
-
-
-def _included(spark: SparkSession, store: str) -> DataFrame:
-    """refresh_id and load_id: the loads that finished refreshes have folded in."""
-    marks = read_if_written(spark, os.path.join(store, "daily_marks"))
-    return spark.createDataFrame([], "load_id string, refresh_id string") if marks is None else marks
-
-
-def _latest(spark: SparkSession, store: str, name: str, schema: StructType, key: str) -> DataFrame:
-    """The figures per key that the latest finished refresh wrote."""
-    log = read_if_written(spark, os.path.join(store, name))
-    if log is None:
-        return spark.createDataFrame([], schema)
-    log = log.join(_included(spark, store).select("refresh_id").distinct(), "refresh_id", "left_semi")
-    values = [f.name for f in schema.fields if f.name != key]
-    latest = log.groupBy(key).agg(F.max(F.struct("written_at", *values)).alias("r"))
-    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in values])
-
-
-def _apply_deltas(spark: SparkSession, store: str, name: str, schema: StructType, key: str,
-                  deltas: DataFrame, refresh_id: str) -> None:
-    """Add per-key deltas to the figures of earlier refreshes; write the results as this one's rows."""
-    values = [f.name for f in schema.fields if f.name != key]
-    base = _latest(spark, store, name, schema, key)
-    merged = deltas.join(base.select(key, *[F.col(v).alias(f"_b_{v}") for v in values]), key, "left")
-    updated = merged.select(key, *[
-        (F.coalesce(F.col(f"_b_{v}"), F.lit(0)) + F.col(v)).cast(schema[v].dataType).alias(v) for v in values])
-    updated.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(store, name, f"refresh_id={refresh_id}"))
-
-
-def _revenue_contribution(orders: DataFrame, sign: int) -> DataFrame:
-    return orders.select(
-        F.to_date("ordered_at").alias("order_date"),
-        F.lit(sign).cast("long").alias("orders"),
-        (F.col("order_total") * sign).alias("revenue"),
-        (F.coalesce(F.col("shipping"), F.lit(0)) * sign).alias("shipping_sum"),
-        (F.col("shipping").isNotNull().cast("long") * sign).alias("shipping_n"),
-    )
-
-
-def refresh_daily_tables(spark: SparkSession, store: str, refresh_id: str) -> None:
-    """Fold the committed loads that are not included yet into the daily
-    revenue and new-customer logs. A mark that names them is written last; a
-    stopped refresh leaves none, and the next one does its work again."""
-    commits = read_if_written(spark, os.path.join(store, "commits"))
-    if commits is None:
-        return
-    included = checkpointed(_included(spark, store).select("load_id").distinct())
-    pending = checkpointed(commits.select("load_id").distinct().join(included, "load_id", "left_anti"))
-    if pending.isEmpty():
-        return
-    loads = included.unionByName(pending)
-    touched = checkpointed(committed_parts(spark, store, pending).select("order_id").distinct())
-    before, after = (checkpointed(earliest_orders(committed_versions(spark, store, x, touched))) for x in (included, loads))
+    """How many known customers have their earliest order on each date."""
+    first = orders.where(is_known_customer(F.col("customer_id"))).groupBy("customer_id").agg(
+        F.to_date(F.min("ordered_at")).alias("first_date"))
+    return first.groupBy("first_date").agg(F.count("*").alias("new_customers"))
 
-    revenue = _revenue_contribution(after, 1).unionByName(_revenue_contribution(before, -1)) \
-        .groupBy("order_date").agg(*[F.sum(c).alias(c) for c in ("orders", "revenue", "shipping_sum", "shipping_n")])
-    _apply_deltas(spark, store, "daily_revenue", REVENUE_LOG_SCHEMA, "order_date", revenue, refresh_id)
 
-    customers = (before.select("customer_id").union(after.select("customer_id"))
-                 .where(is_known_customer(F.col("customer_id"))).distinct())
-    # Two columns of the store tell which orders may be theirs; only those are read in full.
-    their_orders = checkpointed(committed_parts(spark, store, loads).join(customers, "customer_id", "left_semi").select("order_id").distinct())
-    first_before, first_after = (
-        first_purchase_dates(earliest_orders(committed_versions(spark, store, x, their_orders))).join(customers, "customer_id", "left_semi")
-        for x in (included, loads))
-    shifts = (first_after.select("first_date", F.lit(1).cast("long").alias("new_customers"))
-              .unionByName(first_before.select("first_date", F.lit(-1).cast("long").alias("new_customers")))
-              .groupBy("first_date").agg(F.sum("new_customers").alias("new_customers")))
-    _apply_deltas(spark, store, "daily_new_customers", CUSTOMER_LOG_SCHEMA, "first_date", shifts, refresh_id)
-    pending.coalesce(1).write.mode("overwrite").parquet(os.path.join(store, "daily_marks", f"refresh_id={refresh_id}"))
+def first_seen_orders(spark: SparkSession, store: str) -> DataFrame:
+    return earliest_orders(file_versions(stored_rows(spark, store)))
 
 
-def read_daily_revenue(spark: SparkSession, store: str) -> DataFrame:
-    df = _latest(spark, store, "daily_revenue", REVENUE_LOG_SCHEMA, "order_date")
-    return df.where(F.col("orders") > 0).select(
-        "order_date", "orders", F.col("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.when(F.col("shipping_n") > 0, F.col("shipping_sum")).cast("decimal(38,2)").alias("shipping"))
+def streamed_daily_revenue(spark: SparkSession, store: str) -> DataFrame:
+    return daily_revenue(first_seen_orders(spark, store))
 
 
-def read_daily_new_customers(spark: SparkSession, store: str) -> DataFrame:
-    df = _latest(spark, store, "daily_new_customers", CUSTOMER_LOG_SCHEMA, "first_date")
-    return df.where(F.col("new_customers") > 0).select("first_date", "new_customers")
+def streamed_new_customers(spark: SparkSession, store: str) -> DataFrame:
+    return new_customers_per_day(first_seen_orders(spark, store))

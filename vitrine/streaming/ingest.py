@@ -1,58 +1,64 @@
-"""Incremental and streaming ingestion of export files.
-
-`load_increment` merges whatever export rows it is given (one or many
-files) into the version store in one Spark job. `stream_exports` runs the
-same merge as a Structured Streaming query over a folder where export
-files land: the file source's checkpoint records which files each
-micro-batch read, and the merge is idempotent per file and line, so every row
-is applied exactly once across stops, restarts and new checkpoints.
+"""Ingestion of export files as they land, with Structured Streaming.
+
+The stream appends the parsed rows of every new file to a Parquet table. Its
+checkpoint knows which files were read and the table's own log which output
+counts, so every file is applied exactly once across stops and restarts. All
+further tables are aggregations of these rows (`order_versions`, `daily`);
+nothing depends on how files were grouped into micro-batches, nor on clocks.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine.functions.calendar import parse_order_time
+from vitrine.functions.money import parse_money
+from vitrine.functions.text import pseudonym
 from vitrine.sources.exports import SALES_EXPORT_SCHEMA
-from vitrine.streaming import daily, order_versions
+
+STORED_ROWS = """batch_id long, line_no int, exported_at timestamp_ntz, order_id long, ordered_at timestamp_ntz,
+customer_id string, order_total decimal(10,2), shipping decimal(10,2), product_id long, quantity int, unit_price decimal(10,2)"""
 
 
-def load_increment(rows: DataFrame, store: str, daily_tables: bool = False,
-                   load_id: str | None = None) -> DataFrame:
-    """Apply new export files to the store; optionally refresh the daily
-    tables, also for earlier loads that they do not include yet."""
-    load_id = load_id or uuid.uuid4().hex
-    new_versions = order_versions.apply_files(rows, store, load_id)
-    if daily_tables:
-        daily.refresh_daily_tables(rows.sparkSession, store, load_id)
-    return new_versions
+def parsed_rows(sales: DataFrame) -> DataFrame:
+    """Export rows as they are stored: parsed, and without personal data."""
+    return sales.select(
+        "batch_id", "line_no", "exported_at", F.col("id").alias("order_id"),
+        parse_order_time(F.col("created_at")).alias("ordered_at"), pseudonym(F.col("customer_name")).alias("customer_id"),
+        parse_money(F.col("total")).alias("order_total"), parse_money(F.col("shipping_price")).alias("shipping"),
+        "product_id", "quantity", parse_money(F.col("item_price")).alias("unit_price"))
 
 
-def stream_exports(spark: SparkSession, landing_dir: str, store: str, checkpoint_dir: str,
-                   files_per_batch: int = 400, daily_tables: bool = True,
+def stream_exports(spark: SparkSession, landing: str, store: str, files_per_batch: int = 400,
                    recursive: bool = False) -> None:
-    """Ingest every export file available in `landing_dir`, then stop.
+    """Apply every export file available in `landing`, a folder or a pattern of
+    paths, to the store, then stop.
 
-    Files are read oldest first, `files_per_batch` per micro-batch; each
-    micro-batch is merged with `load_increment`. Calling it again later
-    picks up only files that arrived since, from the checkpoint. With
-    `recursive`, files in sub-folders are read too and folder names are not
-    taken as partition values.
+    `store` is a folder for this stream alone; it holds the rows and the
+    stream's checkpoint. Calling it again later picks up only files that
+    arrived since. With `recursive`, files in sub-folders are read too and
+    folder names are not taken as partition values.
     """
-    stream = (spark.readStream.schema(SALES_EXPORT_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("recursiveFileLookup", str(recursive).lower())
-              .parquet(landing_dir))
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        # The id that the checkpoint keeps for its stream sets its loads apart from other streams'.
-        metadata = spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()
-        load_increment(batch, store, daily_tables=daily_tables, load_id=f"{json.loads(metadata.value)['id']}-{epoch_id}")
-
-    query = (stream.writeStream.foreachBatch(merge)
-             .option("checkpointLocation", checkpoint_dir)
+    files = (spark.readStream.schema(SALES_EXPORT_SCHEMA)
+             .option("maxFilesPerTrigger", files_per_batch)
+             .option("maxFileAge", "36500d")  # a file counts however far behind its time is
+             .option("recursiveFileLookup", str(recursive).lower())
+             .parquet(landing))
+    query = (parsed_rows(files).writeStream.format("parquet")
+             .option("path", f"{store.rstrip('/')}/rows")
+             .option("checkpointLocation", f"{store.rstrip('/')}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+
+
+def stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    """All rows applied to the store so far; none while nothing has landed."""
+    try:
+        return spark.read.schema(STORED_ROWS).parquet(f"{store.rstrip('/')}/rows")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STORED_ROWS)

@@ -1,194 +1,69 @@
-"""An append-only store of per-file order versions.
-
-Every export file (one batch_id) contributes, for each order it contains,
-one version: the header taken from the order's row with the smallest
-line_no in that file, and the order's lines in that file, nested. Each
-load appends its versions in a folder of its own and then writes a commit
-mark naming its files; only committed loads are read. Rows that a committed
-load already has, by file and line, are skipped, so replays change nothing
-and a load stopped anywhere is completed by running it again. A file may
-arrive in parts: the parts of a version are put together when it is read.
-
-Current state is resolved when read, never by rewriting old data:
-  - the latest valid version per order gives the merged orders table
-    (the newest file wins),
-  - the earliest version per order gives the order's first-seen header
-    (the first file wins), which the daily streaming reports use.
-Both are plain aggregations by order id, so the result does not depend on
-how files were grouped into loads or micro-batches.
+"""Orders as merged from export files that repeat and correct them.
+
+Every export file (one batch_id) holds one version of each order in it: the
+header from the order's row with the smallest line_no, and the order's lines
+there. Copies of a row, by file and line, count once, so replays and files in
+parts change nothing. The newest valid version is the order's current state,
+the first one what it was when first seen.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.calendar import parse_order_time
-from vitrine.functions.money import parse_money
-from vitrine.functions.text import pseudonym
 from vitrine.operators.feed import corrections
 from vitrine.session import checkpointed
-from vitrine.sources.exports import SALES_EXPORT_SCHEMA
 from vitrine.sources.warehouse import write_parquet_tables
+from vitrine.streaming.ingest import stored_rows
 
+HEADER = ("ordered_at", "customer_id", "order_total", "shipping")
 
-def file_versions(rows: DataFrame) -> DataFrame:
-    """Per (order, file) versions from export rows, each with its lines nested."""
-    distinct = rows.dropDuplicates(["batch_id", "line_no"])
-    line = F.struct("line_no", "product_id", "quantity",
-                    parse_money(F.col("item_price")).alias("unit_price"))
-    per_file = distinct.groupBy("id", "batch_id").agg(
-        F.min(F.struct("line_no", "exported_at", "created_at", "total", "shipping_price",
-                       "customer_name")).alias("h"),
-        F.count("*").alias("lines"),
-        F.collect_list(line).alias("line_items"),
-    )
-    ordered_at = parse_order_time(F.col("h.created_at"))
-    total = parse_money(F.col("h.total"))
-    return per_file.select(
-        F.col("id").alias("order_id"), "batch_id",
-        F.col("h.line_no").alias("header_line"),
-        F.col("h.exported_at").alias("exported_at"),
-        ordered_at.alias("ordered_at"),
-        pseudonym(F.col("h.customer_name")).alias("customer_id"),
-        total.alias("order_total"),
-        parse_money(F.col("h.shipping_price")).alias("shipping"),
-        "lines",
-        (ordered_at.isNotNull() & total.isNotNull()).alias("valid"),
-        "line_items",
-    )
-
-
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at the path; None where nothing has been written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def applied_files(spark: SparkSession, store: str) -> DataFrame | None:
-    """One row per file of a committed load: the store's log of applied files."""
-    commits = read_if_written(spark, os.path.join(store, "commits"))
-    return None if commits is None else commits.select("batch_id").distinct()
-
-
-def apply_files(rows: DataFrame, store: str, load_id: str | None = None) -> DataFrame:
-    """Merge the export files present in `rows` into the store as one load.
-
-    Rows already applied by another committed load are skipped. The load's
-    versions go to a folder of their own and a commit mark listing its files
-    is written last; readers see only committed loads, so a load stopped at
-    any point is invisible and running it again completes it. A stream
-    passes its epoch id as `load_id`, so a retried epoch rewrites the same
-    folder. Returns the versions of the files applied now.
-    """
-    spark = rows.sparkSession
-    load_id = load_id or uuid.uuid4().hex
-    commits = read_if_written(spark, os.path.join(store, "commits"))
-    if commits is not None:
-        # A retried load redoes its own rows. Only loads that hold one of these files are looked at.
-        seen = (commits.where(F.col("load_id") != load_id).select("load_id", "batch_id")
-                .join(rows.select("batch_id").distinct(), "batch_id", "left_semi"))
-        if not seen.isEmpty():
-            done = (spark.read.parquet(os.path.join(store, "versions")).join(seen, ["load_id", "batch_id"], "left_semi")
-                    .select("batch_id", F.explode("line_items.line_no").alias("line_no")))
-            rows = rows.join(done, ["batch_id", "line_no"], "left_anti")
-    versions = checkpointed(file_versions(rows))
-    if versions.isEmpty():
-        return versions
-    versions.write.mode("overwrite").parquet(os.path.join(store, "versions", f"load_id={load_id}"))
-    marks = versions.groupBy("batch_id").agg(F.first("exported_at").alias("exported_at"),
-                                             F.count("*").alias("orders"))
-    marks.coalesce(1).write.mode("overwrite").parquet(os.path.join(store, "commits", f"load_id={load_id}"))
-    return versions
-
-
-def _whole_versions(parts: DataFrame) -> DataFrame:
-    """One version per order and file: the header of the part with the first
-    line, and the lines of all parts."""
-    header = [c for c in parts.columns if c not in ("order_id", "batch_id", "header_line", "lines", "line_items")]
-    whole = parts.groupBy("order_id", "batch_id").agg(
-        F.min(F.struct("header_line", *header)).alias("h"), F.sum("lines").alias("lines"),
-        F.flatten(F.collect_list("line_items")).alias("line_items"))
-    return whole.select("order_id", "batch_id", "h.*", "lines", "line_items")
-
-
-def committed_parts(spark: SparkSession, store: str, chosen: DataFrame | None = None) -> DataFrame:
-    """What committed loads wrote (nothing while there are none), or the chosen
-    ones among them (load_id)."""
-    versions = read_if_written(spark, os.path.join(store, "versions"))
-    commits = read_if_written(spark, os.path.join(store, "commits"))
-    if versions is None or commits is None:
-        return file_versions(spark.createDataFrame([], SALES_EXPORT_SCHEMA))
-    loads = commits.select("load_id").distinct()
-    if chosen is not None:
-        loads = loads.join(chosen, "load_id", "left_semi")
-    return versions.join(loads, "load_id", "left_semi").drop("load_id")
-
-
-def committed_versions(spark: SparkSession, store: str, chosen: DataFrame | None = None,
-                       orders: DataFrame | None = None) -> DataFrame:
-    """All versions of committed loads, or of the chosen ones (load_id), of all
-    orders or the given ones (order_id).
-
-    Order ids grow with time and so does the store, so the range of the given
-    ids lets the scan skip most files; only the given orders are shuffled.
-    """
-    parts = committed_parts(spark, store, chosen)
-    if orders is not None:
-        low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
-        parts = parts.where(F.col("order_id").between(low, high)).join(orders, "order_id", "left_semi")
-    return _whole_versions(parts)
 
+def file_versions(rows: DataFrame) -> DataFrame:
+    """One row per order and file from stored rows: its header, the number of
+    its lines, and whether the header makes a valid order.
 
-def rejected_headers(spark: SparkSession, store: str) -> DataFrame:
-    """Versions of committed loads whose header has no valid time or total."""
-    return committed_versions(spark, store).where(~F.col("valid")).drop("line_items")
+    Lines are reduced to counts in steps, so that an order with very many lines
+    never gathers in one task.
+    """
+    lines = rows.groupBy("order_id", "batch_id", "line_no").agg(F.min(F.struct("exported_at", *HEADER)).alias("h"))
+    first = lines.groupBy("order_id", "batch_id").agg(F.min(F.struct("line_no", "h"))["h"].alias("h"), F.count("*").alias("lines"))
+    return first.select("order_id", "batch_id", "h.*", "lines").withColumn(
+        "valid", F.col("ordered_at").isNotNull() & F.col("order_total").isNotNull())
 
 
-def latest_orders(versions: DataFrame, *also: str) -> DataFrame:
-    """The newest valid version per order (file order: exported_at, batch_id),
-    with the columns of an order and those named in `also`."""
-    columns = ("ordered_at", "customer_id", "order_total", "shipping", "batch_id", "lines", *also)
-    latest = versions.where(F.col("valid")).groupBy("order_id").agg(
+def latest_orders(versions: DataFrame) -> DataFrame:
+    """The newest valid version per order (file order: exported_at, batch_id)."""
+    columns = (*HEADER, "batch_id", "lines")
+    latest = versions.where("valid").groupBy("order_id").agg(
         F.max_by(F.struct(*columns), F.struct("exported_at", "batch_id")).alias("v"))
-    return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in columns])
+    return latest.select("order_id", "v.*")
 
 
 def earliest_orders(versions: DataFrame) -> DataFrame:
     """The first version per order, kept only when it is a valid order."""
-    first = versions.groupBy("order_id").agg(F.min(F.struct(
-        "exported_at", "batch_id", "valid", "ordered_at", "customer_id", "order_total", "shipping")).alias("v"))
-    return first.where(F.col("v.valid")).select(
-        "order_id", F.col("v.ordered_at").alias("ordered_at"), F.col("v.customer_id").alias("customer_id"),
-        F.col("v.order_total").alias("order_total"), F.col("v.shipping").alias("shipping"),
-    )
+    first = versions.groupBy("order_id").agg(F.min_by(F.struct("valid", *HEADER), F.struct("exported_at", "batch_id")).alias("v"))
+    return first.where("v.valid").select("order_id", *[f"v.{x}" for x in HEADER])
 
 
 def current_orders(spark: SparkSession, store: str) -> DataFrame:
-    """The merged orders table: newest valid file per order, with its line count."""
-    return latest_orders(committed_versions(spark, store))
+    """The merged orders: newest valid file per order, with its line count."""
+    return latest_orders(file_versions(stored_rows(spark, store)))
+
+
+def corrected_orders(spark: SparkSession, store: str) -> DataFrame:
+    """Orders that the files applied so far give with different totals or shipping."""
+    return corrections(file_versions(stored_rows(spark, store)).withColumnRenamed("order_total", "total"))
 
 
 def write_merged_tables(spark: SparkSession, store: str, folder: str) -> dict[str, DataFrame]:
     """Write what the files applied so far merge to, as tables that reports
     read without the files' history: orders, items (the lines of each order's
     winning file) and rejects (headers without a valid time or total)."""
-    merged = checkpointed(latest_orders(committed_versions(spark, store), "line_items"))
-    return write_parquet_tables({
-        "orders": merged.drop("line_items"),
-        "items": merged.select("order_id", "batch_id", F.inline("line_items")),
-        "rejects": rejected_headers(spark, store),
-    }, folder)
-
-
-def corrected_orders(spark: SparkSession, store: str) -> DataFrame:
-    """Orders that the files applied so far give with different totals or shipping."""
-    return corrections(committed_versions(spark, store).withColumnRenamed("order_total", "total"))
+    rows = stored_rows(spark, store)
+    versions = checkpointed(file_versions(rows))
+    orders = write_parquet_tables({"orders": latest_orders(versions), "rejects": versions.where("not valid")}, folder)
+    lines = rows.select("order_id", "batch_id", "line_no", "product_id", "quantity", "unit_price").join(
+        orders["orders"].select("order_id", "batch_id"), ["order_id", "batch_id"], "left_semi")
+    return orders | write_parquet_tables({"items": lines.dropDuplicates(["order_id", "batch_id", "line_no"])}, folder)
