@@ -3,12 +3,15 @@ column pruning at the scan, and no single-partition window over a fact table."""
 
 import inspect
 import os
+import re
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine import jobs
 from vitrine.operators import cleaning
+from vitrine.plans import views
 
 PLAIN_REPORTS = [
     "kpi_overview", "monthly_growth", "revenue_moving_average", "top_products", "category_performance",
@@ -66,18 +69,51 @@ def test_windows_over_customers_are_partitioned(spark, folder):
                 assert "windowspecdefinition(customer_id" in line or "windowspecdefinition(id" in line, line
 
 
-def test_a_bestseller_meets_the_catalog_in_parts(spark):
-    # Made-up lines: half of them sell one product.
-    lines = spark.range(8000).selectExpr("id AS order_id", "if(id % 2 = 0, 1, id % 500) AS product_id")
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        products = spark.range(400).withColumnRenamed("id", "product_id")
-        met = cleaning.match_products(lines, products, "order_id", "left_semi")
-        sizes = [r["count"] for r in met.groupBy(F.spark_partition_id().alias("task")).count().collect()]
-        assert sum(sizes) == lines.where("product_id < 400").count() and max(sizes) < 3 * sum(sizes) / len(sizes)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+@pytest.fixture
+def shuffled_joins(spark):
+    """No broadcast but those asked for, and no merging of small partitions."""
+    wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def rows_per_task(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.95])
+def test_a_bestseller_meets_the_catalog_in_parts(spark, shuffled_joins, share):
+    # Made-up lines, a share of which sells one product.
+    lines = spark.range(40_000).selectExpr("id AS order_id", f"if(id % 100 < {100 * share}, 1, id % 5000) AS product_id")
+    products = spark.range(4000).withColumnRenamed("id", "product_id")
+    sizes = rows_per_task(cleaning.match_products(lines, products, "order_id", "left_semi"))
+    assert sum(sizes) == lines.where("product_id < 4000").count() and max(sizes) < 3 * statistics.median(sizes)
+    assert cleaning.heavy_products(lines).count() <= 4 * 8
+
+
+def test_the_sales_fact_is_spread(spark, data_root, shuffled_joins):
+    sales, catalog = jobs._sales(spark, f"{data_root}/sf0.01"), jobs._catalog(spark, f"{data_root}/sf0.01")
+    _, lines, products = cleaning.sold_tables(sales, catalog)
+    for sold in (sales, None):
+        sizes = rows_per_task(views.sales_fact(lines, products, sold))
+        assert max(sizes) < 3 * statistics.median(sizes)
+
+
+@pytest.mark.parametrize("name", ["category_performance", "top_products", "top_products_by_units", "top_products_by_revenue", "category_ranking",
+                                  "top_products_by_unit_revenue", "top_products_per_category", "material_mix", "product_abc_classes",
+                                  "orphan_product_ids", "etl_audit", "constraint_violations", "orphan_counts"])
+def test_lines_are_added_up_before_they_move_by_product(spark, folder, shuffled_joins, name):
+    """Below every exchange by product id lies a partial aggregation or the catalog."""
+    lines = plan_text(getattr(jobs, name)(spark, folder)).splitlines()
+    for at, line in enumerate(lines):
+        if re.search(r"Exchange hashpartitioning\(product_id#\d+L?, ", line):
+            below = next(x for x in lines[at + 1:] if "Project" not in x and "Filter" not in x and "InputAdapter" not in x and "WholeStage" not in x)
+            assert "Aggregate" in below or "catalog_export" in below or "Scan ExistingRDD" in below, (line, below)
 
 
 def test_every_job_takes_spark_and_folder():

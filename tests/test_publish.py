@@ -1,9 +1,14 @@
 """Published tables and views hold the same rows as the reports they stand for."""
 
+import datetime
+import glob
 import os
 
+import pyarrow.parquet
+
 from tests.compare import rows_of, same_multiset
 from vitrine import jobs
+from vitrine.sources import warehouse
 
 
 def test_published_views_match_reports(spark, data_root):
@@ -57,3 +62,24 @@ def test_command_line_report_writes_the_job_result(spark, data_root, scratch):
     main(["report", "monthly_growth", folder, out])
     assert same_multiset(rows_of(spark.read.parquet(out).collect()),
                          rows_of(jobs.monthly_growth(spark, folder).collect()))
+
+
+def test_a_date_filter_within_a_year_skips_most_of_its_rows(spark, data_root, scratch):
+    before = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")  # as many files as a large table would have
+    try:
+        orders = jobs.clean_orders(spark, os.path.join(data_root, "sf0.01"))
+        warehouse.write_parquet_tables({"orders": orders}, scratch, layouts=warehouse.WAREHOUSE_LAYOUT)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    low, high, rows, read = datetime.datetime(2024, 6, 1), datetime.datetime(2024, 6, 30), 0, 0
+    for file in glob.glob(f"{scratch}/orders/year=2024/*.parquet"):
+        groups = pyarrow.parquet.ParquetFile(file).metadata
+        at = groups.schema.names.index("ordered_at")
+        for k in range(groups.num_row_groups):
+            stats = groups.row_group(k).column(at).statistics
+            rows += groups.row_group(k).num_rows
+            read += groups.row_group(k).num_rows * (stats.min <= high and stats.max >= low)
+    assert 0 < read < 0.4 * rows

@@ -133,6 +133,20 @@ def test_a_large_csv_export_is_read_in_blocks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
 
 
+def test_a_large_catalog_is_read_in_blocks(spark, scratch):
+    from vitrine.sources.csv_exports import read_catalog_csv
+    path, limit = os.path.join(scratch, "catalog.csv"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("product_id,name\n" + "".join(f"{k},Anel {k}\n" for k in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = read_catalog_csv(spark, path)
+        assert rows.select(F.col("line_no") - F.col("product_id")).distinct().collect() == [(2,)] and rows.count() == 5000
+        assert spark.read.csv(path).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
 def test_catalog_csv_and_column_helpers(spark, scratch):
     from vitrine.operators.cleaning import CATALOG_RENAMES, SALES_RENAMES, rename_columns, select_present
     from vitrine.sources.csv_exports import read_catalog_csv

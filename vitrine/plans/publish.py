@@ -1,7 +1,6 @@
 """Warehouse build, published views and the batch of analyses.
 
-The warehouse is Parquet: orders partitioned by year (date filters prune
-folders), lines and products as plain tables. Tables are registered in the
+The warehouse is Parquet, laid out for filters on time, order and product. Tables are registered in the
 session catalog as external tables over the written files and the nine
 dashboard views as temporary views over those tables, under the names the
 shop's BI model uses.
@@ -21,10 +20,6 @@ from vitrine.plans import baskets, customers, products as product_plans, quality
 from vitrine.sources import warehouse
 from vitrine.session import checkpointed
 
-# Tables written with partition folders (orders by year); their partitions
-# must be registered after the table is created over the files.
-PARTITIONED_TABLES = {"orders": ["year"]}
-
 # Names of the published tables and views in the BI model.
 TABLE_NAMES = {"products": "catalogo_produtos", "orders": "pedidos", "items": "itens_vendidos"}
 VIEW_BUILDERS = {
@@ -116,7 +111,7 @@ def build_warehouse(tables: ShopTables, out_dir: str) -> tuple[ShopTables, DataF
         F.sum("violations").cast("long").alias("violations")))
     written = warehouse.write_parquet_tables(
         {"products": tables.products, "orders": tables.orders, "items": tables.items},
-        out_dir, partition_by=PARTITIONED_TABLES)
+        out_dir, layouts=warehouse.WAREHOUSE_LAYOUT)
     stored = ShopTables(orders=written["orders"], items=written["items"], products=written["products"])
     counts = reduce(DataFrame.unionByName, [
         df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -151,7 +146,7 @@ def publish_views(spark: SparkSession, warehouse_dir: str, database: str = "loja
                 raise RuntimeError(f"{qualified} exists and is not an external table")
             spark.sql(f"DROP TABLE {qualified}")
         spark.catalog.createTable(qualified, path=os.path.join(warehouse_dir, key), source="parquet")
-        if key in PARTITIONED_TABLES:
+        if warehouse.WAREHOUSE_LAYOUT[key].folders:  # must be registered once the table exists
             spark.catalog.recoverPartitions(qualified)
     tables = ShopTables(
         orders=spark.table(f"{database}.{TABLE_NAMES['orders']}").select(*ORDER_COLUMNS),

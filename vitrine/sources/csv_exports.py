@@ -156,9 +156,11 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog export as comma-separated UTF-8 CSV, typed like the Parquet
     export, with line_no the row's position in the export (header is line 1).
     Optional columns that the file lacks hold their default."""
+    breaks = detect_dialects(spark, path).agg(F.bool_or("breaks")).first()[0]  # else tasks read blocks of the file
     raw = (spark.read.options(**TEXT_OPTIONS).option("sep", ",").option("encoding", "UTF-8")
-           .option("multiLine", "true").option("inferSchema", "false").csv(path))
-    rows = _numbered(raw.select(F.lit(0).alias("batch_id"), F.lit(0).alias("_block"), F.col("_metadata.file_path").alias("_path"), "*"))
+           .option("multiLine", bool(breaks)).option("inferSchema", "false").csv(path))
+    rows = _numbered(raw.select(F.lit(0).alias("batch_id"), F.col("_metadata.file_block_start").alias("_block"),
+                                F.col("_metadata.file_path").alias("_path"), "*"))
     typed = rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
                           for f in CATALOG_EXPORT_SCHEMA if f.name in rows.columns])
     return complete(typed, CATALOG_EXPORT_SCHEMA, OPTIONAL_CATALOG, path)

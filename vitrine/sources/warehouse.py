@@ -1,7 +1,7 @@
 """Writing and loading the clean and warehouse tables.
 
-Tables are Parquet, warehouse orders partitioned by year so that date filters
-prune whole folders. Clean tables are also exported as headed,
+Tables are Parquet. The warehouse's are sorted, orders within folders by year,
+so that filters skip folders, files and parts of files. Clean tables are also exported as headed,
 semicolon-separated UTF-8 CSV, the format the shop's database import expects;
 no job reads its tables back from there, since CSV cannot tell empty text from
 NULL.
@@ -10,6 +10,7 @@ NULL.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,18 +101,56 @@ def apply_defaults(df: DataFrame, defaults: dict = DEFAULTS) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are laid out: in a folder per value of the `folders`
+    columns, rows sorted by `order`, with Bloom filters for the `lookups`.
+
+    Rows are dealt to files in sorted ranges, so the statistics of files, row
+    groups and pages skip what a filter on `order` does not want, and the
+    filters skip row groups without a wanted id.
+    """
+
+    order: tuple[str, ...]
+    folders: tuple[str, ...] = ()
+    lookups: tuple[str, ...] = ()
+
+    def write(self, df: DataFrame, path: str) -> None:
+        columns = self.folders + self.order
+        sorted_rows = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+        writer = sorted_rows.write.mode("overwrite").option("maxRecordsPerFile", MOST_RECORDS)
+        for column in self.lookups:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        (writer.partitionBy(*self.folders) if self.folders else writer).parquet(path)
+
+
+#: Rows of one file at most, some hundred megabytes.
+MOST_RECORDS = 10_000_000
+
+#: The warehouse tables: orders by time, lines beside those of their order.
+WAREHOUSE_LAYOUT = {
+    "orders": Layout(("ordered_at",), folders=("year",), lookups=("customer_id", "order_id")),
+    "items": Layout(("order_id",), lookups=("product_id",)),
+    "products": Layout(("product_id",)),
+}
+
+
 def write_parquet_tables(tables: dict[str, DataFrame], out_dir: str,
-                         partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
-    """Write each table as Parquet and return DataFrames that read the written files."""
+                         partition_by: dict[str, list[str]] | None = None,
+                         layouts: dict[str, Layout] | None = None) -> dict[str, DataFrame]:
+    """Write each table as Parquet, by its layout if it has one, and return
+    DataFrames that read the written files."""
     partition_by = partition_by or {}
     spark = next(iter(tables.values())).sparkSession
     written = {}
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
-        writer = df.write.mode("overwrite")
-        if partition_by.get(name):
-            writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(path)
-        back = spark.read.parquet(path)
-        written[name] = back.select(*df.columns)
+        if name in (layouts or {}):
+            layouts[name].write(df, path)
+        else:
+            writer = df.write.mode("overwrite")
+            if partition_by.get(name):
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(path)
+        written[name] = spark.read.parquet(path).select(*df.columns)
     return written
