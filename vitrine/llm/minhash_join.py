@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.ngram_join import fingerprint, ngram_sets
@@ -114,13 +114,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, share: tuple[int,
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _typical(meetings: DataFrame) -> DataFrame:
-    """key and hub: of the nodes that meet under a key, the one that meets most
-    others under all its keys. An original shares more with its edited copies
-    than they do with each other."""
-    sizes = meetings.groupBy("key").agg(F.count("*").alias("n"))
-    weights = meetings.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("weight"))
-    return meetings.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """key, node and weight for the keys of several nodes; a node's weight is the
+    number of nodes that it meets, over all its keys. An original shares more
+    with its edited copies than they do with each other."""
+    keys = _keys(nodes)
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return keys.join(shared, "key").select("key", "node", F.sum("n").over(Window.partitionBy("node")).alias("weight"))
 
 
 def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -136,26 +136,30 @@ def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> Iterator[np.nd
         yield np.bincount(owner[places], minlength=len(others))
 
 
-def _unsettled(meetings: DataFrame, groups: DataFrame) -> DataFrame:
-    """node, its component `root`, the `cluster` of components that meet under
-    common keys, and whether the node is a stray, outside the cluster's largest
-    component. Components that meet no other are left out."""
-    members = meetings.join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    mixed = members.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-    members = members.join(mixed.select("key", "least"), "key").select("node", "root", "least").distinct()
-    clusters = connected_components(members.select(F.col("root").alias("a"), F.col("least").alias("b")))
-    nodes = members.select("node", "root").distinct().join(
-        clusters.select(F.col("node").alias("root"), F.col("root").alias("cluster")), "root", "left").withColumn("cluster", F.coalesce("cluster", "root"))
-    largest = nodes.groupBy("cluster", "root").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max(F.struct("n", "root"))["root"].alias("largest"))
-    return nodes.join(largest, "cluster").select("node", "root", "cluster", (F.col("root") != F.col("largest")).alias("stray"))
+def _unsettled(meetings: DataFrame, links: DataFrame) -> DataFrame:
+    """node, `root`, `cluster` and stray for the nodes under keys that hold nodes
+    of several roots.
+
+    Each node a has one link to a hub b, and its root is the hub of its hub: nodes of one
+    root are connected. The largest root under a key names the cluster that its
+    nodes belong to; strays are those of other roots. A node can be in several clusters.
+    """
+    above = links.select(F.col("a").alias("b"), F.col("b").alias("next"))
+    roots = links.join(above, "b", "left").select(F.col("a").alias("node"), F.coalesce("next", "b").alias("root"))
+    roots = meetings.select("node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roots = roots.join(roots.groupBy("root").agg(F.count("*").alias("n")), "root")
+    members = meetings.select("key", "node").join(roots, "node")
+    mixed = members.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("cluster"), F.min("root").alias("least"), F.max("root").alias("most"))
+    return members.select("key", "node", "root").join(mixed.where("least != most").select("key", "cluster"), "key").select(
+        "node", "root", "cluster", (F.col("root") != F.col("cluster")).alias("stray")).distinct()
 
 
 def _links_across(unsettled: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, share: tuple[int, int]) -> DataFrame:
-    """Links a, b between the components of each cluster, on full sets: for each
-    stray one link to every component that it links with.
+    """Links a, b between the roots of each cluster, on full sets: for each stray
+    one link to every root that it links with.
 
     Strays are dealt to rows and all nodes to columns of a grid, so a task holds
-    a bounded part of each, and a large component is sent once where strays are few.
+    a bounded part of each, and a large root's nodes are sent once where strays are few.
     """
     sized = unsettled.join(nodes.select("node", "size"), "node")
     blocks = lambda size: F.ceil(F.coalesce(F.sum(size), F.lit(0)) / TASK_NGRAMS)
@@ -209,15 +213,14 @@ def minhash_duplicates(docs: DataFrame, words: int = 5, share: tuple[int, int] =
 
     signed = checkpointed(texts.mapInArrow(sign, "doc_id long, n_shingles long, node long, signature binary"))
     nodes = checkpointed(signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("signature").alias("signature")))
-    keys = _keys(nodes)
-    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most").select("key")
-    meetings = checkpointed(keys.join(shared, "key"))
+    meetings = checkpointed(_meetings(nodes))
     met = checkpointed(meetings.select("node").distinct().join(nodes, "node").select("node", "doc_id").join(texts, "doc_id").select("node", "text"))
 
-    hubs = meetings.join(_typical(meetings), "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    typical = meetings.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    hubs = meetings.select("key", "node").join(typical, "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     nearest = checkpointed(_close(hubs, nodes).groupBy("a").agg(F.min(F.struct("unlike", "b"))["b"].alias("b")))
     links = checkpointed(_confirmed(nearest, met, words, share))
-    unsettled = checkpointed(_unsettled(meetings, connected_components(links)))
+    unsettled = checkpointed(_unsettled(meetings, links))
     groups = connected_components(links.unionByName(_links_across(unsettled, nodes, met, words, share)))
 
     labelled = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
