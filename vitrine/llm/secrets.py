@@ -53,11 +53,27 @@ def secret_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """Per value: how many distinct repositories and owners have it. Copies
-    are merged before values meet, so a common value makes no large group."""
+    """Per value: how many distinct repositories and owners have it, and how
+    often it was found. Copies are merged before values meet, so a common value
+    makes no large group."""
     value = F.sha2(F.col("value"), 256).alias("value_hash")
     count = lambda column: (candidates.select(value, column).distinct().groupBy("value_hash").agg(F.count(column).alias(f"n_{column}")))
-    return count("repository").join(count("owner"), "value_hash")
+    finds = candidates.groupBy(value).agg(F.count("*").alias("n_finds"))
+    return count("repository").join(count("owner"), "value_hash").join(finds, "value_hash")
+
+
+def with_ownership(found: DataFrame) -> DataFrame:
+    """The candidates beside what `ownership` tells of their value.
+
+    A value that would fill more than a quarter of an even task is broadcast.
+    With P shuffle partitions there are at most 4 P of them.
+    """
+    share = 4 * int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed, owned = found.withColumn("value_hash", F.sha2("value", 256)), checkpointed(ownership(found))
+    is_common = F.col("n_finds") * share > owned.agg(F.sum("n_finds")).scalar()
+    common = F.broadcast(owned.where(is_common))
+    rare = hashed.join(common.select("value_hash"), "value_hash", "left_anti").join(owned.where(~is_common), "value_hash")
+    return hashed.join(common, "value_hash").unionByName(rare)
 
 
 def find_secrets(docs: DataFrame, repository: str, owner: str, most_owners: int = 1) -> DataFrame:
@@ -73,7 +89,7 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, most_owners: int
     """
     found = checkpointed(secret_candidates(docs, repository, owner))
     copied = F.greatest("n_repository", "n_owner") > most_owners
-    judged = (found.withColumn("value_hash", F.sha2("value", 256)).join(ownership(found), "value_hash")
+    judged = (with_ownership(found)
               .where(f"kind < {len(BASE)} or not greatest(n_repository, n_owner) > {most_owners}"
                      " and value rlike '[0-9]' and value rlike '[a-z]' and value rlike '[A-Z]'"))
     names = F.array(*map(F.lit, KINDS))
@@ -100,12 +116,12 @@ def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of every document: counts, a digest of the base matches and
-    all spans as kind:start:end."""
+    """The secrets of every document: counts, a digest of the base matches, all
+    spans as kind:start:end, and those whose value is a copied example."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
     told = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     of = lambda kind: F.filter("secrets", lambda x: x["kind"] == kind)
     return find_secrets(docs, "source", "source").select(
         "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE],
         F.sha2(told(F.filter("secrets", lambda x: x["order"] < len(BASE))).cast("binary"), 256).alias("base_sha256"),
-        told(F.col("secrets")).alias("spans"))
+        told(F.col("secrets")).alias("spans"), told(F.filter("secrets", lambda x: x["copied"])).alias("copied_spans"))

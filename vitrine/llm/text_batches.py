@@ -59,21 +59,31 @@ class PieceIds:
     """Token ids of short strings, remembered between batches.
 
     Texts repeat their words, so most strings are encoded once per Python
-    worker. The memory is emptied when it holds `most` strings.
+    worker. Strings longer than LONG are not remembered, since a text without
+    spaces can be one word, and the memory is emptied when it holds about
+    `most` bytes.
     """
 
-    def __init__(self, encode_many, most: int = 800_000):
-        self.encode_many, self.most, self.known = encode_many, most, {}
+    LONG, OVERHEAD = 64, 200  # characters; bytes that an entry takes beside its string and ids
+
+    def __init__(self, encode_many, most: int = 192 << 20):
+        self.encode_many, self.most, self.known, self.size = encode_many, most, {}, 0
 
     def ids(self, pieces: pa.DictionaryArray) -> tuple[memoryview, np.ndarray]:
         """Ids of all pieces in order, as little-endian unsigned 32-bit
         integers, and the byte offset of each piece's ids."""
-        strings = pieces.dictionary.to_pylist()
-        if len(self.known) > self.most:
+        strings, once = pieces.dictionary.to_pylist(), {}
+        if self.size > self.most:
             self.known.clear()
+            self.size = 0
         new = [x for x in strings if x not in self.known]
         for x, ids in zip(new, self.encode_many(new), strict=True):
-            self.known[x] = np.asarray(ids, "<u4").tobytes()
-        coded = pa.array([self.known[x] for x in strings], pa.large_binary()).take(pieces.indices)
+            coded = np.asarray(ids, "<u4").tobytes()
+            if len(x) > self.LONG:
+                once[x] = coded
+            else:
+                self.known[x] = coded
+                self.size += self.OVERHEAD + len(x) + len(coded)
+        coded = pa.array([once[x] if x in once else self.known[x] for x in strings], pa.large_binary()).take(pieces.indices)
         _, offsets, data = coded.buffers()
         return memoryview(data or b""), np.frombuffer(offsets, np.int64, len(coded) + 1)
