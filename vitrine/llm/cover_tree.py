@@ -1,10 +1,11 @@
 """Exact highest inner products by a dual search of two cover trees.
 
-Queries and vectors each get a tree whose nodes cover their points: a node has
-a centre and the radius that holds all points below it, and the children's
-centres lie apart from one another. For two nodes the radii bound every inner
-product between their points, so a pair of nodes is left when its bound cannot
-reach the worst k-th score of the query node's points.
+Queries and vectors each get a cover tree: the radii of its nodes shrink by a
+fixed factor from level to level, a node's children cover its points, and their
+centres lie apart by more than the radius they cover. For two nodes the radii
+bound every inner product between their points, so a pair of nodes, inner ones
+included, is left with all below it when its bound cannot reach the worst k-th
+score of the query node's points.
 """
 
 from __future__ import annotations
@@ -12,16 +13,20 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.vector_blocks import best_of, nearest, usable_vectors
+from vitrine.llm.vector_blocks import best_of, matrix, nearest, usable_vectors
 
-#: Children of a node at most, and points of a leaf.
-FAN_OUT, LEAF = 16, 128
+#: What a child's radius is of its parent's, at most, and points of a leaf.
+SHRINK, LEAF = 0.7, 64
+#: Points that more children would be needed to cover lie too far apart for
+#: bounds to tell them apart; they stay one leaf and are scored together.
+FAN_OUT = 128
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
     centre: np.ndarray
     radius: float
@@ -30,8 +35,9 @@ class Node:
 
 
 def cover(points: np.ndarray, rows: np.ndarray | None = None, centre: np.ndarray | None = None, leaf: int = LEAF) -> Node:
-    """The tree over the given rows. Children's centres are chosen farthest
-    first, so they are at least as far apart as the radius they leave."""
+    """The tree over the given rows. Centres are chosen farthest first until
+    they cover all points at the next level's radius, so each is farther than
+    that from those before it."""
     rows = np.arange(len(points)) if rows is None else rows
     own = points[rows]
     centre = own[0] if centre is None else centre
@@ -40,7 +46,9 @@ def cover(points: np.ndarray, rows: np.ndarray | None = None, centre: np.ndarray
     if len(rows) <= leaf or not node.radius:
         return node
     nearest_centre, centres = np.zeros(len(rows), np.int64), [centre]
-    while len(centres) < FAN_OUT and away.max() > 0:
+    while away.max() > SHRINK * node.radius:
+        if len(centres) == FAN_OUT:
+            return node
         centres.append(own[away.argmax()])
         new = np.linalg.norm(own - centres[-1], axis=1)
         nearest_centre[new < away] = len(centres) - 1
@@ -49,12 +57,16 @@ def cover(points: np.ndarray, rows: np.ndarray | None = None, centre: np.ndarray
     return node
 
 
+def leaves(node: Node) -> list[Node]:
+    return [x for child in node.children for x in leaves(child)] or [node]
+
+
 def _bounds(a: Node, nodes: list[Node]) -> np.ndarray:
     """No inner product between a's points and a node's is higher."""
     centres, radii = np.stack([x.centre for x in nodes]), np.array([x.radius for x in nodes])
-    size = np.linalg.norm(a.centre)
-    bound = centres @ a.centre + radii * size + a.radius * (np.linalg.norm(centres, axis=1) + radii)
-    return bound + 1e-9 * np.abs(bound) + 1e-9  # rounding
+    size, sizes = np.linalg.norm(a.centre), np.linalg.norm(centres, axis=1)
+    bound = centres @ a.centre + radii * size + a.radius * (sizes + radii)
+    return bound + 1e-9 * (size + a.radius) * (sizes + radii) + 1e-9  # rounding
 
 
 class DualSearch:
@@ -63,40 +75,43 @@ class DualSearch:
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
         self.query_ids, self.ids, self.k = query_ids, ids, k
         self.queries, self.vectors = queries, vectors
-        self.best = [(np.zeros(0, np.int64), np.zeros(0)) for _ in query_ids]
+        # Whole numbers add up exactly as doubles below 2 ** 53, and as 64-bit integers above.
+        self.exact = (lambda x: x) if highest_sum(queries, vectors) < 2**53 else (lambda x: x.astype(np.int64))
+        self.best = [(np.zeros(0, np.int64), self.exact(np.zeros(0))) for _ in query_ids]
         self.worst = np.full(len(query_ids), -np.inf)
+        self.first: dict[Node, Node] = {}
+        self.scored = 0  # pairs of a query and a vector
 
     def run(self) -> None:
-        self.meet(cover(self.queries, leaf=32), [cover(self.vectors)])
+        asks, held = cover(self.queries, leaf=32), cover(self.vectors)
+        for leaf in leaves(asks):  # a first k-th score for every query, so that inner nodes can be left too
+            node = held
+            while node.children:
+                node = node.children[int(_bounds(leaf, node.children).argmax())]
+            self.first[leaf] = node
+            self.score(leaf, [node])
+        self.meet(asks, [held])
 
     def meet(self, asks: Node, nodes: list[Node]) -> None:
         """Nodes of the vectors' tree against one node of the queries' tree,
         most promising first."""
-        if asks.children:
-            # Go down both trees together, keeping what the queries' children share.
-            below = [y for x in nodes for y in x.children or [x]]
-            for child in asks.children:
-                self.meet(child, below)
-            return
         while nodes:
             bounds = _bounds(asks, nodes)
-            order = np.argsort(-bounds)
-            nodes, bounds = [nodes[i] for i in order], bounds[order]
-            leaves = []
-            for node, bound in zip(nodes, bounds, strict=True):
-                if not node.children and bound >= self.worst[asks.points].min():
-                    leaves.append(node)
-                if len(leaves) == 8:
-                    self.score(asks, leaves)
-                    leaves = []
-            if leaves:
-                self.score(asks, leaves)
-            least = self.worst[asks.points].min()
-            nodes = [y for x, bound in zip(nodes, bounds, strict=True) if bound >= least for y in x.children]
-
-    def score(self, asks: Node, leaves: list[Node]) -> None:
-        rows = np.concatenate([x.points for x in leaves])
-        scores = self.queries[asks.points] @ self.vectors[rows].T
+            order = [i for i in np.argsort(-bounds) if bounds[i] >= self.worst[asks.points].min()]
+            if asks.children:
+                below = [y for i in order for y in nodes[i].children or [nodes[i]]]
+                for child in asks.children:
+                    self.meet(child, below)
+                return
+            for i in order:
+                if not nodes[i].children and nodes[i] is not self.first[asks] and bounds[i] >= self.worst[asks.points].min():
+                    self.score(asks, [nodes[i]])
+            nodes = [y for i in order for y in nodes[i].children]
+
+    def score(self, asks: Node, nodes: list[Node]) -> None:
+        rows = np.concatenate([x.points for x in nodes])
+        scores = self.exact(self.queries[asks.points]) @ self.exact(self.vectors[rows]).T
+        self.scored += scores.size
         for place, own in zip(asks.points, scores, strict=True):
             new = np.flatnonzero((own >= self.worst[place]) & (self.ids[rows] != self.query_ids[place]))
             if len(new):
@@ -108,18 +123,24 @@ class DualSearch:
                     self.worst[place] = had[kept[-1]]
 
 
+def highest_sum(queries: np.ndarray, vectors: np.ndarray) -> float:
+    """No partial sum of an inner product is larger."""
+    return float(np.abs(queries).max() * np.abs(vectors).max() * vectors.shape[1])
+
+
 def highest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """query_id, rank, vec_id and score of each query's k highest inner
     products, exactly. vectors, queries: vec_id and vector, whose components
-    are whole numbers small enough that products add up within 2 ** 53."""
+    are whole numbers; products must fit 64-bit integers."""
 
-    def search(query_ids: np.ndarray, asked: np.ndarray, ids: np.ndarray, held: np.ndarray):
-        if np.abs(asked).max() * np.abs(held).max() * held.shape[1] >= 2**53:
-            raise ValueError("inner products would not be exact")
-        found = DualSearch(query_ids, asked, ids, held, k)
+    def search(asks: pa.Table, held: pa.Table):
+        asked, own = matrix(asks.column("vector")), matrix(held.column("vector"))
+        if highest_sum(asked, own) >= 2**63:
+            raise ValueError("inner products may not fit 64-bit integers")
+        found = DualSearch(asks.column("vec_id").to_numpy(), asked, held.column("vec_id").to_numpy(), own, k)
         found.run()
         counts = [len(x) for x, _ in found.best]
-        return np.repeat(query_ids, counts), *(np.concatenate(x) for x in zip(*found.best, strict=True))
+        return np.repeat(found.query_ids, counts), *(np.concatenate(x) for x in zip(*found.best, strict=True))
 
     return nearest(vectors, queries, k, "long", search)
 

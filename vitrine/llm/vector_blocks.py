@@ -29,27 +29,27 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str, zero: b
     return rows.where("vec_id is not null and size(vector) > 0 and fine").groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def matrix(column: pa.ChunkedArray) -> np.ndarray:
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors of a column, all of one length, as rows."""
-    return np.stack(column.to_numpy())
+    return np.stack(column.to_numpy(zero_copy_only=False))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, score: str,
-            search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]],
+            search: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]],
             block: int = 8192, query_block: int = 4096) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of each query's k highest
     scores, ties to the smaller vec_id; all, if there are fewer.
 
     vectors, queries: vec_id and vector; a vector meets only vectors of its
-    own length, and never its own id. search gets the ids and the matrix of a
-    block of queries and of a block of vectors, and returns query ids, vector
-    ids and scores that hold each query's k best of that block.
+    own length, and never its own id. search gets a block of queries and a
+    block of vectors, with all columns, and returns query ids, vector ids and
+    scores that hold each query's k best of that block.
     """
     rows, asked = vectors.count(), queries.count()
     blocks, query_blocks = -(-rows // block) or 1, -(-asked // query_block) or 1
 
     def dealt(table: DataFrame, own: str, n: int, other: str, others: int, is_query: bool) -> DataFrame:
-        return table.select("vec_id", "vector", F.size("vector").alias("length"), F.lit(is_query).alias("asks"),
+        return table.select(*table.columns, F.size("vector").alias("length"), F.lit(is_query).alias("asks"),
                             F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(own),
                             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
 
@@ -58,12 +58,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, score: str,
         sides = [rows.filter(pa.array(x)) for x in (asks, ~asks)]
         found = [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         if all(map(len, sides)):
-            found = search(*[x for side in sides for x in (side.column("vec_id").to_numpy(), matrix(side.column("vector")))])
+            found = search(*sides)
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()),
                          "score": pa.array(found[2], pa.int64() if score == "long" else pa.float64())})
 
     both = (dealt(vectors, "part", blocks, "query_part", query_blocks, False)
-            .unionByName(dealt(queries, "query_part", query_blocks, "part", blocks, True)))
+            .unionByName(dealt(queries, "query_part", query_blocks, "part", blocks, True), allowMissingColumns=True))
     found = both.groupBy("length", "part", "query_part").applyInArrow(meet, FOUND + score)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
