@@ -83,3 +83,20 @@ def test_a_date_filter_within_a_year_skips_most_of_its_rows(spark, data_root, sc
             rows += groups.row_group(k).num_rows
             read += groups.row_group(k).num_rows * (stats.min <= high and stats.max >= low)
     assert 0 < read < 0.4 * rows
+
+
+def test_warehouse_filters_read_no_more_than_the_table(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    found = {(r.table_name, r.column_name): r[2:] for r in jobs.warehouse_layout(spark, folder).collect()}
+    orders = jobs.clean_orders(spark, folder).collect()
+    assert len(found) == 7 and all(0 < matching <= read <= total for total, matching, read in found.values())
+    for column in ("ordered_at", "customer_id", "year_month"):
+        values = [r[column] for r in orders]
+        assert found["orders", column][:2] == (len(values), values.count(max(values)))
+    assert found["orders", "ordered_at"][2] < len(orders)  # the last year only
+
+
+def test_preview_of_lines_is_their_beginning(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    key = lambda r: (r.order_id, r.product_id, r.quantity, r.unit_price)
+    assert [*map(key, jobs.preview_items(spark, folder).collect())] == sorted(map(key, jobs.clean_items(spark, folder).collect()))[:5]

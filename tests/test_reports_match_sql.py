@@ -18,7 +18,7 @@ SORTED = {
     "cohort_retention", "cohort_retention_matrix", "shipping_bands", "shipping_impact",
     "ticket_distribution", "basket_size_bands", "lines_per_order", "preview_rows",
     "category_monthly_sales", "repeat_purchase_intervals", "order_line_gap",
-    "net_monthly_revenue", "month_close_changes",
+    "net_monthly_revenue", "month_close_changes", "monthly_profit",
 }
 
 PAIRS = sorted(

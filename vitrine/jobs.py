@@ -97,6 +97,14 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.preview_rows(_orders(spark, data_dir))
 
 
+def preview_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.preview_items(clean_items(spark, data_dir))
+
+
+def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.export_profile(_sales(spark, data_dir), _catalog(spark, data_dir))
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the clean tables' keys, required columns, lengths and references.
 
@@ -285,6 +293,23 @@ def reactivation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.reactivation_targets(_orders(spark, data_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rfm_scores(_orders(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.dashboard_cube(*_sold(spark, data_dir)[1:], sold=_sales(spark, data_dir))
+
+
+def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.idle_stock(*_sold(spark, data_dir), exports.read_product_costs(spark, data_dir))
+
+
+def monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.monthly_profit(
+        *_sold(spark, data_dir), exports.read_order_status(spark, data_dir), exports.read_product_costs(spark, data_dir))
+
+
 def net_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.net_monthly_revenue(_orders(spark, data_dir), exports.read_order_status(spark, data_dir))
 
@@ -364,6 +389,12 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def warehouse_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse and report how much of it filters have to read."""
+    out, _, _ = _warehouse_into(spark, data_dir, "warehouse_layout")
+    return warehouse.filter_cost(spark, f"{out}/warehouse")
+
+
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _, _ = _warehouse_into(spark, data_dir, "publish_views")
     return publish.publish_views(spark, f"{out}/warehouse")

@@ -17,6 +17,8 @@ from vitrine.functions.bands import loyalty_segment
 from vitrine.functions.calendar import day_span
 from vitrine.functions.money import div_round, exact_mean, percent
 from vitrine.functions.text import is_known_customer
+from vitrine.operators.ranking import ranked_with_sum_ahead
+from vitrine.session import checkpointed
 
 
 def known_orders(orders: DataFrame) -> DataFrame:
@@ -214,3 +216,22 @@ def customer_profile(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.date_format("first_purchase", "yyyy-MM").alias("cohort"),
         F.coalesce(F.col("distinct_products"), F.lit(0)).alias("distinct_products"),
     )
+
+
+def customer_rfm_scores(orders: DataFrame) -> DataFrame:
+    """Every known customer scored from 1 to 5 on how recently, how often and for
+    how much they bought, for campaigns.
+
+    A score is 1 plus the fifths of all customers that do strictly worse, so
+    equal values score equally. Customers are counted per value first, and
+    values are ranked instead of customers.
+    """
+    days = day_span(F.col("last_purchase"), orders.agg(F.max("ordered_at")).scalar())
+    totals = checkpointed(customer_totals(orders).select(
+        "customer_id", days.alias("days_since"), "orders", F.col("lifetime_value").cast("decimal(38,2)").alias("lifetime_value")))
+    everyone, scored = totals.agg(F.count("*")).scalar(), totals
+    for name, column, worst in (("recency", "days_since", F.desc), ("frequency", "orders", F.asc), ("value", "lifetime_value", F.asc)):
+        values = ranked_with_sum_ahead(totals.groupBy(column).agg(F.count("*").alias("_n")), [worst(column)], "_n")
+        score = 1 + F.floor(5 * F.col("ahead") / everyone)
+        scored = scored.join(values.select(column, score.cast("int").alias(f"{name}_score")), column)
+    return scored.select(*totals.columns, "recency_score", "frequency_score", "value_score")

@@ -11,9 +11,12 @@ so that no value passes through floating point.
 
 from __future__ import annotations
 
+from pyspark.sql.types import StringType
+
 from vitrine.functions.bands import ANALYSIS_SHIPPING_LABELS, DASHBOARD_SHIPPING_LABELS
 from vitrine.functions.calendar import WEEKDAY_LABELS
 from vitrine.functions.text import MISSING_TOKENS
+from vitrine.sources.exports import CATALOG_EXPORT_SCHEMA, SALES_EXPORT_SCHEMA
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _BLANK = (r"'^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
@@ -894,3 +897,61 @@ SELECT strftime(month, '%Y-%m') AS year_month, sum(closed) AS closed_orders, sum
        sum(now * order_total) - sum(closed * order_total) AS revenue_change
 FROM states GROUP BY month ORDER BY month
 """
+
+CUSTOMER_RFM_SCORES = _q("""
+, spans AS (SELECT *, CAST(date_diff('day', CAST(last_purchase AS DATE), (SELECT CAST(max(ordered_at) AS DATE) FROM shop_orders)) AS INTEGER) AS days_since
+            FROM per_customer)
+SELECT customer_id, days_since, orders, lifetime_value,
+       1 + 5 * (rank() OVER (ORDER BY days_since DESC) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY lifetime_value) - 1) // count(*) OVER () AS value_score
+FROM spans
+""")
+
+DASHBOARD_CUBE = _q(f"""
+, described AS (SELECT i.*, o.year_month, p.category, {_MATERIAL_CASE} AS material
+                FROM shop_items i JOIN shop_orders o USING (order_id) JOIN shop_products p USING (product_id))
+SELECT concat_ws(',', CASE WHEN grouping(year_month) = 0 THEN 'year_month' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+                 CASE WHEN grouping(material) = 0 THEN 'material' END) AS breakdown,
+       year_month, category, material, count(DISTINCT order_id) AS orders, sum(quantity) AS units, sum(line_total) AS revenue
+FROM described GROUP BY CUBE (year_month, category, material) HAVING count(*) > 0
+""")
+
+IDLE_STOCK = _q(f"""
+, today AS (SELECT CAST(max(ordered_at) AS DATE) AS d FROM shop_orders),
+sold AS (SELECT product_id, CAST(max(ordered_at) AS DATE) AS last_sold FROM shop_items JOIN shop_orders USING (order_id) WHERE quantity > 0 GROUP BY 1),
+cost AS (SELECT product_id, arg_max({money('unit_cost')}, valid_from) AS unit_cost FROM product_costs, today
+         WHERE {money('unit_cost')} IS NOT NULL AND CAST(valid_from AS DATE) <= d GROUP BY 1)
+SELECT p.product_id, p.product_name, p.stock, last_sold, unit_cost, p.stock * unit_cost AS stock_value
+FROM shop_products p LEFT JOIN sold USING (product_id) LEFT JOIN cost USING (product_id), today
+WHERE p.stock > 0 AND (last_sold IS NULL OR last_sold < d - 179)
+""")
+
+MONTHLY_PROFIT = _q(rf"""
+, latest AS (SELECT order_id, lower(regexp_replace(arg_max(status, changed_at), '^\s+|\s+$', '', 'g')) AS status
+             FROM order_status WHERE status IS NOT NULL GROUP BY order_id),
+standing AS (SELECT o.*, coalesce(l.status, '') NOT IN ('cancelado', 'devolvido') AS stands FROM shop_orders o LEFT JOIN latest l USING (order_id)),
+costs AS (SELECT DISTINCT product_id, valid_from, {money('unit_cost')} AS unit_cost FROM product_costs WHERE {money('unit_cost')} IS NOT NULL),
+goods AS (SELECT i.year_month, sum(quantity * unit_cost) AS cost, count(*) FILTER (unit_cost IS NULL) AS uncosted
+          FROM (SELECT i.*, s.ordered_at, s.year_month FROM shop_items i JOIN standing s USING (order_id) WHERE stands) i
+          ASOF LEFT JOIN costs c ON i.product_id = c.product_id AND i.ordered_at >= c.valid_from GROUP BY 1),
+monthly AS (SELECT year_month, coalesce(sum(order_total) FILTER (stands), 0) AS net FROM standing GROUP BY 1)
+SELECT year_month, net AS net_revenue, coalesce(cost, 0) AS goods_cost, coalesce(uncosted, 0) AS uncosted_lines,
+       net - coalesce(cost, 0) AS profit, {pct('net - coalesce(cost, 0)', 'net', 2, 2)} AS profit_percent
+FROM monthly LEFT JOIN goods USING (year_month) ORDER BY year_month
+""")
+
+
+def _profile(table: str, rows: str, column: str, is_text: bool) -> str:
+    missing = f"{pseudonym(column)} = 'nao_informado'" if is_text else f"{column} IS NULL"
+    longest = f"max(length({column})) FILTER (NOT absent)" if is_text else "NULL"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, count(*) FILTER (absent) AS missing,
+       count(DISTINCT {column}) FILTER (NOT absent) AS distinct_values,
+       coalesce((SELECT max(n) FROM (SELECT count(*) AS n FROM {rows} WHERE NOT ({missing}) GROUP BY {column})), 0) AS top_count,
+       {longest} AS max_length FROM (SELECT *, {missing} AS absent FROM {rows})"""
+
+
+EXPORT_PROFILE = ("WITH once AS (SELECT DISTINCT ON (batch_id, line_no) * FROM sales_export)" + " UNION ALL ".join(
+    [_profile("sales_export", "once", f.name, f.dataType == StringType()) for f in SALES_EXPORT_SCHEMA]
+    + [_profile("catalog_export", "catalog_export", f.name, f.dataType == StringType()) for f in CATALOG_EXPORT_SCHEMA]))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.money import div_round, money_sum, parse_money, percent
 from vitrine.operators.cleaning import match_products
 from vitrine.operators.ranking import ranked_with_sum_ahead
+from vitrine.plans.sales import net_monthly_revenue, undone_orders
 
 # Material labels, tested in this order against the lower-cased name.
 MATERIAL_RULES = (("prata", "Prata 925"), ("ouro", "Banhado a Ouro"))
@@ -198,21 +199,31 @@ def restock_report(orders: DataFrame, items: DataFrame, products: DataFrame,
     )
 
 
-def product_margins(order_lines: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
-    """Gross margin per sold product, each line at the purchase cost that held
-    when it was ordered.
+def cost_changes(costs: DataFrame) -> DataFrame:
+    """product_id, day and unit_cost of the costs that parse; `costs` has
+    product_id, valid_from and unit_cost as text."""
+    return costs.select("product_id", F.to_date("valid_from").alias("day"), parse_money(F.col("unit_cost")).alias("unit_cost")).where(
+        F.col("unit_cost").isNotNull())
+
+
+def costed_days(order_lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """units, revenue and lines per product and day of the order, and the
+    purchase cost that held, NULL before the first one.
 
     Costs change at midnight, so lines are added up per product and day before
-    a day takes the latest cost up to it. `order_lines` carry ordered_at;
-    `costs` has product_id, valid_from and unit_cost as text.
+    a day takes the latest cost up to it.
     """
     daily = order_lines.groupBy("product_id", F.to_date("ordered_at").alias("day")).agg(
         F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"), F.count("*").alias("lines"))
-    changes = costs.select("product_id", F.to_date("valid_from").alias("day"), parse_money(F.col("unit_cost")).alias("unit_cost")).where(
-        F.col("unit_cost").isNotNull())
     so_far = Window.partitionBy("product_id").orderBy("day", F.col("lines").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    days = daily.unionByName(changes, allowMissingColumns=True).withColumn(
+    return daily.unionByName(cost_changes(costs), allowMissingColumns=True).withColumn(
         "unit_cost", F.last("unit_cost", ignorenulls=True).over(so_far)).where(F.col("lines").isNotNull())
+
+
+def product_margins(order_lines: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
+    """Gross margin per sold product, each line at the purchase cost that held
+    when it was ordered."""
+    days = costed_days(order_lines, costs)
     costed = F.col("unit_cost").isNotNull()
     sold = days.groupBy("product_id").agg(
         F.sum("units").cast("long").alias("units"), money_sum(F.col("revenue")).alias("revenue"),
@@ -239,3 +250,51 @@ def product_abc_classes(items: DataFrame, products: DataFrame) -> DataFrame:
         percent(ahead + F.col("revenue").cast("decimal(30,2)"), total).alias("cumulative_percent"),
         F.when(ahead * 100 < total * 80, "A").when(ahead * 100 < total * 95, "B").otherwise("C").alias("abc_class"),
         "stock")
+
+
+def monthly_profit(orders: DataFrame, order_lines: DataFrame, products: DataFrame, statuses: DataFrame, costs: DataFrame) -> DataFrame:
+    """What the shop earned each month: revenue after cancellations and returns,
+    less the purchase cost of the goods that stayed sold. Lines without a known
+    cost add nothing to it and are counted."""
+    kept = order_lines.join(undone_orders(statuses), "order_id", "left_anti")
+    days = costed_days(kept, costs).join(products.select("product_id"), "product_id", "left_semi")
+    goods = days.groupBy(F.date_format("day", "yyyy-MM").alias("year_month")).agg(
+        money_sum(F.col("units") * F.col("unit_cost")).alias("_cost"), F.sum(F.when(F.col("unit_cost").isNull(), F.col("lines"))).alias("_uncosted"))
+    net, cost = F.col("net_revenue"), F.coalesce("_cost", F.lit(0)).cast("decimal(38,2)")
+    profit = (net - F.col("goods_cost")).cast("decimal(38,2)")
+    monthly = net_monthly_revenue(orders, statuses).select("year_month", "net_revenue").join(goods, "year_month", "left")
+    return monthly.select("year_month", "net_revenue", cost.alias("goods_cost"), F.coalesce("_uncosted", F.lit(0)).cast("long").alias("uncosted_lines")).select(
+        "*", profit.alias("profit"), percent(profit, net).alias("profit_percent")).orderBy("year_month")
+
+
+def idle_stock(orders: DataFrame, order_lines: DataFrame, products: DataFrame, costs: DataFrame, idle_days: int = 180) -> DataFrame:
+    """Products in stock without a sale in the last `idle_days` days of the data,
+    with the money tied up in them at their present purchase cost."""
+    today = orders.agg(F.to_date(F.max("ordered_at"))).scalar()
+    sold = order_lines.where("quantity > 0").groupBy("product_id").agg(F.to_date(F.max("ordered_at")).alias("last_sold"))
+    cost = cost_changes(costs).where(F.col("day") <= today).groupBy("product_id").agg(F.max_by("unit_cost", "day").alias("unit_cost"))
+    idle = products.where("stock > 0").join(sold, "product_id", "left").where(
+        F.col("last_sold").isNull() | (F.col("last_sold") <= F.date_sub(today, idle_days)))
+    return idle.join(cost, "product_id", "left").select(
+        "product_id", "product_name", "stock", "last_sold", "unit_cost", (F.col("stock") * F.col("unit_cost")).cast("decimal(38,2)").alias("stock_value"))
+
+
+CUBE = ("year_month", "category", "material")
+
+
+def dashboard_cube(order_lines: DataFrame, products: DataFrame, sold: DataFrame | None = None) -> DataFrame:
+    """Orders, units and revenue for every combination of month, category and
+    material and all their subtotals, so that dashboard filters need no lines.
+
+    breakdown names the columns that a row is broken down by; the others are
+    NULL. Lines are added up per order and combination before the subtotals.
+    `sold` as in match_products.
+    """
+    described = products.select("product_id", "category", material_of(F.col("product_name")).alias("material"))
+    per_order = match_products(order_lines, described, "order_id", "inner", sold).groupBy(*CUBE, "order_id").agg(
+        F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+    totals = per_order.cube(*CUBE).agg(
+        F.grouping_id().alias("_left_out"), F.countDistinct("order_id").alias("orders"),
+        F.sum("units").cast("long").alias("units"), money_sum(F.col("revenue")).alias("revenue"))
+    shown = [F.when(F.col("_left_out").bitwiseAND(4 >> place) == 0, F.lit(name)) for place, name in enumerate(CUBE)]
+    return totals.select(F.concat_ws(",", *shown).alias("breakdown"), *CUBE, "orders", "units", "revenue")

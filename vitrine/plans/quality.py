@@ -10,7 +10,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from vitrine.functions.text import is_missing
 from vitrine.operators.cleaning import (
     ShopTables, candidate_lines, clean_products, first_file_rows, order_groups, orders_from_groups,
     parsed_lines,
@@ -156,3 +158,31 @@ def etl_audit(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         ("orphan_lines_removed", sold.select(F.col("orphan_lines").alias("row_count"))),
     ]
     return _labelled(stages, "stage", "row_count")
+
+
+def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
+    """One row per column of a raw table: missing, distinct and most frequent
+    values and the longest text, to spot a broken export before it is cleaned.
+
+    Values are counted per column and value with partial sums, so a value that
+    fills a column makes no large group. No value is returned.
+    """
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"),
+                 (is_missing(F.col(f.name)) if f.dataType == StringType() else F.col(f.name).isNull()).alias("absent"),
+                 F.lit(f.dataType == StringType()).alias("is_text")) for f in rows.schema]))
+    values = rows.select(cells.alias("c")).select(
+        "c.column_name", "c.is_text", "c.absent", F.when(~F.col("c.absent"), F.col("c.value")).alias("value")).groupBy(
+        "column_name", "is_text", "absent", "value").agg(F.count("*").alias("n"))
+    there = ~F.col("absent")
+    return values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(~there, F.col("n"))), F.lit(0)).alias("missing"),
+        F.count_if(there).alias("distinct_values"), F.coalesce(F.max(F.when(there, F.col("n"))), F.lit(0)).alias("top_count"),
+        F.max(F.when(there & F.col("is_text"), F.length("value"))).alias("max_length"),
+    ).select(F.lit(table_name).alias("table_name"), "*")
+
+
+def export_profile(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The profile of both raw exports; sales rows that were loaded twice count once."""
+    return profile_columns("sales_export", sales.dropDuplicates(["batch_id", "line_no"])).unionByName(
+        profile_columns("catalog_export", catalog))

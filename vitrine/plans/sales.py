@@ -199,14 +199,20 @@ def preview_rows(orders: DataFrame, n: int = 5) -> DataFrame:
     return orders.orderBy("order_id").limit(n)
 
 
-def net_monthly_revenue(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Revenue per month of the order, less orders whose latest status is
-    cancelled or returned."""
+def undone_orders(statuses: DataFrame) -> DataFrame:
+    """order_id and status of the orders whose latest status is cancelled or
+    returned."""
     padding = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
     latest = statuses.where(F.col("status").isNotNull()).groupBy("order_id").agg(
         F.max_by("status", "changed_at").alias("status"))
-    undone = latest.select("order_id", F.lower(F.regexp_replace("status", padding, "")).alias("status")).where(
+    return latest.select("order_id", F.lower(F.regexp_replace("status", padding, "")).alias("status")).where(
         F.col("status").isin("cancelado", "devolvido"))
+
+
+def net_monthly_revenue(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Revenue per month of the order, less orders whose latest status is
+    cancelled or returned."""
+    undone = undone_orders(statuses)
     total = F.col("order_total")
 
     def revenue(rows: Column) -> Column:

@@ -42,3 +42,8 @@ def orders_with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_id", "ordered_at", "customer_id", "order_total", "shipping",
         F.coalesce("_lines", F.lit(0)).cast("long").alias("lines"),
         F.coalesce("_revenue", F.lit(0)).cast("decimal(38,2)").alias("line_revenue"))
+
+
+def preview_items(items: DataFrame, n: int = 5) -> DataFrame:
+    """The first n order lines, for a quick look at the loaded data."""
+    return items.orderBy("order_id", "product_id", "quantity", "unit_price").limit(n)

@@ -131,7 +131,14 @@ MOST_RECORDS = 10_000_000
 WAREHOUSE_LAYOUT = {
     "orders": Layout(("ordered_at",), folders=("year",), lookups=("customer_id", "order_id")),
     "items": Layout(("order_id",), lookups=("product_id",)),
-    "products": Layout(("product_id",)),
+    "products": Layout(("category", "active", "product_id")),
+}
+
+#: Columns that reports and look-ups filter the warehouse by.
+FILTERED_COLUMNS = {
+    "orders": ("ordered_at", "customer_id", "year_month"),
+    "items": ("order_id", "product_id"),
+    "products": ("category", "active"),
 }
 
 
@@ -154,3 +161,21 @@ def write_parquet_tables(tables: dict[str, DataFrame], out_dir: str,
             writer.parquet(path)
         written[name] = spark.read.parquet(path).select(*df.columns)
     return written
+
+
+def filter_cost(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """How much of a written table a filter has to read: for each column that is
+    filtered by, the rows with its largest value and the rows of the files whose
+    least and largest values do not rule that value out."""
+    found = None
+    for table, columns in FILTERED_COLUMNS.items():
+        rows = spark.read.parquet(os.path.join(warehouse_dir, table))
+        for column in columns:
+            wanted = rows.agg(F.max(column)).scalar()
+            files = rows.groupBy("_metadata.file_path").agg(
+                F.count("*").alias("n"), F.count_if(F.col(column) == wanted).alias("matching"), (F.max(column) == wanted).alias("read"))
+            total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+            part = files.agg(total("n").alias("total_rows"), total("matching").alias("matching_rows"), total(F.when(F.col("read"), F.col("n"))).alias("read_rows"))
+            part = part.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+            found = part if found is None else found.unionByName(part)
+    return found
