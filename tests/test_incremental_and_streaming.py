@@ -12,7 +12,7 @@ import pytest
 from tests.compare import rows_of, same_multiset
 from tests.shop_rows import frame, sale
 from vitrine.operators import cleaning
-from vitrine.streaming import daily, ingest, order_versions
+from vitrine.streaming import daily, ingest, order_versions, refresh
 
 
 def at(day, hour=3):
@@ -118,6 +118,29 @@ def test_output_of_a_stopped_batch_does_not_count(spark, scratch):
     assert orders_of(spark, store) == before
 
 
+def test_nights_renew_only_changed_months(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    removals = lambda *ids: spark.createDataFrame([(x,) for x in ids], "order_id long")
+
+    def night(*removed):
+        months = {r.year_month: (r.orders, r.revenue, r.lines) for r in refresh.refresh_warehouse(spark, landing, removals(*removed), store, recursive=True).collect()}
+        return months, {x: sorted(os.listdir(f"{store}/orders/{x}")) for x in os.listdir(f"{store}/orders") if x.startswith("year_month=")}
+
+    land(spark, landing, 202)
+    land(spark, landing, 203)
+    months, _ = night()
+    assert months == {"2025-02": (1, decimal.Decimal("55.50"), 1), "2025-03": (3, 170, 3)}
+    months, files = night(13, 999, None)
+    assert months["2025-03"] == (2, 130, 2)
+    assert night() == (months, files)  # nothing new: removed orders stay away and no file is written
+    land(spark, landing, 202, "202-again")
+    land(spark, landing, 201)
+    assert night(12)[0] == {"2025-03": (2, 130, 2)}
+    assert night(12)[1]["year_month=2025-03"] == files["year_month=2025-03"]
+    lines = spark.read.parquet(f"{store}/lines").where("year_month = '2025-03'").collect()
+    assert {(r.order_id, r.line_no) for r in lines} == {(10, 2), (11, 2)}
+
+
 @pytest.mark.parametrize("table_set", ["sf0.001"])
 def test_incremental_matches_sql(spark, data_root, table_set):
     from tests.compare import duck

@@ -17,7 +17,7 @@ from vitrine.plans import (
 )
 from vitrine.session import checkpointed, run_dir
 from vitrine.sources import exports, warehouse
-from vitrine.streaming import ingest, order_versions
+from vitrine.streaming import ingest, order_versions, refresh
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,6 +417,13 @@ def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_versions.write_merged_tables(spark, store, f"{store}/merged")["orders"]
 
 
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all export files, carry out the deletion requests, and return the
+    monthly figures."""
+    return refresh.refresh_warehouse(spark, exports.table_path(data_dir, "sales_expor[t]"), exports.read_order_removals(spark, data_dir),
+                                     run_dir(spark, "warehouse_refresh"))
+
+
 # Sketches and identity resolution
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:

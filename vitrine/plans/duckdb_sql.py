@@ -955,3 +955,9 @@ SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, cou
 EXPORT_PROFILE = ("WITH once AS (SELECT DISTINCT ON (batch_id, line_no) * FROM sales_export)" + " UNION ALL ".join(
     [_profile("sales_export", "once", f.name, f.dataType == StringType()) for f in SALES_EXPORT_SCHEMA]
     + [_profile("catalog_export", "catalog_export", f.name, f.dataType == StringType()) for f in CATALOG_EXPORT_SCHEMA]))
+
+WAREHOUSE_REFRESH = f"""
+SELECT strftime(ordered_at, '%Y-%m') AS year_month, count(*) AS orders, sum(order_total) AS revenue, coalesce(sum(shipping), 0) AS shipping,
+       sum(lines) AS lines
+FROM ({INCREMENTAL_SALES_LOAD}) WHERE order_id NOT IN (SELECT order_id FROM order_removals WHERE order_id IS NOT NULL) GROUP BY 1
+"""
