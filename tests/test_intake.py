@@ -65,3 +65,17 @@ def test_missing_required_column_is_named(spark, scratch):
         os.path.join(scratch, "catalog_export.parquet"))
     row = read_catalog_export(spark, scratch).first()
     assert (row.stock, row.active, row.brand) == (0, 1, None)
+
+
+def test_wanted_columns_of_unlike_files(spark, scratch):
+    from vitrine.sources.csv_exports import WANTED_HEADERS, load_wanted_columns
+    write_export_csv(frame(spark, FIXTURE_SALES), os.path.join(scratch, "in"), "comma", without=("shipping_price",))
+    os.makedirs(os.path.join(scratch, "in", "batch_id=2"))
+    with open(os.path.join(scratch, "in", "batch_id=2", "turned.csv"), "w", encoding="utf-8") as file:
+        file.write("coupon;total;id\nx;10.5;7\n;  ;8\n")  # made up for the test
+    found = {(r.batch_id, r.header): (r.state, r.filled) for r in load_wanted_columns(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out")).collect()}
+    assert found[1, "Order Shippings__price"] == ("missing", 0) and found[1, "id"] == ("kept", len(FIXTURE_SALES))
+    assert found[2, "coupon"] == ("ignored", 1) and found[2, "total"] == ("kept", 2) and found[2, "created_at"] == ("missing", 0)
+    table = spark.read.parquet(os.path.join(scratch, "out"))
+    assert table.columns == ["batch_id", *WANTED_HEADERS]
+    assert sorted(map(tuple, table.where("batch_id = 2").select("id", "total", "created_at").collect())) == [("7", "10.5", None), ("8", "  ", None)]

@@ -18,11 +18,13 @@ of the blocks before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vitrine.operators.cleaning import rename_columns
+from vitrine.operators.cleaning import rename_columns, select_present
 from vitrine.session import checkpointed
 from vitrine.sources.exports import (
     CATALOG_EXPORT_SCHEMA, OPTIONAL_CATALOG, OPTIONAL_SALES, SALES_EXPORT_SCHEMA, complete, require_columns,
@@ -95,6 +97,24 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.join(blocks, ["_path", "_block"]).withColumn("line_no", F.col("_pos") + F.col("_shift"))
 
 
+def _read_kinds(spark: SparkSession, root: str) -> Iterator[tuple[DataFrame, list[str], str]]:
+    """The files under root, one kind of header after the other: their rows as
+    text, with _path, _block and _written of the file; the headers; and a path."""
+    kinds: dict[tuple[str, str, str, bool], list[str]] = {}
+    for f in detect_dialects(spark, root).collect():
+        kinds.setdefault((f.sep, f.encoding, f.header, f.breaks), []).append(f.path)
+    for (sep, encoding, header, breaks), paths in sorted(kinds.items()):
+        headers = [name.strip().strip('"') for name in header.removeprefix("\ufeff").split(sep)]
+        df = (spark.read.schema(StructType([StructField(h, StringType()) for h in headers])).options(**TEXT_OPTIONS)
+              .option("sep", sep).option("encoding", encoding).option("multiLine", breaks).csv(paths))
+        yield df.select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+                        F.col("_metadata.file_modification_time").alias("_written"), "*"), headers, paths[0]
+
+
+def _batch_id() -> Column:
+    return F.regexp_extract("_path", r"batch_id=(\d+)", 1).cast("long")
+
+
 def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
     """Every CSV export file under root as raw text columns, with batch_id,
     line_no and exported_at.
@@ -102,17 +122,10 @@ def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
     A file without a required column is refused; optional columns that a file
     lacks hold their default (shipping 0, personal data NULL).
     """
-    kinds: dict[tuple[str, str, str, bool], list[str]] = {}
-    for f in detect_dialects(spark, root).collect():
-        kinds.setdefault((f.sep, f.encoding, f.header, f.breaks), []).append(f.path)
     rows = None
-    for (sep, encoding, header, breaks), paths in sorted(kinds.items()):
-        headers = [name.strip().strip('"') for name in header.removeprefix("\ufeff").split(sep)]
-        require_columns(headers, [h for h, name in EXPORT_HEADERS if name not in OPTIONAL_SALES], paths[0])
-        df = (spark.read.schema(StructType([StructField(h, StringType()) for h in headers])).options(**TEXT_OPTIONS)
-              .option("sep", sep).option("encoding", encoding).option("multiLine", breaks).csv(paths))
-        df = rename_columns(df.select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
-                                      F.col("_metadata.file_modification_time").alias("_written"), "*"), dict(EXPORT_HEADERS))
+    for df, headers, path in _read_kinds(spark, root):
+        require_columns(headers, [h for h, name in EXPORT_HEADERS if name not in OPTIONAL_SALES], path)
+        df = rename_columns(df, dict(EXPORT_HEADERS))
         part = df.select("_path", "_block", "_written", *[
             F.col(name) if name in df.columns else F.lit(OPTIONAL_SALES[name]).cast("string").alias(name)
             for _, name in EXPORT_HEADERS])
@@ -121,7 +134,7 @@ def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
         raise ValueError(f"no export files under {root}")
     stamp = F.regexp_replace("_path", r"^.*exported_at=(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d).*$", "$1-$2-$3 $4:$5:$6")
     rows = rows.withColumns({
-        "batch_id": F.regexp_extract("_path", r"batch_id=(\d+)", 1).cast("long"),
+        "batch_id": _batch_id(),
         "exported_at": F.coalesce(stamp.try_cast("timestamp_ntz"), F.col("_written").cast("timestamp_ntz")),
     })
     return _numbered(rows).select("batch_id", F.col("line_no").cast("int").alias("line_no"), "exported_at",
@@ -164,3 +177,33 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     typed = rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
                           for f in CATALOG_EXPORT_SCHEMA if f.name in rows.columns])
     return complete(typed, CATALOG_EXPORT_SCHEMA, OPTIONAL_CATALOG, path)
+
+
+#: The headers that the shop's reports need, in the order of their table.
+WANTED_HEADERS = (
+    "id", "created_at", "total", "Order Shippings__price", "customers__via__customer_id__name",
+    "Products__id", "Order Items__quantity", "Order Items__price",
+)
+
+
+def load_wanted_columns(spark: SparkSession, root: str, out: str, wanted: tuple[str, ...] = WANTED_HEADERS) -> DataFrame:
+    """Write the wanted columns of all export files under root as one table at
+    `out`, NULL where a file lacks them, and tell what each file lacked or brought.
+
+    Returns batch_id, header, state (kept, missing or ignored) and filled, the
+    file's rows with text in that column. The order of columns does not matter.
+    """
+    table, found = None, None
+    for df, headers, _ in _read_kinds(spark, root):
+        part = select_present(df.withColumn("batch_id", _batch_id()), ("batch_id", *wanted))
+        table = part if table is None else table.unionByName(part, allowMissingColumns=True)
+        cells = [F.struct(F.lit(h).alias("header"), F.lit("kept" if h in wanted else "ignored").alias("state"), F.count_if(F.col(f"`{h}`") != "").alias("filled"))
+                 for h in headers]
+        cells += [F.struct(F.lit(h).alias("header"), F.lit("missing").alias("state"), F.lit(0).cast("long").alias("filled")) for h in wanted if h not in headers]
+        files = df.groupBy(_batch_id().alias("batch_id")).agg(F.array(*cells).alias("cells")).select("batch_id", F.inline("cells"))
+        found = files if found is None else found.unionByName(files)
+    if table is None:
+        raise ValueError(f"no export files under {root}")
+    absent = {h: F.lit(None).cast("string") for h in wanted if h not in table.columns}
+    table.withColumns(absent).select("batch_id", *[f"`{h}`" for h in wanted]).write.parquet(out)
+    return found
