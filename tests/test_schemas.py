@@ -26,13 +26,17 @@ SCHEMAS = {
     "constraint_violations": "table_name string, column_name string, rule string, violations bigint",
     "customer_identity_resolution": "customer_id string, person_id string, person_size bigint",
     "customer_profile": "customer_id string, orders bigint, lifetime_value decimal(38,2), average_ticket decimal(38,2), first_purchase timestamp_ntz, last_purchase timestamp_ntz, days int, segment string, cohort string, distinct_products bigint",
+    "customer_rfm_scores": "customer_id string, days_since int, orders bigint, lifetime_value decimal(38,2), recency_score int, frequency_score int, value_score int",
     "customer_segments": "segment string, customers bigint, average_value decimal(38,2), percent decimal(38,2)",
+    "dashboard_cube": "breakdown string, year_month string, category string, material string, orders bigint, units bigint, revenue decimal(38,2)",
     "delete_orders": "order_id bigint, lines bigint",
     "delete_products": "request_id bigint, products bigint, status string, blockers bigint",
     "etl_audit": "stage string, row_count bigint",
     "executive_summary": "orders bigint, customers bigint, revenue decimal(38,2), shipping decimal(38,2), revenue_with_shipping decimal(38,2), average_ticket decimal(38,2), average_shipping decimal(38,2), first_sale timestamp_ntz, last_sale timestamp_ntz, days int",
     "export_lateness": "batch_id bigint, exported_at timestamp_ntz, rows bigint, orders bigint, late_orders bigint, max_delay_days int, copies bigint",
+    "export_profile": "table_name string, column_name string, rows bigint, missing bigint, distinct_values bigint, top_count bigint, max_length int",
     "frequent_products_sketch": "product_id bigint, units double",
+    "idle_stock": "product_id bigint, product_name string, stock int, last_sold date, unit_cost decimal(10,2), stock_value decimal(38,2)",
     "incremental_sales_load": "order_id bigint, ordered_at timestamp_ntz, customer_id string, order_total decimal(10,2), shipping decimal(10,2), batch_id bigint, lines bigint",
     "item_summary": "lines bigint, units bigint, average_units decimal(38,2), average_unit_price decimal(38,2)",
     "kpi_overview": "orders bigint, customers bigint, revenue decimal(38,2), average_ticket decimal(38,2), shipping decimal(38,2), first_sale timestamp_ntz, last_sale timestamp_ntz",
@@ -42,6 +46,7 @@ SCHEMAS = {
     "month_close_changes": "year_month string, closed_orders bigint, closed_revenue decimal(38,2), current_orders bigint, current_revenue decimal(38,2), revenue_change decimal(38,2)",
     "monthly_growth": "year_month string, orders bigint, revenue decimal(38,2), previous_revenue decimal(38,2), growth_percent decimal(38,2)",
     "monthly_orders": "year_month string, orders bigint, revenue decimal(38,2), average_ticket decimal(38,2), shipping decimal(38,2)",
+    "monthly_profit": "year_month string, net_revenue decimal(38,2), goods_cost decimal(38,2), uncosted_lines bigint, profit decimal(38,2), profit_percent decimal(38,2)",
     "monthly_sales": "year_month string, year int, month int, orders bigint, revenue decimal(38,2), average_ticket decimal(38,2)",
     "net_monthly_revenue": "year_month string, orders bigint, revenue decimal(38,2), cancelled_orders bigint, cancelled_revenue decimal(38,2), returned_orders bigint, returned_revenue decimal(38,2), net_revenue decimal(38,2)",
     "new_vs_returning": "year_month string, new_customers bigint, returning_customers bigint, total_customers bigint",
@@ -49,6 +54,7 @@ SCHEMAS = {
     "order_line_gap": "year_month string, orders bigint, orders_with_gap bigint, order_revenue decimal(38,2), line_revenue decimal(38,2), gap decimal(38,2)",
     "orphan_counts": "check_label string, orphan_lines bigint",
     "orphan_product_ids": "product_id bigint, lines bigint, orders bigint",
+    "preview_items": "item_id bigint, order_id bigint, product_id bigint, quantity int, unit_price decimal(10,2), line_total decimal(10,2)",
     "preview_rows": "order_id bigint, ordered_at timestamp_ntz, customer_id string, order_total decimal(10,2), shipping decimal(10,2), year_month string, weekday string, month int, year int, quarter int",
     "product_abc_classes": "product_id bigint, rank bigint, revenue decimal(38,2), cumulative_percent decimal(38,2), abc_class string, stock int",
     "product_demand_forecast": "product_id bigint, product_name string, stock int, units_last_months bigint, forecast_units decimal(38,2), reorder_units bigint, forecast_month string",
@@ -82,6 +88,8 @@ SCHEMAS = {
     "top_products_by_units": "product_name string, category string, units bigint, orders bigint, revenue decimal(38,2), average_unit_price decimal(38,2)",
     "top_products_per_category": "category string, product_name string, revenue decimal(38,2), rank int",
     "warehouse_build": "table_name string, row_count bigint, violations bigint",
+    "warehouse_layout": "table_name string, column_name string, total_rows bigint, matching_rows bigint, read_rows bigint",
+    "warehouse_refresh": "year_month string, orders bigint, revenue decimal(38,2), shipping decimal(38,2), lines bigint",
     "weekday_lift": "chosen_orders bigint, chosen_average_ticket decimal(38,2), other_orders bigint, other_average_ticket decimal(38,2), lift_percent decimal(38,2)",
     "weekday_performance": "weekday string, orders bigint, revenue decimal(38,2), average_ticket decimal(38,2), orders_percent decimal(38,2)",
     "weekday_profile": "weekday string, orders bigint, revenue decimal(38,2), average_ticket decimal(38,2), orders_percent decimal(38,2)",
