@@ -13,6 +13,13 @@ def test_one_row_of_near_copies_stays(spark, scratch):
     assert sorted((repr(x.doc_id), x.text) for x in found) == sorted([("3", f"{one} more"), ("7", other), ("None", "no copy of it"), ("8", ""), ("8", "")])
 
 
+def test_texts_are_not_shuffled_while_copies_are_few(spark, scratch):
+    rows = [(k, f"one two three four five six seven eight {k % 2}", "en", "a", 1) for k in range(4)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, rows), scratch)
+    assert sorted(x.doc_id for x in kept.collect()) == [0, 1]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stages_on_small_tables(spark, scratch):
     prose = [" ".join(np.random.default_rng(k).choice(["river", "stone", "light", "maps", "cold", "seven", "of"], 40)) for k in range(60)]
     rows = [(100 + k, f"{text}.\nA line that every text has.", "en", "a", 300) for k, text in enumerate(prose)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.text_batches import by_bytes, offsets_of, words_of
 from vitrine.operators.components import connected_components
-from vitrine.session import checkpointed
+from vitrine.session import checkpointed, held_against
 
 #: N-grams of one cluster that a task holds; larger clusters are cut up.
 TASK_NGRAMS = 4_000_000
@@ -262,7 +262,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: tuple[int, int] = (8
         roots = linked_groups([*sets.values()], share) if sets else names
         return pa.table({"a": names, "b": names[roots] if sets else names})
 
-    links = dealt.join(texts, "doc_id").select("root", "low", "high", "node", "text").groupBy("root", "low", "high").applyInArrow(join, "a long, b long")
+    wanted = held_against(texts, members.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    links = dealt.join(wanted, "doc_id").select("root", "low", "high", "node", "text").groupBy("root", "low", "high").applyInArrow(join, "a long, b long")
     groups = connected_components(links)
     labelled = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
