@@ -175,3 +175,8 @@ def test_identity_resolution_on_a_long_chain(spark):
     assert {r.person_size for r in persons} == {40}
     assert len({r.person_id for r in persons}) == 1
     assert persons[0].person_id == min(r.customer_id for r in persons)
+
+
+def test_only_shared_contacts_link_customers(spark):
+    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "x"), ("a", "y"), ("d", "z")], "customer_id string, contact string")
+    assert sorted(identity.customer_links(edges).collect()) == [("b", "a"), ("c", "a")]

@@ -6,8 +6,9 @@ The graph is bipartite: customer ids on one side, hashed contact values
 contact therefore never lists all pairs of customers sharing it, so a
 contact shared by very many customers costs one edge per customer.
 
-Contacts sort after customer ids, so a component's least node is its smallest
-customer id.
+Most contacts belong to one customer and link nobody. Only customers who share
+one take part in the search for components: each is linked to the smallest
+customer id that has the contact.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from vitrine.functions.money import percent
 from vitrine.functions.text import MISSING_MARKER
 from vitrine.operators.components import connected_components
 
-# Contact columns and the tags of their values; "~" sorts after every hex digit.
+# Contact columns and the tags of their values.
 CONTACT_COLUMNS = (("email_hash", "~e"), ("cgc_hash", "~c"), ("phone_hash", "~p"))
 
 
@@ -34,10 +35,17 @@ def contact_edges(pseudonymized: DataFrame) -> DataFrame:
     return edges.where(F.col("contact").isNotNull()).distinct()
 
 
+def customer_links(edges: DataFrame) -> DataFrame:
+    """a and b: customers who share a contact with others, and the smallest
+    customer id that has it."""
+    shared = edges.groupBy("contact").agg(F.min("customer_id").alias("b"), F.max("customer_id").alias("_last")).where("b < _last")
+    return edges.join(shared, "contact").where("customer_id != b").select(F.col("customer_id").alias("a"), "b").distinct()
+
+
 def connected_customers(pseudonymized: DataFrame) -> DataFrame:
     """customer_id, person_id (smallest id of its component) and person_size."""
     nodes = pseudonymized.where(F.col("customer_id") != MISSING_MARKER).select("customer_id").distinct()
-    roots = connected_components(contact_edges(pseudonymized).select(F.col("customer_id").alias("a"), F.col("contact").alias("b")))
+    roots = connected_components(customer_links(contact_edges(pseudonymized)))
     labels = nodes.join(roots.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
         "customer_id", F.coalesce("root", "customer_id").alias("person_id"))
     sizes = labels.groupBy("person_id").agg(F.count("*").alias("person_size"))
