@@ -180,3 +180,12 @@ def test_identity_resolution_on_a_long_chain(spark):
 def test_only_shared_contacts_link_customers(spark):
     edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "x"), ("a", "y"), ("d", "z")], "customer_id string, contact string")
     assert sorted(identity.customer_links(edges).collect()) == [("b", "a"), ("c", "a")]
+
+
+def test_resolved_retention_moves_one_row_a_customer(spark):
+    orders = spark.createDataFrame([(k, "ab"[k % 2]) for k in range(3)], "order_id long, customer_id string")
+    persons = spark.createDataFrame([("a", "a"), ("b", "a")], "customer_id string, person_id string")
+    report = identity.resolved_retention(orders, persons)
+    assert report.select("persons", "repeat_persons").collect() == [(1, 1)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [customer_id" in plan[plan.index("Join"):]

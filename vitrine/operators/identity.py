@@ -54,8 +54,9 @@ def connected_customers(pseudonymized: DataFrame) -> DataFrame:
 
 def resolved_retention(orders: DataFrame, persons: DataFrame) -> DataFrame:
     """Retention and churn counted per resolved person."""
-    per_person = (orders.join(persons.select("customer_id", "person_id"), "customer_id")
-                  .groupBy("person_id").agg(F.count("*").alias("orders")))
+    per_customer = orders.groupBy("customer_id").agg(F.count("*").alias("orders"))
+    per_person = (per_customer.join(persons.select("customer_id", "person_id"), "customer_id")
+                  .groupBy("person_id").agg(F.sum("orders").alias("orders")))
     totals = per_person.agg(
         F.count("*").alias("persons"), F.count_if(F.col("orders") >= 2).alias("repeat_persons"))
     retention = percent(F.col("repeat_persons"), F.col("persons"))
