@@ -189,3 +189,10 @@ def test_resolved_retention_moves_one_row_a_customer(spark):
     assert report.select("persons", "repeat_persons").collect() == [(1, 1)]
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [customer_id" in plan[plan.index("Join"):]
+
+
+def test_csv_exports_hold_copies_of_a_row_once(spark, scratch):
+    from vitrine.sources.csv_exports import read_export_csv, write_export_csv
+    rows = [sale(1, 2 + i, 7 + i, "2025-01-01 10:00:00", "10.5", "0", "Ana", 1, 1, "3") for i in (0, 0, 1)]  # the first was loaded twice
+    write_export_csv(frame(spark, rows), scratch, "comma")
+    assert sorted(read_export_csv(spark, scratch).select("line_no", "id").collect()) == [(2, "7"), (3, "8")]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrine.operators.cleaning import rename_columns, select_present
-from vitrine.session import checkpointed
+from vitrine.session import run_dir
 from vitrine.sources.exports import (
     CATALOG_EXPORT_SCHEMA, OPTIONAL_CATALOG, OPTIONAL_SALES, SALES_EXPORT_SCHEMA, complete, require_columns,
 )
@@ -90,11 +90,13 @@ def detect_dialects(spark: SparkSession, root: str) -> DataFrame:
 def _numbered(rows: DataFrame) -> DataFrame:
     """Adds line_no to rows that hold their `batch_id`, their file's `_path` and
     where in it their `_block` starts."""
-    rows = checkpointed(rows.withColumn("_pos", F.monotonically_increasing_id()))
+    spark, folder = rows.sparkSession, run_dir(rows.sparkSession, "numbered-rows")
+    rows.withColumn("_pos", F.monotonically_increasing_id()).write.parquet(folder)  # columns hold the repeated paths once
+    rows = spark.read.schema(rows.withColumn("_pos", F.lit(0).cast("long")).schema).parquet(folder)
     blocks = rows.groupBy("batch_id", "_path", "_block").agg(F.min("_pos").alias("_start"), F.count("*").alias("_rows"))
     earlier = Window.partitionBy("batch_id").orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_path", "_block", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start") + 2).alias("_shift"))
-    return rows.join(blocks, ["_path", "_block"]).withColumn("line_no", F.col("_pos") + F.col("_shift"))
+    return rows.join(F.broadcast(blocks), ["_path", "_block"]).withColumn("line_no", F.col("_pos") + F.col("_shift"))
 
 
 def _read_kinds(spark: SparkSession, root: str) -> Iterator[tuple[DataFrame, list[str], str]]:
@@ -151,12 +153,14 @@ def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
 def write_export_csv(rows: DataFrame, root: str, dialect: str, without: tuple[str, ...] = ()) -> None:
     """Write export rows as one headed CSV file per batch_id, in a folder named
     for it and for exported_at, rows in line_no order, NULL and empty text as
-    empty fields. `without` names columns to leave out."""
+    empty fields; copies of a row, by batch_id and line_no, once. `without` names
+    columns to leave out."""
     sep, encoding = DIALECTS[dialect]
-    text = rows.select(
+    once = rows.repartition("batch_id").dropDuplicates(["batch_id", "line_no"])
+    text = once.select(
         "batch_id", F.date_format("exported_at", "yyyyMMddHHmmss").alias("exported_at"), "line_no",
         *[F.col(name).cast("string").alias(header) for header, name in EXPORT_HEADERS if name not in without])
-    ordered = text.repartition("batch_id").sortWithinPartitions("batch_id", "exported_at", "line_no").drop("line_no")
+    ordered = text.sortWithinPartitions("batch_id", "exported_at", "line_no").drop("line_no")
     (ordered.write.mode("append").partitionBy("batch_id", "exported_at")
      .option("header", "true").option("sep", sep).option("encoding", encoding)
      .option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", "")
