@@ -3,6 +3,7 @@ a plain union-find, and the CSV dialect reader on awkward text."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.shop_rows import frame, sale
@@ -196,3 +197,36 @@ def test_csv_exports_hold_copies_of_a_row_once(spark, scratch):
     rows = [sale(1, 2 + i, 7 + i, "2025-01-01 10:00:00", "10.5", "0", "Ana", 1, 1, "3") for i in (0, 0, 1)]  # the first was loaded twice
     write_export_csv(frame(spark, rows), scratch, "comma")
     assert sorted(read_export_csv(spark, scratch).select("line_no", "id").collect()) == [(2, "7"), (3, "8")]
+
+
+def test_files_are_detected_without_sorting_their_lines(spark, scratch):
+    from vitrine.sources.csv_exports import detect_dialects, write_export_csv
+    write_export_csv(frame(spark, [sale(1, 2, 7, "2025-01-01 10:00:00", "10.5", "0", "Ana", 1, 1, "3")]), scratch, "semicolon")
+    files = detect_dialects(spark, scratch)
+    assert [(f.sep, f.encoding, f.breaks, f.header[:3]) for f in files.collect()] == [(";", "ISO-8859-1", False, "id;")]
+    assert "Sort" not in files._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_compressed_exports_are_read_for_the_wanted_columns(spark, scratch):
+    from vitrine.sources.csv_exports import read_sales_csv, write_export_csv
+    rows = [sale(b, 2 + i, 7 + i, "2025-01-01 10:00:00", "10.5", "0", "João; Ana", 1, 1, "3") for b in (1, 2) for i in range(3)]  # made up
+    write_export_csv(frame(spark, rows), scratch, "semicolon", compression="gzip")
+    back = read_sales_csv(spark, scratch, ("id", "batch_id", "line_no", "customer_name"))
+    assert back.columns == ["batch_id", "line_no", "exported_at", "id", "customer_name"]
+    assert sorted(back.drop("exported_at").collect()) == [(b, 2 + i, 7 + i, "João; Ana") for b in (1, 2) for i in range(3)]
+    assert {name.rsplit(".", 1)[-1] for _, _, names in os.walk(scratch) for name in names if name.startswith("part-")} == {"gz"}
+
+
+def test_a_short_line_fails_whichever_columns_are_wanted(spark, scratch):
+    from vitrine.sources.csv_exports import EXPORT_HEADERS, read_export_csv
+    with open(os.path.join(scratch, "batch_id=1.csv"), "w", encoding="utf-8") as file:
+        file.write(",".join(h for h, _ in EXPORT_HEADERS) + "\n7,2025-01-01\n")  # made up: a line cut short
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_export_csv(spark, scratch, ("id",)).collect()
+
+
+def test_large_exports_are_sorted_by_more_tasks(spark, monkeypatch):
+    from vitrine import session
+    monkeypatch.setattr(session, "SORTED_ROWS", 10)
+    rows = spark.range(10_000).selectExpr("id % 500 as batch_id")
+    assert session.dealt_by(rows, "batch_id").rdd.getNumPartitions() == 1000

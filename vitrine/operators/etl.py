@@ -5,7 +5,7 @@ from, and exported from there as CSV for the shop's database import.
 
 Only the columns the clean tables need are read; the export is shuffled
 once by order id into one row per order, and that per-order table is
-checkpointed to the shared folder so that orders, lines, rejects and the
+written to the shared folder so that orders, lines, rejects and the
 orphan count are all read from it without repeating the shuffle, and a
 lost executor costs a re-read rather than a re-run of the whole job.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.money import exact_mean
 from vitrine.operators import cleaning
 from vitrine.sources import csv_exports, exports, warehouse
-from vitrine.session import checkpointed
+from vitrine.session import written
 
 #: Folder of the Parquet tables under a run's output.
 TYPED = "typed"
@@ -28,7 +28,7 @@ TYPED = "typed"
 
 def clean_exports(sales: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """Clean orders, items (with item ids), products, rejects and orphan ids."""
-    groups = checkpointed(cleaning.order_groups(sales))
+    groups = written(cleaning.order_groups(sales), "order-groups")
     rows = cleaning.first_file_rows(groups)
     products = cleaning.clean_products(catalog)
     orders = cleaning.orders_from_groups(groups)
@@ -59,14 +59,14 @@ def run_totals(orders: DataFrame, items: DataFrame, products: DataFrame, orphan_
     )
 
 
-def write_clean_tables(sales: DataFrame, catalog: DataFrame, output_dir: str) -> DataFrame:
+def write_clean_tables(sales: DataFrame, catalog: DataFrame, output_dir: str, compression: str = "none") -> DataFrame:
     """Clean the exports and write orders, items, products and the quarantined
-    rejects under output_dir, as Parquet in `typed` and as CSV beside it;
-    return the run's totals."""
+    rejects under output_dir, as Parquet in `typed` and as CSV, compressed if
+    wanted, beside it; return the run's totals."""
     tables = clean_exports(sales, catalog)
     orphan_ids = tables.pop("orphan_ids").count()
     typed = warehouse.write_parquet_tables(tables, os.path.join(output_dir, TYPED))
-    warehouse.write_clean_csv(typed, output_dir)
+    warehouse.write_clean_csv(typed, output_dir, compression)
     return run_totals(typed["orders"], typed["items"], typed["products"], orphan_ids)
 
 
@@ -76,10 +76,10 @@ def run_etl(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
                               exports.read_catalog_export(spark, input_dir), output_dir)
 
 
-def run_csv_etl(spark: SparkSession, sales_dir: str, catalog_file: str, output_dir: str) -> DataFrame:
+def run_csv_etl(spark: SparkSession, sales_dir: str, catalog_file: str, output_dir: str, compression: str = "none") -> DataFrame:
     """The cleaning job over exports delivered as CSV."""
-    return write_clean_tables(csv_exports.read_sales_csv(spark, sales_dir),
-                              csv_exports.read_catalog_csv(spark, catalog_file), output_dir)
+    return write_clean_tables(csv_exports.read_sales_csv(spark, sales_dir, ("id", *cleaning.ROW_FIELDS)),
+                              csv_exports.read_catalog_csv(spark, catalog_file), output_dir, compression)
 
 
 def clean_paths(output_dir: str) -> dict[str, str]:

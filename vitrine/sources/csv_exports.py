@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrine.operators.cleaning import rename_columns, select_present
-from vitrine.session import run_dir
+from vitrine.session import dealt_by, written
 from vitrine.sources.exports import (
     CATALOG_EXPORT_SCHEMA, OPTIONAL_CATALOG, OPTIONAL_SALES, SALES_EXPORT_SCHEMA, complete, require_columns,
 )
@@ -59,6 +59,7 @@ TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "columnPruning": "false",  # a line with too few fields fails whichever columns are wanted
 }
 
 
@@ -74,11 +75,12 @@ def detect_dialects(spark: SparkSession, root: str) -> DataFrame:
              .select(F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_pos"), "value"))
+    # Aggregating into sets keeps Spark from sorting all lines by their file.
     per_file = lines.groupBy("path").agg(
-        F.bool_and(F.is_valid_utf8("value")).alias("_utf8"),
+        F.collect_set(F.is_valid_utf8("value")).alias("_utf8"),
         F.min_by("value", F.struct("_block", "_pos")).alias("header"),
-        F.bool_or(quotes % 2 != 0).alias("breaks"),
-    )
+        F.collect_set(quotes % 2 != 0).alias("_breaks"),
+    ).select("path", "header", F.array_contains("_breaks", True).alias("breaks"), (~F.array_contains("_utf8", False)).alias("_utf8"))
     semicolon = F.col("header").contains(";")
     return per_file.select(
         "path", "header", "breaks",
@@ -90,9 +92,7 @@ def detect_dialects(spark: SparkSession, root: str) -> DataFrame:
 def _numbered(rows: DataFrame) -> DataFrame:
     """Adds line_no to rows that hold their `batch_id`, their file's `_path` and
     where in it their `_block` starts."""
-    spark, folder = rows.sparkSession, run_dir(rows.sparkSession, "numbered-rows")
-    rows.withColumn("_pos", F.monotonically_increasing_id()).write.parquet(folder)  # columns hold the repeated paths once
-    rows = spark.read.schema(rows.withColumn("_pos", F.lit(0).cast("long")).schema).parquet(folder)
+    rows = written(rows.withColumn("_pos", F.monotonically_increasing_id()), "numbered-rows")  # columns hold the repeated paths once
     blocks = rows.groupBy("batch_id", "_path", "_block").agg(F.min("_pos").alias("_start"), F.count("*").alias("_rows"))
     earlier = Window.partitionBy("batch_id").orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_path", "_block", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start") + 2).alias("_shift"))
@@ -117,20 +117,20 @@ def _batch_id() -> Column:
     return F.regexp_extract("_path", r"batch_id=(\d+)", 1).cast("long")
 
 
-def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Every CSV export file under root as raw text columns, with batch_id,
-    line_no and exported_at.
+def read_export_csv(spark: SparkSession, root: str, wanted: tuple[str, ...] = tuple(SALES_EXPORT_SCHEMA.names)) -> DataFrame:
+    """Every CSV export file under root as raw text columns, those `wanted`, with
+    batch_id, line_no and exported_at.
 
     A file without a required column is refused; optional columns that a file
     lacks hold their default (shipping 0, personal data NULL).
     """
-    rows = None
+    rows, names = None, [name for _, name in EXPORT_HEADERS if name in wanted]
     for df, headers, path in _read_kinds(spark, root):
         require_columns(headers, [h for h, name in EXPORT_HEADERS if name not in OPTIONAL_SALES], path)
         df = rename_columns(df, dict(EXPORT_HEADERS))
         part = df.select("_path", "_block", "_written", *[
             F.col(name) if name in df.columns else F.lit(OPTIONAL_SALES[name]).cast("string").alias(name)
-            for _, name in EXPORT_HEADERS])
+            for name in names])
         rows = part if rows is None else rows.unionByName(part)
     if rows is None:
         raise ValueError(f"no export files under {root}")
@@ -139,33 +139,33 @@ def read_export_csv(spark: SparkSession, root: str) -> DataFrame:
         "batch_id": _batch_id(),
         "exported_at": F.coalesce(stamp.try_cast("timestamp_ntz"), F.col("_written").cast("timestamp_ntz")),
     })
-    return _numbered(rows).select("batch_id", F.col("line_no").cast("int").alias("line_no"), "exported_at",
-                                  *[name for _, name in EXPORT_HEADERS])
+    return _numbered(rows).select("batch_id", F.col("line_no").cast("int").alias("line_no"), "exported_at", *names)
 
 
-def read_sales_csv(spark: SparkSession, root: str) -> DataFrame:
+def read_sales_csv(spark: SparkSession, root: str, wanted: tuple[str, ...] = tuple(SALES_EXPORT_SCHEMA.names)) -> DataFrame:
     """The CSV sales exports under root, typed like the Parquet export; numbers
     that do not parse are NULL, and the cleaning job quarantines their rows."""
-    raw = read_export_csv(spark, root)
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SALES_EXPORT_SCHEMA])
+    raw = read_export_csv(spark, root, wanted)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SALES_EXPORT_SCHEMA if f.name in raw.columns])
 
 
-def write_export_csv(rows: DataFrame, root: str, dialect: str, without: tuple[str, ...] = ()) -> None:
+def write_export_csv(rows: DataFrame, root: str, dialect: str, without: tuple[str, ...] = (), compression: str = "none") -> None:
     """Write export rows as one headed CSV file per batch_id, in a folder named
     for it and for exported_at, rows in line_no order, NULL and empty text as
     empty fields; copies of a row, by batch_id and line_no, once. `without` names
-    columns to leave out."""
+    columns to leave out. A compressed file is read by one task."""
     sep, encoding = DIALECTS[dialect]
-    once = rows.repartition("batch_id").dropDuplicates(["batch_id", "line_no"])
-    text = once.select(
-        "batch_id", F.date_format("exported_at", "yyyyMMddHHmmss").alias("exported_at"), "line_no",
+    # Numbers, so that the order below is the one that writing into folders asks for: rows are sorted once.
+    text = dealt_by(rows, "batch_id").select(
+        "batch_id", F.date_format("exported_at", "yyyyMMddHHmmss").try_cast("long").alias("exported_at"), "line_no",
         *[F.col(name).cast("string").alias(header) for header, name in EXPORT_HEADERS if name not in without])
-    ordered = text.sortWithinPartitions("batch_id", "exported_at", "line_no").drop("line_no")
+    place = ["batch_id", "exported_at", "line_no"]
+    ordered = text.dropDuplicates(place).sortWithinPartitions(*place).drop("line_no")
     (ordered.write.mode("append").partitionBy("batch_id", "exported_at")
      .option("header", "true").option("sep", sep).option("encoding", encoding)
      .option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("lineSep", "\n")
+     .option("lineSep", "\n").option("compression", compression)
      .csv(root))
 
 

@@ -77,12 +77,12 @@ CSV_OPTIONS = {
 }
 
 
-def write_clean_csv(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+def write_clean_csv(tables: dict[str, DataFrame], out_dir: str, compression: str = "none") -> dict[str, str]:
     """Overwrite each table as headed semicolon UTF-8 CSV under out_dir/name."""
     paths = {}
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        df.write.mode("overwrite").options(**CSV_OPTIONS, compression=compression).csv(path)
         paths[name] = path
     return paths
 
