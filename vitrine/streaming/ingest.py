@@ -47,7 +47,7 @@ def stream_exports(spark: SparkSession, landing: str, store: str, files_per_batc
              .option("recursiveFileLookup", str(recursive).lower())
              .parquet(landing))
     query = (parsed_rows(files).writeStream.format("parquet")
-             .option("path", f"{store.rstrip('/')}/rows")
+             .option("path", f"{store.rstrip('/')}/rows").option("compression", "zstd")
              .option("checkpointLocation", f"{store.rstrip('/')}/checkpoint")
              .trigger(availableNow=True)
              .start())
