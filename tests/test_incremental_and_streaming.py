@@ -150,3 +150,16 @@ def test_incremental_matches_sql(spark, data_root, table_set):
     got = rows_of(jobs.incremental_sales_load(spark, folder).collect())
     want = rows_of(duck(folder).sql(duckdb_sql.INCREMENTAL_SALES_LOAD).fetchall())
     assert same_multiset(got, want)
+
+
+def test_reports_of_first_orders_and_corrections_shuffle_stored_rows_by_order(spark):
+    from vitrine.streaming.ingest import parsed_rows
+    from vitrine.streaming.order_versions import earliest_orders, file_headers
+    # Made-up rows: two lines of an order, and the order again in a later file.
+    rows = parsed_rows(frame(spark, [sale(b, line, 7, "2025-01-01 10:00:00", total, "0", "Ana", 1, 1, "3")
+                                     for b, line, total in ((1, 2, "10"), (1, 3, "99"), (2, 2, "11"))]))
+    first, headers = earliest_orders(rows), file_headers(rows)
+    assert [(r.order_id, int(r.order_total)) for r in first.collect()] == [(7, 10)]
+    assert sorted((r.batch_id, int(r.total)) for r in headers.collect()) == [(1, 10), (2, 11)]
+    for report in (first, headers):
+        assert report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("hashpartitioning") == 1

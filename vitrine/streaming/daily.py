@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.money import money_sum
 from vitrine.functions.text import is_known_customer
 from vitrine.streaming.ingest import stored_rows
-from vitrine.streaming.order_versions import earliest_orders, file_versions
+from vitrine.streaming.order_versions import earliest_orders
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def new_customers_per_day(orders: DataFrame) -> DataFrame:
 
 
 def first_seen_orders(spark: SparkSession, store: str) -> DataFrame:
-    return earliest_orders(file_versions(stored_rows(spark, store)))
+    return earliest_orders(stored_rows(spark, store))
 
 
 def streamed_daily_revenue(spark: SparkSession, store: str) -> DataFrame:

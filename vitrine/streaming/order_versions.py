@@ -41,10 +41,17 @@ def latest_orders(versions: DataFrame) -> DataFrame:
     return latest.select("order_id", "v.*")
 
 
-def earliest_orders(versions: DataFrame) -> DataFrame:
-    """The first version per order, kept only when it is a valid order."""
-    first = versions.groupBy("order_id").agg(F.min_by(F.struct("valid", *HEADER), F.struct("exported_at", "batch_id")).alias("v"))
-    return first.where("v.valid").select("order_id", *[f"v.{x}" for x in HEADER])
+def earliest_orders(rows: DataFrame) -> DataFrame:
+    """Each order as its first stored row in file order has it, kept only when
+    that is a valid order. Lines play no part, so rows are shuffled once."""
+    first = rows.groupBy("order_id").agg(F.min(F.struct("exported_at", "batch_id", "line_no", *HEADER)).alias("v"))
+    return first.where("v.ordered_at is not null and v.order_total is not null").select("order_id", *[f"v.{x}" for x in HEADER])
+
+
+def file_headers(rows: DataFrame) -> DataFrame:
+    """Total and shipping of each order in each file, from its first line there."""
+    first = rows.groupBy("order_id", "batch_id").agg(F.min(F.struct("line_no", "exported_at", "order_total", "shipping")).alias("h"))
+    return first.select("order_id", "batch_id", "h.exported_at", F.col("h.order_total").alias("total"), "h.shipping")
 
 
 def current_orders(spark: SparkSession, store: str) -> DataFrame:
