@@ -61,7 +61,7 @@ def current_orders(spark: SparkSession, store: str) -> DataFrame:
 
 def corrected_orders(spark: SparkSession, store: str) -> DataFrame:
     """Orders that the files applied so far give with different totals or shipping."""
-    return corrections(file_versions(stored_rows(spark, store)).withColumnRenamed("order_total", "total"))
+    return corrections(file_headers(stored_rows(spark, store)))
 
 
 def write_merged_tables(spark: SparkSession, store: str, folder: str) -> dict[str, DataFrame]:
