@@ -1,12 +1,15 @@
 import os
+import re
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tests.llm.corpus_rows import ODD, documents, with_clashes
-from vitrine.llm.packing import pack_documents, packed_documents, piece_lengths, write_buckets
-from vitrine.llm.text_batches import tokenizer_path
+from vitrine.llm.packing import _lower_and_apart, pack_documents, packed_documents, piece_lengths, write_buckets
+from vitrine.llm.text_batches import by_bytes, tokenizer_path, words_of
 
 FILE = tokenizer_path("word_bpe_49k.json")
 
@@ -56,3 +59,17 @@ def test_packed_documents_against_the_tokenizer(spark, data_root):
     for x in pieces:
         ids = np.array(texts[x.doc_id][x.start:x.start + x.length], "<u4")
         assert (zlib.crc32(ids.tobytes()), len(texts[x.doc_id])) == (x.ids_crc32, x.doc_tokens)
+
+
+def test_batches_of_text_leave_no_memory_behind():
+    def held():
+        return int(re.search(r"Pss_Anon:\s+(\d+)", Path("/proc/self/smaps_rollup").read_text())[1]) / 1024
+
+    texts = [" ".join(f"w{k * n % 99_991}" for k in range(400)) for n in range(1, 10_001)]  # made up for the test
+    whole = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    pa.default_memory_pool().release_unused()
+    before = held()
+    for batch in by_bytes([whole, whole]):
+        words_of(_lower_and_apart(batch.column("text")))
+    del batch
+    assert held() - before < 30

@@ -120,7 +120,7 @@ def _slice_ids(path: str) -> PieceIds:
     import tiktoken
 
     merge = tiktoken.Encoding("slices", pat_str="(?s:.+)", mergeable_ranks=read_ranks(path), special_tokens={})
-    return PieceIds(lambda slices: map(merge.encode_ordinary, slices), most=128 << 20)
+    return PieceIds(lambda slices: (np.array(merge.encode_ordinary(x), "<u4").tobytes() for x in slices))
 
 
 @functools.cache

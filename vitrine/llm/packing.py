@@ -39,18 +39,17 @@ def _word_ids(path: str) -> PieceIds:
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     mark = tokenizer.encode(MARK, add_special_tokens=False).ids
 
-    def encode(words: list[str]) -> list:
+    def encode(words: list[str]) -> Iterator[bytes]:
         """Many words in one call, told apart by the mark's id between them."""
-        found = []
         for at in range(0, len(words), 1000):
             part = words[at:at + 1000]
             ids = np.array(tokenizer.encode(f" {MARK} ".join(part), add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(ids == mark[0])
+            cuts = 4 * np.flatnonzero(ids == mark[0])
             if len(mark) == 1 and len(cuts) == len(part) - 1:
-                found += [x[bool(k):] for k, x in enumerate(np.split(ids, cuts))]
+                coded = ids.tobytes()
+                yield from (coded[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(coded)], strict=True))
             else:  # a word holds the mark
-                found += [tokenizer.encode(x, add_special_tokens=False).ids for x in part]
-        return found
+                yield from (np.array(tokenizer.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in part)
 
     return PieceIds(encode)
 
