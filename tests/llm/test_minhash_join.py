@@ -69,6 +69,13 @@ def test_components_that_meet_are_linked_by_a_stray(spark):
     assert [x.component_id for x in sorted(found)] == components(sets_of(texts, 4), (8, 10))
 
 
+def test_keys_are_made_and_shuffled_once(spark):
+    nodes = spark.createDataFrame([(k, bytearray(np.full(VALUES, k // 2, np.uint16).tobytes())) for k in range(4)] + [(9, bytearray(2 * VALUES))], "node long, signature binary")
+    found = minhash_join._meetings(nodes)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {(x.node, x.weight) for x in found.collect()} == {(0, 3 * VALUES), (1, 3 * VALUES), (9, 3 * VALUES), (2, 2 * VALUES), (3, 2 * VALUES)}
+
+
 def test_odd_rows(spark):
     found = minhash_duplicates(documents(spark)).collect()
     assert len(found) == 9 and [tuple(x)[2:] for x in found if x.doc_id is None] == [(None, True)]

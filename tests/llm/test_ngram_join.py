@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpus_rows import documents, with_clashes
 from vitrine.llm import ngram_join
 from vitrine.llm.ngram_join import combine, linked_groups, near_duplicates, ngram_sets, slice_keys
+from vitrine.operators import components as components_module
 from vitrine.operators.components import connected_components
 
 
@@ -88,3 +89,17 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     names = np.random.default_rng(0).permutation(200).tolist()
     edges = spark.createDataFrame([*zip(names, names[1:], strict=False)], "a long, b long")
     assert {(x.node, x.root) for x in connected_components(edges).collect()} == {(k, 0) for k in range(1, 200)}
+
+
+@pytest.mark.parametrize(("small", "parts"), [(1000, 1), (0, 8)])
+def test_a_small_graph_takes_few_tasks(spark, monkeypatch, small, parts):
+    monkeypatch.setattr(components_module, "SMALL_GRAPH", small)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        found = connected_components(spark.createDataFrame([(k + 1, k) for k in range(40) if k != 20], "a long, b long"))
+        assert found.rdd.getNumPartitions() == parts
+        assert {(x.node, x.root) for x in found.collect()} == {(k, 0 if k <= 20 else 21) for k in range(1, 41) if k != 21}
+    finally:
+        spark.conf.set(merged, before)

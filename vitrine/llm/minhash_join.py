@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.ngram_join import fingerprint, ngram_sets
 from vitrine.llm.text_batches import by_bytes
 from vitrine.operators.components import connected_components
-from vitrine.session import checkpointed
+from vitrine.session import checkpointed, held_against
 
 #: Chunks of a signature and values in each. Any two signatures that differ in at
 #: most 2 * CHUNKS - 1 values meet; of sets with a Jaccard of 0.8, six in a
@@ -118,9 +118,9 @@ def _meetings(nodes: DataFrame) -> DataFrame:
     """key, node and weight for the keys of several nodes; a node's weight is the
     number of nodes that it meets, over all its keys. An original shares more
     with its edited copies than they do with each other."""
-    keys = _keys(nodes)
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return keys.join(shared, "key").select("key", "node", F.sum("n").over(Window.partitionBy("node")).alias("weight"))
+    # A window, not a join with the counts, which would shuffle all keys twice.
+    shared = _keys(nodes).withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    return shared.select("key", "node", F.sum("n").over(Window.partitionBy("node")).alias("weight"))
 
 
 def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -214,7 +214,8 @@ def minhash_duplicates(docs: DataFrame, words: int = 5, share: tuple[int, int] =
     signed = checkpointed(texts.mapInArrow(sign, "doc_id long, n_shingles long, node long, signature binary"))
     nodes = checkpointed(signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("signature").alias("signature")))
     meetings = checkpointed(_meetings(nodes))
-    met = checkpointed(meetings.select("node").distinct().join(nodes, "node").select("node", "doc_id").join(texts, "doc_id").select("node", "text"))
+    named = checkpointed(meetings.select("node").distinct().join(nodes, "node").select("node", "doc_id"))
+    met = checkpointed(named.join(held_against(texts, named, "doc_id", "left_semi"), "doc_id").select("node", "text"))
 
     typical = meetings.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
     hubs = meetings.select("key", "node").join(typical, "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
